@@ -51,3 +51,30 @@ def append_existing(spark: SparkSession, df: DataFrame, path: str) -> None:
 def create_empty(spark: SparkSession, schema, path: str) -> None:
     """Create an empty table with a schema (used to provision append targets)."""
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a batch scan over the cores when it yields fewer splits than cores.
+
+    CPU-heavy parsing of a table stored as a few large row groups would
+    otherwise run in a few tasks; a scan that already has enough splits (the
+    normal case on a cluster) is left as it is, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def semi_join_bounded(big: DataFrame, keys: DataFrame, on: str, max_rows: int = 5_000_000) -> DataFrame:
+    """Rows of ``big`` whose ``on`` value occurs in ``keys``.
+
+    ``keys`` is broadcast only when its row count is proven below ``max_rows``;
+    otherwise both sides are shuffled on the key.
+    """
+    from pyspark.sql import functions as F
+
+    distinct_keys = keys.select(on).distinct()
+    if distinct_keys.count() <= max_rows:
+        distinct_keys = F.broadcast(distinct_keys)
+    return big.join(distinct_keys, on, "left_semi")
