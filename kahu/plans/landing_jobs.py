@@ -59,3 +59,19 @@ def backfill_crash_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path = crash_table_path(spark)
     replace_table(kept, path)
     return spark.read.parquet(path).select("path", "line_no", *CRASH_COLUMN_NAMES)
+
+
+# ---- reference SQL (DuckDB, over a view per landed table) -------------------
+
+DISCOVER_LANDED_CSV_SQL = """
+SELECT 'gs://' || bucket || '/' || name AS gcs_path, name, published, updated, size_bytes
+FROM landed_files
+WHERE bucket = 'crash-landing-zone' AND starts_with(name, 'data_') AND ends_with(name, '.csv')
+"""
+
+NOTICE_REDELIVERIES_SQL = """
+SELECT topic, message_id, count(*) AS deliveries, min(publish_time) AS first_publish_time
+FROM (SELECT topic, message_id, publish_time FROM file_notices
+      UNION ALL SELECT 'crash-records', message_id, publish_time FROM crash_messages)
+GROUP BY 1, 2 HAVING count(*) > 1
+"""
