@@ -34,22 +34,28 @@ def _non_ascii_decimal_digits() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
-def _white_space_class() -> str:
-    """A regex class of every character Python's ``str.isspace`` accepts."""
-    cps = [cp for cp in range(sys.maxunicode + 1) if chr(cp).isspace()]
+def _white_space_class(exclude: range = range(0)) -> str:
+    """A regex class of every character ``str.isspace`` accepts, less ``exclude``."""
+    cps = [cp for cp in range(sys.maxunicode + 1) if chr(cp).isspace() and cp not in exclude]
     return "[" + "".join(f"\\x{{{cp:X}}}" for cp in cps) + "]"
 
 
 DIGITS_FROM, DIGITS_TO = _non_ascii_decimal_digits()
+# White space around text values.
 WS = _white_space_class()
+# White space around numbers: the same less the four information separators
+# U+001C..U+001F, which number syntax does not treat as padding.
+NUMBER_WS = _white_space_class(exclude=range(0x1C, 0x20))
 
 _D = "[0-9]+(?:_[0-9]+)*"
-INTEGER_PATTERN = f"^{WS}*[+-]?{_D}{WS}*$"
+_NW = NUMBER_WS
+INTEGER_PATTERN = f"^{_NW}*[+-]?{_D}{_NW}*$"
 DOUBLE_PATTERN = (
-    f"^{WS}*[+-]?(?:(?:{_D}(?:\\.(?:{_D})?)?|\\.{_D})(?:[eE][+-]?{_D})?|(?i:nan|inf|infinity)){WS}*$"
+    f"^{_NW}*[+-]?(?:(?:{_D}(?:\\.(?:{_D})?)?|\\.{_D})(?:[eE][+-]?{_D})?|(?i:nan|inf|infinity)){_NW}*$"
 )
-NAN_PATTERN = f"^{WS}*[+-]?(?i:nan){WS}*$"
+NAN_PATTERN = f"^{_NW}*[+-]?(?i:nan){_NW}*$"
 STRIP_PATTERN = f"^{WS}+|{WS}+$"
+_NUMBER_STRIP = f"^{_NW}+|{_NW}+$"
 
 
 def ascii_digits(text: Column) -> Column:
@@ -58,7 +64,7 @@ def ascii_digits(text: Column) -> Column:
 
 def _compact(text: Column) -> Column:
     """Padding and digit-group underscores removed (only valid once the pattern matched)."""
-    return F.regexp_replace(F.regexp_replace(text, STRIP_PATTERN, ""), "_", "")
+    return F.regexp_replace(F.regexp_replace(text, _NUMBER_STRIP, ""), "_", "")
 
 
 # Plain ASCII forms that Spark's cast reads exactly as the rules above do; most
