@@ -30,18 +30,24 @@ def with_file_time(records: DataFrame, listing: DataFrame) -> DataFrame:
     return records.join(files, "path")
 
 
-def latest_per_restaurant(timed: DataFrame) -> DataFrame:
-    """One row per restaurant: the record with the greatest (file_time, line_no, path)."""
+TIMED_COLUMNS = ["restaurant_id", *VALUE_COLUMNS, "file_time", "line_no", "path"]
+
+
+def latest_timed(timed: DataFrame) -> DataFrame:
+    """One timed row per restaurant: the record with the greatest (file_time, line_no, path)."""
     best = F.max(F.struct("file_time", "line_no", "path", *VALUE_COLUMNS)).alias("_best")
     picked = timed.groupBy("restaurant_id").agg(best)
-    return picked.select(
-        "restaurant_id", *[F.col(f"_best.{c}").alias(c) for c in VALUE_COLUMNS], F.col("_best.path").alias("source_path")
-    )
+    return picked.select("restaurant_id", *[F.col(f"_best.{c}").alias(c) for c in TIMED_COLUMNS[1:]])
 
 
 def merge_snapshot(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge timed records into a timed current table (both: restaurant row + file_time, line_no, path)."""
-    return latest_per_restaurant(current.unionByName(incoming))
+    """Merge incoming timed records into the timed current table (upsert, latest wins)."""
+    return latest_timed(current.select(*TIMED_COLUMNS).unionByName(incoming.select(*TIMED_COLUMNS)))
+
+
+def latest_per_restaurant(timed: DataFrame) -> DataFrame:
+    """The current snapshot: one row per restaurant with the path of its winning file."""
+    return latest_timed(timed).select("restaurant_id", *VALUE_COLUMNS, F.col("path").alias("source_path"))
 
 
 def rating_by_location(snapshot: DataFrame) -> DataFrame:
