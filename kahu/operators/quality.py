@@ -23,9 +23,31 @@ from kahu.functions.severity import derived_severity
 from kahu.schemas import CRASH_COLUMNS
 
 
+def _row_hash():
+    """A 64-bit hash of the whole row; NaN and -0.0 are normalized, NULLs marked."""
+    parts = []
+    for name, type_name in CRASH_COLUMNS:
+        col = F.col(name)
+        if type_name == "double":
+            col = F.when(F.isnan(col), F.lit(float("nan"))).when(col == 0, F.lit(0.0)).otherwise(col)
+        parts.extend([col, col.isNull()])
+    return F.xxhash64(*parts)
+
+
 def duplicate_rows(crash: DataFrame) -> DataFrame:
+    """Groups of identical rows with more than one copy.
+
+    Rows are first counted by a 64-bit hash, so the shuffle carries one small
+    row per distinct hash and task; only rows whose hash occurs more than once
+    are then grouped on all 42 columns, which settles any hash collision
+    exactly. The candidate hashes come out of a shuffle, so adaptive execution
+    knows their size and broadcasts them into the semi-join only when small.
+    """
     names = [n for n, _ in CRASH_COLUMNS]
-    grouped = crash.groupBy(*names).agg(F.count(F.lit(1)).alias("copies"))
+    hashed = crash.select(*names, _row_hash().alias("_h"))
+    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_c")).filter(F.col("_c") > 1).select("_h")
+    candidates = hashed.join(repeated, "_h", "left_semi")
+    grouped = candidates.groupBy(*names).agg(F.count(F.lit(1)).alias("copies"))
     return grouped.filter(F.col("copies") > 1)
 
 

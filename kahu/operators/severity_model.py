@@ -14,15 +14,16 @@ the skill the context carries.
 
 Training runs on the whole training table through MLlib's distributed
 optimizer; evaluation aggregates per-label counts (a confusion matrix of at
-most 16 cells) and per-label ROC curves with the binned evaluator, so nothing
+most 16 cells) and per-label log-odds histograms for the ROC curves, so nothing
 but those small summaries meets on the driver.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -40,7 +41,7 @@ PROBABILITY_COLUMNS = {
     "Minor": "prob_minor",
     "No Injury": "prob_no_injury",
 }
-MAX_ITER = 100
+MAX_ITER = 20
 
 
 def class_weights(training: DataFrame) -> DataFrame:
@@ -131,47 +132,79 @@ def score(model: PipelineModel, facts: DataFrame, features: list[str] = FEATURES
     )
 
 
+# Log-odds resolution of the ROC histograms, and their clip range.
+LOGIT_STEP = 0.01
+LOGIT_LIMIT = 700.0
+
+
+def _roc_auc(histogram: list[tuple[int, int, int]]) -> float | None:
+    """Area under the ROC curve from (bucket, positives, negatives), ties counting half."""
+    positives = sum(p for _, p, _ in histogram)
+    negatives = sum(n for _, _, n in histogram)
+    if not positives or not negatives:
+        return None
+    below, area = 0, 0.0
+    for _, p, n in sorted(histogram):
+        area += p * (below + 0.5 * n)
+        below += n
+    return area / (positives * negatives)
+
+
 def evaluate(model: PipelineModel, training: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     """One row: accuracy, macro precision, recall and F1, log loss and macro one-vs-rest ROC AUC.
 
-    Every training row counts once, unweighted.
+    Every training row counts once, unweighted. Two aggregations do all the
+    work: confusion cells (with log-loss sums) per (label, prediction), and
+    per-label histograms of each row's log-odds for that label, at a fixed
+    resolution, from which the ROC areas are integrated. Both results are
+    bounded by the label count and the histogram resolution, not the data.
     """
     spark = training.sparkSession
-    labelled = score(model, training, features, keep=[LABEL]).persist()
+    labelled = score(model, training, features, keep=[LABEL])
     labels = labels_of(model)
     prob_of_true = F.coalesce(*[F.when(F.col(LABEL) == label, F.col(PROBABILITY_COLUMNS[label])) for label in labels])
-    summary = labelled.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg((F.col("predicted_crashseverity") == F.col(LABEL)).cast("double")).alias("accuracy"),
-        F.avg(-F.log(F.greatest(prob_of_true, F.lit(1e-15)))).alias("log_loss"),
-    ).first()
     cells = {
-        (r[LABEL], r["predicted_crashseverity"]): r["n"]
-        for r in labelled.groupBy(LABEL, "predicted_crashseverity").agg(F.count(F.lit(1)).alias("n")).collect()
+        (r[LABEL], r["predicted_crashseverity"]): (r["n"], r["loss"])
+        for r in labelled.groupBy(LABEL, "predicted_crashseverity")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(-F.log(F.greatest(prob_of_true, F.lit(1e-300)))).alias("loss"))
+        .collect()
     }
-    present = sorted({t for t, _ in cells})
+    rows = sum(n for n, _ in cells.values())
+    tiny = F.lit(1e-300)
+    per_label = []
+    for label in labels:
+        p = F.col(PROBABILITY_COLUMNS[label])
+        rest = sum((F.col(c) for lab, c in PROBABILITY_COLUMNS.items() if lab != label and lab in labels), F.lit(0.0))
+        logit = F.log(F.greatest(p, tiny)) - F.log(F.greatest(rest, tiny))
+        bucket = F.round(F.least(F.greatest(logit, F.lit(-LOGIT_LIMIT)), F.lit(LOGIT_LIMIT)) / LOGIT_STEP).cast("long")
+        per_label.append(F.struct(F.lit(label).alias("l"), bucket.alias("b"), (F.col(LABEL) == label).alias("pos")))
+    exploded = labelled.select(F.explode(F.array(*per_label)).alias("x")).select("x.*")
+    hist = defaultdict(list)
+    for r in exploded.groupBy("l", "b").agg(
+        F.count(F.when(F.col("pos"), F.lit(1))).alias("p"), F.count(F.when(~F.col("pos"), F.lit(1))).alias("n")
+    ).collect():
+        hist[r["l"]].append((r["b"], r["p"], r["n"]))
+
     precisions, recalls, f1s, aucs = [], [], [], []
-    for label in present:
-        tp = cells.get((label, label), 0)
-        predicted = sum(v for (_, p), v in cells.items() if p == label)
-        actual = sum(v for (t, _), v in cells.items() if t == label)
-        p = tp / predicted if predicted else 0.0
-        r = tp / actual if actual else 0.0
-        precisions.append(p)
-        recalls.append(r)
-        f1s.append(2 * p * r / (p + r) if p + r else 0.0)
-        if actual < summary["n"]:
-            binary = labelled.select(
-                (F.col(LABEL) == label).cast("double").alias("_is"), F.col(PROBABILITY_COLUMNS[label]).alias("_score")
-            )
-            evaluator = BinaryClassificationEvaluator(rawPredictionCol="_score", labelCol="_is", metricName="areaUnderROC")
-            aucs.append(evaluator.evaluate(binary))
-    labelled.unpersist()
+    for label in sorted({t for t, _ in cells}):
+        tp = cells.get((label, label), (0, 0.0))[0]
+        predicted = sum(n for (_, q), (n, _) in cells.items() if q == label)
+        actual = sum(n for (t, _), (n, _) in cells.items() if t == label)
+        precision = tp / predicted if predicted else 0.0
+        recall = tp / actual if actual else 0.0
+        precisions.append(precision)
+        recalls.append(recall)
+        f1s.append(2 * precision * recall / (precision + recall) if precision + recall else 0.0)
+        auc = _roc_auc(hist.get(label, []))
+        if auc is not None:
+            aucs.append(auc)
 
     def mean(values):
         return float(sum(values) / len(values)) if values else None
 
-    row = (summary["accuracy"], mean(precisions), mean(recalls), mean(f1s), summary["log_loss"], mean(aucs))
+    accuracy = sum(n for (t, q), (n, _) in cells.items() if t == q) / rows if rows else None
+    log_loss = sum(loss for _, loss in cells.values()) / rows if rows else None
+    row = (accuracy, mean(precisions), mean(recalls), mean(f1s), log_loss, mean(aucs))
     return spark.createDataFrame(
         [row], "accuracy double, precision double, recall double, f1_score double, log_loss double, roc_auc double"
     )

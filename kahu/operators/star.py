@@ -118,10 +118,20 @@ def write_fact_batch(fact: DataFrame, star: "Star", batch_id: str, whole: bool)
 
 
 def write_star(spark: SparkSession, crash: DataFrame, root: str) -> Star:
-    """Rebuild all five dimensions, then the fact table, from one crash snapshot."""
+    """Rebuild all five dimensions, then the fact table, from one crash snapshot.
+
+    The five dimension builds are independent jobs, so they are submitted
+    together and Spark's scheduler runs their stages side by side.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     star = Star(spark, root)
-    for name in DIMENSIONS:
-        replace_table(build_dimension(crash, name), star.path(name))
+    with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+        builds = [
+            pool.submit(replace_table, build_dimension(crash, name), star.path(name)) for name in DIMENSIONS
+        ]
+        for build in builds:
+            build.result()
     dims = {name: star.dim(name) for name in DIMENSIONS}
     paths = {name: star.path(name) for name in DIMENSIONS}
     write_fact_batch(build_fact(spark, crash, dims, paths), star, FULL_BUILD, whole=True)

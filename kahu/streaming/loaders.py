@@ -71,13 +71,14 @@ def load_crash_files(
         batch = batch.select("message_id", "payload", "_r.reason", "_r.gcs_path").persist()
         good = batch.filter(F.col("reason").isNull())
         write_batch_partition(batch.filter(F.col("reason").isNotNull()).select("message_id", "reason", "payload"), dropped, batch_id)
-        judged = I.judge_lines(_paths_join_lines(good, lines), keep=("path", "line_no", "line", "message_id"))
+        judged = I.judge_lines(_paths_join_lines(good, lines), keep=("path", "line_no", "line", "message_id")).persist()
         write_batch_partition(I.kept_lines(judged).select(*CRASH_COLUMN_NAMES), table, batch_id)
         write_batch_partition(
             judged.filter(F.col("reason").isNotNull()).select("message_id", "path", "line_no", "reason", "column_name", "line"),
             rejects,
             batch_id,
         )
+        judged.unpersist()
         batch.unpersist()
 
     run_available(classified.writeStream.foreachBatch(load), checkpoint)
