@@ -94,3 +94,22 @@ def severity_model_context_only(spark: SparkSession, data_dir: str) -> DataFrame
         F.lit(held_out.count()).alias("rows_evaluated"),
         "*",
     )
+
+
+# ---- reference SQL (DuckDB, over a view per landed table) -------------------
+
+CLASS_WEIGHTS_SQL = """
+WITH f AS (
+  SELECT CASE WHEN fatalcount > 0 THEN 'Fatal' WHEN seriousinjurycount > 0 THEN 'Serious'
+              WHEN minorinjurycount > 0 THEN 'Minor' ELSE 'No Injury' END AS crashseverity
+  FROM crash_records
+  WHERE crashyear IS NOT NULL AND crashfinancialstartyear IS NOT NULL
+    AND crashlocation1 IS NOT NULL AND crashlocation2 IS NOT NULL
+    AND weathera IS NOT NULL AND light IS NOT NULL
+    AND bus IS NOT NULL AND carstationwagon IS NOT NULL AND motorcycle IS NOT NULL
+    AND othervehicletype IS NOT NULL AND speedlimit IS NOT NULL AND roadsurface IS NOT NULL
+    AND roadcharacter IS NOT NULL AND roadworks IS NOT NULL AND trafficcontrol IS NOT NULL
+),
+c AS (SELECT crashseverity, count(*) AS n FROM f GROUP BY 1)
+SELECT crashseverity, n, CAST((SELECT sum(n) FROM c) AS DOUBLE) / ((SELECT count(*) FROM c) * n) AS weight FROM c
+"""

@@ -102,3 +102,17 @@ def landed_files_to_fatal_locations(spark: SparkSession, data_dir: str) -> DataF
     crashes = _load_crash_files(spark, data_dir)
     star = S.write_star(spark, crashes, fresh_dir(spark, "e2e-star"))
     return R.top_fatal_locations(star)
+
+
+# ---- reference SQL (DuckDB, over a view per landed table) -------------------
+
+DEDUP_NOTICE_STREAM_SQL = """
+SELECT DISTINCT topic, message_id, publish_time, payload FROM file_notices
+"""
+
+NOTICES_PER_TEN_MINUTES_SQL = """
+WITH m AS (SELECT DISTINCT topic, message_id, publish_time FROM file_notices),
+w AS (SELECT topic, to_timestamp(floor(epoch(publish_time) / 600) * 600) AS window_start FROM m)
+SELECT topic, window_start, window_start + INTERVAL 10 MINUTE AS window_end, count(*) AS messages
+FROM w GROUP BY topic, window_start
+"""
