@@ -18,8 +18,9 @@ message is released once the watermark passes it, and a redelivery arriving
 later than that is older than the watermark and dropped as well. The watermark
 delay must exceed the largest publication delay of a genuinely new message.
 
-Paths never travel through the driver: a batch's paths are joined to the line
-table, broadcast only when the batch's row count is below a checked bound.
+Lines come from a line source (``kahu.sources.lines``): a table of landed
+lines joined to the batch's paths, or, in deployment, the named files read
+directly, so a micro-batch reads only the files it names.
 """
 
 from __future__ import annotations
@@ -31,14 +32,13 @@ from kahu.functions.notices import strict_notice, tolerant_notice
 from kahu.operators import ingest as I
 from kahu.operators import landing as L
 from kahu.schemas import CRASH_COLUMN_NAMES, RESTAURANT_COLUMNS
+from kahu.sources.lines import TableLines
 from kahu.sources.tables import require_table
 from kahu.streaming.io import BATCH_COLUMN, run_available, write_batch_partition
 from kahu.workspace import path_exists
 
 # Notifications and messages may be published up to three weeks late.
 LATE_DELAY = "30 days"
-# A micro-batch's notices are broadcast into the line join below this count.
-BROADCAST_NOTICES = 100_000
 
 
 def dedup_stream(stream: DataFrame, keys: list[str], delay: str = LATE_DELAY) -> DataFrame:
@@ -46,17 +46,19 @@ def dedup_stream(stream: DataFrame, keys: list[str], delay: str = LATE_DELAY) ->
     return stream.withWatermark("publish_time", delay).dropDuplicates([*keys, "publish_time"])
 
 
-def _paths_join_lines(batch_paths: DataFrame, lines: DataFrame) -> DataFrame:
+def _line_source(lines):
+    return TableLines(lines) if isinstance(lines, DataFrame) else lines
+
+
+def _paths_join_lines(batch_paths: DataFrame, lines) -> DataFrame:
     """Lines of every path in the batch, once per message naming the path."""
     paths = batch_paths.select("message_id", F.col("gcs_path").alias("path"))
-    if batch_paths.count() <= BROADCAST_NOTICES:
-        paths = F.broadcast(paths)
-    return lines.join(paths, "path")
+    return _line_source(lines).for_paths(paths)
 
 
 def load_crash_files(
     notices: DataFrame,
-    lines: DataFrame,
+    lines,
     table: str,
     rejects: str,
     dropped: str,
@@ -104,7 +106,7 @@ def load_crash_messages(
     run_available(split.writeStream.foreachBatch(load), checkpoint)
 
 
-def load_restaurant_files(notices: DataFrame, lines: DataFrame, table: str, checkpoint: str, delay: str = LATE_DELAY) -> None:
+def load_restaurant_files(notices: DataFrame, lines, table: str, checkpoint: str, delay: str = LATE_DELAY) -> None:
     """Run the restaurant loader: strict notices, valid lines appended (see module doc)."""
     fresh = dedup_stream(notices.filter(F.col("topic") == I.RESTAURANT_TOPIC), ["topic", "message_id"], delay)
     checked = fresh.select("message_id", "publish_time", strict_notice(F.col("payload")).alias("_r"))
