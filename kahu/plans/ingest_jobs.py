@@ -70,6 +70,17 @@ def notice_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.notice_rejects(notices)
 
 
+def announced_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of every file a usable crash-file notice names, once per notice."""
+    from pyspark.sql import functions as F
+
+    from kahu.sources.lines import TableLines
+
+    notices = I.topic_notices(read_table(spark, data_dir, "file_notices"), I.CRASH_TOPIC)
+    paths = I.extract_paths_tolerant(notices).select("message_id", F.col("gcs_path").alias("path"))
+    return TableLines(read_table(spark, data_dir, "crash_csv_lines")).for_paths(paths)
+
+
 def extract_notice_paths_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paths of restaurant-file notifications; an unreadable payload fails the query."""
     notices = I.topic_notices(read_table(spark, data_dir, "file_notices"), I.RESTAURANT_TOPIC)

@@ -97,6 +97,13 @@ def announce_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_batches(spark, f"{run}/outbox", schema)
 
 
+def capture_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crash message stream landed as a raw table, redeliveries included."""
+    run = fresh_dir(spark, "message-capture")
+    LD.capture_messages(_stream(spark, data_dir, "crash_messages"), f"{run}/raw", f"{run}/checkpoint")
+    return read_batches(spark, f"{run}/raw")
+
+
 def landed_files_to_fatal_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end: announced crash files become crash rows, a star, and the top fatal roads."""
     crashes = _load_crash_files(spark, data_dir)
@@ -110,6 +117,10 @@ DEDUP_NOTICE_STREAM_SQL = """
 SELECT DISTINCT topic, message_id, publish_time, payload FROM file_notices
 """
 
+CAPTURE_MESSAGE_STREAM_SQL = """
+SELECT message_id, publish_time, payload FROM crash_messages
+"""
+
 NOTICES_PER_TEN_MINUTES_SQL = """
 WITH m AS (SELECT DISTINCT topic, message_id, publish_time FROM file_notices),
 w AS (SELECT topic, to_timestamp(floor(epoch(publish_time) / 600) * 600) AS window_start FROM m)

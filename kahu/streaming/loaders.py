@@ -148,3 +148,9 @@ def announce_new_files(spark: SparkSession, listing: DataFrame, outbox: str, fla
         write_batch_partition(new.select("gcs_path"), flags, batch_id)
 
     run_available(listing.writeStream.foreachBatch(announce), checkpoint)
+
+
+def capture_messages(messages: DataFrame, table: str, checkpoint: str) -> None:
+    """Land the raw message stream, every delivery as it arrived, exactly once per delivery."""
+    raw = messages.select("message_id", "publish_time", "payload")
+    run_available(raw.writeStream.foreachBatch(lambda df, bid: write_batch_partition(df, table, bid)), checkpoint)
