@@ -39,6 +39,23 @@ def _once(df: DataFrame, keep: list[str], **cols: Column) -> DataFrame:
 
 # ---- strict lines -----------------------------------------------------------
 
+# Conversions per generator: small enough that each generated method stays
+# within the JVM's method size limit, so the stage keeps whole-stage codegen.
+CONVERSIONS_PER_STEP = 8
+
+
+def _convert_in_chunks(df: DataFrame, keep: list[str], typed: dict[str, Column], carry: str) -> DataFrame:
+    """Evaluate the typed columns a few at a time, carrying the field array ``carry`` along."""
+    names = list(typed)
+    done: list[str] = []
+    for start in range(0, len(names), CONVERSIONS_PER_STEP):
+        chunk = names[start : start + CONVERSIONS_PER_STEP]
+        last = start + CONVERSIONS_PER_STEP >= len(names)
+        carried = [*keep, *done] + ([] if last else [carry])
+        df = _once(df, carried, **{n: typed[n] for n in chunk})
+        done += chunk
+    return df
+
 
 def judge_lines(lines: DataFrame, columns: list[tuple[str, str]] = CRASH_COLUMNS, keep: tuple[str, ...] = ("path", "line_no", "line")) -> DataFrame:
     """Every line with its typed columns, ``reason`` and ``column_name``.
@@ -50,11 +67,9 @@ def judge_lines(lines: DataFrame, columns: list[tuple[str, str]] = CRASH_COLUMNS
     """
     keep = list(keep)
     split = _once(lines, keep, _v=csv_text.fields(F.col("line")))
-    typed = {}
-    for i, (name, type_name) in enumerate(columns):
-        typed[name] = numbers.convert(F.get(F.col("_v"), i), type_name)
-    typed["_n"] = F.size("_v")
-    converted = _once(split, keep, **typed)
+    typed = {"_n": F.size("_v")}
+    typed.update({name: numbers.convert(F.get(F.col("_v"), i), t) for i, (name, t) in enumerate(columns)})
+    converted = _convert_in_chunks(split, keep, typed, carry="_v")
     numeric = [n for n, t in columns if t != "string"]
     first_bad = F.coalesce(*[F.when(F.col(n).isNull(), F.lit(n)) for n in numeric])
     whole = F.col("_n") == len(columns)
@@ -135,7 +150,7 @@ def message_records(split: DataFrame, columns: list[tuple[str, str]] = CRASH_COL
     for i, (name, type_name) in enumerate(columns):
         value = F.nullif(numbers.strip_white_space(F.get(F.col("_f"), i)), F.lit(""))
         typed[name] = numbers.convert(value, type_name)
-    return _once(exploded, keep, **typed)
+    return _convert_in_chunks(exploded, keep, typed, carry="_f")
 
 
 def parse_crash_messages_lenient(messages: DataFrame) -> DataFrame:
