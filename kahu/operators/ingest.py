@@ -119,8 +119,19 @@ HEADER_FIRST_FIELD = "bicycle"
 
 
 def distinct_messages(messages: DataFrame, keys: tuple[str, ...] = ("message_id",)) -> DataFrame:
-    """One row per message: redeliveries are copies of the same row."""
-    return messages.dropDuplicates(list(keys))
+    """One row per message: redeliveries are copies of the same row.
+
+    Only keys are shuffled to find the repeated ones; messages delivered once
+    pass through without moving their payloads, and only the copies of
+    repeated keys are shuffled to keep one. The repeated keys come out of a
+    shuffle, so adaptive execution broadcasts them into the two key joins only
+    when their measured size is small.
+    """
+    keys = list(keys)
+    repeated = messages.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d")).filter(F.col("_d") > 1).select(*keys)
+    once = messages.join(repeated, keys, "left_anti")
+    copies = messages.join(repeated, keys, "left_semi").dropDuplicates(keys)
+    return once.unionByName(copies)
 
 
 def _is_header(fields: Column) -> Column:
