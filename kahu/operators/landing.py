@@ -104,3 +104,23 @@ def redeliveries(notices: DataFrame, messages: DataFrame, records_topic: str = "
         F.count(F.lit(1)).alias("deliveries"), F.min("publish_time").alias("first_publish_time")
     )
     return grouped.filter(F.col("deliveries") > 1)
+
+
+def announcement_latency(listing: DataFrame, paths: DataFrame, bucket: str = CRASH_BUCKET) -> DataFrame:
+    """Per qualifying crash file: when it was written, when it was first announced, and the wait.
+
+    Files never announced keep NULL notice time and latency.
+    """
+    files = discover(listing, bucket)
+    first = paths.groupBy("gcs_path").agg(
+        F.min("publish_time").alias("first_notice_time"), F.countDistinct("message_id").alias("notices")
+    )
+    joined = files.join(first, "gcs_path", "left")
+    latency = F.unix_micros("first_notice_time") - F.unix_micros("updated")
+    return joined.select(
+        "name",
+        "updated",
+        "first_notice_time",
+        F.coalesce(F.col("notices"), F.lit(0)).cast("bigint").alias("notices"),
+        (latency / 1e6).alias("latency_seconds"),
+    )

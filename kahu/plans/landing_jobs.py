@@ -75,3 +75,8 @@ FROM (SELECT topic, message_id, publish_time FROM file_notices
       UNION ALL SELECT 'crash-records', message_id, publish_time FROM crash_messages)
 GROUP BY 1, 2 HAVING count(*) > 1
 """
+
+
+def announcement_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per qualifying crash file: write time, first notice time, notices and the wait in seconds."""
+    return L.announcement_latency(read_table(spark, data_dir, "landed_files"), _crash_paths(spark, data_dir))

@@ -117,3 +117,29 @@ def test_announced_file_lines_repeat_per_notice(spark, medium_dir):
     per_file = Counter(r["path"] for r in pq.read_table(f"{medium_dir}/crash_csv_lines.parquet").to_pylist())
     expected = sum(per_file[p] * n for p, n in notices.items())
     assert ingest_jobs.announced_file_lines(spark, medium_dir).count() == expected
+
+
+def test_announcement_latency_matches_python(spark, medium_dir):
+    first, counts, seen = {}, Counter(), set()
+    for r in pq.read_table(f"{medium_dir}/file_notices.parquet").to_pylist():
+        if r["topic"] != "crash-files" or r["message_id"] in seen:
+            continue
+        seen.add(r["message_id"])
+        path = tolerant_path(r["payload"])
+        if path is None:
+            continue
+        counts[path] += 1
+        first[path] = min(first.get(path, r["publish_time"]), r["publish_time"])
+    expected = {}
+    for o in _listing(medium_dir):
+        if o["bucket"] == CRASH_BUCKET and _qualifies(o["name"]):
+            uri = f"gs://{CRASH_BUCKET}/{o['name']}"
+            wait = (first[uri] - o["updated"]).total_seconds() if uri in first else None
+            expected[o["name"]] = (counts[uri], wait)
+    got = {r.name: (r.notices, r.latency_seconds) for r in landing_jobs.announcement_latency(spark, medium_dir).collect()}
+    assert got.keys() == expected.keys()
+    for name, (n, wait) in expected.items():
+        assert got[name][0] == n
+        assert (got[name][1] is None) == (wait is None)
+        if wait is not None:
+            assert abs(got[name][1] - wait) < 1e-6
