@@ -7,8 +7,9 @@ Loaders receive paths as data. Two sources answer "the lines of these paths":
   reads the table, so this suits tables partitioned by path or modest folders.
 - ``FolderLines``: the files themselves. Only a micro-batch's distinct paths
   reach the driver (their number is bounded by the notice source's rate limit
-  and checked here); Spark then reads just those files, in parallel, one file
-  per task, numbering lines exactly from 1. Paths that name no file add nothing.
+  and checked here); Spark then reads just those files, split by split in
+  parallel, so one very large file spreads over many tasks, and numbers lines
+  exactly from 1 from per-split counts. Paths that name no file add nothing.
 
 Both return (message_id, path, line_no, line): one copy of a file's lines per
 message naming it, so a file announced twice loads twice.
@@ -16,11 +17,13 @@ message naming it, so a file announced twice loads twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # A micro-batch's notices are broadcast into the line join below this count.
 BROADCAST_PATHS = 100_000
+# Per-split line offsets (one row per file split) are broadcast below this count.
+MAX_BROADCAST_BLOCKS = 2_000_000
 
 
 class TableLines:
@@ -59,12 +62,22 @@ class FolderLines:
         if not found:
             return self.spark.createDataFrame([], "message_id bigint, path string, line_no bigint, line string")
         names = self.spark.createDataFrame(list(found.items()), "_file string, path string")
-        text = self.spark.read.text(list(found), wholetext=True).select(F.col("_metadata.file_path").alias("_file"), "value")
-        # A final line break ends the last line rather than opening another one.
-        body = F.regexp_replace("value", "\r?\n$", "")
-        pieces = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(F.split(body, "\r?\n"))
-        lines = text.select("_file", F.posexplode(pieces).alias("_pos", "line"))
-        numbered = lines.join(F.broadcast(names), "_file").select(
-            "path", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line"
+        # Files are read split by split; within a split, lines keep file order and
+        # monotonically increasing ids, so a line's number is the lines of earlier
+        # splits of its file plus its place in its own split.
+        text = self.spark.read.text(list(found)).select(
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_id"),
+            F.col("value").alias("line"),
         )
-        return numbered.join(F.broadcast(paths), "path").select("message_id", "path", "line_no", "line")
+        blocks = text.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+        earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = blocks.select("_file", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+        if offsets.count() <= MAX_BROADCAST_BLOCKS:
+            offsets = F.broadcast(offsets)
+        numbered = text.join(offsets, ["_file", "_block"]).select(
+            "_file", (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("bigint").alias("line_no"), "line"
+        )
+        named = numbered.join(F.broadcast(names), "_file").select("path", "line_no", "line")
+        return named.join(F.broadcast(paths), "path").select("message_id", "path", "line_no", "line")

@@ -40,11 +40,15 @@ def test_folder_lines_match_table_lines(spark, small_dir):
     table = spark.createDataFrame(table_rows, "path string, line_no bigint, line string")
 
     results = []
+    # Small splits, so each file is read as several parts and numbered across them.
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     for source in [TableLines(table), FolderLines(spark)]:
         run = fresh_dir(spark, "test-folder-run")
         LD.load_crash_files(stream_table(spark, notice_dir), source, f"{run}/t", f"{run}/r", f"{run}/d", f"{run}/ck")
         loaded = read_batches(spark, f"{run}/t", CRASH_SCHEMA).select(*CRASH_COLUMN_NAMES)
         rejected = read_batches(spark, f"{run}/r").select("message_id", "path", "line_no", "reason")
         results.append((sorted(map(repr, loaded.collect())), sorted(map(repr, rejected.collect()))))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert results[0] == results[1]
     assert len(results[0][0]) > 0
