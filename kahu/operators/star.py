@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kahu.functions.severity import derived_severity
-from kahu.operators.dimension import dimension, key_order, number_tuples
+from kahu.operators.dimension import dimension, number_tuples
 from kahu.schemas import DIMENSIONS, FACT_COLUMNS, MEASURES, STAR_KEYS
 from kahu.sources.tables import replace_table
 from kahu.workspace import path_exists
@@ -180,7 +180,3 @@ def refresh_star(spark: SparkSession, star: Star, batch: DataFrame, batch_id: st
     paths = {name: star.path(name) for name in DIMENSIONS}
     write_fact_batch(build_fact(spark, batch, dims, paths), star, batch_id, whole=False)
     return star
-
-
-def order_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    return df.orderBy(*key_order(keys))

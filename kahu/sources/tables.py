@@ -48,11 +48,6 @@ def append_existing(spark: SparkSession, df: DataFrame, path: str) -> None:
     df.select(*existing.columns).write.mode("append").parquet(path)
 
 
-def create_empty(spark: SparkSession, schema, path: str) -> None:
-    """Create an empty table with a schema (used to provision append targets)."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin a batch scan over the cores when it yields fewer splits than cores.
 
