@@ -19,10 +19,10 @@ from kahu.streaming.loaders import LATE_DELAY, dedup_stream
 TEN_MINUTES = "10 minutes"
 
 
-def dedup_notices(notices: DataFrame, out: str, checkpoint: str, delay: str = LATE_DELAY) -> None:
+def dedup_notices(notices: DataFrame, out: str, checkpoint: str, delay: str = LATE_DELAY, every: str | None = None):
     """Each distinct (topic, message_id) once in ``out``, whenever redeliveries arrive."""
     fresh = dedup_stream(notices, ["topic", "message_id"], delay).select("topic", "message_id", "publish_time", "payload")
-    run_available(fresh.writeStream.foreachBatch(lambda df, bid: write_batch_partition(df, out, bid)), checkpoint)
+    return run_available(fresh.writeStream.foreachBatch(lambda df, bid: write_batch_partition(df, out, bid)), checkpoint, every)
 
 
 def _overwrite(out: str):
@@ -32,7 +32,7 @@ def _overwrite(out: str):
     return write
 
 
-def notices_per_window(notices: DataFrame, out: str, checkpoint: str, delay: str = LATE_DELAY) -> None:
+def notices_per_window(notices: DataFrame, out: str, checkpoint: str, delay: str = LATE_DELAY, every: str | None = None):
     """Messages per topic and ten-minute publish-time window (epoch-aligned, UTC)."""
     fresh = dedup_stream(notices, ["topic", "message_id"], delay)
     counts = fresh.groupBy(F.window("publish_time", TEN_MINUTES).alias("w"), "topic").agg(
@@ -41,10 +41,10 @@ def notices_per_window(notices: DataFrame, out: str, checkpoint: str, delay: str
     result = counts.select(
         "topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "messages"
     )
-    run_available(result.writeStream.outputMode("complete").foreachBatch(_overwrite(out)), checkpoint)
+    return run_available(result.writeStream.outputMode("complete").foreachBatch(_overwrite(out)), checkpoint, every)
 
 
-def records_per_window(messages: DataFrame, out: str, checkpoint: str, delay: str = LATE_DELAY) -> None:
+def records_per_window(messages: DataFrame, out: str, checkpoint: str, delay: str = LATE_DELAY, every: str | None = None):
     """Crash messages, delivered records and empty messages per ten-minute window."""
     fresh = dedup_stream(messages, ["message_id"], delay)
     split = I.split_messages(fresh, keep=("message_id", "publish_time"))
@@ -59,13 +59,13 @@ def records_per_window(messages: DataFrame, out: str, checkpoint: str, delay: st
     result = counts.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "messages", "records", "empty_messages"
     )
-    run_available(result.writeStream.outputMode("complete").foreachBatch(_overwrite(out)), checkpoint)
+    return run_available(result.writeStream.outputMode("complete").foreachBatch(_overwrite(out)), checkpoint, every)
 
 
-def fatal_locations_running(messages: DataFrame, out: str, checkpoint: str, delay: str = LATE_DELAY) -> None:
+def fatal_locations_running(messages: DataFrame, out: str, checkpoint: str, delay: str = LATE_DELAY, every: str | None = None):
     """Running count of fatal crash records per road, from crash messages."""
     fresh = dedup_stream(messages, ["message_id"], delay)
     records = I.message_records(I.split_messages(fresh))
     fatal = records.filter((F.col("fatalcount") > 0) & F.col("crashlocation1").isNotNull())
     counts = fatal.groupBy("crashlocation1").agg(F.count(F.lit(1)).alias("fatal_crashes"))
-    run_available(counts.writeStream.outputMode("complete").foreachBatch(_overwrite(out)), checkpoint)
+    return run_available(counts.writeStream.outputMode("complete").foreachBatch(_overwrite(out)), checkpoint, every)

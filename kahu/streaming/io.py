@@ -68,10 +68,19 @@ def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return spark.read.parquet(path).drop(BATCH_COLUMN)
 
 
-def run_available(writer, checkpoint: str) -> None:
-    """Process everything available now, then stop (a scheduled or one-off run)."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_available(writer, checkpoint: str, every: str | None = None):
+    """Start a streaming query on its checkpoint.
+
+    With ``every`` unset, process everything available now, wait, and stop (a
+    one-off or externally scheduled run). With ``every`` (e.g. ``"10 minutes"``),
+    keep running on that processing-time schedule and return the running query.
+    """
+    writer = writer.option("checkpointLocation", checkpoint)
+    if every is not None:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     error = query.exception()
     if error is not None:
         raise RuntimeError(str(error))
+    return None

@@ -64,7 +64,8 @@ def load_crash_files(
     dropped: str,
     checkpoint: str,
     delay: str = LATE_DELAY,
-) -> None:
+    every: str | None = None,
+):
     """Run the crash-file loader over all available notices (see module doc)."""
     fresh = dedup_stream(notices.filter(F.col("topic") == I.CRASH_TOPIC), ["topic", "message_id"], delay)
     classified = fresh.select("message_id", "payload", tolerant_notice(F.col("payload")).alias("_r"))
@@ -83,12 +84,12 @@ def load_crash_files(
         judged.unpersist()
         batch.unpersist()
 
-    run_available(classified.writeStream.foreachBatch(load), checkpoint)
+    return run_available(classified.writeStream.foreachBatch(load), checkpoint, every)
 
 
 def load_crash_messages(
-    spark: SparkSession, messages: DataFrame, table: str, losses: str, checkpoint: str, delay: str = LATE_DELAY
-) -> None:
+    spark: SparkSession, messages: DataFrame, table: str, losses: str, checkpoint: str, delay: str = LATE_DELAY, every: str | None = None
+):
     """Run the message loader into an existing crash table (see module doc)."""
     require_table(spark, table)
     fresh = dedup_stream(messages, ["message_id"], delay)
@@ -103,10 +104,10 @@ def load_crash_messages(
         write_batch_partition(I.message_losses(batch), losses, batch_id)
         batch.unpersist()
 
-    run_available(split.writeStream.foreachBatch(load), checkpoint)
+    return run_available(split.writeStream.foreachBatch(load), checkpoint, every)
 
 
-def load_restaurant_files(notices: DataFrame, lines, table: str, checkpoint: str, delay: str = LATE_DELAY) -> None:
+def load_restaurant_files(notices: DataFrame, lines, table: str, checkpoint: str, delay: str = LATE_DELAY, every: str | None = None):
     """Run the restaurant loader: strict notices, valid lines appended (see module doc)."""
     fresh = dedup_stream(notices.filter(F.col("topic") == I.RESTAURANT_TOPIC), ["topic", "message_id"], delay)
     checked = fresh.select("message_id", "publish_time", strict_notice(F.col("payload")).alias("_r"))
@@ -125,17 +126,18 @@ def load_restaurant_files(notices: DataFrame, lines, table: str, checkpoint: str
         kept = I.parse_restaurant_lines(_paths_join_lines(paths, lines).select("path", "line_no", "line"))
         write_batch_partition(kept.select(*[n for n, _ in RESTAURANT_COLUMNS]), table, batch_id)
 
-    run_available(checked.writeStream.foreachBatch(load), checkpoint)
+    return run_available(checked.writeStream.foreachBatch(load), checkpoint, every)
 
 
-def announce_new_files(spark: SparkSession, listing: DataFrame, outbox: str, flags: str, checkpoint: str) -> None:
+def announce_new_files(spark: SparkSession, listing: DataFrame, outbox: str, flags: str, checkpoint: str, every: str | None = None):
     """Announce qualifying, unflagged crash files once each, and flag them.
 
     ``listing`` is a stream of folder listings; every micro-batch announces the
     qualifying objects whose flag is not exactly 'true' and that no earlier
     batch flagged, writes one notification per object to ``outbox`` and records
     the flag in ``flags``. A replayed batch ignores its own earlier flags, so it
-    rewrites the same announcements. Scheduled every ten minutes in deployment.
+    rewrites the same announcements. In deployment it runs with
+    ``every="10 minutes"``.
     """
 
     def announce(batch: DataFrame, batch_id: int) -> None:
@@ -147,10 +149,10 @@ def announce_new_files(spark: SparkSession, listing: DataFrame, outbox: str, fla
         write_batch_partition(new.select("gcs_path", "name", "payload"), outbox, batch_id)
         write_batch_partition(new.select("gcs_path"), flags, batch_id)
 
-    run_available(listing.writeStream.foreachBatch(announce), checkpoint)
+    return run_available(listing.writeStream.foreachBatch(announce), checkpoint, every)
 
 
-def capture_messages(messages: DataFrame, table: str, checkpoint: str) -> None:
+def capture_messages(messages: DataFrame, table: str, checkpoint: str, every: str | None = None):
     """Land the raw message stream, every delivery as it arrived, exactly once per delivery."""
     raw = messages.select("message_id", "publish_time", "payload")
-    run_available(raw.writeStream.foreachBatch(lambda df, bid: write_batch_partition(df, table, bid)), checkpoint)
+    return run_available(raw.writeStream.foreachBatch(lambda df, bid: write_batch_partition(df, table, bid)), checkpoint, every)

@@ -132,3 +132,19 @@ def test_fatal_running_counts_equal_batch(spark, medium_dir):
     records = I.parse_crash_messages_lenient(messages)
     expected = records.filter((F.col("fatalcount") > 0) & F.col("crashlocation1").isNotNull()).groupBy("crashlocation1").count()
     assert got == sorted(tuple(r) for r in expected.collect())
+
+
+def test_scheduled_announcer_matches_one_off_run(spark, medium_dir):
+    listing = spark.read.parquet(f"{medium_dir}/landed_files.parquet")
+    folder = fresh_dir(spark, "test-listing-scheduled")
+    listing.write.mode("append").parquet(folder)
+    run = fresh_dir(spark, "test-announce-scheduled")
+    query = LD.announce_new_files(
+        spark, stream_table(spark, folder), f"{run}/out", f"{run}/flags", f"{run}/ck", every="1 second"
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = sorted(r.gcs_path for r in read_batches(spark, f"{run}/out").collect())
+    assert got == sorted(r.gcs_path for r in L.to_announce(listing).collect())
