@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kahu.schemas import FACT_COLUMNS
+from kahu.sources.tables import spread
 
 FEATURES = list(FACT_COLUMNS)
 CONTEXT_FEATURES = ["date_id", "location_id", "weather_id", "vehicle_id", "road_id"]
@@ -87,7 +88,8 @@ def pipeline(features: list[str] = FEATURES) -> Pipeline:
 def fit(training: DataFrame, features: list[str] = FEATURES) -> PipelineModel:
     weights = class_weights(training).select(LABEL, "weight")
     prepared = prepare(training.select(*features, LABEL), features)
-    return pipeline(features).fit(prepared.join(F.broadcast(weights), LABEL))
+    # The solver passes over the data once per iteration, so it should use every core.
+    return pipeline(features).fit(spread(prepared.join(F.broadcast(weights), LABEL)))
 
 
 def labels_of(model: PipelineModel) -> list[str]:
