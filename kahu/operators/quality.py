@@ -98,9 +98,19 @@ def raw_vs_derived(crash: DataFrame) -> DataFrame:
 
 
 def severity_rollup(crash: DataFrame) -> DataFrame:
-    labelled = crash.select("region", derived_severity().alias("crashseverity"))
-    rolled = labelled.rollup("region", "crashseverity").agg(
-        F.count(F.lit(1)).alias("crashes"), F.grouping_id().alias("_gid")
+    """Three levels from one pass: (region, label) counts are computed once over the
+    crash table, and the region subtotals and the grand total are summed from that
+    small result. The grand total is a global aggregate, so it is present (as 0)
+    even for an empty table and every level sums to the row count."""
+    pairs = crash.groupBy("region", derived_severity().alias("crashseverity")).agg(F.count(F.lit(1)).alias("crashes"))
+    region_label = pairs.select(F.lit("region_label").alias("level"), "region", "crashseverity", "crashes")
+    regions = pairs.groupBy("region").agg(F.sum("crashes").cast("bigint").alias("crashes")).select(
+        F.lit("region").alias("level"), "region", F.lit(None).cast("string").alias("crashseverity"), "crashes"
     )
-    level = F.when(F.col("_gid") == 0, "region_label").when(F.col("_gid") == 1, "region").otherwise("all")
-    return rolled.select(level.alias("level"), "region", "crashseverity", "crashes")
+    total = pairs.agg(F.coalesce(F.sum("crashes"), F.lit(0)).cast("bigint").alias("crashes")).select(
+        F.lit("all").alias("level"),
+        F.lit(None).cast("string").alias("region"),
+        F.lit(None).cast("string").alias("crashseverity"),
+        "crashes",
+    )
+    return region_label.unionByName(regions).unionByName(total)

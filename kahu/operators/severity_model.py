@@ -44,6 +44,12 @@ PROBABILITY_COLUMNS = {
 }
 MAX_ITER = 20
 
+METRICS_SCHEMA = "accuracy double, precision double, recall double, f1_score double, log_loss double, roc_auc double"
+SCORED_SCHEMA = (
+    "predicted_crashseverity string, probability double, prob_fatal double, prob_serious double, "
+    "prob_minor double, prob_no_injury double, " + ", ".join(f"{c} bigint" for c in FACT_COLUMNS)
+)
+
 
 def class_weights(training: DataFrame) -> DataFrame:
     """(crashseverity, n, weight) so that every present label carries equal total weight."""
@@ -207,6 +213,4 @@ def evaluate(model: PipelineModel, training: DataFrame, features: list[str] = FE
     accuracy = sum(n for (t, q), (n, _) in cells.items() if t == q) / rows if rows else None
     log_loss = sum(loss for _, loss in cells.values()) / rows if rows else None
     row = (accuracy, mean(precisions), mean(recalls), mean(f1s), log_loss, mean(aucs))
-    return spark.createDataFrame(
-        [row], "accuracy double, precision double, recall double, f1_score double, log_loss double, roc_auc double"
-    )
+    return spark.createDataFrame([row], METRICS_SCHEMA)

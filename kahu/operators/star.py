@@ -15,10 +15,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kahu.functions.severity import derived_severity
 from kahu.operators.dimension import dimension, number_tuples
-from kahu.schemas import DIMENSIONS, FACT_COLUMNS, MEASURES, STAR_KEYS
+from kahu.schemas import DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA, MEASURES, STAR_KEYS
 from kahu.sources.tables import replace_table
 from kahu.workspace import path_exists
 
@@ -100,7 +101,9 @@ class Star:
         return self.spark.read.parquet(self.path(name))
 
     def fact(self) -> DataFrame:
-        return self.table("fact_crash").select(*FACT_COLUMNS)
+        # Read with the known schema: a star of no facts has no batch folders.
+        schema = T.StructType([*FACT_SCHEMA.fields, T.StructField("batch", T.StringType())])
+        return self.spark.read.schema(schema).parquet(self.path("fact_crash")).select(*FACT_COLUMNS)
 
     def dim(self, name: str) -> DataFrame:
         return self.table(name)

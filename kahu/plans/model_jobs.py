@@ -38,9 +38,16 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.class_weights(training_table(spark, data_dir))
 
 
+class NoTrainingData(ValueError):
+    """The crash table yields no labelled facts, so there is nothing to fit."""
+
+
 def train_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the classifier on the whole training table, replace the stored model, return its weights."""
-    model = M.fit(training_table(spark, data_dir))
+    training = training_table(spark, data_dir)
+    if training.isEmpty():
+        raise NoTrainingData("no fact rows to train the severity model on")
+    model = M.fit(training)
     model.write().overwrite().save(_model_path(spark, data_dir))
     return M.coefficients(spark, model)
 
@@ -54,13 +61,18 @@ def stored_model(spark: SparkSession, data_dir: str) -> PipelineModel:
 
 
 def evaluate_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """In-sample accuracy, macro precision/recall/F1, log loss and macro ROC AUC."""
-    return M.evaluate(stored_model(spark, data_dir), training_table(spark, data_dir))
+    """In-sample accuracy, macro precision/recall/F1, log loss and macro ROC AUC (NULLs with no facts)."""
+    training = training_table(spark, data_dir)
+    if training.isEmpty():
+        return spark.createDataFrame([(None,) * 6], M.METRICS_SCHEMA)
+    return M.evaluate(stored_model(spark, data_dir), training)
 
 
 def predict_severity_sample(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Predictions for ten facts (the first ten in fact-column order), inputs passed through."""
     facts = current_star(spark, data_dir).fact().orderBy(*key_order(FACT_COLUMNS)).limit(n)
+    if facts.isEmpty():
+        return spark.createDataFrame([], M.SCORED_SCHEMA)
     return M.score(stored_model(spark, data_dir), facts)
 
 
@@ -68,8 +80,10 @@ def score_all_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every fact and replace the stored predictions table."""
     star = current_star(spark, data_dir)
     path = star.path("crash_predictions")
-    replace_table(M.score(stored_model(spark, data_dir), star.fact()), path)
-    return spark.read.parquet(path)
+    facts = star.fact()
+    scored = spark.createDataFrame([], M.SCORED_SCHEMA) if facts.isEmpty() else M.score(stored_model(spark, data_dir), facts)
+    replace_table(scored.coalesce(1) if facts.isEmpty() else scored, path)
+    return spark.read.schema(M.SCORED_SCHEMA).parquet(path)
 
 
 # Share of the training table held out when judging the context-only model.
@@ -84,6 +98,8 @@ def severity_model_context_only(spark: SparkSession, data_dir: str) -> DataFrame
     inputs, so these scores show how much severity the crash context predicts.
     """
     training = training_table(spark, data_dir)
+    if training.isEmpty():
+        raise NoTrainingData("no fact rows to train the context-only model on")
     fit_part, held_out = training.randomSplit([1 - HOLDOUT, HOLDOUT], seed=SPLIT_SEED)
     fit_part, held_out = fit_part.checkpoint(eager=True), held_out.checkpoint(eager=True)
     model = M.fit(fit_part, M.CONTEXT_FEATURES)

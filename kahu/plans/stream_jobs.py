@@ -10,6 +10,7 @@ processing-time trigger.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from kahu.operators import reports as R
 from kahu.operators import star as S
@@ -17,10 +18,20 @@ from kahu.schemas import CRASH_COLUMN_NAMES, CRASH_SCHEMA, RESTAURANT_SCHEMA
 from kahu.sources.tables import read_table, table_path
 from kahu.streaming import aggregates as A
 from kahu.streaming import loaders as LD
-from kahu.streaming.io import read_batches, stream_table
+from kahu.streaming.io import read_batches, read_result, stream_table
 from kahu.workspace import fresh_dir
 
 
+NOTICE_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("message_id", T.LongType()),
+        T.StructField("publish_time", T.TimestampType()),
+        T.StructField("payload", T.BinaryType()),
+    ]
+)
+
+
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_table(spark, table_path(data_dir, name))
 
@@ -29,28 +40,28 @@ def dedup_notice_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notification stream with every redelivery removed."""
     run = fresh_dir(spark, "dedup-notices")
     A.dedup_notices(_stream(spark, data_dir, "file_notices"), f"{run}/out", f"{run}/checkpoint")
-    return read_batches(spark, f"{run}/out")
+    return read_batches(spark, f"{run}/out", NOTICE_SCHEMA)
 
 
 def notices_per_ten_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct notifications per topic and ten-minute publish-time window."""
     run = fresh_dir(spark, "notice-windows")
     A.notices_per_window(_stream(spark, data_dir, "file_notices"), f"{run}/out", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/out")
+    return read_result(spark, f"{run}/out", A.NOTICE_WINDOW_SCHEMA)
 
 
 def crash_records_per_ten_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash messages, records delivered and empty messages per ten-minute window."""
     run = fresh_dir(spark, "record-windows")
     A.records_per_window(_stream(spark, data_dir, "crash_messages"), f"{run}/out", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/out")
+    return read_result(spark, f"{run}/out", A.RECORD_WINDOW_SCHEMA)
 
 
 def stream_fatal_locations_running(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count of fatal crash records per road from the message stream."""
     run = fresh_dir(spark, "fatal-running")
     A.fatal_locations_running(_stream(spark, data_dir, "crash_messages"), f"{run}/out", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/out")
+    return read_result(spark, f"{run}/out", A.FATAL_RUNNING_SCHEMA)
 
 
 def _load_crash_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,19 +100,14 @@ def announce_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     LD.announce_new_files(
         spark, _stream(spark, data_dir, "landed_files"), f"{run}/outbox", f"{run}/flags", f"{run}/checkpoint"
     )
-    from pyspark.sql import types as T
-
-    schema = T.StructType(
-        [T.StructField("gcs_path", T.StringType()), T.StructField("name", T.StringType()), T.StructField("payload", T.BinaryType())]
-    )
-    return read_batches(spark, f"{run}/outbox", schema)
+    return read_batches(spark, f"{run}/outbox", LD.OUTBOX_SCHEMA)
 
 
 def capture_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crash message stream landed as a raw table, redeliveries included."""
     run = fresh_dir(spark, "message-capture")
     LD.capture_messages(_stream(spark, data_dir, "crash_messages"), f"{run}/raw", f"{run}/checkpoint")
-    return read_batches(spark, f"{run}/raw")
+    return read_batches(spark, f"{run}/raw", LD.RAW_MESSAGE_SCHEMA)
 
 
 def landed_files_to_fatal_locations(spark: SparkSession, data_dir: str) -> DataFrame:

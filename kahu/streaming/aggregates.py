@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kahu.operators import ingest as I
 from kahu.streaming.io import run_available, write_batch_partition
@@ -18,6 +19,27 @@ from kahu.streaming.loaders import LATE_DELAY, dedup_stream
 
 TEN_MINUTES = "10 minutes"
 
+NOTICE_WINDOW_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("messages", T.LongType()),
+    ]
+)
+RECORD_WINDOW_SCHEMA = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("messages", T.LongType()),
+        T.StructField("records", T.LongType()),
+        T.StructField("empty_messages", T.LongType()),
+    ]
+)
+FATAL_RUNNING_SCHEMA = T.StructType(
+    [T.StructField("crashlocation1", T.StringType()), T.StructField("fatal_crashes", T.LongType())]
+)
+
 
 def dedup_notices(notices: DataFrame, out: str, checkpoint: str, delay: str = LATE_DELAY, every: str | None = None):
     """Each distinct (topic, message_id) once in ``out``, whenever redeliveries arrive."""

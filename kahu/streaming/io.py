@@ -57,15 +57,25 @@ def provision_table(spark: SparkSession, schema, path: str) -> None:
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}=-1")
 
 
-def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """A batch-partitioned table without its batch column (empty when never written)."""
+def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A batch-partitioned table without its batch column; empty when nothing was written."""
+    from pyspark.sql import types as T
+
+    from kahu.workspace import path_exists
+
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    with_batch = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+    return spark.read.schema(with_batch).parquet(path).drop(BATCH_COLUMN)
+
+
+def read_result(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A result table rewritten by each trigger; empty when no trigger ran."""
     from kahu.workspace import path_exists
 
     if not path_exists(spark, path):
-        if schema is None:
-            raise FileNotFoundError(path)
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop(BATCH_COLUMN)
+    return spark.read.schema(schema).parquet(path)
 
 
 def run_available(writer, checkpoint: str, every: str | None = None):

@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kahu.functions.notices import strict_notice, tolerant_notice
 from kahu.operators import ingest as I
@@ -37,6 +38,31 @@ from kahu.sources.tables import require_table
 from kahu.streaming.io import BATCH_COLUMN, run_available, write_batch_partition
 from kahu.workspace import path_exists
 
+OUTBOX_SCHEMA = T.StructType(
+    [T.StructField("gcs_path", T.StringType()), T.StructField("name", T.StringType()), T.StructField("payload", T.BinaryType())]
+)
+RAW_MESSAGE_SCHEMA = T.StructType(
+    [T.StructField("message_id", T.LongType()), T.StructField("publish_time", T.TimestampType()), T.StructField("payload", T.BinaryType())]
+)
+LOSS_SCHEMA = T.StructType(
+    [
+        T.StructField("message_id", T.LongType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("first_lost_record", T.LongType()),
+        T.StructField("lost_records", T.LongType()),
+    ]
+)
+REJECT_SCHEMA = T.StructType(
+    [
+        T.StructField("message_id", T.LongType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("column_name", T.StringType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
 # Notifications and messages may be published up to three weeks late.
 LATE_DELAY = "30 days"
 

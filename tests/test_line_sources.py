@@ -47,7 +47,7 @@ def test_folder_lines_match_table_lines(spark, small_dir):
         run = fresh_dir(spark, "test-folder-run")
         LD.load_crash_files(stream_table(spark, notice_dir), source, f"{run}/t", f"{run}/r", f"{run}/d", f"{run}/ck")
         loaded = read_batches(spark, f"{run}/t", CRASH_SCHEMA).select(*CRASH_COLUMN_NAMES)
-        rejected = read_batches(spark, f"{run}/r").select("message_id", "path", "line_no", "reason")
+        rejected = read_batches(spark, f"{run}/r", LD.REJECT_SCHEMA).select("message_id", "path", "line_no", "reason")
         results.append((sorted(map(repr, loaded.collect())), sorted(map(repr, rejected.collect()))))
     spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert results[0] == results[1]

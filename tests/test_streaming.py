@@ -12,6 +12,7 @@ from kahu.sources.tables import MissingTableError
 from kahu.streaming import aggregates as A
 from kahu.streaming import loaders as LD
 from kahu.streaming.io import provision_table, read_batches, stream_table
+from kahu.plans.stream_jobs import NOTICE_SCHEMA
 from kahu.workspace import fresh_dir, path_exists
 
 
@@ -42,7 +43,7 @@ def test_dedup_across_restarts(spark, medium_dir):
     second.write.mode("append").parquet(folder)
     A.dedup_notices(stream_table(spark, folder), f"{run}/out", f"{run}/ck")
     A.dedup_notices(stream_table(spark, folder), f"{run}/out", f"{run}/ck")
-    out = read_batches(spark, f"{run}/out")
+    out = read_batches(spark, f"{run}/out", NOTICE_SCHEMA)
     assert out.count() == notices.dropDuplicates(["topic", "message_id"]).count()
     assert out.groupBy("topic", "message_id").count().filter("count > 1").count() == 0
 
@@ -102,7 +103,7 @@ def test_message_loader_equals_batch(spark, medium_dir):
     got = read_batches(spark, f"{run}/t", CRASH_SCHEMA)
     expected = I.parse_crash_messages_lenient(spark.read.parquet(path)).select(*CRASH_COLUMN_NAMES)
     assert _counts(got, CRASH_COLUMN_NAMES) == _counts(expected, CRASH_COLUMN_NAMES)
-    losses = read_batches(spark, f"{run}/loss")
+    losses = read_batches(spark, f"{run}/loss", LD.LOSS_SCHEMA)
     assert losses.count() == I.message_rejects(spark.read.parquet(path)).count()
 
 
@@ -112,12 +113,12 @@ def test_announcer_announces_each_file_once(spark, medium_dir):
     run = fresh_dir(spark, "test-announce")
     listing.write.mode("append").parquet(folder)
     LD.announce_new_files(spark, stream_table(spark, folder), f"{run}/out", f"{run}/flags", f"{run}/ck")
-    first = read_batches(spark, f"{run}/out").count()
+    first = read_batches(spark, f"{run}/out", LD.OUTBOX_SCHEMA).count()
     assert first == L.to_announce(listing).count()
     # A later listing of the same objects announces nothing new.
     listing.write.mode("append").parquet(folder)
     LD.announce_new_files(spark, stream_table(spark, folder), f"{run}/out", f"{run}/flags", f"{run}/ck")
-    assert read_batches(spark, f"{run}/out").count() == first
+    assert read_batches(spark, f"{run}/out", LD.OUTBOX_SCHEMA).count() == first
 
 
 def test_fatal_running_counts_equal_batch(spark, medium_dir):
@@ -146,5 +147,5 @@ def test_scheduled_announcer_matches_one_off_run(spark, medium_dir):
         query.processAllAvailable()
     finally:
         query.stop()
-    got = sorted(r.gcs_path for r in read_batches(spark, f"{run}/out").collect())
+    got = sorted(r.gcs_path for r in read_batches(spark, f"{run}/out", LD.OUTBOX_SCHEMA).collect())
     assert got == sorted(r.gcs_path for r in L.to_announce(listing).collect())
