@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kahu.operators.landing import object_uri
-from kahu.schemas import RESTAURANT_COLUMNS
+from kahu.schemas import RESTAURANT_COLUMNS, RESTAURANT_SCHEMA
 
 VALUE_COLUMNS = [n for n, _ in RESTAURANT_COLUMNS if n != "restaurant_id"]
 SNAPSHOT_COLUMNS = [n for n, _ in RESTAURANT_COLUMNS] + ["source_path"]
@@ -31,6 +32,14 @@ def with_file_time(records: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 TIMED_COLUMNS = ["restaurant_id", *VALUE_COLUMNS, "file_time", "line_no", "path"]
+TIMED_SCHEMA = T.StructType(
+    [
+        *[f for f in RESTAURANT_SCHEMA.fields],
+        T.StructField("file_time", T.TimestampType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("path", T.StringType()),
+    ]
+)
 
 
 def latest_timed(timed: DataFrame) -> DataFrame:
@@ -45,9 +54,14 @@ def merge_snapshot(current: DataFrame, incoming: DataFrame) -> DataFrame:
     return latest_timed(current.select(*TIMED_COLUMNS).unionByName(incoming.select(*TIMED_COLUMNS)))
 
 
+def as_snapshot(timed_current: DataFrame) -> DataFrame:
+    """A timed current table in its published form: the winning file's path as source_path."""
+    return timed_current.select("restaurant_id", *VALUE_COLUMNS, F.col("path").alias("source_path"))
+
+
 def latest_per_restaurant(timed: DataFrame) -> DataFrame:
     """The current snapshot: one row per restaurant with the path of its winning file."""
-    return latest_timed(timed).select("restaurant_id", *VALUE_COLUMNS, F.col("path").alias("source_path"))
+    return as_snapshot(latest_timed(timed))
 
 
 def rating_by_location(snapshot: DataFrame) -> DataFrame:

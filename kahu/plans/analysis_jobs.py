@@ -12,8 +12,7 @@ from kahu.operators import restaurants as RS
 from kahu.operators import road_graph as G
 from kahu.plans.star_jobs import current_star, read_crashes
 from kahu.schemas import CRASH_COLUMNS
-from kahu.sources.tables import read_table, replace_table, spread
-from kahu.workspace import workspace
+from kahu.sources.tables import read_table, spread
 
 
 def duplicate_crash_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,11 +65,21 @@ def _restaurant_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restaurant_current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per restaurant, the latest file winning; replaces the current table."""
-    timed = RS.with_file_time(_restaurant_records(spark, data_dir), read_table(spark, data_dir, "landed_files"))
-    path = workspace(spark, "tables", "restaurant_current")
-    replace_table(RS.latest_per_restaurant(timed), path)
-    return spark.read.parquet(path).select(*RS.SNAPSHOT_COLUMNS)
+    """One current row per restaurant, the latest file winning, merged in as lines stream in."""
+    from kahu.sources.tables import table_path
+    from kahu.streaming import loaders as LD
+    from kahu.streaming.io import stream_table
+    from kahu.workspace import fresh_dir
+
+    run = fresh_dir(spark, "restaurant-current")
+    LD.merge_restaurant_snapshots(
+        spark,
+        stream_table(spark, table_path(data_dir, "restaurant_csv_lines")),
+        read_table(spark, data_dir, "landed_files"),
+        f"{run}/current",
+        f"{run}/checkpoint",
+    )
+    return RS.as_snapshot(LD.read_current(spark, f"{run}/current", RS.TIMED_SCHEMA))
 
 
 def restaurant_rating_by_location(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,8 +74,16 @@ def dim_road(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_crash(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Joinable crashes with five surrogate ids and four injury measures."""
-    return current_star(spark, data_dir).fact()
+    """Joinable crashes with five surrogate ids and four injury measures; replaces the fact table.
+
+    The dimensions of the same snapshot are reused (their ids are a function of
+    the snapshot), and the fact table is rebuilt against them.
+    """
+    star = current_star(spark, data_dir)
+    dims = {name: star.dim(name) for name in DIMENSIONS}
+    paths = {name: star.path(name) for name in DIMENSIONS}
+    S.write_fact_batch(S.build_fact(spark, read_crashes(spark, data_dir), dims, paths), star, S.FULL_BUILD, whole=True)
+    return star.fact()
 
 
 def fact_date_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

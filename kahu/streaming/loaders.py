@@ -182,3 +182,59 @@ def capture_messages(messages: DataFrame, table: str, checkpoint: str, every: st
     """Land the raw message stream, every delivery as it arrived, exactly once per delivery."""
     raw = messages.select("message_id", "publish_time", "payload")
     return run_available(raw.writeStream.foreachBatch(lambda df, bid: write_batch_partition(df, table, bid)), checkpoint, every)
+
+
+VERSION_COLUMN = "version"
+
+
+def latest_version(spark: SparkSession, table: str, before: int | None = None) -> int | None:
+    """The newest version folder of a versioned table (optionally older than ``before``)."""
+    if not path_exists(spark, table):
+        return None
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(table)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{VERSION_COLUMN}="):
+            number = int(name.split("=", 1)[1])
+            if (before is None or number < before) and path_exists(spark, f"{table}/{name}/_SUCCESS"):
+                versions.append(number)
+    return max(versions) if versions else None
+
+
+def read_current(spark: SparkSession, table: str, schema) -> DataFrame:
+    version = latest_version(spark, table)
+    if version is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{table}/{VERSION_COLUMN}={version}")
+
+
+def merge_restaurant_snapshots(
+    spark: SparkSession, lines: DataFrame, listing: DataFrame, table: str, checkpoint: str, every: str | None = None
+):
+    """Upsert each micro-batch of restaurant lines into the current restaurant table.
+
+    Records of a listed file carry the file's update time; per restaurant the
+    record with the greatest (file time, line number, path) wins, so a file that
+    arrives late never overwrites a newer row and a rerun changes nothing. Each
+    batch writes a new version of the (one row per restaurant) table from the
+    newest version before it, so a replayed batch recomputes the same version.
+    """
+    from kahu.operators import restaurants as RS
+
+    files = listing.select(L.object_uri().alias("path"), F.col("updated").alias("file_time"))
+    timed = I.parse_restaurant_lines(lines).join(files, "path")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        previous = latest_version(spark, table, before=batch_id)
+        incoming = batch.select(*RS.TIMED_COLUMNS)
+        if previous is None:
+            merged = RS.latest_timed(incoming)
+        else:
+            current = spark.read.schema(RS.TIMED_SCHEMA).parquet(f"{table}/{VERSION_COLUMN}={previous}")
+            merged = RS.merge_snapshot(current, incoming)
+        merged.write.mode("overwrite").parquet(f"{table}/{VERSION_COLUMN}={batch_id}")
+
+    return run_available(timed.writeStream.foreachBatch(merge), checkpoint, every)

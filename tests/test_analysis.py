@@ -135,3 +135,28 @@ def test_snapshot_merge_is_order_independent(spark, medium_dir):
     whole = sorted(tuple(r) for r in RS.latest_timed(timed).collect())
     assert fold(paths) == whole
     assert fold(list(reversed(paths))) == whole
+
+
+def test_streamed_merge_of_out_of_order_files_equals_batch(spark, medium_dir):
+    from kahu.streaming import loaders as LD
+    from kahu.streaming.io import stream_table
+    from kahu.workspace import fresh_dir
+
+    lines = spark.read.parquet(f"{medium_dir}/restaurant_csv_lines.parquet")
+    listing = spark.read.parquet(f"{medium_dir}/landed_files.parquet")
+    paths = sorted(r.path for r in lines.select("path").distinct().collect())
+    folder = fresh_dir(spark, "test-restaurant-lines")
+    run = fresh_dir(spark, "test-restaurant-merge")
+    # Newest file first, then older ones, then the newest again (a rerun).
+    for p in list(reversed(paths)) + paths[-1:]:
+        lines.filter(F.col("path") == p).write.mode("append").parquet(folder)
+        LD.merge_restaurant_snapshots(spark, stream_table(spark, folder), listing, f"{run}/current", f"{run}/ck")
+    merged = RS.as_snapshot(LD.read_current(spark, f"{run}/current", RS.TIMED_SCHEMA))
+    batch = RS.latest_per_restaurant(RS.with_file_time(_parse_restaurants(lines), listing))
+    assert sorted(tuple(r) for r in merged.collect()) == sorted(tuple(r) for r in batch.collect())
+
+
+def _parse_restaurants(lines):
+    from kahu.operators import ingest as I
+
+    return I.parse_restaurant_lines(lines)
