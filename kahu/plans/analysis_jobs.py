@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kahu.functions.numbers import WS
+from kahu.functions.severity import DERIVED_SEVERITY_SQL
 from kahu.operators import approx as AP
 from kahu.operators import ingest as I
 from kahu.operators import quality as Q
@@ -119,18 +120,16 @@ def _profile_select(name: str, type_name: str) -> str:
 
 CRASH_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(_profile_select(n, t) for n, t in CRASH_COLUMNS)
 
-RAW_VS_DERIVED_SEVERITY_SQL = """
+RAW_VS_DERIVED_SEVERITY_SQL = f"""
 SELECT crashseverity,
-       CASE WHEN fatalcount > 0 THEN 'Fatal' WHEN seriousinjurycount > 0 THEN 'Serious'
-            WHEN minorinjurycount > 0 THEN 'Minor' ELSE 'No Injury' END AS derived_crashseverity,
+       {DERIVED_SEVERITY_SQL} AS derived_crashseverity,
        count(*) AS crashes
 FROM crash_records GROUP BY 1, 2
 """
 
-SEVERITY_BY_REGION_ROLLUP_SQL = """
+SEVERITY_BY_REGION_ROLLUP_SQL = f"""
 WITH l AS (
-  SELECT region, CASE WHEN fatalcount > 0 THEN 'Fatal' WHEN seriousinjurycount > 0 THEN 'Serious'
-                      WHEN minorinjurycount > 0 THEN 'Minor' ELSE 'No Injury' END AS crashseverity
+  SELECT region, {DERIVED_SEVERITY_SQL} AS crashseverity
   FROM crash_records
 )
 SELECT CASE grouping(region, crashseverity) WHEN 0 THEN 'region_label' WHEN 1 THEN 'region' ELSE 'all' END AS level,

@@ -11,6 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kahu.functions.severity import DERIVED_SEVERITY_SQL
 from kahu.operators import severity_model as M
 from kahu.operators import star as S
 from kahu.operators.dimension import key_order
@@ -114,10 +115,9 @@ def severity_model_context_only(spark: SparkSession, data_dir: str) -> DataFrame
 
 # ---- reference SQL (DuckDB, over a view per landed table) -------------------
 
-CLASS_WEIGHTS_SQL = """
+CLASS_WEIGHTS_SQL = f"""
 WITH f AS (
-  SELECT CASE WHEN fatalcount > 0 THEN 'Fatal' WHEN seriousinjurycount > 0 THEN 'Serious'
-              WHEN minorinjurycount > 0 THEN 'Minor' ELSE 'No Injury' END AS crashseverity
+  SELECT {DERIVED_SEVERITY_SQL} AS crashseverity
   FROM crash_records
   WHERE crashyear IS NOT NULL AND crashfinancialstartyear IS NOT NULL
     AND crashlocation1 IS NOT NULL AND crashlocation2 IS NOT NULL

@@ -9,13 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kahu.functions.severity import DERIVED_SEVERITY_SQL
 from kahu.operators import reports as R
 from kahu.plans.star_jobs import FACT_ROWS_SQL, current_star
 
-_LABEL = (
-    "CASE WHEN fatalcount > 0 THEN 'Fatal' WHEN seriousinjurycount > 0 THEN 'Serious' "
-    "WHEN minorinjurycount > 0 THEN 'Minor' ELSE 'No Injury' END"
-)
+_LABEL = DERIVED_SEVERITY_SQL
 
 
 def severity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

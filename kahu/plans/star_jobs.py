@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kahu.functions.severity import DERIVED_SEVERITY_SQL
 from kahu.operators import star as S
 from kahu.operators.dimension import key_order
 from kahu.schemas import DIMENSIONS
@@ -120,7 +121,7 @@ def incremental_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- reference SQL (DuckDB, over a view per landed table) -------------------
 
-FACT_ROWS_SQL = """
+FACT_ROWS_SQL = f"""
 fact_rows AS (
   SELECT * FROM crash_records
   WHERE crashyear IS NOT NULL AND crashfinancialstartyear IS NOT NULL
@@ -179,8 +180,7 @@ LIMIT 10
 
 BUILD_TRAINING_DATA_SQL = f"""
 WITH f AS ({FACT_CRASH_SQL})
-SELECT f.*, CASE WHEN fatalcount > 0 THEN 'Fatal' WHEN seriousinjurycount > 0 THEN 'Serious'
-                 WHEN minorinjurycount > 0 THEN 'Minor' ELSE 'No Injury' END AS crashseverity
+SELECT f.*, {DERIVED_SEVERITY_SQL} AS crashseverity
 FROM f
 """
 

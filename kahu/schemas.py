@@ -96,7 +96,4 @@ MEASURES = ["fatalcount", "seriousinjurycount", "minorinjurycount", "anyinjury"]
 FACT_IDS = [idc for idc, _ in DIMENSIONS.values()]
 FACT_COLUMNS = FACT_IDS + MEASURES
 
-# Severity labels, most severe first, and the count column that defines each.
-SEVERITY_LABELS = ["Fatal", "Serious", "Minor", "No Injury"]
-
 FACT_SCHEMA = struct_of([(c, "bigint") for c in FACT_COLUMNS])
