@@ -3,8 +3,9 @@
 Loaders receive paths as data. Two sources answer "the lines of these paths":
 
 - ``TableLines``: a table of (path, line_no, line) rows for every landed file,
-  joined to the batch's paths (broadcast when the batch is small). Every batch
-  reads the table, so this suits tables partitioned by path or modest folders.
+  joined to the batch's paths (broadcast when the batch is small, with the
+  paths also pushed down as a filter). A table partitioned by path is then
+  pruned to the batch's files.
 - ``FolderLines``: the files themselves. Only a micro-batch's distinct paths
   reach the driver (their number is bounded by the notice source's rate limit
   and checked here); Spark then reads just those files, split by split in
@@ -31,10 +32,18 @@ class TableLines:
         self.lines = lines.select("path", "line_no", "line")
 
     def for_paths(self, paths: DataFrame) -> DataFrame:
-        """``paths``: (message_id, path)."""
+        """``paths``: (message_id, path).
+
+        When the batch is small, its distinct paths also become a filter on the
+        line table, so a table partitioned by path reads only those partitions
+        (and Parquet skips row groups whose path range misses them).
+        """
+        lines = self.lines
         if paths.count() <= BROADCAST_PATHS:
+            named = [r.path for r in paths.select("path").distinct().collect()]
+            lines = lines.filter(F.col("path").isin(named))
             paths = F.broadcast(paths)
-        return self.lines.join(paths, "path").select("message_id", "path", "line_no", "line")
+        return lines.join(paths, "path").select("message_id", "path", "line_no", "line")
 
 
 class TooManyPaths(RuntimeError):
