@@ -64,16 +64,46 @@ def join_side(spark: SparkSession, dim: DataFrame, path: str | None) -> tuple[Da
     return dim, False
 
 
+# Sampling rate and share of sampled rows that make a key "hot" for the
+# skew-split join. At most 1 / HOT_SHARE keys can be hot, which bounds what is
+# broadcast.
+HOT_SAMPLE = 0.01
+HOT_SHARE = 0.01
+
+
+def hot_keys(rows: DataFrame, keys: list[str], fraction: float = HOT_SAMPLE, share: float = HOT_SHARE) -> DataFrame:
+    """Keys holding at least ``share`` of a Bernoulli sample of the rows (at most 1/share keys)."""
+    sampled = rows.select(*keys).sample(withReplacement=False, fraction=fraction, seed=11)
+    counts = sampled.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    total = sampled.count()
+    return counts.filter(F.col("_n") >= F.lit(max(1.0, share * total))).select(*keys)
+
+
+def skew_split_join(rows: DataFrame, dim: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner equi-join of many rows with a large dimension, splitting off hot keys.
+
+    Rows of hot keys join a broadcast of only their dimension rows (no shuffle,
+    however many rows a key holds); all other rows take the ordinary shuffle
+    join. The result equals ``rows.join(dim, keys)``.
+    """
+    hot = F.broadcast(hot_keys(rows, keys).checkpoint(eager=True))
+    hot_dim = F.broadcast(dim.join(hot, keys, "left_semi"))
+    hot_rows = rows.join(hot, keys, "left_semi").join(hot_dim, keys, "inner")
+    cold_rows = rows.join(hot, keys, "left_anti").join(dim, keys, "inner")
+    return hot_rows.unionByName(cold_rows)
+
+
 def build_fact(spark: SparkSession, crash: DataFrame, dims: dict[str, DataFrame], dim_paths: dict[str, str] | None = None) -> DataFrame:
     """Fact rows with five surrogate ids and the four injury measures."""
     rows = fact_rows(crash).select(*STAR_KEYS, *MEASURES)
     sides = {}
     for name in DIMENSIONS:
         sides[name] = join_side(spark, dims[name], (dim_paths or {}).get(name))
-    # Broadcast joins first (no shuffle), shuffle joins last.
+    # Broadcast joins first (no shuffle), shuffle joins last, split around hot keys.
     for name in sorted(DIMENSIONS, key=lambda n: not sides[n][1]):
         _, keys = DIMENSIONS[name]
-        rows = rows.join(sides[name][0], keys, "inner")
+        side, broadcast = sides[name]
+        rows = rows.join(side, keys, "inner") if broadcast else skew_split_join(rows, side, keys)
     return rows.select(*FACT_COLUMNS)
 
 
