@@ -21,8 +21,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# A micro-batch's notices are broadcast into the line join below this count.
+# A micro-batch's notices are broadcast into the line join below this count,
+# and also pushed down as a path filter below the smaller count.
 BROADCAST_PATHS = 100_000
+FILTER_PATHS = 10_000
 # Per-split line offsets (one row per file split) are broadcast below this count.
 MAX_BROADCAST_BLOCKS = 2_000_000
 
@@ -39,9 +41,11 @@ class TableLines:
         (and Parquet skips row groups whose path range misses them).
         """
         lines = self.lines
-        if paths.count() <= BROADCAST_PATHS:
+        count = paths.count()
+        if count <= FILTER_PATHS:
             named = [r.path for r in paths.select("path").distinct().collect()]
             lines = lines.filter(F.col("path").isin(named))
+        if count <= BROADCAST_PATHS:
             paths = F.broadcast(paths)
         return lines.join(paths, "path").select("message_id", "path", "line_no", "line")
 

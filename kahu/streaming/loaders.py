@@ -228,7 +228,11 @@ def merge_restaurant_snapshots(
     timed = I.parse_restaurant_lines(lines).join(files, "path")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = latest_version(spark, table, before=batch_id)
+        # Batches are numbered consecutively, so the previous version is normally
+        # the previous batch's; a listing is needed only after a gap.
+        previous = batch_id - 1
+        if not path_exists(spark, f"{table}/{VERSION_COLUMN}={previous}/_SUCCESS"):
+            previous = latest_version(spark, table, before=batch_id)
         incoming = batch.select(*RS.TIMED_COLUMNS)
         if previous is None:
             merged = RS.latest_timed(incoming)
