@@ -149,3 +149,28 @@ def test_scheduled_announcer_matches_one_off_run(spark, medium_dir):
         query.stop()
     got = sorted(r.gcs_path for r in read_batches(spark, f"{run}/out", LD.OUTBOX_SCHEMA).collect())
     assert got == sorted(r.gcs_path for r in L.to_announce(listing).collect())
+
+
+def test_failed_batch_replays_without_duplicates(spark, medium_dir, monkeypatch):
+    notices = spark.read.parquet(f"{medium_dir}/file_notices.parquet")
+    lines = spark.read.parquet(f"{medium_dir}/crash_csv_lines.parquet")
+    run = fresh_dir(spark, "test-replay")
+    real_write = LD.write_batch_partition
+    calls = []
+
+    def failing_write(df, path, batch_id):
+        real_write(df, path, batch_id)
+        calls.append(path)
+        if path.endswith("/t"):
+            raise RuntimeError("made-up failure after the crash rows were written")
+
+    monkeypatch.setattr(LD, "write_batch_partition", failing_write)
+    with pytest.raises(Exception):
+        LD.load_crash_files(stream_table(spark, f"{medium_dir}/file_notices.parquet"), lines, f"{run}/t", f"{run}/r", f"{run}/d", f"{run}/ck")
+    assert any(p.endswith("/t") for p in calls)
+    monkeypatch.setattr(LD, "write_batch_partition", real_write)
+    LD.load_crash_files(stream_table(spark, f"{medium_dir}/file_notices.parquet"), lines, f"{run}/t", f"{run}/r", f"{run}/d", f"{run}/ck")
+    got = read_batches(spark, f"{run}/t", CRASH_SCHEMA).select(*CRASH_COLUMN_NAMES)
+    paths = I.extract_paths_tolerant(I.topic_notices(notices, I.CRASH_TOPIC))
+    expected = I.parse_crash_lines_strict(lines).join(paths.select(F.col("gcs_path").alias("path")), "path")
+    assert _counts(got, CRASH_COLUMN_NAMES) == _counts(expected.select(*CRASH_COLUMN_NAMES), CRASH_COLUMN_NAMES)
