@@ -124,3 +124,28 @@ def announcement_latency(listing: DataFrame, paths: DataFrame, bucket: str = CRA
         F.coalesce(F.col("notices"), F.lit(0)).cast("bigint").alias("notices"),
         (latency / 1e6).alias("latency_seconds"),
     )
+
+
+def identical_files(lines: DataFrame) -> DataFrame:
+    """Files whose whole content (every line at its line number) equals another file's.
+
+    Each file is reduced to a fingerprint: its line count and two sums of
+    independent 64-bit hashes of (line number, line), summed exactly as
+    decimals. Fingerprints are computed with partial aggregation, so lines
+    never move; only one row per file is shuffled. One row per file in a group
+    of two or more: path, lines, copies (files with that content) and
+    first_path (the smallest path of the group).
+    """
+    from pyspark.sql import Window
+
+    wide = "decimal(38,0)"
+    per_file = lines.groupBy("path").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.xxhash64("line_no", "line").cast(wide)).alias("_h1"),
+        F.sum(F.hash("line", "line_no").cast(wide)).alias("_h2"),
+    )
+    group = Window.partitionBy("lines", "_h1", "_h2")
+    grouped = per_file.select(
+        "path", "lines", F.count(F.lit(1)).over(group).alias("copies"), F.min("path").over(group).alias("first_path")
+    )
+    return grouped.filter(F.col("copies") > 1)

@@ -80,3 +80,8 @@ GROUP BY 1, 2 HAVING count(*) > 1
 def announcement_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per qualifying crash file: write time, first notice time, notices and the wait in seconds."""
     return L.announcement_latency(read_table(spark, data_dir, "landed_files"), _crash_paths(spark, data_dir))
+
+
+def reuploaded_crash_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed crash files whose content duplicates another file's, with the group's first path."""
+    return L.identical_files(read_table(spark, data_dir, "crash_csv_lines"))

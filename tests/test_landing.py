@@ -143,3 +143,21 @@ def test_announcement_latency_matches_python(spark, medium_dir):
         assert (got[name][1] is None) == (wait is None)
         if wait is not None:
             assert abs(got[name][1] - wait) < 1e-6
+
+
+@pytest.mark.parametrize("which", ["medium_dir", "odd_dir"])
+def test_reuploaded_files_match_python(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    contents = defaultdict(list)
+    for r in pq.read_table(f"{data_dir}/crash_csv_lines.parquet").to_pylist():
+        contents[r["path"]].append((r["line_no"], r["line"]))
+    groups = defaultdict(list)
+    for path, rows in contents.items():
+        groups[tuple(sorted(rows))].append(path)
+    expected = {}
+    for paths in groups.values():
+        if len(paths) > 1:
+            for p in paths:
+                expected[p] = (len(contents[p]), len(paths), min(paths))
+    got = {r.path: (r.lines, r.copies, r.first_path) for r in landing_jobs.reuploaded_crash_files(spark, data_dir).collect()}
+    assert got == expected
