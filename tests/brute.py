@@ -7,7 +7,9 @@ import io
 import json
 import math
 
-from kahu.schemas import CRASH_COLUMNS
+import pyarrow.parquet as pq
+
+from kahu.schemas import CRASH_COLUMNS, RESTAURANT_COLUMNS
 
 
 def py_int(text):
@@ -86,3 +88,18 @@ def same(a, b) -> bool:
 
 def same_row(a, b) -> bool:
     return len(a) == len(b) and all(same(x, y) for x, y in zip(a, b))
+
+
+def restaurant_snapshot(data_dir):
+    """Per restaurant, the kept record of the latest listed file (then line, then path)."""
+    files = {f"gs://{r['bucket']}/{r['name']}": r["updated"] for r in pq.read_table(f"{data_dir}/landed_files.parquet").to_pylist()}
+    best = {}
+    for row in pq.read_table(f"{data_dir}/restaurant_csv_lines.parquet").to_pylist():
+        values, _ = strict_line(row["line"], RESTAURANT_COLUMNS)
+        if values is None or row["path"] not in files:
+            continue
+        key = (files[row["path"]], row["line_no"], row["path"])
+        rid = values[0]
+        if rid not in best or key > best[rid][0]:
+            best[rid] = (key, values + (row["path"],))
+    return {rid: v for rid, (_, v) in best.items()}

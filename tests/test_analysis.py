@@ -10,7 +10,7 @@ from kahu.operators import restaurants as RS
 from kahu.operators import road_graph as G
 from kahu.plans import analysis_jobs
 
-from brute import strict_line
+from brute import restaurant_snapshot
 from conftest import duck
 from kahu.schemas import RESTAURANT_COLUMNS
 
@@ -99,22 +99,8 @@ def test_approximations_within_bounds(spark, medium_dir):
             assert abs(sampled[label] - true) <= 4 * math.sqrt(true * (1 - p) / p) + 1 / p
 
 
-def _restaurant_brute(data_dir):
-    files = {f"gs://{r['bucket']}/{r['name']}": r["updated"] for r in pq.read_table(f"{data_dir}/landed_files.parquet").to_pylist()}
-    best = {}
-    for row in pq.read_table(f"{data_dir}/restaurant_csv_lines.parquet").to_pylist():
-        values, _ = strict_line(row["line"], RESTAURANT_COLUMNS)
-        if values is None or row["path"] not in files:
-            continue
-        key = (files[row["path"]], row["line_no"], row["path"])
-        rid = values[0]
-        if rid not in best or key > best[rid][0]:
-            best[rid] = (key, values + (row["path"],))
-    return {rid: v for rid, (_, v) in best.items()}
-
-
 def test_restaurant_snapshot_matches_brute_force(spark, medium_dir):
-    expected = _restaurant_brute(medium_dir)
+    expected = restaurant_snapshot(medium_dir)
     got = {r.restaurant_id: tuple(r) for r in analysis_jobs.restaurant_current_snapshot(spark, medium_dir).collect()}
     assert got == expected
 
