@@ -12,7 +12,6 @@ from kahu.plans import analysis_jobs
 
 from brute import restaurant_snapshot
 from conftest import duck
-from kahu.schemas import RESTAURANT_COLUMNS
 
 
 def _union_find_components(pairs, nodes):

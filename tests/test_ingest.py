@@ -2,7 +2,6 @@
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from kahu.operators import ingest as I
 from kahu.schemas import CRASH_COLUMNS, RESTAURANT_COLUMNS
@@ -12,10 +11,6 @@ from brute import lenient_message, same_row, strict_line, tolerant_path
 NAMES = [n for n, _ in CRASH_COLUMNS]
 
 
-def _dirs(request):
-    return [request.getfixturevalue("medium_dir"), request.getfixturevalue("odd_dir")]
-
-
 @pytest.mark.parametrize("which", ["medium_dir", "odd_dir"])
 @pytest.mark.parametrize("table,columns", [("crash_csv_lines", CRASH_COLUMNS), ("restaurant_csv_lines", RESTAURANT_COLUMNS)])
 def test_strict_lines_match_python(spark, request, which, table, columns):
