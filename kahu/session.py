@@ -2,7 +2,8 @@
 
 On a cluster the session comes from ``spark-submit`` and its configuration;
 these settings are what the jobs assume there as well: adaptive execution with
-skew-join splitting and partition coalescing, UTC session time and the UI off.
+skew-join splitting and partition coalescing, UTC session time, the RocksDB
+state store for streaming de-duplication and window state, and the UI off.
 """
 
 from __future__ import annotations
@@ -22,5 +23,9 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "16g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .getOrCreate()
     )
