@@ -182,6 +182,7 @@ def message_losses(split: DataFrame, keep: tuple[str, ...] = ("message_id",)) ->
 
 
 def message_rejects(messages: DataFrame) -> DataFrame:
+    """Per distinct message that loses records: reason, first lost record, records lost."""
     return message_losses(split_messages(distinct_messages(messages)))
 
 
@@ -197,6 +198,7 @@ def topic_notices(notices: DataFrame, topic: str) -> DataFrame:
 
 
 def classify_tolerant(notices: DataFrame) -> DataFrame:
+    """Each notice with the tolerant rules' verdict: ``reason`` (NULL if usable) and ``gcs_path``."""
     return _once(notices, ["message_id", "publish_time", "payload"], _r=tolerant_notice(F.col("payload"))).select(
         "message_id", "publish_time", "payload", "_r.reason", "_r.gcs_path"
     )
@@ -214,10 +216,6 @@ def notice_rejects(notices: DataFrame) -> DataFrame:
     return classified.filter(F.col("reason").isNotNull()).select("message_id", "reason", "payload")
 
 
-class InvalidNotification(ValueError):
-    """A notification that the strict rules cannot read."""
-
-
 def extract_paths_strict(notices: DataFrame) -> DataFrame:
     """message_id, publish_time, gcs_path of every restaurant-file notice.
 
