@@ -152,11 +152,26 @@ def split_messages(messages: DataFrame, keep: tuple[str, ...] = ("message_id",),
     return split.select(*keep, "_utf8", "_records", F.array_position(short, True).alias("_cut"))
 
 
-def message_records(split: DataFrame, columns: list[tuple[str, str]] = CRASH_COLUMNS, keep: tuple[str, ...] = ("message_id",)) -> DataFrame:
-    """The records a message yields: ``record_no`` and the typed, trimmed columns."""
+def message_records(
+    split: DataFrame,
+    columns: list[tuple[str, str]] = CRASH_COLUMNS,
+    keep: tuple[str, ...] = ("message_id",),
+    short_ends_message: bool = True,
+) -> DataFrame:
+    """The records a message yields: ``record_no`` and the typed, trimmed columns.
+
+    By default a short record ends its message; with ``short_ends_message=False``
+    only the short records themselves are dropped and later records still load.
+    """
     keep = list(keep)
-    usable = F.when(F.col("_cut") > 0, F.slice("_records", 1, F.col("_cut") - 1)).otherwise(F.col("_records"))
+    if short_ends_message:
+        usable = F.when(F.col("_cut") > 0, F.slice("_records", 1, F.col("_cut") - 1)).otherwise(F.col("_records"))
+    else:
+        usable = F.col("_records")
+    width = len(columns)
     exploded = split.select(*keep, F.posexplode(usable).alias("_pos", "_f")).filter(~_is_header(F.col("_f")))
+    if not short_ends_message:
+        exploded = exploded.filter(F.size("_f") >= width)
     typed = {"record_no": (F.col("_pos") + 1).cast("bigint")}
     for i, (name, type_name) in enumerate(columns):
         value = F.nullif(numbers.strip_white_space(F.get(F.col("_f"), i)), F.lit(""))
@@ -164,9 +179,9 @@ def message_records(split: DataFrame, columns: list[tuple[str, str]] = CRASH_COL
     return _convert_in_chunks(exploded, keep, typed, carry="_f")
 
 
-def parse_crash_messages_lenient(messages: DataFrame) -> DataFrame:
+def parse_crash_messages_lenient(messages: DataFrame, short_ends_message: bool = True) -> DataFrame:
     """message_id, record_no and the 42 crash columns of every yielded record."""
-    return message_records(split_messages(distinct_messages(messages)))
+    return message_records(split_messages(distinct_messages(messages)), short_ends_message=short_ends_message)
 
 
 def message_losses(split: DataFrame, keep: tuple[str, ...] = ("message_id",)) -> DataFrame:

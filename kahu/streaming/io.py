@@ -26,7 +26,8 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A landed Parquet table as a stream, with the table's own schema."""
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    # A file that lands late with an old modification time must still be read.
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if _is_file(spark, path):
         # The file source watches folders; a one-name glob watches just this file.
         folder, name = path.rsplit("/", 1)
@@ -37,6 +38,9 @@ def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | No
 
 
 BATCH_COLUMN = "batch_id"
+# How old (by modification time, relative to the newest file seen) a newly
+# listed file may be and still be picked up by a running stream.
+MAX_FILE_AGE = "3650d"
 
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:

@@ -140,3 +140,14 @@ def test_restaurant_rules_on_made_up_lines(spark):
     df = spark.createDataFrame([(a, b, c) for a, b, c, _ in lines], "path string, line_no bigint, line string")
     kept = {r.line_no for r in I.parse_restaurant_lines(df).collect()}
     assert kept == {n for _, n, _, k in lines if k}
+
+
+def test_short_record_can_be_skipped_alone(spark):
+    # Made-up crash message for the test: a record, a short record, another record.
+    full = ",".join(["0"] * 42)
+    payload = f"{full}\n1,2,3\n{full}".encode()
+    df = spark.createDataFrame([(1, None, payload)], "message_id bigint, publish_time timestamp, payload binary")
+    ends = [r.record_no for r in I.parse_crash_messages_lenient(df).collect()]
+    skips = [r.record_no for r in I.parse_crash_messages_lenient(df, short_ends_message=False).collect()]
+    assert ends == [1]
+    assert sorted(skips) == [1, 3]
