@@ -64,11 +64,12 @@ def join_side(spark: SparkSession, dim: DataFrame, path: str | None) -> tuple[Da
     return dim, False
 
 
-# Sampling rate and share of sampled rows that make a key "hot" for the
-# skew-split join. At most 1 / HOT_SHARE keys can be hot, which bounds what is
-# broadcast.
+# Sampling rate and share of sampled rows that make a key "hot" for the salted
+# join. At most 1 / HOT_SHARE keys can be hot, which bounds what is broadcast.
 HOT_SAMPLE = 0.01
 HOT_SHARE = 0.01
+# Each hot key's rows are spread over this many join partitions.
+SALT_BUCKETS = 32
 
 
 def hot_keys(rows: DataFrame, keys: list[str], fraction: float = HOT_SAMPLE, share: float = HOT_SHARE) -> DataFrame:
@@ -79,18 +80,21 @@ def hot_keys(rows: DataFrame, keys: list[str], fraction: float = HOT_SAMPLE, sha
     return counts.filter(F.col("_n") >= F.lit(max(1.0, share * total))).select(*keys)
 
 
-def skew_split_join(rows: DataFrame, dim: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner equi-join of many rows with a large dimension, splitting off hot keys.
+def salted_join(rows: DataFrame, dim: DataFrame, keys: list[str], hot: DataFrame, buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Inner equi-join of many rows with a large dimension, salting hot keys.
 
-    Rows of hot keys join a broadcast of only their dimension rows (no shuffle,
-    however many rows a key holds); all other rows take the ordinary shuffle
-    join. The result equals ``rows.join(dim, keys)``.
+    Rows of a hot key get a salt in [0, buckets) from a seeded random number
+    (a recomputed partition draws the same salts); the dimension rows of hot
+    keys are replicated once per salt; everything else has salt 0. The join on
+    (keys, salt) spreads each hot key over ``buckets`` partitions in one
+    shuffle. The result equals ``rows.join(dim, keys)``.
     """
-    hot = F.broadcast(hot_keys(rows, keys).checkpoint(eager=True))
-    hot_dim = F.broadcast(dim.join(hot, keys, "left_semi"))
-    hot_rows = rows.join(hot, keys, "left_semi").join(hot_dim, keys, "inner")
-    cold_rows = rows.join(hot, keys, "left_anti").join(dim, keys, "inner")
-    return hot_rows.unionByName(cold_rows)
+    flagged = F.broadcast(hot.select(*keys, F.lit(True).alias("_hot")))
+    salt = F.when(F.col("_hot"), (F.rand(29) * buckets).cast("int")).otherwise(F.lit(0))
+    salted_rows = rows.join(flagged, keys, "left").withColumn("_salt", salt).drop("_hot")
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_dim = dim.join(flagged, keys, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
+    return salted_rows.join(salted_dim, [*keys, "_salt"], "inner").drop("_salt")
 
 
 def build_fact(spark: SparkSession, crash: DataFrame, dims: dict[str, DataFrame], dim_paths: dict[str, str] | None = None) -> DataFrame:
@@ -99,11 +103,15 @@ def build_fact(spark: SparkSession, crash: DataFrame, dims: dict[str, DataFrame]
     sides = {}
     for name in DIMENSIONS:
         sides[name] = join_side(spark, dims[name], (dim_paths or {}).get(name))
-    # Broadcast joins first (no shuffle), shuffle joins last, split around hot keys.
+    # Broadcast joins first (no shuffle), then salted shuffle joins for large dimensions.
     for name in sorted(DIMENSIONS, key=lambda n: not sides[n][1]):
         _, keys = DIMENSIONS[name]
         side, broadcast = sides[name]
-        rows = rows.join(side, keys, "inner") if broadcast else skew_split_join(rows, side, keys)
+        if broadcast:
+            rows = rows.join(side, keys, "inner")
+        else:
+            hot = hot_keys(fact_rows(crash), keys).checkpoint(eager=True)
+            rows = salted_join(rows, side, keys, hot)
     return rows.select(*FACT_COLUMNS)
 
 

@@ -87,7 +87,7 @@ def test_incremental_refresh_keeps_ids_and_is_idempotent(spark, small_dir):
     assert {tuple(r[1:]): r[0] for r in star.dim("dim_road").collect()} == after
 
 
-def test_fact_without_broadcast_uses_skew_split_and_matches(spark, medium_dir, monkeypatch):
+def test_fact_without_broadcast_uses_salted_joins_and_matches(spark, medium_dir, monkeypatch):
     from kahu.operators import star as S
 
     monkeypatch.setattr(S, "BROADCAST_MAX_ROWS", 0)
@@ -96,12 +96,14 @@ def test_fact_without_broadcast_uses_skew_split_and_matches(spark, medium_dir, m
     assert got == expected
 
 
-def test_skew_split_join_equals_plain_join(spark):
-    from kahu.operators.star import skew_split_join
+def test_salted_join_equals_plain_join(spark):
+    from kahu.operators.star import hot_keys, salted_join
 
     # Made-up rows for the test: one key holds most rows, some keys have no match.
     rows = spark.createDataFrame([("hot", i % 7) for i in range(5000)] + [(f"k{i}", i) for i in range(300)], "k string, v bigint")
     dim = spark.createDataFrame([("hot", 1)] + [(f"k{i}", i + 2) for i in range(0, 300, 2)], "k string, id bigint")
-    split = sorted(tuple(r) for r in skew_split_join(rows, dim, ["k"]).select("k", "v", "id").collect())
+    hot = hot_keys(rows, ["k"], fraction=0.5)
+    assert [r.k for r in hot.collect()] == ["hot"]
+    split = sorted(tuple(r) for r in salted_join(rows, dim, ["k"], hot).select("k", "v", "id").collect())
     plain = sorted(tuple(r) for r in rows.join(dim, ["k"]).select("k", "v", "id").collect())
     assert split == plain
