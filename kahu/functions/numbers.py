@@ -22,30 +22,33 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _non_ascii_decimal_digits() -> tuple[str, str]:
-    """Every non-ASCII decimal digit (Unicode category Nd) and its ASCII value."""
-    src, dst = [], []
-    for cp in range(128, sys.maxunicode + 1):
+def _scan_code_points() -> tuple[str, str, list[int]]:
+    """One pass over Unicode: every non-ASCII decimal digit (category Nd) with its
+    ASCII value, and every character ``str.isspace`` accepts."""
+    src, dst, spaces = [], [], []
+    for cp in range(sys.maxunicode + 1):
         ch = chr(cp)
-        value = unicodedata.decimal(ch, None)
-        if value is not None:
-            src.append(ch)
-            dst.append(str(value))
-    return "".join(src), "".join(dst)
+        if ch.isspace():
+            spaces.append(cp)
+        elif cp >= 128:
+            value = unicodedata.decimal(ch, None)
+            if value is not None:
+                src.append(ch)
+                dst.append(str(value))
+    return "".join(src), "".join(dst), spaces
 
 
-def _white_space_class(exclude: range = range(0)) -> str:
-    """A regex class of every character ``str.isspace`` accepts, less ``exclude``."""
-    cps = [cp for cp in range(sys.maxunicode + 1) if chr(cp).isspace() and cp not in exclude]
-    return "[" + "".join(f"\\x{{{cp:X}}}" for cp in cps) + "]"
+def _white_space_class(spaces: list[int], exclude: range = range(0)) -> str:
+    """A regex class of the given white-space code points, less ``exclude``."""
+    return "[" + "".join(f"\\x{{{cp:X}}}" for cp in spaces if cp not in exclude) + "]"
 
 
-DIGITS_FROM, DIGITS_TO = _non_ascii_decimal_digits()
+DIGITS_FROM, DIGITS_TO, _SPACES = _scan_code_points()
 # White space around text values.
-WS = _white_space_class()
+WS = _white_space_class(_SPACES)
 # White space around numbers: the same less the four information separators
 # U+001C..U+001F, which number syntax does not treat as padding.
-NUMBER_WS = _white_space_class(exclude=range(0x1C, 0x20))
+NUMBER_WS = _white_space_class(_SPACES, exclude=range(0x1C, 0x20))
 
 _D = "[0-9]+(?:_[0-9]+)*"
 _NW = NUMBER_WS
