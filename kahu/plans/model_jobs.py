@@ -39,15 +39,17 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.class_weights(training_table(spark, data_dir))
 
 
-class NoTrainingData(ValueError):
-    """The crash table yields no labelled facts, so there is nothing to fit."""
+COEFFICIENT_SCHEMA = "crashseverity string, feature string, coefficient double"
 
 
 def train_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the classifier on the whole training table, replace the stored model, return its weights."""
+    """Fit the classifier on the whole training table, replace the stored model, return its weights.
+
+    A snapshot with no facts has nothing to fit: no model is stored and no weights are returned.
+    """
     training = training_table(spark, data_dir)
     if training.isEmpty():
-        raise NoTrainingData("no fact rows to train the severity model on")
+        return spark.createDataFrame([], COEFFICIENT_SCHEMA)
     model = M.fit(training)
     model.write().overwrite().save(_model_path(spark, data_dir))
     return M.coefficients(spark, model)
@@ -99,12 +101,12 @@ def severity_model_context_only(spark: SparkSession, data_dir: str) -> DataFrame
     inputs, so these scores show how much severity the crash context predicts.
     """
     training = training_table(spark, data_dir)
-    if training.isEmpty():
-        raise NoTrainingData("no fact rows to train the context-only model on")
     fit_part, held_out = training.randomSplit([1 - HOLDOUT, HOLDOUT], seed=SPLIT_SEED)
     fit_part, held_out = fit_part.checkpoint(eager=True), held_out.checkpoint(eager=True)
-    model = M.fit(fit_part, M.CONTEXT_FEATURES)
-    metrics = M.evaluate(model, held_out, M.CONTEXT_FEATURES)
+    if fit_part.isEmpty() or held_out.isEmpty():
+        metrics = spark.createDataFrame([(None,) * 6], M.METRICS_SCHEMA)
+    else:
+        metrics = M.evaluate(M.fit(fit_part, M.CONTEXT_FEATURES), held_out, M.CONTEXT_FEATURES)
     return metrics.select(
         F.lit(",".join(M.CONTEXT_FEATURES)).alias("features"),
         F.lit(fit_part.count()).alias("rows_trained"),
