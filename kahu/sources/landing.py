@@ -16,16 +16,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def folder_listing(spark: SparkSession, folder: str, bucket: str) -> DataFrame:
+# The binary-file source's fixed schema; contents are pruned away when unused.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def _root(spark: SparkSession, folder: str) -> str:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(folder)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    root = fs.makeQualified(hpath).toString().rstrip("/") + "/"
+    return fs.makeQualified(hpath).toString().rstrip("/") + "/"
+
+
+def folder_listing(spark: SparkSession, folder: str, bucket: str) -> DataFrame:
+    """The folder's current files as listing rows."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return _as_listing(files, _root(spark, folder), bucket)
+
+
+def folder_listing_stream(spark: SparkSession, folder: str, bucket: str) -> DataFrame:
+    """New files of the folder as a stream of listing rows.
+
+    The stream's checkpoint remembers which files were listed, so each file
+    arrives once, in the first micro-batch after it lands, however old its
+    modification time.
+    """
+    files = (
+        spark.readStream.schema(BINARY_FILE_SCHEMA)
+        .format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("maxFileAge", "3650d")
+        .load(folder)
+    )
+    return _as_listing(files, _root(spark, folder), bucket)
+
+
+def _as_listing(files: DataFrame, root: str, bucket: str) -> DataFrame:
     return files.select(
         F.lit(None).cast("bigint").alias("generation"),
         F.lit(bucket).alias("bucket"),
-        F.expr(f"substring(path, {len(root) + 1})").alias("name"),
+        F.substring(F.col("path"), len(root) + 1, 1 << 30).alias("name"),
         F.col("length").alias("size_bytes"),
         F.lit(None).cast("string").alias("content_type"),
         F.col("modificationTime").alias("updated"),
