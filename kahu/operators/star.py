@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from kahu.functions.severity import derived_severity
 from kahu.operators.dimension import dimension, number_tuples
-from kahu.schemas import DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA, MEASURES, STAR_KEYS
+from kahu.schemas import CRASH_SCHEMA, DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA, MEASURES, STAR_KEYS
 from kahu.sources.tables import replace_table
 from kahu.workspace import path_exists
 
@@ -206,17 +206,27 @@ def refresh_dimension(existing: DataFrame, batch: DataFrame, name: str) -> DataF
     return existing.select(id_col, *keys).unionByName(added)
 
 
+def _existing_dimension(spark: SparkSession, star: Star, name: str) -> DataFrame:
+    """A written dimension, or an empty one with the right columns when none exists yet."""
+    if path_exists(spark, star.path(f"{name}/_SUCCESS")):
+        return star.dim(name)
+    id_col, keys = DIMENSIONS[name]
+    key_types = {f.name: f.dataType for f in CRASH_SCHEMA.fields}
+    schema = T.StructType([T.StructField(id_col, T.LongType())] + [T.StructField(k, key_types[k]) for k in keys])
+    return spark.createDataFrame([], schema)
+
+
 def refresh_star(spark: SparkSession, star: Star, batch: DataFrame, batch_id: str) -> Star:
-    """Merge a batch of new crashes into a written star without renumbering.
+    """Merge a batch of new crashes into a written (or still empty) star without renumbering.
 
     Each dimension is rewritten as old rows plus newly numbered tuples (old ids
     never change); the batch's fact rows land in their own ``batch=`` partition,
     overwritten on a replay so a rerun adds nothing twice.
     """
     for name in DIMENSIONS:
-        existing = star.dim(name).checkpoint(eager=True)
+        existing = _existing_dimension(spark, star, name).checkpoint(eager=True)
         refreshed = refresh_dimension(existing, batch, name).checkpoint(eager=True)
-        replace_table(refreshed, star.path(name))
+        replace_table(refreshed.coalesce(1) if refreshed.isEmpty() else refreshed, star.path(name))
     dims = {name: star.dim(name) for name in DIMENSIONS}
     paths = {name: star.path(name) for name in DIMENSIONS}
     write_fact_batch(build_fact(spark, batch, dims, paths), star, batch_id, whole=False)

@@ -242,3 +242,22 @@ def merge_restaurant_snapshots(
         merged.write.mode("overwrite").parquet(f"{table}/{VERSION_COLUMN}={batch_id}")
 
     return run_available(timed.writeStream.foreachBatch(merge), checkpoint, every)
+
+
+def refresh_star_continuously(spark: SparkSession, crashes: DataFrame, star_root: str, checkpoint: str, every: str | None = None):
+    """Keep a star schema current as crash rows arrive on a stream.
+
+    Every micro-batch is merged with the incremental refresh: dimension ids
+    never change, new tuples are numbered after the current maximum, and the
+    batch's fact rows go to their own partition, so a replayed batch finds its
+    tuples already numbered and rewrites the same fact partition.
+    """
+    from kahu.operators import star as S
+
+    star = S.Star(spark, star_root)
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        S.refresh_star(spark, star, batch.persist(), batch_id=f"stream-{batch_id}")
+        batch.unpersist()
+
+    return run_available(crashes.writeStream.foreachBatch(refresh), checkpoint, every)

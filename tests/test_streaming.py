@@ -174,3 +174,29 @@ def test_failed_batch_replays_without_duplicates(spark, medium_dir, monkeypatch)
     paths = I.extract_paths_tolerant(I.topic_notices(notices, I.CRASH_TOPIC))
     expected = I.parse_crash_lines_strict(lines).join(paths.select(F.col("gcs_path").alias("path")), "path")
     assert _counts(got, CRASH_COLUMN_NAMES) == _counts(expected.select(*CRASH_COLUMN_NAMES), CRASH_COLUMN_NAMES)
+
+
+def test_star_kept_current_from_a_crash_stream(spark, small_dir):
+    from kahu.operators import star as S
+    from kahu.schemas import DIMENSIONS
+
+    crashes = spark.read.parquet(f"{small_dir}/crash_records.parquet")
+    older = crashes.filter(F.col("crashyear").isNull() | (F.col("crashyear") < 2015))
+    newer = crashes.filter(F.col("crashyear") >= 2015)
+    folder = fresh_dir(spark, "test-crash-stream")
+    root = fresh_dir(spark, "test-stream-star")
+    older.write.mode("append").parquet(folder)
+    LD.refresh_star_continuously(spark, stream_table(spark, folder), root, f"{root}/ck")
+    star = S.Star(spark, root)
+    first_ids = {tuple(r[1:]): r[0] for r in star.dim("dim_location").collect()}
+    newer.write.mode("append").parquet(folder)
+    LD.refresh_star_continuously(spark, stream_table(spark, folder), root, f"{root}/ck")
+    LD.refresh_star_continuously(spark, stream_table(spark, folder), root, f"{root}/ck")
+    after = {tuple(r[1:]): r[0] for r in star.dim("dim_location").collect()}
+    assert all(after[k] == v for k, v in first_ids.items())
+    assert sorted(after.values()) == list(range(1, len(after) + 1))
+    assert set(after) == {tuple(r) for r in crashes.select("crashlocation1", "crashlocation2").distinct().collect()}
+    assert star.fact().count() == S.fact_rows(crashes).count()
+    for name, (id_col, keys) in DIMENSIONS.items():
+        ids = [r[0] for r in star.dim(name).select(id_col).collect()]
+        assert sorted(ids) == list(range(1, len(ids) + 1))
