@@ -119,6 +119,41 @@ def incremental_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.dim("dim_location").select("location_id", "crashlocation1", "crashlocation2")
 
 
+def dimension_id_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dimension: how many ids a full rebuild would renumber against incremental refresh.
+
+    The incremental star numbers older crashes first and merges newer ones after
+    (the same split as ``incremental_star_refresh``); a full rebuild numbers all
+    tuples in key order. Tables keyed by surrogate ids stay valid across
+    refreshes but not across full rebuilds; ``renumbered`` says by how much.
+    Columns: dimension, tuples, new_tuples (first seen in the newer crashes),
+    renumbered (tuples whose id differs).
+    """
+    crashes = read_crashes(spark, data_dir)
+    old = crashes.filter(F.col("crashyear").isNull() | (F.col("crashyear") < REFRESH_SPLIT_YEAR))
+    new = crashes.filter(F.col("crashyear") >= REFRESH_SPLIT_YEAR)
+    star = S.write_star(spark, old, fresh_dir(spark, "star-drift"))
+    before = {name: star.dim(name).count() for name in DIMENSIONS}
+    S.refresh_star(spark, star, new, batch_id=f"from-{REFRESH_SPLIT_YEAR}")
+    parts = []
+    for name, (id_col, keys) in DIMENSIONS.items():
+        full = S.build_dimension(crashes, name).withColumnRenamed(id_col, "_full")
+        incremental = star.dim(name).withColumnRenamed(id_col, "_inc")
+        paired = full.join(incremental, S.null_safe_match(full, incremental, keys), "inner")
+        parts.append(
+            paired.agg(
+                F.lit(name).alias("dimension"),
+                F.count(F.lit(1)).alias("tuples"),
+                (F.count(F.lit(1)) - F.lit(before[name])).alias("new_tuples"),
+                F.count(F.when(F.col("_full") != F.col("_inc"), F.lit(1))).alias("renumbered"),
+            )
+        )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 # ---- reference SQL (DuckDB, over a view per landed table) -------------------
 
 FACT_ROWS_SQL = f"""
@@ -202,3 +237,28 @@ SELECT CAST((SELECT coalesce(max(location_id), 0) FROM old_loc)
        crashlocation1, crashlocation2
 FROM new_pairs
 """
+
+
+def _drift_sql(name: str) -> str:
+    id_col, keys = DIMENSIONS[name]
+    cols = ", ".join(keys)
+    order = ", ".join(f"{k} NULLS FIRST" for k in keys)
+    where = "crashyear IS NOT NULL AND " if name == "dim_date" else ""
+    old_src = f"(SELECT * FROM crash_records WHERE crashyear IS NULL OR crashyear < {REFRESH_SPLIT_YEAR})"
+    match = " AND ".join(f"f.{k} IS NOT DISTINCT FROM i.{k}" for k in keys)
+    return f"""
+SELECT * FROM (
+  WITH f AS ({_dimension_sql(name)}),
+  o AS ({_dimension_sql(name, old_src)}),
+  n AS (SELECT DISTINCT {cols} FROM crash_records WHERE {where}crashyear >= {REFRESH_SPLIT_YEAR}
+        EXCEPT SELECT {cols} FROM o),
+  i AS (SELECT {id_col}, {cols} FROM o
+        UNION ALL
+        SELECT CAST((SELECT coalesce(max({id_col}), 0) FROM o) + row_number() OVER (ORDER BY {order}) AS BIGINT), {cols} FROM n)
+  SELECT '{name}' AS dimension, count(*) AS tuples, (SELECT count(*) FROM n) AS new_tuples,
+         count(*) FILTER (WHERE f.{id_col} <> i.{id_col}) AS renumbered
+  FROM f JOIN i ON {match}
+)"""
+
+
+DIMENSION_ID_DRIFT_SQL = "\nUNION ALL\n".join(_drift_sql(name) for name in DIMENSIONS)

@@ -11,7 +11,7 @@ from conftest import duck
 WITH_SQL = {
     **{name: (star_jobs, name) for name in [
         "dim_date", "dim_location", "dim_weather", "dim_vehicle", "dim_road", "fact_crash", "build_star_schema",
-        "fact_date_preview", "build_training_data", "incremental_star_refresh",
+        "fact_date_preview", "build_training_data", "incremental_star_refresh", "dimension_id_drift",
     ]},
     **{name: (report_jobs, name) for name in [
         "severity_distribution", "top_fatal_locations", "serious_injuries_by_year", "injury_totals",
