@@ -78,3 +78,21 @@ def daily_counts(records: DataFrame) -> DataFrame:
     return records.groupBy("ingestion_date").agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("restaurant_id").alias("restaurants")
     )
+
+
+def rating_trend(timed: DataFrame) -> DataFrame:
+    """Per location and snapshot file: the file's day, restaurants in it and their mean rating.
+
+    Every landed snapshot counts, not only the current rows, so rating changes
+    over time stay visible. A restaurant repeated within one file counts once
+    (its latest line), and NaN rates are left out of the mean.
+    """
+    per_file = timed.groupBy("path", "restaurant_id").agg(
+        F.max(F.struct("line_no", "location_id", "rate")).alias("_last"), F.first("file_time").alias("file_time")
+    )
+    rate = F.when(~F.isnan("_last.rate"), F.col("_last.rate"))
+    return per_file.groupBy(F.col("_last.location_id").alias("location_id"), "path").agg(
+        F.to_date(F.min("file_time")).alias("snapshot_day"),
+        F.count(F.lit(1)).alias("restaurants"),
+        F.avg(rate).alias("avg_rate"),
+    )

@@ -138,3 +138,9 @@ FROM l GROUP BY ROLLUP (region, crashseverity)
 """
 
 
+
+
+def restaurant_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location and landed snapshot: snapshot day, restaurants and mean rating."""
+    timed = RS.with_file_time(_restaurant_records(spark, data_dir), read_table(spark, data_dir, "landed_files"))
+    return RS.rating_trend(timed).select("location_id", "path", "snapshot_day", "restaurants", "avg_rate")

@@ -105,3 +105,26 @@ def test_prediction_sample_and_context_model(spark, small_dir):
     assert context.rows_trained + context.rows_evaluated == facts
     for name in ["accuracy", "precision", "recall", "f1_score", "roc_auc"]:
         assert 0.0 <= context[name] <= 1.0
+
+
+def test_restaurant_rating_trend(spark, medium_dir):
+    times = {f"gs://{o['bucket']}/{o['name']}": o["updated"] for o in _rows(medium_dir, "landed_files")}
+    last = {}
+    for r in _rows(medium_dir, "restaurant_csv_lines"):
+        values, _ = strict_line(r["line"], RESTAURANT_COLUMNS)
+        if values is None or r["path"] not in times:
+            continue
+        key = (r["path"], values[0])
+        if key not in last or r["line_no"] > last[key][0]:
+            last[key] = (r["line_no"], values[1], values[3])
+    groups = defaultdict(list)
+    for (path, _), (_, location, rate) in last.items():
+        groups[(location, path)].append(rate)
+    got = {(r.location_id, r.path): r for r in analysis_jobs.restaurant_rating_trend(spark, medium_dir).collect()}
+    assert set(got) == set(groups)
+    for key, rates in groups.items():
+        r = got[key]
+        assert r.restaurants == len(rates)
+        assert r.snapshot_day == times[key[1]].date()
+        good = [x for x in rates if not math.isnan(x)]
+        assert (r.avg_rate is None) if not good else math.isclose(r.avg_rate, sum(good) / len(good))
