@@ -27,12 +27,12 @@ def key_order(keys: list[str]) -> list:
     return [F.col(k).asc_nulls_first() for k in keys]
 
 
-def number_tuples(tuples: DataFrame, keys: list[str], id_col: str, start: int = 1) -> DataFrame:
+def number_tuples(tuples: DataFrame, keys: list[str], id_col: str, start: int = 1, carry: tuple[str, ...] = ()) -> DataFrame:
     """Number already-distinct key tuples densely in ascending key order.
 
-    Ids run from ``start`` with no gaps. The range partitioning and local
-    numbering are frozen with a reliable checkpoint, so a recomputed task
-    cannot see a different split.
+    Ids run from ``start`` with no gaps; ``carry`` columns ride along. The
+    range partitioning and local numbering are frozen with a reliable
+    checkpoint, so a recomputed task cannot see a different split.
     """
     checkpoint_root(tuples.sparkSession)
     order = key_order(keys)
@@ -40,6 +40,7 @@ def number_tuples(tuples: DataFrame, keys: list[str], id_col: str, start: int =
     mid = F.monotonically_increasing_id()
     tagged = ranged.select(
         *keys,
+        *carry,
         F.shiftright(mid, _LOCAL_BITS).alias("_part"),
         (mid.bitwiseAND((1 << _LOCAL_BITS) - 1) + 1).alias("_local"),
     ).checkpoint(eager=True)
@@ -48,10 +49,20 @@ def number_tuples(tuples: DataFrame, keys: list[str], id_col: str, start: int =
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
     numbered = tagged.join(F.broadcast(offsets), "_part")
     return numbered.select(
-        (F.col("_offset") + F.col("_local") + F.lit(start - 1)).cast("bigint").alias(id_col), *keys
+        (F.col("_offset") + F.col("_local") + F.lit(start - 1)).cast("bigint").alias(id_col), *keys, *carry
     )
 
 
-def dimension(df: DataFrame, keys: list[str], id_col: str) -> DataFrame:
-    """One row per distinct key tuple (NULLs are values), with a dense id from 1."""
-    return number_tuples(df.select(*keys).distinct(), keys, id_col)
+ROWS = "_rows"
+
+
+def dimension(df: DataFrame, keys: list[str], id_col: str, count_rows: bool = False) -> DataFrame:
+    """One row per distinct key tuple (NULLs are values), with a dense id from 1.
+
+    With ``count_rows`` the tuples come from a counting aggregation instead of
+    ``distinct`` (the same shuffle) and each carries its row count in ``_rows``.
+    """
+    if not count_rows:
+        return number_tuples(df.select(*keys).distinct(), keys, id_col)
+    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(ROWS))
+    return number_tuples(counted, keys, id_col, carry=(ROWS,))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kahu.functions.severity import derived_severity
-from kahu.operators.dimension import dimension, number_tuples
+from kahu.operators.dimension import ROWS, dimension, number_tuples
 from kahu.schemas import CRASH_SCHEMA, DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA, MEASURES, STAR_KEYS
 from kahu.sources.tables import replace_table
 from kahu.workspace import path_exists
@@ -42,10 +42,18 @@ def fact_rows(crash: DataFrame) -> DataFrame:
     return crash.filter(all_keys_present())
 
 
-def build_dimension(crash: DataFrame, name: str) -> DataFrame:
+def build_dimension(crash: DataFrame, name: str, count_rows: bool = False) -> DataFrame:
     id_col, keys = DIMENSIONS[name]
     source = crash.filter(F.col("crashyear").isNotNull()) if name == "dim_date" else crash
-    return dimension(source, keys, id_col)
+    return dimension(source, keys, id_col, count_rows)
+
+
+def write_dimension(crash: DataFrame, name: str, star: "Star") -> None:
+    """Write a dimension and, beside it, its crash rows per id (used to spot hot keys)."""
+    id_col, keys = DIMENSIONS[name]
+    built = build_dimension(crash, name, count_rows=True)
+    replace_table(built.select(id_col, *keys), star.path(name))
+    replace_table(built.select(id_col, ROWS), star.path(f"{name}{ROWS}"))
 
 
 def table_bytes(spark: SparkSession, path: str) -> int:
@@ -80,6 +88,14 @@ def hot_keys(rows: DataFrame, keys: list[str], fraction: float = HOT_SAMPLE, sha
     return counts.filter(F.col("_n") >= F.lit(max(1.0, share * total))).select(*keys)
 
 
+def hot_keys_from_counts(dim: DataFrame, rows_per_id: DataFrame, keys: list[str], share: float = HOT_SHARE) -> DataFrame:
+    """Keys whose counted crash rows reach ``share`` of all rows (at most 1/share keys)."""
+    id_col = dim.columns[0]
+    total = rows_per_id.agg(F.sum(ROWS)).first()[0] or 0
+    heavy = rows_per_id.filter(F.col(ROWS) >= F.lit(max(1.0, share * total))).select(id_col)
+    return dim.join(F.broadcast(heavy), id_col).select(*keys)
+
+
 def salted_join(rows: DataFrame, dim: DataFrame, keys: list[str], hot: DataFrame, buckets: int = SALT_BUCKETS) -> DataFrame:
     """Inner equi-join of many rows with a large dimension, salting hot keys.
 
@@ -97,8 +113,18 @@ def salted_join(rows: DataFrame, dim: DataFrame, keys: list[str], hot: DataFrame
     return salted_rows.join(salted_dim, [*keys, "_salt"], "inner").drop("_salt")
 
 
-def build_fact(spark: SparkSession, crash: DataFrame, dims: dict[str, DataFrame], dim_paths: dict[str, str] | None = None) -> DataFrame:
-    """Fact rows with five surrogate ids and the four injury measures."""
+def build_fact(
+    spark: SparkSession,
+    crash: DataFrame,
+    dims: dict[str, DataFrame],
+    dim_paths: dict[str, str] | None = None,
+    rows_per_id: dict[str, DataFrame] | None = None,
+) -> DataFrame:
+    """Fact rows with five surrogate ids and the four injury measures.
+
+    Hot keys of a dimension too large to broadcast come from its counted rows
+    per id when given, else from a sample of the crash rows.
+    """
     rows = fact_rows(crash).select(*STAR_KEYS, *MEASURES)
     sides = {}
     for name in DIMENSIONS:
@@ -110,7 +136,10 @@ def build_fact(spark: SparkSession, crash: DataFrame, dims: dict[str, DataFrame]
         if broadcast:
             rows = rows.join(side, keys, "inner")
         else:
-            hot = hot_keys(fact_rows(crash), keys).checkpoint(eager=True)
+            if rows_per_id and name in rows_per_id:
+                hot = hot_keys_from_counts(side, rows_per_id[name], keys).checkpoint(eager=True)
+            else:
+                hot = hot_keys(fact_rows(crash), keys).checkpoint(eager=True)
             rows = salted_join(rows, side, keys, hot)
     return rows.select(*FACT_COLUMNS)
 
@@ -146,6 +175,14 @@ class Star:
     def dim(self, name: str) -> DataFrame:
         return self.table(name)
 
+    def rows_per_id(self) -> dict[str, DataFrame]:
+        """The counted crash rows per id of each dimension, where they were written."""
+        return {
+            name: self.table(f"{name}{ROWS}")
+            for name in DIMENSIONS
+            if path_exists(self.spark, self.path(f"{name}{ROWS}/_SUCCESS"))
+        }
+
     def complete(self) -> bool:
         return path_exists(self.spark, self.path("fact_crash/_SUCCESS"))
 
@@ -168,14 +205,12 @@ def write_star(spark: SparkSession, crash: DataFrame, root: str) -> Star:
 
     star = Star(spark, root)
     with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
-        builds = [
-            pool.submit(replace_table, build_dimension(crash, name), star.path(name)) for name in DIMENSIONS
-        ]
+        builds = [pool.submit(write_dimension, crash, name, star) for name in DIMENSIONS]
         for build in builds:
             build.result()
     dims = {name: star.dim(name) for name in DIMENSIONS}
     paths = {name: star.path(name) for name in DIMENSIONS}
-    write_fact_batch(build_fact(spark, crash, dims, paths), star, FULL_BUILD, whole=True)
+    write_fact_batch(build_fact(spark, crash, dims, paths, star.rows_per_id()), star, FULL_BUILD, whole=True)
     return star
 
 

@@ -91,6 +91,7 @@ def test_fact_without_broadcast_uses_salted_joins_and_matches(spark, medium_dir,
     from kahu.operators import star as S
 
     monkeypatch.setattr(S, "BROADCAST_MAX_ROWS", 0)
+    star_jobs.build_star_schema(spark, medium_dir)
     expected = _norm(duck(medium_dir).sql(star_jobs.FACT_CRASH_SQL).fetchall())
     got = _norm(star_jobs.fact_crash(spark, medium_dir).collect())
     assert got == expected
@@ -107,3 +108,21 @@ def test_salted_join_equals_plain_join(spark):
     split = sorted(tuple(r) for r in salted_join(rows, dim, ["k"], hot).select("k", "v", "id").collect())
     plain = sorted(tuple(r) for r in rows.join(dim, ["k"]).select("k", "v", "id").collect())
     assert split == plain
+
+
+def test_hot_keys_from_counted_rows(spark, medium_dir):
+    from pyspark.sql import functions as F
+
+    from kahu.operators import star as S
+    from kahu.operators.dimension import ROWS
+
+    star_jobs.build_star_schema(spark, medium_dir)
+    star = star_jobs.current_star(spark, medium_dir)
+    counts = star.rows_per_id()["dim_location"]
+    crashes = star_jobs.read_crashes(spark, medium_dir)
+    assert counts.agg(F.sum(ROWS)).first()[0] == crashes.count()
+    hot = {tuple(r) for r in S.hot_keys_from_counts(star.dim("dim_location"), counts, ["crashlocation1", "crashlocation2"]).collect()}
+    per_pair = crashes.groupBy("crashlocation1", "crashlocation2").count()
+    threshold = S.HOT_SHARE * crashes.count()
+    expected = {(r[0], r[1]) for r in per_pair.filter(F.col("count") >= threshold).collect()}
+    assert hot == expected and len(hot) <= 1 / S.HOT_SHARE
