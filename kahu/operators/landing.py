@@ -10,7 +10,7 @@ name starts with the prefix. A file is unpublished unless its flag is exactly
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kahu.functions.notices import notification_payload
@@ -136,7 +136,6 @@ def identical_files(lines: DataFrame) -> DataFrame:
     of two or more: path, lines, copies (files with that content) and
     first_path (the smallest path of the group).
     """
-    from pyspark.sql import Window
 
     wide = "decimal(38,0)"
     per_file = lines.groupBy("path").agg(

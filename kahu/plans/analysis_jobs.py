@@ -13,7 +13,10 @@ from kahu.operators import restaurants as RS
 from kahu.operators import road_graph as G
 from kahu.plans.star_jobs import current_star, read_crashes
 from kahu.schemas import CRASH_COLUMNS
-from kahu.sources.tables import read_table, spread
+from kahu.sources.tables import read_table, spread, table_path
+from kahu.streaming import loaders as LD
+from kahu.streaming.io import stream_table
+from kahu.workspace import fresh_dir
 
 
 def duplicate_crash_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,10 +70,6 @@ def _restaurant_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restaurant_current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per restaurant, the latest file winning, merged in as lines stream in."""
-    from kahu.sources.tables import table_path
-    from kahu.streaming import loaders as LD
-    from kahu.streaming.io import stream_table
-    from kahu.workspace import fresh_dir
 
     run = fresh_dir(spark, "restaurant-current")
     LD.merge_restaurant_snapshots(
