@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kahu.operators import ingest as I
 from kahu.operators import landing as L
-from kahu.schemas import CRASH_COLUMN_NAMES, CRASH_SCHEMA
+from kahu.schemas import CRASH_COLUMN_NAMES, CRASH_SCHEMA, RESTAURANT_SCHEMA
 from kahu.sources.tables import MissingTableError
 from kahu.streaming import aggregates as A
 from kahu.streaming import loaders as LD
@@ -200,3 +200,27 @@ def test_star_kept_current_from_a_crash_stream(spark, small_dir):
     for name, (id_col, keys) in DIMENSIONS.items():
         ids = [r[0] for r in star.dim(name).select(id_col).collect()]
         assert sorted(ids) == list(range(1, len(ids) + 1))
+
+
+def test_restaurant_loader_stops_on_an_unreadable_notification(spark, medium_dir):
+    import datetime as dt
+
+    lines = spark.read.parquet(f"{medium_dir}/restaurant_csv_lines.parquet")
+    folder = fresh_dir(spark, "test-bad-notice")
+    run = fresh_dir(spark, "test-bad-notice-run")
+    # Made-up notification for the test: a restaurant-file notice without a path key.
+    spark.createDataFrame(
+        [(1, "restaurant-files", dt.datetime(2025, 1, 1), b"{}")],
+        "message_id bigint, topic string, publish_time timestamp, payload binary",
+    ).write.parquet(folder)
+    with pytest.raises(Exception):
+        LD.load_restaurant_files(stream_table(spark, folder), lines, f"{run}/t", f"{run}/ck")
+    assert read_batches(spark, f"{run}/t", RESTAURANT_SCHEMA).count() == 0
+
+
+def test_folder_lines_refuse_an_unbounded_batch(spark):
+    from kahu.sources.lines import FolderLines, TooManyPaths
+
+    paths = spark.createDataFrame([(i, f"/nowhere/file_{i}.csv") for i in range(5)], "message_id bigint, path string")
+    with pytest.raises(TooManyPaths):
+        FolderLines(spark, max_paths=3).for_paths(paths)
