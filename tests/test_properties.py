@@ -47,3 +47,17 @@ def test_record_splitting_agrees_with_python(spark, texts):
     for r in rows:
         expected = [rec for rec in csv.reader(io.StringIO(texts[r.i], newline="")) if rec != []]
         assert r.r == expected, repr(texts[r.i])
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(st.lists(st.text(max_size=15), min_size=30, max_size=100))
+def test_payloads_agree_with_python_json(spark, names):
+    import json
+
+    from kahu.functions.notices import notification_payload
+
+    rows = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "i int, p string").select(
+        "i", notification_payload(F.col("p")).alias("b")
+    ).collect()
+    for r in rows:
+        assert bytes(r.b) == json.dumps({"gcs_path": names[r.i]}).encode("utf-8"), repr(names[r.i])
