@@ -61,3 +61,45 @@ def test_payloads_agree_with_python_json(spark, names):
     ).collect()
     for r in rows:
         assert bytes(r.b) == json.dumps({"gcs_path": names[r.i]}).encode("utf-8"), repr(names[r.i])
+
+
+FIELD_VALUES = ["0", "1", " 7", "+2", "007", "1.0", "", "abc", '"q,uoted"', '"a""b"', "Fine\t", "nan", "٣"]
+
+
+@st.composite
+def crash_messages(draw):
+    records = []
+    for _ in range(draw(st.integers(0, 6))):
+        if draw(st.integers(0, 9)) == 0:
+            records.append(draw(st.sampled_from(["bicycle,bridge", "BICYCLE", " bicycle"])))
+            continue
+        width = draw(st.sampled_from([42, 42, 42, 41, 43, 1]))
+        records.append(",".join(draw(st.sampled_from(FIELD_VALUES)) for _ in range(width)))
+    breaks = [draw(st.sampled_from(["\n", "\r\n", "\r", "\n\n"])) for _ in records]
+    text = "".join(r + b for r, b in zip(records, breaks))
+    return text.encode("utf-8") if draw(st.integers(0, 7)) else text.encode("utf-8") + b"\xff"
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(st.lists(crash_messages(), min_size=10, max_size=40))
+def test_lenient_messages_agree_with_python(spark, payloads):
+    from kahu.operators import ingest as I
+    from kahu.schemas import CRASH_COLUMNS
+
+    from brute import lenient_message, same_row
+
+    df = spark.createDataFrame(
+        [(i, None, p) for i, p in enumerate(payloads)], "message_id bigint, publish_time timestamp, payload binary"
+    )
+    names = [n for n, _ in CRASH_COLUMNS]
+    got = {(r.message_id, r.record_no): tuple(r[n] for n in names) for r in I.parse_crash_messages_lenient(df).collect()}
+    losses = {r.message_id: (r.reason, r.first_lost_record, r.lost_records) for r in I.message_rejects(df).collect()}
+    expected, expected_losses = {}, {}
+    for i, payload in enumerate(payloads):
+        records, loss = lenient_message(payload)
+        expected.update({(i, n): v for n, v in records})
+        if loss:
+            expected_losses[i] = loss
+    assert set(got) == set(expected)
+    assert all(same_row(got[k], v) for k, v in expected.items())
+    assert losses == expected_losses
