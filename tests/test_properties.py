@@ -103,3 +103,32 @@ def test_lenient_messages_agree_with_python(spark, payloads):
     assert set(got) == set(expected)
     assert all(same_row(got[k], v) for k, v in expected.items())
     assert losses == expected_losses
+
+
+@st.composite
+def crash_lines(draw):
+    if draw(st.integers(0, 9)) == 0:
+        return draw(st.sampled_from(["", "   ", "bicycle,bridge,bus", "\ufeffbicycle," + ",".join(["x"] * 41)]))
+    width = draw(st.sampled_from([42, 42, 42, 41, 43]))
+    return ",".join(draw(st.sampled_from(FIELD_VALUES)) for _ in range(width))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(st.lists(crash_lines(), min_size=20, max_size=80))
+def test_strict_lines_agree_with_python(spark, lines):
+    from kahu.operators import ingest as I
+    from kahu.schemas import CRASH_COLUMNS
+
+    from brute import same_row, strict_line
+
+    df = spark.createDataFrame([("p", i, line) for i, line in enumerate(lines)], "path string, line_no bigint, line string")
+    names = [n for n, _ in CRASH_COLUMNS]
+    judged = {r.line_no: r for r in I.judge_lines(df).collect()}
+    assert len(judged) == len(lines)
+    for i, line in enumerate(lines):
+        values, rejection = strict_line(line)
+        r = judged[i]
+        if values is None:
+            assert (r.reason, r.column_name) == rejection, repr(line)
+        else:
+            assert r.reason is None and same_row(tuple(r[n] for n in names), values), repr(line)
