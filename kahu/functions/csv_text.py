@@ -30,7 +30,7 @@ FIELD_PATTERN = f',("{_QBODY}"?[^,]*+|[^,]*+)'
 _FIELD_IN_RECORD = f'(?:"{_QBODY}"?)?[^,\\r\\n]*+'
 RECORD_PATTERN = f"{_FIELD_IN_RECORD}(?:,{_FIELD_IN_RECORD})*+"
 _QUOTED_HEAD = f'(?s)^"({_QBODY})'
-_QUOTED_TAIL = f'(?s)^"{_QBODY}"?(.*)$'
+_QUOTED_TAIL = f'(?s)^"{_QBODY}"?(.*)\\z'
 
 
 def raw_fields(record: Column) -> Column:

@@ -46,7 +46,8 @@ def _escape_char(c: Column) -> Column:
 
 def json_string_body(text: Column) -> Column:
     """``text`` escaped as the inside of a JSON string literal (ASCII only)."""
-    plain = text.rlike(r'^[ !#-\[\]-~]*$')
+    # \z, not $: $ would also accept a final line break, which must be escaped.
+    plain = text.rlike(r'^[ !#-\[\]-~]*\z')
     chars = F.regexp_extract_all(text, F.lit("(?s)."), 0)
     escaped = F.array_join(F.transform(chars, _escape_char), "")
     return F.when(plain, text).otherwise(escaped)

@@ -52,13 +52,13 @@ NUMBER_WS = _white_space_class(_SPACES, exclude=range(0x1C, 0x20))
 
 _D = "[0-9]+(?:_[0-9]+)*"
 _NW = NUMBER_WS
-INTEGER_PATTERN = f"^{_NW}*[+-]?{_D}{_NW}*$"
+INTEGER_PATTERN = f"^{_NW}*[+-]?{_D}{_NW}*\\z"
 DOUBLE_PATTERN = (
-    f"^{_NW}*[+-]?(?:(?:{_D}(?:\\.(?:{_D})?)?|\\.{_D})(?:[eE][+-]?{_D})?|(?i:nan|inf|infinity)){_NW}*$"
+    f"^{_NW}*[+-]?(?:(?:{_D}(?:\\.(?:{_D})?)?|\\.{_D})(?:[eE][+-]?{_D})?|(?i:nan|inf|infinity)){_NW}*\\z"
 )
-NAN_PATTERN = f"^{_NW}*[+-]?(?i:nan){_NW}*$"
-STRIP_PATTERN = f"^{WS}+|{WS}+$"
-_NUMBER_STRIP = f"^{_NW}+|{_NW}+$"
+NAN_PATTERN = f"^{_NW}*[+-]?(?i:nan){_NW}*\\z"
+STRIP_PATTERN = f"^{WS}+|{WS}+\\z"
+_NUMBER_STRIP = f"^{_NW}+|{_NW}+\\z"
 
 
 def ascii_digits(text: Column) -> Column:
@@ -71,9 +71,10 @@ def _compact(text: Column) -> Column:
 
 
 # Plain ASCII forms that Spark's cast reads exactly as the rules above do; most
-# values take this path and skip the general pattern.
-_PLAIN_INTEGER = "^[+-]?[0-9]{1,18}$"
-_PLAIN_DOUBLE = "^[+-]?[0-9]{1,15}(?:\\.[0-9]{1,15})?$"
+# values take this path and skip the general pattern. Patterns end in \z, not $,
+# since $ also matches before a final line break.
+_PLAIN_INTEGER = "^[+-]?[0-9]{1,18}\\z"
+_PLAIN_DOUBLE = "^[+-]?[0-9]{1,15}(?:\\.[0-9]{1,15})?\\z"
 
 
 def to_bigint(text: Column) -> Column:

@@ -59,7 +59,7 @@ def _as_text(name: str, type_name: str):
     return col.cast("string")
 
 
-PADDED_PATTERN = f"^{WS}|{WS}$"
+PADDED_PATTERN = f"^{WS}|{WS}\\z"
 
 
 def column_profile(crash: DataFrame) -> DataFrame:

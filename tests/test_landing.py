@@ -36,7 +36,7 @@ def _notices_per_path(data_dir):
 
 
 # Made-up object names for the test, with characters that need escaping.
-ODD_NAMES = ['data_"quoted".csv', "data_back\\slash.csv", "data_tab\t.csv", "data_ctrl\x01.csv", "data_ā.csv", "data_😀.csv", "data_\x7f.csv", "a/b c.csv"]
+ODD_NAMES = ["data_cr\r", "data_lf\n", 'data_"quoted".csv', "data_back\\slash.csv", "data_tab\t.csv", "data_ctrl\x01.csv", "data_ā.csv", "data_😀.csv", "data_\x7f.csv", "a/b c.csv"]
 
 
 def test_payloads_equal_python_json(spark):

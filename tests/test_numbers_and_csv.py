@@ -15,7 +15,7 @@ NUMBER_TEXTS = [
     "1e", "e3", "nan", "NaN", "-nan", "+inf", "-Infinity", "infinity", "inf5", "1d", "1f", "0x10", "0x1p3",
     "١٢٣", "٣.٥", "𝟗", " 7 ", "\t42\n", " 7", "9223372036854775807", "9223372036854775808",
     "-9223372036854775808", "-9223372036854775809", "", " ", "abc", "12abc", "1 2", "+-1", "--1", "1e400",
-    "0.1_5", "1_0.5", "1.5e1_0", "\x1c5\x1d", "٣_٤",
+    "0.1_5", "1_0.5", "1.5e1_0", "\x1c5\x1d", "٣_٤", "7\x85", "7\n", "7\u2028", "1.5\r",
 ]
 
 
