@@ -16,8 +16,8 @@ others, form a group, named by its smallest id.
    smallest of a band standing for all. That joins most of a group with a number
    of comparisons that grows with its size, not its square.
 5. Within a band, texts outside the largest group found so far are then compared
-   with those of other groups. One bit per bin rules out most pairs before their sets are
-   fetched. So no link between groups is lost, and pairs inside a group are never
+   with those of other groups. Four bits per bin rule out most pairs before their sets
+   are fetched. So no link between groups is lost, and pairs inside a group are never
    written out.
 
 Every comparison is exact, on the full sets.
@@ -31,6 +31,7 @@ the same result. A row without id has no group and is kept.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -45,9 +46,10 @@ SIMILAR_PERCENT = 85
 BANDS = 40
 BAND_BINS = 8
 BINS = BANDS * BAND_BINS
-#: Differing bits at which a pair is ruled out: six standard deviations above the
-#: expected number for a pair at the limit.
-MOST_BITS = 52
+PLANES = 4
+#: A pair with more bins that differ in these bits is ruled out. A pair at the limit
+#: differs in 45 of them on average; this is five standard deviations more.
+MOST_DIFFERENT = 76
 
 # Odd multipliers of 64-bit mixing and of the polynomial that hashes shingles.
 MIX_1, MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -128,7 +130,7 @@ def make_sketch():
         bands = places * np.uint64(BASE)
         for column in values.reshape(BANDS, BAND_BINS).T:
             bands = mixed(bands ^ column)
-        bits = np.packbits((values & np.uint64(1)).astype(np.uint8)).view(np.int64)
+        bits = np.packbits((values >> np.arange(PLANES, dtype=np.uint64)[:, None]).astype(np.uint8) & 1).view(np.int64)
         order = mixed(own + np.uint64(1))
         same = [int(np.bitwise_xor.reduce(own)), int(order.sum(dtype=np.uint64)), len(own)]
         return {
@@ -145,14 +147,14 @@ def make_sets():
     return one_by_one(lambda text: {"set": shingles(text).tobytes()})
 
 
-def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose shingle sets are similar enough.
+def shingle_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(doc_id, set) of the wanted documents; their texts are hashed again."""
+    found = scan_texts(texts.join(wanted, "doc_id", "left_semi"), "text", make_sets, "set binary", "found")
+    return staged(found.groupBy("doc_id").agg(F.min("found.set").alias("set")), "shingle-sets")
 
-    Only texts that occur in a pair are hashed again, and their sets travel to the pairs.
-    """
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    wanted = scan_texts(texts.join(named, "doc_id", "left_semi"), "text", make_sets, "set binary", "found")
-    sets = staged(wanted.groupBy("doc_id").agg(F.min("found.set").alias("set")), "shingle-sets")
+
+def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose shingle sets are similar enough."""
     left = pairs.join(sets.toDF("a", "set_a"), "a")
     both = left.join(sets.toDF("b", "set_b"), "b").select("a", "b", "set_a", "set_b")
 
@@ -173,9 +175,10 @@ def text_groups(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     bands = sketches.select("doc_id", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     members = staged(bands.join(shared.drop("n"), "band"), "band-members")
+    sets = shingle_sets(texts, members.select("doc_id").distinct())
     often = members.filter("doc_id != first").groupBy("doc_id", "first").count()
     nearest = often.groupBy("doc_id").agg(F.max_by("first", F.struct("count", -F.col("first"))).alias("first"))
-    links = verified(nearest.toDF("a", "b"), texts)
+    links = verified(nearest.toDF("a", "b"), sets)
     groups = connected_components(links).toDF("doc_id", "group")
 
     # Per band, the largest group so far stands aside; the rest meets everyone of another group.
@@ -186,14 +189,16 @@ def text_groups(texts: DataFrame, sketches: DataFrame) -> DataFrame:
         grouped.join(main.filter("groups > 1").drop("groups"), "band").join(sketches.select("doc_id", "bits"), "doc_id"), "open-bands"
     )
     rest = open_bands.filter("group != main").select("band", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "group", "bits", "main")])
-    differing = sum(
-        (F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("bits_a")[i])) for i in range(BINS // 64)), start=F.lit(0)
-    )
+    words = BINS // 64
+    differing = F.lit(0)
+    for i in range(words):
+        planes = [F.col("bits")[i + k * words].bitwiseXOR(F.col("bits_a")[i + k * words]) for k in range(PLANES)]
+        differing = differing + F.bit_count(reduce(lambda x, y: x.bitwiseOR(y), planes))
     # Where both stand outside the main group, the smaller id asks.
     asked = (F.col("group") != F.col("group_a")) & ((F.col("group") == F.col("main_a")) | (F.col("doc_id_a") < F.col("doc_id")))
-    met = rest.join(open_bands.drop("main"), "band").filter(asked & (differing <= MOST_BITS))
+    met = rest.join(open_bands.drop("main"), "band").filter(asked & (differing <= MOST_DIFFERENT))
     pairs = staged(met.select(F.col("doc_id_a").alias("a"), F.col("doc_id").alias("b")).distinct(), "near-pairs")
-    between = verified(pairs, texts)
+    between = verified(pairs, sets)
     return connected_components(links.unionByName(between))
 
 
