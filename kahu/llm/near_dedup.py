@@ -48,8 +48,8 @@ BAND_BINS = 8
 BINS = BANDS * BAND_BINS
 PLANES = 4
 #: A pair with more bins that differ in these bits is ruled out. A pair at the limit
-#: differs in 45 of them on average; this is five standard deviations more.
-MOST_DIFFERENT = 76
+#: differs in 45 of them on average and in more than this with a chance of 3 in a million.
+MOST_DIFFERENT = 73
 
 # Odd multipliers of 64-bit mixing and of the polynomial that hashes shingles.
 MIX_1, MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
