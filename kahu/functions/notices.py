@@ -68,6 +68,15 @@ def _strip(text: str) -> str:
     return text.strip()
 
 
+def _encodes(path: str) -> bool:
+    """Whether the text is valid Unicode: JSON escapes can also name half a character."""
+    try:
+        path.encode()
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 def _tolerant(payload: bytes | None) -> tuple[str | None, str | None]:
     if payload is None:
         return "invalid_utf8", None
@@ -77,12 +86,12 @@ def _tolerant(payload: bytes | None) -> tuple[str | None, str | None]:
         return "invalid_utf8", None
     try:
         value = json.loads(_strip(text))
-    except ValueError:
+    except (ValueError, RecursionError):
         return "not_json", None
     if not isinstance(value, dict):
         return "not_object", None
     path = value.get("gcs_path")
-    if not isinstance(path, str) or path == "":
+    if not isinstance(path, str) or path == "" or not _encodes(path):
         return "no_path", None
     return None, path
 
@@ -96,16 +105,16 @@ def _strict(payload: bytes | None) -> tuple[str | None, str | None]:
         return "invalid_utf8", None
     try:
         value = json.loads(text)
-    except ValueError:
+    except (ValueError, RecursionError):
         return "not_json", None
     if not isinstance(value, dict):
         return "not_object", None
     if "gcs_path" not in value:
         return "no_path", None
     path = value["gcs_path"]
-    if path is None or isinstance(path, str):
-        return None, path
-    return None, json.dumps(path, separators=(",", ":"), ensure_ascii=False)
+    if path is not None and not isinstance(path, str):
+        path = json.dumps(path, separators=(",", ":"), ensure_ascii=False)
+    return (None, path) if path is None or _encodes(path) else ("no_path", None)
 
 
 def _classify(rule, payloads: pd.Series) -> pd.DataFrame:

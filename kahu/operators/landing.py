@@ -46,6 +46,14 @@ def unpublished(listing: DataFrame) -> Column:
     return ~F.coalesce(F.col("published") == "true", F.lit(False))
 
 
+def with_flags(listing: DataFrame, flags: DataFrame) -> DataFrame:
+    """The listing with the published flag set on every file the announcer flagged since."""
+    flagged = flags.select(F.col("gcs_path").alias("_flagged")).distinct()
+    joined = listing.join(flagged, object_uri() == F.col("_flagged"), "left")
+    published = F.when(F.col("_flagged").isNotNull(), F.lit("true")).otherwise(F.col("published"))
+    return joined.withColumn("published", published).select(*listing.columns)
+
+
 def to_announce(listing: DataFrame, bucket: str = CRASH_BUCKET, prefix: str = CRASH_PREFIX, suffix: str = CRASH_SUFFIX) -> DataFrame:
     """Qualifying objects not yet flagged as published, with their payloads."""
     found = listing.filter((F.col("bucket") == bucket) & qualifies(prefix, suffix) & unpublished(listing))

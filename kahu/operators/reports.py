@@ -167,7 +167,9 @@ def roadworks_percentage(star: Star) -> DataFrame:
     per_id = _per_id(star.fact(), "road_id", _n=F.count(F.lit(1)))
     joined = _with_dim(star, per_id, "dim_road", "road_id", ["roadworks"])
     at_works = F.sum(F.when(F.col("roadworks") == 1, F.col("_n")).otherwise(F.lit(0)))
-    return joined.agg(F.round(at_works / F.sum("_n") * 100, 2).cast("double").alias("percent_with_roadworks"))
+    # Hundredths of a percent in whole numbers, so that exact halves round up.
+    counted = joined.agg(at_works.alias("works"), F.sum("_n").alias("n"))
+    return counted.selectExpr("CAST((20000 * works + n) DIV nullif(2 * n, 0) AS double) / 100 AS percent_with_roadworks")
 
 
 # ---- further reports on the same star ---------------------------------------

@@ -5,15 +5,8 @@ Nodes are the distinct non-empty road names (``crashlocation1`` and
 Each road is labelled with the smallest road name (code-point order) of its
 component.
 
-Labels are computed by min-label propagation with pointer jumping, entirely as
-DataFrame joins and aggregates: each round every node takes the smallest label
-among itself and its neighbours, then jumps to its label's label, which halves
-path lengths, so the number of rounds grows with the logarithm of the
-component diameter rather than the diameter itself. Each round's labels are
-written to the checkpoint folder, which cuts the lineage and lets a lost
-executor restart from the last round. A road with a very high degree (a state
-highway crossing thousands of streets) is one row per distinct neighbour and
-is aggregated map-side before any shuffle.
+Roads are numbered in name order first, so the search for components shuffles
+numbers and not names, and the smallest number is the smallest name.
 """
 
 from __future__ import annotations
@@ -21,47 +14,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
+from kahu.operators.components import connected_components
+from kahu.operators.dimension import number_tuples
+from kahu.sources.tables import write_stage
 
 
-def road_edges(crash: DataFrame) -> DataFrame:
-    """Distinct undirected crossings, stored in both directions as (a, b)."""
-    both = crash.select(F.col("crashlocation1").alias("x"), F.col("crashlocation2").alias("y")).filter(
-        F.col("x").isNotNull() & F.col("y").isNotNull() & (F.col("x") != "") & (F.col("y") != "") & (F.col("x") != F.col("y"))
-    )
-    pairs = both.select(F.least("x", "y").alias("u"), F.greatest("x", "y").alias("v")).distinct()
-    return pairs.select(F.col("u").alias("a"), F.col("v").alias("b")).unionByName(
-        pairs.select(F.col("v").alias("a"), F.col("u").alias("b"))
-    )
+def road_crossings(crash: DataFrame) -> DataFrame:
+    """Distinct pairs (x, y) of different roads that cross, smaller name first."""
+    x, y = F.col("crashlocation1"), F.col("crashlocation2")
+    return crash.filter((x != "") & (y != "") & (x != y)).select(F.least(x, y).alias("x"), F.greatest(x, y).alias("y")).distinct()
 
 
-def road_nodes(crash: DataFrame) -> DataFrame:
-    names = crash.select(F.col("crashlocation1").alias("road")).unionByName(crash.select(F.col("crashlocation2").alias("road")))
-    return names.filter(F.col("road").isNotNull() & (F.col("road") != "")).distinct()
-
-
-def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(road, component): each node labelled with the smallest node of its component."""
-    edges = edges.checkpoint(eager=True)
-    labels = nodes.select("road", F.col("road").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("road", "b"), "b").groupBy("a").agg(F.min("label").alias("_m"))
-        lowered = labels.join(offered.withColumnRenamed("a", "road"), "road", "left").select(
-            "road", F.least("label", F.coalesce("_m", "label")).alias("label")
-        )
-        parents = lowered.select(F.col("road").alias("label"), F.col("label").alias("_p"))
-        jumped = lowered.join(parents, "label", "left").select(
-            "road", F.least("label", F.coalesce("_p", "label")).alias("label")
-        ).checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "road").filter(F.col("label") != F.col("_old"))
-        labels = jumped
-        if changed.isEmpty():
-            return labels.select("road", F.col("label").alias("component"))
-    raise RuntimeError(f"road components did not converge in {max_rounds} rounds")
+def road_names(crash: DataFrame) -> DataFrame:
+    names = crash.select(F.explode(F.array("crashlocation1", "crashlocation2")).alias("road"))
+    return names.filter(F.col("road") != "").distinct()
 
 
 def road_network_components(crash: DataFrame) -> DataFrame:
-    """Every road with its component (smallest member) and the component's size."""
-    labelled = components(road_nodes(crash), road_edges(crash))
-    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return labelled.join(sizes, "component").select("road", "component", "component_size")
+    """Every road with its component (smallest member) and the component's size.
+
+    Component sizes are counted before they are joined back, and adaptive execution
+    splits the rows of a component that holds most roads.
+    """
+    roads = write_stage(number_tuples(road_names(crash), ["road"], "id"), "road-numbers")
+    first, second = roads.toDF("a", "x"), roads.toDF("b", "y")
+    links = road_crossings(crash).join(first, "x").join(second, "y").select("a", "b")
+    found = write_stage(connected_components(links).toDF("id", "component_id"), "road-components")
+    labelled = roads.join(found, "id", "left").select("road", F.coalesce("component_id", "id").alias("component_id"))
+    sizes = labelled.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    named = sizes.join(roads.toDF("component_id", "component"), "component_id")
+    return labelled.join(named, "component_id").select("road", "component", "component_size")

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from kahu.functions.severity import derived_severity
 from kahu.operators.dimension import ROWS, dimension, number_tuples
 from kahu.schemas import CRASH_SCHEMA, DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA, MEASURES, STAR_KEYS
-from kahu.sources.tables import replace_table
+from kahu.sources.tables import finish_replacing, replace_table
 from kahu.workspace import path_exists
 
 # A dimension is broadcast into the fact join only below both bounds, checked
@@ -243,7 +243,10 @@ def refresh_dimension(existing: DataFrame, batch: DataFrame, name: str) -> DataF
 
 def _existing_dimension(spark: SparkSession, star: Star, name: str) -> DataFrame:
     """A written dimension, or an empty one with the right columns when none exists yet."""
-    if path_exists(spark, star.path(f"{name}/_SUCCESS")):
+    finish_replacing(spark, star.path(name))
+    if path_exists(spark, star.path(name)):
+        if not path_exists(spark, star.path(f"{name}/_SUCCESS")):
+            raise RuntimeError(f"{star.path(name)} is incomplete; numbering on would change ids")
         return star.dim(name)
     id_col, keys = DIMENSIONS[name]
     key_types = {f.name: f.dataType for f in CRASH_SCHEMA.fields}

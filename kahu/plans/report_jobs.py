@@ -220,7 +220,7 @@ SELECT avg(fatalcount + seriousinjurycount + minorinjurycount) AS avg_injuries_p
 
 ROADWORKS_PERCENTAGE_SQL = f"""
 WITH {FACT_ROWS_SQL}
-SELECT round(sum(CASE WHEN roadworks = 1 THEN 1 ELSE 0 END) / count(*) * 100, 2) AS percent_with_roadworks
+SELECT (20000 * count(*) FILTER (WHERE roadworks = 1) + count(*)) // nullif(2 * count(*), 0) / 100 AS percent_with_roadworks
 FROM fact_rows
 """
 

@@ -18,7 +18,7 @@ from kahu.schemas import CRASH_COLUMN_NAMES, CRASH_SCHEMA, RESTAURANT_SCHEMA
 from kahu.sources.tables import read_table, table_path
 from kahu.streaming import aggregates as A
 from kahu.streaming import loaders as LD
-from kahu.streaming.io import read_batches, read_result, stream_table
+from kahu.streaming.io import provision_table, read_batches, read_result, stream_table
 from kahu.workspace import fresh_dir
 
 
@@ -64,22 +64,46 @@ def stream_fatal_locations_running(spark: SparkSession, data_dir: str) -> DataFr
     return read_result(spark, f"{run}/out", A.FATAL_RUNNING_SCHEMA)
 
 
-def _load_crash_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = fresh_dir(spark, "crash-files")
+def _load_files(spark: SparkSession, data_dir: str, table: str, run: str) -> None:
     LD.load_crash_files(
         _stream(spark, data_dir, "file_notices"),
         read_table(spark, data_dir, "crash_csv_lines"),
-        table=f"{run}/crash_records",
+        table=table,
         rejects=f"{run}/crash_rejects",
         dropped=f"{run}/notice_rejects",
-        checkpoint=f"{run}/checkpoint",
+        checkpoint=f"{run}/files",
     )
-    return read_batches(spark, f"{run}/crash_records", CRASH_SCHEMA).select(*CRASH_COLUMN_NAMES)
 
 
 def load_crash_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash rows loaded from every file announced on the crash-file topic."""
-    return _load_crash_files(spark, data_dir)
+    run = fresh_dir(spark, "crash-files")
+    _load_files(spark, data_dir, f"{run}/crash_records", run)
+    return read_batches(spark, f"{run}/crash_records", CRASH_SCHEMA)
+
+
+def _load_messages(spark: SparkSession, data_dir: str, table: str, run: str) -> None:
+    LD.load_crash_messages(
+        spark, _stream(spark, data_dir, "crash_messages"), table=table, losses=f"{run}/message_losses", checkpoint=f"{run}/messages"
+    )
+
+
+def load_crash_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crash rows from messages, appended to a crash table set up before the stream starts."""
+    run = fresh_dir(spark, "crash-messages")
+    provision_table(spark, CRASH_SCHEMA, f"{run}/crash_records")
+    _load_messages(spark, data_dir, f"{run}/crash_records", run)
+    return read_batches(spark, f"{run}/crash_records", CRASH_SCHEMA)
+
+
+def load_all_crash_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One crash table that starts with the landed crash rows and takes in both feeds."""
+    run = fresh_dir(spark, "all-feeds")
+    table = f"{run}/crash_records"
+    read_table(spark, data_dir, "crash_records").select(*CRASH_COLUMN_NAMES).write.parquet(table)
+    _load_files(spark, data_dir, table, run)
+    _load_messages(spark, data_dir, table, run)
+    return read_batches(spark, table, CRASH_SCHEMA)
 
 
 def load_restaurant_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +136,7 @@ def capture_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_files_to_fatal_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end: announced crash files become crash rows, a star, and the top fatal roads."""
-    crashes = _load_crash_files(spark, data_dir)
+    crashes = load_crash_files(spark, data_dir)
     star = S.write_star(spark, crashes, fresh_dir(spark, "e2e-star"))
     return R.top_fatal_locations(star)
 

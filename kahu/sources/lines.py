@@ -6,9 +6,9 @@ Loaders receive paths as data. Two sources answer "the lines of these paths":
   joined to the batch's paths (broadcast when the batch is small, with the
   paths also pushed down as a filter). A table partitioned by path is then
   pruned to the batch's files.
-- ``FolderLines``: the files themselves. Only a micro-batch's distinct paths
-  reach the driver (their number is bounded by the notice source's rate limit
-  and checked here); Spark then reads just those files, split by split in
+- ``FolderLines``: the files themselves. A micro-batch's distinct paths reach the
+  driver, which opens the files' folders many at a time, so bound a micro-batch
+  with the notice source's rate limit; Spark then reads just those files, split by split in
   parallel, so one very large file spreads over many tasks, and numbers lines
   exactly from 1 from per-split counts. Paths that name no file add nothing.
 
@@ -18,6 +18,9 @@ message naming it, so a file announced twice loads twice.
 
 from __future__ import annotations
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,35 +53,36 @@ class TableLines:
         return lines.join(paths, "path").select("message_id", "path", "line_no", "line")
 
 
-class TooManyPaths(RuntimeError):
-    """A micro-batch named more files than the configured bound."""
+# Characters that Spark's reader would take for a pattern.
+PATTERN = re.compile(r"([\\{}\[\]*?])")
+# File system calls made at a time.
+CALLS = 32
 
 
 class FolderLines:
-    def __init__(self, spark: SparkSession, max_paths: int = BROADCAST_PATHS):
+    def __init__(self, spark: SparkSession):
         self.spark = spark
-        self.max_paths = max_paths
 
-    def _qualified(self, path: str) -> str | None:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
+    def _address(self, path: str) -> str | None:
+        """The file's address as Spark reports it for each row, or None if there is no such file."""
+        make_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        hpath = make_path(path)
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(hpath) or not fs.getFileStatus(hpath).isFile():
             return None
-        return fs.makeQualified(hpath).toString()
+        return make_path(fs.makeQualified(hpath).toString()).toUri().toString()
 
     def for_paths(self, paths: DataFrame) -> DataFrame:
-        named = [r.path for r in paths.select("path").distinct().filter(F.col("path").isNotNull()).limit(self.max_paths + 1).collect()]
-        if len(named) > self.max_paths:
-            raise TooManyPaths(f"more than {self.max_paths} files in one micro-batch; lower the source's rate limit")
-        found = {q: p for p in named if (q := self._qualified(p)) is not None}
+        named = [r.path for r in paths.select("path").distinct().filter(F.col("path").isNotNull()).toLocalIterator()]
+        with ThreadPoolExecutor(CALLS) as pool:
+            found = {address: path for path, address in zip(named, pool.map(self._address, named), strict=True) if address}
         if not found:
             return self.spark.createDataFrame([], "message_id bigint, path string, line_no bigint, line string")
         names = self.spark.createDataFrame(list(found.items()), "_file string, path string")
         # Files are read split by split; within a split, lines keep file order and
         # monotonically increasing ids, so a line's number is the lines of earlier
         # splits of its file plus its place in its own split.
-        text = self.spark.read.text(list(found)).select(
+        text = self.spark.read.text([PATTERN.sub(r"\\\1", path) for path in found.values()]).select(
             F.col("_metadata.file_path").alias("_file"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_id"),
@@ -92,5 +96,5 @@ class FolderLines:
         numbered = text.join(offsets, ["_file", "_block"]).select(
             "_file", (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("bigint").alias("line_no"), "line"
         )
-        named = numbered.join(F.broadcast(names), "_file").select("path", "line_no", "line")
-        return named.join(F.broadcast(paths), "path").select("message_id", "path", "line_no", "line")
+        named = numbered.join(names, "_file").select("path", "line_no", "line")
+        return named.join(paths, "path").select("message_id", "path", "line_no", "line")

@@ -8,10 +8,12 @@ append-and-create, append-to-existing-only, and replace.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kahu.workspace import path_exists
+from kahu.workspace import fresh_dir, path_exists, rename
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,9 +25,36 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def finish_replacing(spark: SparkSession, path: str) -> None:
+    """Put a table in place whose replacement was written whole but not yet moved."""
+    ready = f"{path}.next"
+    if path_exists(spark, ready):
+        if path_exists(spark, path):
+            rename(spark, path, f"{path}.old-{uuid.uuid4().hex}")
+        rename(spark, ready, path)
+
+
 def replace_table(df: DataFrame, path: str) -> None:
-    """Replace a table with a query result (the whole table is rewritten)."""
-    df.write.mode("overwrite").parquet(path)
+    """Replace a table with a query result (the whole table is rewritten).
+
+    The new table is written beside the old one and takes its place only when it is
+    complete, so a failed write leaves the old one as it was. If the job dies while the
+    two are exchanged, the next replacement or refresh completes that. The old
+    version stays beside the table as ``<table>.old-<id>``.
+    """
+    spark = df.sparkSession
+    finish_replacing(spark, path)
+    written = f"{path}.new-{uuid.uuid4().hex}"
+    df.write.parquet(written)
+    rename(spark, written, f"{path}.next")
+    finish_replacing(spark, path)
+
+
+def write_stage(df: DataFrame, name: str) -> DataFrame:
+    """An intermediate result written to the shared folder and read back, which cuts its lineage."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def append_create(df: DataFrame, path: str) -> None:

@@ -3,8 +3,7 @@
 Aggregates keep their state in the stream checkpoint, so a restart continues
 the counts without double counting; each trigger rewrites the (small) result
 table with the current totals, which is idempotent on replay. Late messages
-count in the window of their own publish time for as long as the watermark
-delay allows.
+count in the window of their own publish time, however late.
 """
 
 from __future__ import annotations
@@ -14,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kahu.operators import ingest as I
-from kahu.streaming.io import run_available, write_batch_partition
-from kahu.streaming.loaders import LATE_DELAY, dedup_stream
+from kahu.streaming.io import BatchSink, run_available
+from kahu.streaming.loaders import dedup_stream
 
 TEN_MINUTES = "10 minutes"
 
@@ -41,10 +40,11 @@ FATAL_RUNNING_SCHEMA = T.StructType(
 )
 
 
-def dedup_notices(notices: DataFrame, out: str, checkpoint: str, delay: str = LATE_DELAY, every: str | None = None):
+def dedup_notices(notices: DataFrame, out: str, checkpoint: str, every: str | None = None):
     """Each distinct (topic, message_id) once in ``out``, whenever redeliveries arrive."""
-    fresh = dedup_stream(notices, ["topic", "message_id"], delay).select("topic", "message_id", "publish_time", "payload")
-    return run_available(fresh.writeStream.foreachBatch(lambda df, bid: write_batch_partition(df, out, bid)), checkpoint, every)
+    fresh = dedup_stream(notices, ["topic", "message_id"]).select("topic", "message_id", "publish_time", "payload")
+    sink = BatchSink(notices.sparkSession, checkpoint)
+    return run_available(fresh.writeStream.foreachBatch(lambda df, bid: sink.append(df, out, bid)), checkpoint, every)
 
 
 def _overwrite(out: str):
@@ -54,9 +54,9 @@ def _overwrite(out: str):
     return write
 
 
-def notices_per_window(notices: DataFrame, out: str, checkpoint: str, delay: str = LATE_DELAY, every: str | None = None):
+def notices_per_window(notices: DataFrame, out: str, checkpoint: str, every: str | None = None):
     """Messages per topic and ten-minute publish-time window (epoch-aligned, UTC)."""
-    fresh = dedup_stream(notices, ["topic", "message_id"], delay)
+    fresh = dedup_stream(notices, ["topic", "message_id"])
     counts = fresh.groupBy(F.window("publish_time", TEN_MINUTES).alias("w"), "topic").agg(
         F.count(F.lit(1)).alias("messages")
     )
@@ -66,9 +66,9 @@ def notices_per_window(notices: DataFrame, out: str, checkpoint: str, delay: str
     return run_available(result.writeStream.outputMode("complete").foreachBatch(_overwrite(out)), checkpoint, every)
 
 
-def records_per_window(messages: DataFrame, out: str, checkpoint: str, delay: str = LATE_DELAY, every: str | None = None):
+def records_per_window(messages: DataFrame, out: str, checkpoint: str, every: str | None = None):
     """Crash messages, delivered records and empty messages per ten-minute window."""
-    fresh = dedup_stream(messages, ["message_id"], delay)
+    fresh = dedup_stream(messages, ["message_id"])
     split = I.split_messages(fresh, keep=("message_id", "publish_time"))
     usable = F.when(F.col("_cut") > 0, F.slice("_records", 1, F.col("_cut") - 1)).otherwise(F.col("_records"))
     yielded = F.size(F.filter(usable, lambda f: ~F.coalesce(F.lower(F.get(f, 0)) == I.HEADER_FIRST_FIELD, F.lit(False))))
@@ -84,9 +84,9 @@ def records_per_window(messages: DataFrame, out: str, checkpoint: str, delay: st
     return run_available(result.writeStream.outputMode("complete").foreachBatch(_overwrite(out)), checkpoint, every)
 
 
-def fatal_locations_running(messages: DataFrame, out: str, checkpoint: str, delay: str = LATE_DELAY, every: str | None = None):
+def fatal_locations_running(messages: DataFrame, out: str, checkpoint: str, every: str | None = None):
     """Running count of fatal crash records per road, from crash messages."""
-    fresh = dedup_stream(messages, ["message_id"], delay)
+    fresh = dedup_stream(messages, ["message_id"])
     records = I.message_records(I.split_messages(fresh))
     fatal = records.filter((F.col("fatalcount") > 0) & F.col("crashlocation1").isNotNull())
     counts = fatal.groupBy("crashlocation1").agg(F.count(F.lit(1)).alias("fatal_crashes"))

@@ -1,23 +1,25 @@
-"""Stream sources and idempotent micro-batch sinks.
+"""Stream sources and replay-safe micro-batch sinks.
 
 Sources: any landed table (a Parquet file or folder) read as a file stream, in
 deployment the message bus itself (a Kafka source gives the same ``value``
 bytes). The stream's checkpoint records which files were consumed, so a restart
 resumes where it stopped.
 
-Sinks: ``foreachBatch`` may replay a micro-batch after a failure, so every
-write lands in a partition keyed by the batch id and is written with dynamic
-partition overwrite. A replay rewrites the same partition instead of appending
-twice, which makes appends exactly-once.
+Sinks: tables stay plain Parquet folders, which any number of streams and other
+writers append to. ``foreachBatch`` may replay a micro-batch after a failure, so
+a batch is first written whole beside the table's files, under a name made of the
+stream's checkpoint and the batch number, and its files are then moved into the
+table. A replay finds the batch written and only moves what is left. Nothing that
+another stream, an earlier checkpoint or a batch job wrote is touched.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from kahu.workspace import path_exists
+from kahu.workspace import file_names, path_exists, rename, signature
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -41,37 +43,44 @@ def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(path)
 
 
-BATCH_COLUMN = "batch_id"
 # How old (by modification time, relative to the newest file seen) a newly
 # listed file may be and still be picked up by a running stream.
 MAX_FILE_AGE = "3650d"
+# Written batches wait here, inside the table's folder; Spark's readers skip names that begin so.
+BATCHES = "_batches"
 
 
-def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as the table partition of that batch (replay-safe)."""
+class BatchSink:
+    """Appends the micro-batches of one stream, each exactly once.
 
-    (
-        df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
-        .parquet(path)
-    )
+    The checkpoint names the stream: a new checkpoint is a new writer.
+    """
 
+    def __init__(self, spark: SparkSession, checkpoint: str):
+        self.spark, self.writer = spark, signature(checkpoint.rstrip("/"))
 
-def provision_table(spark: SparkSession, schema, path: str) -> None:
-    """Create an empty batch-partitioned table, so loaders that never create one can run."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}=-1")
+    def append(self, df: DataFrame, table: str, batch_id: int) -> None:
+        """Add a batch to a table, which is created if it is missing."""
+        ready = f"{table}/{BATCHES}/{self.writer}-{batch_id}"
+        if not path_exists(self.spark, ready):
+            written = f"{ready}-{uuid.uuid4().hex}"
+            df.write.parquet(written)
+            rename(self.spark, written, ready)
+        for name in file_names(self.spark, ready):
+            if not name.startswith(("_", ".")):
+                rename(self.spark, f"{ready}/{name}", f"{table}/{self.writer}-{batch_id}-{name}")
 
 
-def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A batch-partitioned table without its batch column; empty when nothing was written."""
+def provision_table(spark: SparkSession, schema, path: str) -> None:
+    """Create an empty table, so loaders that never create one can run."""
+    spark.createDataFrame([], schema).write.parquet(path)
 
 
+def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A table that streams append to; empty when nothing was written."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    with_batch = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
-    return spark.read.schema(with_batch).parquet(path).drop(BATCH_COLUMN)
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_result(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -12,11 +12,10 @@
 - ``announce_new_files``: qualifying landed crash files not yet flagged as
   published are announced once each and flagged.
 
-Redelivered messages are dropped by streaming de-duplication on the message
-key plus its publish time, with a watermark on publish time: state for a
-message is released once the watermark passes it, and a redelivery arriving
-later than that is older than the watermark and dropped as well. The watermark
-delay must exceed the largest publication delay of a genuinely new message.
+Redelivered messages are dropped by streaming de-duplication on the message key,
+with no limit of lateness: a message counts once, whenever it and its redeliveries
+arrive. The state holds one key per message; the RocksDB state store keeps it on
+disk, partitioned by key.
 
 Lines come from a line source (``kahu.sources.lines``): a table of landed
 lines joined to the batch's paths, or, in deployment, the named files read
@@ -37,9 +36,10 @@ from kahu.operators import star as S
 from kahu.schemas import CRASH_COLUMN_NAMES, RESTAURANT_COLUMNS
 from kahu.sources.lines import TableLines
 from kahu.sources.tables import require_table
-from kahu.streaming.io import BATCH_COLUMN, run_available, write_batch_partition
+from kahu.streaming.io import BatchSink, read_batches, run_available
 from kahu.workspace import path_exists
 
+FLAG_SCHEMA = "gcs_path string"
 OUTBOX_SCHEMA = T.StructType(
     [T.StructField("gcs_path", T.StringType()), T.StructField("name", T.StringType()), T.StructField("payload", T.BinaryType())]
 )
@@ -65,13 +65,10 @@ REJECT_SCHEMA = T.StructType(
     ]
 )
 
-# Notifications and messages may be published up to three weeks late.
-LATE_DELAY = "30 days"
 
-
-def dedup_stream(stream: DataFrame, keys: list[str], delay: str = LATE_DELAY) -> DataFrame:
-    """Each message once: redeliveries (same key, same publish time) add nothing."""
-    return stream.withWatermark("publish_time", delay).dropDuplicates([*keys, "publish_time"])
+def dedup_stream(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Each message once, however late it or a redelivery arrives."""
+    return stream.dropDuplicates(keys)
 
 
 def _line_source(lines):
@@ -91,20 +88,20 @@ def load_crash_files(
     rejects: str,
     dropped: str,
     checkpoint: str,
-    delay: str = LATE_DELAY,
     every: str | None = None,
 ):
     """Run the crash-file loader over all available notices (see module doc)."""
-    fresh = dedup_stream(notices.filter(F.col("topic") == I.CRASH_TOPIC), ["topic", "message_id"], delay)
+    fresh = dedup_stream(notices.filter(F.col("topic") == I.CRASH_TOPIC), ["topic", "message_id"])
     classified = fresh.select("message_id", "payload", tolerant_notice(F.col("payload")).alias("_r"))
+    sink = BatchSink(notices.sparkSession, checkpoint)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select("message_id", "payload", "_r.reason", "_r.gcs_path").persist()
         good = batch.filter(F.col("reason").isNull())
-        write_batch_partition(batch.filter(F.col("reason").isNotNull()).select("message_id", "reason", "payload"), dropped, batch_id)
+        sink.append(batch.filter(F.col("reason").isNotNull()).select("message_id", "reason", "payload"), dropped, batch_id)
         judged = I.judge_lines(_paths_join_lines(good, lines), keep=("path", "line_no", "line", "message_id")).persist()
-        write_batch_partition(I.kept_lines(judged).select(*CRASH_COLUMN_NAMES), table, batch_id)
-        write_batch_partition(
+        sink.append(I.kept_lines(judged).select(*CRASH_COLUMN_NAMES), table, batch_id)
+        sink.append(
             judged.filter(F.col("reason").isNotNull()).select("message_id", "path", "line_no", "reason", "column_name", "line"),
             rejects,
             batch_id,
@@ -116,29 +113,31 @@ def load_crash_files(
 
 
 def load_crash_messages(
-    spark: SparkSession, messages: DataFrame, table: str, losses: str, checkpoint: str, delay: str = LATE_DELAY, every: str | None = None
+    spark: SparkSession, messages: DataFrame, table: str, losses: str, checkpoint: str, every: str | None = None
 ):
     """Run the message loader into an existing crash table (see module doc)."""
     require_table(spark, table)
-    fresh = dedup_stream(messages, ["message_id"], delay)
+    fresh = dedup_stream(messages, ["message_id"])
     split = I.split_messages(fresh)
     columns = spark.read.parquet(table).columns
+    sink = BatchSink(spark, checkpoint)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         require_table(spark, table)
         batch = batch.persist()
         records = I.message_records(batch).select(*CRASH_COLUMN_NAMES)
-        write_batch_partition(records.select(*[c for c in columns if c in CRASH_COLUMN_NAMES]), table, batch_id)
-        write_batch_partition(I.message_losses(batch), losses, batch_id)
+        sink.append(records.select(*[c for c in columns if c in CRASH_COLUMN_NAMES]), table, batch_id)
+        sink.append(I.message_losses(batch), losses, batch_id)
         batch.unpersist()
 
     return run_available(split.writeStream.foreachBatch(load), checkpoint, every)
 
 
-def load_restaurant_files(notices: DataFrame, lines, table: str, checkpoint: str, delay: str = LATE_DELAY, every: str | None = None):
+def load_restaurant_files(notices: DataFrame, lines, table: str, checkpoint: str, every: str | None = None):
     """Run the restaurant loader: strict notices, valid lines appended (see module doc)."""
-    fresh = dedup_stream(notices.filter(F.col("topic") == I.RESTAURANT_TOPIC), ["topic", "message_id"], delay)
+    fresh = dedup_stream(notices.filter(F.col("topic") == I.RESTAURANT_TOPIC), ["topic", "message_id"])
     checked = fresh.select("message_id", "publish_time", strict_notice(F.col("payload")).alias("_r"))
+    sink = BatchSink(notices.sparkSession, checkpoint)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         paths = batch.select(
@@ -152,7 +151,7 @@ def load_restaurant_files(notices: DataFrame, lines, table: str, checkpoint: str
             .alias("gcs_path"),
         )
         kept = I.parse_restaurant_lines(_paths_join_lines(paths, lines).select("path", "line_no", "line"))
-        write_batch_partition(kept.select(*[n for n, _ in RESTAURANT_COLUMNS]), table, batch_id)
+        sink.append(kept.select(*[n for n, _ in RESTAURANT_COLUMNS]), table, batch_id)
 
     return run_available(checked.writeStream.foreachBatch(load), checkpoint, every)
 
@@ -161,21 +160,22 @@ def announce_new_files(spark: SparkSession, listing: DataFrame, outbox: str, fla
     """Announce qualifying, unflagged crash files once each, and flag them.
 
     ``listing`` is a stream of folder listings; every micro-batch announces the
-    qualifying objects whose flag is not exactly 'true' and that no earlier
-    batch flagged, writes one notification per object to ``outbox`` and records
-    the flag in ``flags``. A replayed batch ignores its own earlier flags, so it
-    rewrites the same announcements. In deployment it runs with
+    qualifying objects whose flag is not exactly 'true' and that ``flags`` doesn't hold,
+    writes one notification per object to ``outbox`` and then adds them to ``flags``.
+    The flags outlive the checkpoint, so a new one announces nothing again; other jobs
+    see them through ``kahu.operators.landing.with_flags``. In deployment it runs with
     ``every="10 minutes"``.
     """
+    sink = BatchSink(spark, checkpoint)
 
     def announce(batch: DataFrame, batch_id: int) -> None:
         candidates = L.to_announce(batch).dropDuplicates(["gcs_path"])
         if path_exists(spark, flags):
-            earlier = spark.read.parquet(flags).filter(F.col(BATCH_COLUMN) < batch_id).select("gcs_path")
-            candidates = candidates.join(earlier, "gcs_path", "left_anti")
+            candidates = candidates.join(read_batches(spark, flags, FLAG_SCHEMA), "gcs_path", "left_anti")
+        # Both tables get the same files: the flags change what a second reading would find.
         new = candidates.checkpoint(eager=True)
-        write_batch_partition(new.select("gcs_path", "name", "payload"), outbox, batch_id)
-        write_batch_partition(new.select("gcs_path"), flags, batch_id)
+        sink.append(new.select("gcs_path", "name", "payload"), outbox, batch_id)
+        sink.append(new.select("gcs_path"), flags, batch_id)
 
     return run_available(listing.writeStream.foreachBatch(announce), checkpoint, every)
 
@@ -183,7 +183,8 @@ def announce_new_files(spark: SparkSession, listing: DataFrame, outbox: str, fla
 def capture_messages(messages: DataFrame, table: str, checkpoint: str, every: str | None = None):
     """Land the raw message stream, every delivery as it arrived, exactly once per delivery."""
     raw = messages.select("message_id", "publish_time", "payload")
-    return run_available(raw.writeStream.foreachBatch(lambda df, bid: write_batch_partition(df, table, bid)), checkpoint, every)
+    sink = BatchSink(messages.sparkSession, checkpoint)
+    return run_available(raw.writeStream.foreachBatch(lambda df, bid: sink.append(df, table, bid)), checkpoint, every)
 
 
 VERSION_COLUMN = "version"

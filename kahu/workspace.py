@@ -69,6 +69,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _files(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names in a folder, through the cluster's file system."""
+    fs, hpath = _files(spark, folder)
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a name that is free."""
+    fs, old = _files(spark, source)
+    _, new = _files(spark, target)
+    if fs.exists(new) or not fs.rename(old, new):
+        raise RuntimeError(f"can't move {source} to {target}")
+
+
 def input_fingerprint(spark: SparkSession, path: str) -> str:
     """Digest of a table's files with their sizes and modification times.
 

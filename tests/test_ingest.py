@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from kahu.functions.notices import strict_notice, tolerant_notice
 from kahu.operators import ingest as I
 from kahu.schemas import CRASH_COLUMNS, RESTAURANT_COLUMNS
 
@@ -151,3 +152,12 @@ def test_short_record_can_be_skipped_alone(spark):
     skips = [r.record_no for r in I.parse_crash_messages_lenient(df, short_ends_message=False).collect()]
     assert ends == [1]
     assert sorted(skips) == [1, 3]
+
+
+def test_notices_no_reader_can_hold_are_dropped(spark):
+    # Made-up payloads: nesting too deep for the JSON reader, and half a surrogate pair.
+    payloads = [b"[" * 200_000, b'{"gcs_path": "\\ud800"}', b'{"gcs_path": "gs://b/a.csv"}']
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "message_id bigint, payload binary")
+    for rule in (tolerant_notice, strict_notice):
+        found = [tuple(r[0]) for r in df.orderBy("message_id").select(rule("payload")).collect()]
+        assert found == [("not_json", None), ("no_path", None), (None, "gs://b/a.csv")]

@@ -52,3 +52,16 @@ def test_folder_lines_match_table_lines(spark, small_dir):
     spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert results[0] == results[1]
     assert len(results[0][0]) > 0
+
+
+def test_file_names_are_taken_literally(spark):
+    folder = fresh_dir(spark, "test-odd-names")
+    local = folder.replace("file:", "")
+    os.makedirs(local)
+    names = ["data_b c.csv", "data_50%25.csv", "data_{a,b}.csv", "data_[x]*?.csv", "data_é+&.csv"]
+    for name in names:
+        with open(f"{local}/{name}", "w", encoding="utf-8") as out:
+            out.write(f"first of {name}\nsecond\n")
+    paths = spark.createDataFrame([(i, f"{folder}/{name}") for i, name in enumerate(names)], "message_id bigint, path string")
+    found = sorted((r.message_id, r.line_no, r.line) for r in FolderLines(spark).for_paths(paths).collect())
+    assert found == [x for i, name in enumerate(names) for x in ((i, 1, f"first of {name}"), (i, 2, "second"))]

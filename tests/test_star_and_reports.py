@@ -4,7 +4,10 @@ import math
 
 import pytest
 
+from kahu.operators import reports
 from kahu.plans import analysis_jobs, landing_jobs, report_jobs, star_jobs
+from kahu.sources.tables import finish_replacing, replace_table
+from kahu.workspace import fresh_dir
 
 from conftest import duck
 
@@ -126,3 +129,26 @@ def test_hot_keys_from_counted_rows(spark, medium_dir):
     threshold = S.HOT_SHARE * crashes.count()
     expected = {(r[0], r[1]) for r in per_pair.filter(F.col("count") >= threshold).collect()}
     assert hot == expected and len(hot) <= 1 / S.HOT_SHARE
+
+
+def test_a_failed_replacement_leaves_the_old_table(spark):
+    path = f"{fresh_dir(spark, 'test-replace')}/t"
+    replace_table(spark.range(5), path)
+    with pytest.raises(Exception):
+        replace_table(spark.range(9).selectExpr("CASE WHEN id < 8 THEN id ELSE raise_error('made up for the test') END AS id"), path)
+    assert spark.read.parquet(path).count() == 5
+    # A job that died between the two moves: the next refresh completes them.
+    spark.range(7).write.parquet(f"{path}.next")
+    finish_replacing(spark, path)
+    assert spark.read.parquet(path).count() == 7
+
+
+def test_roadworks_halves_round_up(spark):
+    class TwoRoads:
+        def fact(self):
+            return spark.range(20_000).selectExpr("CASE WHEN id < 7 THEN 1L ELSE 2L END AS road_id")
+
+        def dim(self, name):
+            return spark.createDataFrame([(1, 1), (2, 0)], "road_id bigint, roadworks bigint")
+
+    assert reports.roadworks_percentage(TwoRoads()).first()[0] == 0.04

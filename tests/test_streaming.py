@@ -1,5 +1,6 @@
 """Streams equal their batch counterparts, also across restarts and redeliveries."""
 
+import datetime as dt
 import math
 
 import pytest
@@ -12,6 +13,7 @@ from kahu.sources.tables import MissingTableError
 from kahu.streaming import aggregates as A
 from kahu.streaming import loaders as LD
 from kahu.streaming.io import provision_table, read_batches, stream_table
+from kahu.plans import stream_jobs
 from kahu.plans.stream_jobs import NOTICE_SCHEMA
 from kahu.workspace import fresh_dir, path_exists
 
@@ -155,20 +157,20 @@ def test_failed_batch_replays_without_duplicates(spark, medium_dir, monkeypatch)
     notices = spark.read.parquet(f"{medium_dir}/file_notices.parquet")
     lines = spark.read.parquet(f"{medium_dir}/crash_csv_lines.parquet")
     run = fresh_dir(spark, "test-replay")
-    real_write = LD.write_batch_partition
+    real_write = LD.BatchSink.append
     calls = []
 
-    def failing_write(df, path, batch_id):
-        real_write(df, path, batch_id)
+    def failing_write(sink, df, path, batch_id):
+        real_write(sink, df, path, batch_id)
         calls.append(path)
         if path.endswith("/t"):
             raise RuntimeError("made-up failure after the crash rows were written")
 
-    monkeypatch.setattr(LD, "write_batch_partition", failing_write)
+    monkeypatch.setattr(LD.BatchSink, "append", failing_write)
     with pytest.raises(Exception):
         LD.load_crash_files(stream_table(spark, f"{medium_dir}/file_notices.parquet"), lines, f"{run}/t", f"{run}/r", f"{run}/d", f"{run}/ck")
     assert any(p.endswith("/t") for p in calls)
-    monkeypatch.setattr(LD, "write_batch_partition", real_write)
+    monkeypatch.setattr(LD.BatchSink, "append", real_write)
     LD.load_crash_files(stream_table(spark, f"{medium_dir}/file_notices.parquet"), lines, f"{run}/t", f"{run}/r", f"{run}/d", f"{run}/ck")
     got = read_batches(spark, f"{run}/t", CRASH_SCHEMA).select(*CRASH_COLUMN_NAMES)
     paths = I.extract_paths_tolerant(I.topic_notices(notices, I.CRASH_TOPIC))
@@ -203,8 +205,6 @@ def test_star_kept_current_from_a_crash_stream(spark, small_dir):
 
 
 def test_restaurant_loader_stops_on_an_unreadable_notification(spark, medium_dir):
-    import datetime as dt
-
     lines = spark.read.parquet(f"{medium_dir}/restaurant_csv_lines.parquet")
     folder = fresh_dir(spark, "test-bad-notice")
     run = fresh_dir(spark, "test-bad-notice-run")
@@ -218,9 +218,40 @@ def test_restaurant_loader_stops_on_an_unreadable_notification(spark, medium_dir
     assert read_batches(spark, f"{run}/t", RESTAURANT_SCHEMA).count() == 0
 
 
-def test_folder_lines_refuse_an_unbounded_batch(spark):
-    from kahu.sources.lines import FolderLines, TooManyPaths
-
-    paths = spark.createDataFrame([(i, f"/nowhere/file_{i}.csv") for i in range(5)], "message_id bigint, path string")
-    with pytest.raises(TooManyPaths):
-        FolderLines(spark, max_paths=3).for_paths(paths)
+def test_feeds_share_a_table_with_other_writers(spark, small_dir):
+    crashes = spark.read.parquet(f"{small_dir}/crash_records.parquet").select(*CRASH_COLUMN_NAMES)
+    files = stream_jobs.load_crash_files(spark, small_dir)
+    messages = stream_jobs.load_crash_messages(spark, small_dir)
+    expected = _counts(crashes.union(files).union(messages), CRASH_COLUMN_NAMES)
+    assert _counts(stream_jobs.load_all_crash_feeds(spark, small_dir), CRASH_COLUMN_NAMES) == expected
+
+
+def test_a_new_checkpoint_adds_and_keeps(spark, small_dir):
+    run = fresh_dir(spark, "test-new-checkpoint")
+    messages = f"{small_dir}/crash_messages.parquet"
+    for checkpoint in ("a", "b"):
+        LD.capture_messages(stream_table(spark, messages), f"{run}/t", f"{run}/{checkpoint}")
+    assert spark.read.parquet(f"{run}/t").count() == 2 * spark.read.parquet(messages).count()
+
+
+def test_messages_months_late_arrive_once(spark):
+    schema = "message_id bigint, topic string, publish_time timestamp, payload binary"
+    folder, run = fresh_dir(spark, "test-late"), fresh_dir(spark, "test-late-run")
+    new, old = dt.datetime(2025, 6, 1), dt.datetime(2025, 1, 1)
+    # Made-up notices: the second file brings one published five months earlier, twice, and a redelivery.
+    for rows in ([(1, "crash-files", new, b"{}")], [(2, "crash-files", old, b"{}")] * 2 + [(1, "crash-files", new, b"{}")], [(2, "crash-files", old, b"{}")]):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(folder)
+        A.dedup_notices(stream_table(spark, folder), f"{run}/out", f"{run}/ck")
+        A.notices_per_window(stream_table(spark, folder), f"{run}/windows", f"{run}/ck-windows")
+    assert sorted(r.message_id for r in read_batches(spark, f"{run}/out", NOTICE_SCHEMA).collect()) == [1, 2]
+    assert [(r.window_start, r.messages) for r in spark.read.parquet(f"{run}/windows").orderBy("window_start").collect()] == [(old, 1), (new, 1)]
+
+
+def test_flags_outlive_the_checkpoint(spark, small_dir):
+    listing = spark.read.parquet(f"{small_dir}/landed_files.parquet")
+    folder, run = fresh_dir(spark, "test-flags"), fresh_dir(spark, "test-flags-run")
+    listing.write.parquet(folder)
+    for checkpoint in ("a", "b"):
+        LD.announce_new_files(spark, stream_table(spark, folder), f"{run}/out", f"{run}/flags", f"{run}/{checkpoint}")
+    assert spark.read.parquet(f"{run}/out").count() == L.to_announce(listing).count() > 0
+    assert L.to_announce(L.with_flags(listing, spark.read.parquet(f"{run}/flags"))).count() == 0
