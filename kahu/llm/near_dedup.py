@@ -186,9 +186,9 @@ def text_groups(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     sizes = grouped.groupBy("band", "group").count()
     main = sizes.groupBy("band").agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count(F.lit(1)).alias("groups"))
     open_bands = staged(
-        grouped.join(main.filter("groups > 1").drop("groups"), "band").join(sketches.select("doc_id", "bits"), "doc_id"), "open-bands"
+        grouped.join(main.filter("groups > 1").drop("groups"), "band").join(sketches.select("doc_id", "bits", "bands"), "doc_id"), "open-bands"
     )
-    rest = open_bands.filter("group != main").select("band", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "group", "bits", "main")])
+    rest = open_bands.filter("group != main").select("band", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "group", "bits", "bands", "main")])
     words = BINS // 64
     differing = F.lit(0)
     for i in range(words):
@@ -196,8 +196,10 @@ def text_groups(texts: DataFrame, sketches: DataFrame) -> DataFrame:
         differing = differing + F.bit_count(reduce(lambda x, y: x.bitwiseOR(y), planes))
     # Where both stand outside the main group, the smaller id asks.
     asked = (F.col("group") != F.col("group_a")) & ((F.col("group") == F.col("main_a")) | (F.col("doc_id_a") < F.col("doc_id")))
-    met = rest.join(open_bands.drop("main"), "band").filter(asked & (differing <= MOST_DIFFERENT))
-    pairs = staged(met.select(F.col("doc_id_a").alias("a"), F.col("doc_id").alias("b")).distinct(), "near-pairs")
+    # A pair that shares several bands is taken from the one with the smallest hash.
+    once = F.array_min(F.array_intersect("bands", "bands_a")) == F.col("band")
+    met = rest.join(open_bands.drop("main"), "band").filter(asked & (differing <= MOST_DIFFERENT) & once)
+    pairs = staged(met.select(F.col("doc_id_a").alias("a"), F.col("doc_id").alias("b")), "near-pairs")
     between = verified(pairs, sets)
     return connected_components(links.unionByName(between))
 
