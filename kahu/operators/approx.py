@@ -32,7 +32,7 @@ def distinct_roads_per_year(star: Star) -> DataFrame:
     pairs = star.fact().select("date_id", "location_id").distinct()
     dates = star.dim("dim_date").select("date_id", "crashyear")
     roads = star.dim("dim_location").select("location_id", "crashlocation1")
-    joined = pairs.join(F.broadcast(dates), "date_id").join(roads, "location_id")
+    joined = pairs.join(dates, "date_id").join(roads, "location_id")
     return joined.groupBy("crashyear").agg(
         F.approx_count_distinct("crashlocation1", DISTINCT_RSD).cast("double").alias("approx_distinct_roads")
     ).orderBy("crashyear")

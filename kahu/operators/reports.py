@@ -254,7 +254,7 @@ def top_locations_per_year(star: Star, k: int = 3) -> DataFrame:
     dates = star.dim("dim_date").select("date_id", "crashyear")
     locs = star.dim("dim_location").select("location_id", "crashlocation1")
     counts = (
-        pairs.join(F.broadcast(dates), "date_id")
+        pairs.join(dates, "date_id")
         .join(locs, "location_id")
         .groupBy("crashyear", "crashlocation1")
         .agg(F.sum("_n").cast("bigint").alias("crashes"))

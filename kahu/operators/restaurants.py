@@ -10,7 +10,7 @@ partially-aggregated ``max`` over a struct that leads with the ordering keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,16 +19,15 @@ from kahu.schemas import RESTAURANT_COLUMNS, RESTAURANT_SCHEMA
 
 VALUE_COLUMNS = [n for n, _ in RESTAURANT_COLUMNS if n != "restaurant_id"]
 SNAPSHOT_COLUMNS = [n for n, _ in RESTAURANT_COLUMNS] + ["source_path"]
-# File listings are broadcast into the record join below this many objects.
-BROADCAST_FILES = 5_000_000
+
+
+def file_times(listing: DataFrame) -> DataFrame:
+    return listing.select(object_uri().alias("path"), F.col("updated").alias("file_time"))
 
 
 def with_file_time(records: DataFrame, listing: DataFrame) -> DataFrame:
     """Records of listed files, with the file's update time; unlisted files are ignored."""
-    files = listing.select(object_uri().alias("path"), F.col("updated").alias("file_time"))
-    if files.count() <= BROADCAST_FILES:
-        files = F.broadcast(files)
-    return records.join(files, "path")
+    return records.join(file_times(listing), "path")
 
 
 TIMED_COLUMNS = ["restaurant_id", *VALUE_COLUMNS, "file_time", "line_no", "path"]
@@ -42,11 +41,32 @@ TIMED_SCHEMA = T.StructType(
 )
 
 
-def latest_timed(timed: DataFrame) -> DataFrame:
-    """One timed row per restaurant: the record with the greatest (file_time, line_no, path)."""
+# The table that snapshots are merged into also holds records of files not listed yet.
+MERGED_SCHEMA = T.StructType([*TIMED_SCHEMA.fields, T.StructField("listed", T.BooleanType())])
+
+
+def latest_timed(timed: DataFrame, *within: Column) -> DataFrame:
+    """One timed row per restaurant: the record with the greatest (file_time, line_no, path).
+
+    With ``within``, one per restaurant and value of these columns.
+    """
     best = F.max(F.struct("file_time", "line_no", "path", *VALUE_COLUMNS)).alias("_best")
-    picked = timed.groupBy("restaurant_id").agg(best)
-    return picked.select("restaurant_id", *[F.col(f"_best.{c}").alias(c) for c in TIMED_COLUMNS[1:]])
+    picked = timed.groupBy("restaurant_id", *within).agg(best)
+    return picked.select("restaurant_id", *[F.col(f"_best.{c}").alias(c) for c in TIMED_COLUMNS[1:]], *picked.columns[1:-1])
+
+
+def merge_listed(merged: DataFrame, incoming: DataFrame, listing: DataFrame) -> DataFrame:
+    """Merge new records, and those that waited for the listing of their file.
+
+    A restaurant has one row from listed files, and one row per file not listed yet.
+    """
+    untimed = ["restaurant_id", *VALUE_COLUMNS, "line_no", "path"]
+    waiting = merged.filter("NOT listed").select(*untimed).unionByName(incoming.select(*untimed))
+    files = file_times(listing).withColumn("listed", F.lit(True))
+    timed = waiting.join(files, "path", "left").withColumn("listed", F.coalesce("listed", F.lit(False)))
+    together = merged.filter("listed").unionByName(timed)
+    unlisted_path = F.when(~F.col("listed"), F.col("path")).alias("unlisted_path")
+    return latest_timed(together, F.col("listed"), unlisted_path).drop("unlisted_path")
 
 
 def merge_snapshot(current: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -14,23 +14,22 @@ the skill the context carries.
 
 Training runs on the whole training table through MLlib's distributed
 optimizer; evaluation aggregates per-label counts (a confusion matrix of at
-most 16 cells) and per-label log-odds histograms for the ROC curves, so nothing
-but those small summaries meets on the driver.
+most 16 cells) and integrates the ROC curves on the cluster, so nothing but those
+small summaries meets on the driver.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kahu.schemas import FACT_COLUMNS
-from kahu.sources.tables import spread
+from kahu.sources.tables import write_stage
 
 FEATURES = list(FACT_COLUMNS)
 CONTEXT_FEATURES = ["date_id", "location_id", "weather_id", "vehicle_id", "road_id"]
@@ -94,8 +93,7 @@ def pipeline(features: list[str] = FEATURES) -> Pipeline:
 def fit(training: DataFrame, features: list[str] = FEATURES) -> PipelineModel:
     weights = class_weights(training).select(LABEL, "weight")
     prepared = prepare(training.select(*features, LABEL), features)
-    # The solver passes over the data once per iteration, so it should use every core.
-    return pipeline(features).fit(spread(prepared.join(F.broadcast(weights), LABEL)))
+    return pipeline(features).fit(prepared.join(F.broadcast(weights), LABEL))
 
 
 def labels_of(model: PipelineModel) -> list[str]:
@@ -140,35 +138,25 @@ def score(model: PipelineModel, facts: DataFrame, features: list[str] = FEATURES
     )
 
 
-# Log-odds resolution of the ROC histograms, and their clip range.
-LOGIT_STEP = 0.01
-LOGIT_LIMIT = 700.0
-
+def roc_auc(scored: DataFrame, label: str) -> float:
+    """The exact area under one label's ROC curve against all others; equal scores count half.
 
-def _roc_auc(histogram: list[tuple[int, int, int]]) -> float | None:
-    """Area under the ROC curve from (bucket, positives, negatives), ties counting half."""
-    positives = sum(p for _, p, _ in histogram)
-    negatives = sum(n for _, _, n in histogram)
-    if not positives or not negatives:
-        return None
-    below, area = 0, 0.0
-    for _, p, n in sorted(histogram):
-        area += p * (below + 0.5 * n)
-        below += n
-    return area / (positives * negatives)
+    Spark sorts the distinct scores over the cluster and integrates there.
+    """
+    judged = scored.select(F.col(PROBABILITY_COLUMNS[label]).alias("score"), (F.col(LABEL) == label).cast("double").alias("hit"))
+    judge = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="hit", metricName="areaUnderROC", numBins=0)
+    return judge.evaluate(judged)
 
 
 def evaluate(model: PipelineModel, training: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     """One row: accuracy, macro precision, recall and F1, log loss and macro one-vs-rest ROC AUC.
 
-    Every training row counts once, unweighted. Two aggregations do all the
-    work: confusion cells (with log-loss sums) per (label, prediction), and
-    per-label histograms of each row's log-odds for that label, at a fixed
-    resolution, from which the ROC areas are integrated. Both results are
-    bounded by the label count and the histogram resolution, not the data.
+    Every training row counts once, unweighted. One aggregation gives the confusion
+    cells (with log-loss sums) per label and prediction, at most 16; the ROC areas are
+    exact and integrated label by label over the written scores.
     """
     spark = training.sparkSession
-    labelled = score(model, training, features, keep=[LABEL])
+    labelled = write_stage(score(model, training, features, keep=[LABEL]), "scored-labels")
     labels = labels_of(model)
     prob_of_true = F.coalesce(*[F.when(F.col(LABEL) == label, F.col(PROBABILITY_COLUMNS[label])) for label in labels])
     cells = {
@@ -178,20 +166,6 @@ def evaluate(model: PipelineModel, training: DataFrame, features: list[str] = FE
         .collect()
     }
     rows = sum(n for n, _ in cells.values())
-    tiny = F.lit(1e-300)
-    per_label = []
-    for label in labels:
-        p = F.col(PROBABILITY_COLUMNS[label])
-        rest = sum((F.col(c) for lab, c in PROBABILITY_COLUMNS.items() if lab != label and lab in labels), F.lit(0.0))
-        logit = F.log(F.greatest(p, tiny)) - F.log(F.greatest(rest, tiny))
-        bucket = F.round(F.least(F.greatest(logit, F.lit(-LOGIT_LIMIT)), F.lit(LOGIT_LIMIT)) / LOGIT_STEP).cast("long")
-        per_label.append(F.struct(F.lit(label).alias("l"), bucket.alias("b"), (F.col(LABEL) == label).alias("pos")))
-    exploded = labelled.select(F.explode(F.array(*per_label)).alias("x")).select("x.*")
-    hist = defaultdict(list)
-    for r in exploded.groupBy("l", "b").agg(
-        F.count(F.when(F.col("pos"), F.lit(1))).alias("p"), F.count(F.when(~F.col("pos"), F.lit(1))).alias("n")
-    ).collect():
-        hist[r["l"]].append((r["b"], r["p"], r["n"]))
 
     precisions, recalls, f1s, aucs = [], [], [], []
     for label in sorted({t for t, _ in cells}):
@@ -203,9 +177,8 @@ def evaluate(model: PipelineModel, training: DataFrame, features: list[str] = FE
         precisions.append(precision)
         recalls.append(recall)
         f1s.append(2 * precision * recall / (precision + recall) if precision + recall else 0.0)
-        auc = _roc_auc(hist.get(label, []))
-        if auc is not None:
-            aucs.append(auc)
+        if label in labels and 0 < actual < rows:
+            aucs.append(roc_auc(labelled, label))
 
     def mean(values):
         return float(sum(values) / len(values)) if values else None

@@ -77,40 +77,45 @@ def join_side(spark: SparkSession, dim: DataFrame, path: str | None) -> tuple[Da
 # join. At most 1 / HOT_SHARE keys can be hot, which bounds what is broadcast.
 HOT_SAMPLE = 0.01
 HOT_SHARE = 0.01
-# Each hot key's rows are spread over this many join partitions.
-SALT_BUCKETS = 32
+# A hot key's rows are spread over as many join partitions as hold this many rows each.
+ROWS_PER_SALT = 1_000_000
+
+
+def salts_for(count: Column) -> Column:
+    """How many salts a key of so many rows gets."""
+    return F.ceil(count / ROWS_PER_SALT).cast("int").alias("_salts")
 
 
 def hot_keys(rows: DataFrame, keys: list[str], fraction: float = HOT_SAMPLE, share: float = HOT_SHARE) -> DataFrame:
-    """Keys holding at least ``share`` of a Bernoulli sample of the rows (at most 1/share keys)."""
+    """Keys holding at least ``share`` of a Bernoulli sample of the rows (at most 1/share keys), with their salts."""
     sampled = rows.select(*keys).sample(withReplacement=False, fraction=fraction, seed=11)
     counts = sampled.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     total = sampled.count()
-    return counts.filter(F.col("_n") >= F.lit(max(1.0, share * total))).select(*keys)
+    return counts.filter(F.col("_n") >= F.lit(max(1.0, share * total))).select(*keys, salts_for(F.col("_n") / fraction))
 
 
 def hot_keys_from_counts(dim: DataFrame, rows_per_id: DataFrame, keys: list[str], share: float = HOT_SHARE) -> DataFrame:
-    """Keys whose counted crash rows reach ``share`` of all rows (at most 1/share keys)."""
+    """Keys whose counted crash rows reach ``share`` of all rows (at most 1/share keys), with their salts."""
     id_col = dim.columns[0]
     total = rows_per_id.agg(F.sum(ROWS)).first()[0] or 0
-    heavy = rows_per_id.filter(F.col(ROWS) >= F.lit(max(1.0, share * total))).select(id_col)
-    return dim.join(F.broadcast(heavy), id_col).select(*keys)
+    heavy = rows_per_id.filter(F.col(ROWS) >= F.lit(max(1.0, share * total))).select(id_col, salts_for(F.col(ROWS)))
+    return dim.join(F.broadcast(heavy), id_col).select(*keys, "_salts")
 
 
-def salted_join(rows: DataFrame, dim: DataFrame, keys: list[str], hot: DataFrame, buckets: int = SALT_BUCKETS) -> DataFrame:
+def salted_join(rows: DataFrame, dim: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
     """Inner equi-join of many rows with a large dimension, salting hot keys.
 
-    Rows of a hot key get a salt in [0, buckets) from a seeded random number
-    (a recomputed partition draws the same salts); the dimension rows of hot
-    keys are replicated once per salt; everything else has salt 0. The join on
-    (keys, salt) spreads each hot key over ``buckets`` partitions in one
-    shuffle. The result equals ``rows.join(dim, keys)``.
+    ``hot`` holds the hot keys and how many salts each has (``_salts``). Their rows
+    get one of these from a seeded random number (a recomputed partition draws the
+    same salts) and their dimension rows are replicated once per salt; everything else
+    has salt 0. The join on (keys, salt) spreads each hot key over that many
+    partitions in one shuffle. The result equals ``rows.join(dim, keys)``.
     """
-    flagged = F.broadcast(hot.select(*keys, F.lit(True).alias("_hot")))
-    salt = F.when(F.col("_hot"), (F.rand(29) * buckets).cast("int")).otherwise(F.lit(0))
-    salted_rows = rows.join(flagged, keys, "left").withColumn("_salt", salt).drop("_hot")
-    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    salted_dim = dim.join(flagged, keys, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
+    flagged = F.broadcast(hot)
+    salts = F.coalesce("_salts", F.lit(1))
+    salted_rows = rows.join(flagged, keys, "left").withColumn("_salt", (F.rand(29) * salts).cast("int")).drop("_salts")
+    copies = F.explode(F.sequence(F.lit(0), salts - 1))
+    salted_dim = dim.join(flagged, keys, "left").withColumn("_salt", copies).drop("_salts")
     return salted_rows.join(salted_dim, [*keys, "_salt"], "inner").drop("_salt")
 
 

@@ -75,11 +75,11 @@ def restaurant_current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame
     LD.merge_restaurant_snapshots(
         spark,
         stream_table(spark, table_path(data_dir, "restaurant_csv_lines")),
-        read_table(spark, data_dir, "landed_files"),
+        lambda: read_table(spark, data_dir, "landed_files"),
         f"{run}/current",
         f"{run}/checkpoint",
     )
-    return RS.as_snapshot(LD.read_current(spark, f"{run}/current", RS.TIMED_SCHEMA))
+    return RS.as_snapshot(LD.current_restaurants(spark, f"{run}/current"))
 
 
 def restaurant_rating_by_location(spark: SparkSession, data_dir: str) -> DataFrame:

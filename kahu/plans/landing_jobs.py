@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kahu.operators import ingest as I
 from kahu.operators import landing as L
 from kahu.schemas import CRASH_COLUMN_NAMES
-from kahu.sources.tables import read_table, replace_table, semi_join_bounded, spread
+from kahu.sources.tables import read_table, replace_table, spread
 from kahu.workspace import workspace
 
 
@@ -54,7 +54,7 @@ def backfill_crash_files(spark: SparkSession, data_dir: str) -> DataFrame:
     the same table.
     """
     files = L.discover(read_table(spark, data_dir, "landed_files")).select(F.col("gcs_path").alias("path"))
-    lines = semi_join_bounded(read_table(spark, data_dir, "crash_csv_lines"), files, "path")
+    lines = read_table(spark, data_dir, "crash_csv_lines").join(files, "path", "left_semi")
     kept = I.parse_crash_lines_strict(spread(lines))
     path = crash_table_path(spark)
     replace_table(kept, path)

@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 from kahu.functions.severity import DERIVED_SEVERITY_SQL
 from kahu.operators import severity_model as M
 from kahu.operators import star as S
-from kahu.operators.dimension import key_order
 from kahu.plans.star_jobs import current_star
-from kahu.schemas import FACT_COLUMNS
 from kahu.sources.tables import replace_table
 from kahu.workspace import path_exists
 
@@ -72,8 +70,8 @@ def evaluate_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_severity_sample(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Predictions for ten facts (the first ten in fact-column order), inputs passed through."""
-    facts = current_star(spark, data_dir).fact().orderBy(*key_order(FACT_COLUMNS)).limit(n)
+    """Predictions for any ten facts, inputs passed through."""
+    facts = current_star(spark, data_dir).fact().limit(n)
     if facts.isEmpty():
         return spark.createDataFrame([], M.SCORED_SCHEMA)
     return M.score(stored_model(spark, data_dir), facts)

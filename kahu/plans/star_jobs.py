@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from kahu.functions.severity import DERIVED_SEVERITY_SQL
 from kahu.operators import star as S
-from kahu.operators.dimension import key_order
 from kahu.schemas import DIMENSIONS
 from kahu.sources.tables import table_path
 from kahu.workspace import fresh_dir, input_fingerprint, workspace
@@ -89,11 +88,10 @@ def fact_crash(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_date_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Ten facts with their crash and financial years (the ten smallest rows, for a stable answer)."""
+    """Any ten facts with their crash and financial years."""
     star = current_star(spark, data_dir)
     cols = ["fatalcount", "seriousinjurycount", "minorinjurycount", "crashyear", "crashfinancialstartyear"]
-    joined = star.fact().join(F.broadcast(star.dim("dim_date")), "date_id").select(*cols)
-    return joined.orderBy(*key_order(cols)).limit(n)
+    return star.fact().limit(n).join(star.dim("dim_date"), "date_id").select(*cols)
 
 
 def build_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,13 +203,10 @@ JOIN dr ON f.speedlimit = dr.speedlimit AND f.roadsurface = dr.roadsurface
 
 BUILD_STAR_SCHEMA_SQL = FACT_CRASH_SQL
 
-FACT_DATE_PREVIEW_SQL = f"""
+FACT_YEARS_SQL = f"""
 WITH {FACT_ROWS_SQL}
 SELECT fatalcount, seriousinjurycount, minorinjurycount, crashyear, crashfinancialstartyear
 FROM fact_rows
-ORDER BY fatalcount NULLS FIRST, seriousinjurycount NULLS FIRST, minorinjurycount NULLS FIRST,
-         crashyear NULLS FIRST, crashfinancialstartyear NULLS FIRST
-LIMIT 10
 """
 
 BUILD_TRAINING_DATA_SQL = f"""

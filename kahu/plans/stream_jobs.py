@@ -18,7 +18,7 @@ from kahu.schemas import CRASH_COLUMN_NAMES, CRASH_SCHEMA, RESTAURANT_SCHEMA
 from kahu.sources.tables import read_table, table_path
 from kahu.streaming import aggregates as A
 from kahu.streaming import loaders as LD
-from kahu.streaming.io import provision_table, read_batches, read_result, stream_table
+from kahu.streaming.io import VersionedTable, provision_table, read_batches, stream_table
 from kahu.workspace import fresh_dir
 
 
@@ -47,21 +47,21 @@ def notices_per_ten_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct notifications per topic and ten-minute publish-time window."""
     run = fresh_dir(spark, "notice-windows")
     A.notices_per_window(_stream(spark, data_dir, "file_notices"), f"{run}/out", f"{run}/checkpoint")
-    return read_result(spark, f"{run}/out", A.NOTICE_WINDOW_SCHEMA)
+    return VersionedTable(spark, f"{run}/out", A.NOTICE_WINDOW_SCHEMA).read()
 
 
 def crash_records_per_ten_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash messages, records delivered and empty messages per ten-minute window."""
     run = fresh_dir(spark, "record-windows")
     A.records_per_window(_stream(spark, data_dir, "crash_messages"), f"{run}/out", f"{run}/checkpoint")
-    return read_result(spark, f"{run}/out", A.RECORD_WINDOW_SCHEMA)
+    return VersionedTable(spark, f"{run}/out", A.RECORD_WINDOW_SCHEMA).read()
 
 
 def stream_fatal_locations_running(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count of fatal crash records per road from the message stream."""
     run = fresh_dir(spark, "fatal-running")
     A.fatal_locations_running(_stream(spark, data_dir, "crash_messages"), f"{run}/out", f"{run}/checkpoint")
-    return read_result(spark, f"{run}/out", A.FATAL_RUNNING_SCHEMA)
+    return VersionedTable(spark, f"{run}/out", A.FATAL_RUNNING_SCHEMA).read()
 
 
 def _load_files(spark: SparkSession, data_dir: str, table: str, run: str) -> None:

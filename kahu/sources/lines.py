@@ -24,12 +24,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# A micro-batch's notices are broadcast into the line join below this count,
-# and also pushed down as a path filter below the smaller count.
-BROADCAST_PATHS = 100_000
+from kahu.sources.tables import broadcast_if_small
+
+# A micro-batch's paths are also pushed down as a filter up to this count.
 FILTER_PATHS = 10_000
-# Per-split line offsets (one row per file split) are broadcast below this count.
-MAX_BROADCAST_BLOCKS = 2_000_000
 
 
 class TableLines:
@@ -44,13 +42,10 @@ class TableLines:
         (and Parquet skips row groups whose path range misses them).
         """
         lines = self.lines
-        count = paths.count()
-        if count <= FILTER_PATHS:
+        if paths.count() <= FILTER_PATHS:
             named = [r.path for r in paths.select("path").distinct().collect()]
             lines = lines.filter(F.col("path").isin(named))
-        if count <= BROADCAST_PATHS:
-            paths = F.broadcast(paths)
-        return lines.join(paths, "path").select("message_id", "path", "line_no", "line")
+        return lines.join(broadcast_if_small(paths), "path").select("message_id", "path", "line_no", "line")
 
 
 # Characters that Spark's reader would take for a pattern.
@@ -91,9 +86,7 @@ class FolderLines:
         blocks = text.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
         earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
         offsets = blocks.select("_file", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-        if offsets.count() <= MAX_BROADCAST_BLOCKS:
-            offsets = F.broadcast(offsets)
-        numbered = text.join(offsets, ["_file", "_block"]).select(
+        numbered = text.join(broadcast_if_small(offsets), ["_file", "_block"]).select(
             "_file", (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("bigint").alias("line_no"), "line"
         )
         named = numbered.join(names, "_file").select("path", "line_no", "line")

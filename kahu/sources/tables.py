@@ -78,27 +78,42 @@ def append_existing(spark: SparkSession, df: DataFrame, path: str) -> None:
     df.select(*existing.columns).write.mode("append").parquet(path)
 
 
+# A table of this many file splits is read in parallel well enough as it is.
+SPREAD_SPLITS = 32
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a batch scan over the cores when it yields fewer splits than cores.
+    """Deal the rows of a small table's scan over the cores.
 
-    CPU-heavy parsing of a table stored as a few large row groups would
-    otherwise run in a few tasks; a scan that already has enough splits (the
-    normal case on a cluster) is left as it is, with no shuffle.
+    CPU-heavy parsing of a table stored as a few row groups would otherwise run in a
+    few tasks. Only tables of fewer than ``SPREAD_SPLITS`` splits (4 GB at the default
+    split size) are dealt out; larger ones are never shuffled for it.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < min(cores, SPREAD_SPLITS):
         return df.repartition(cores)
     return df
 
 
-def semi_join_bounded(big: DataFrame, keys: DataFrame, on: str, max_rows: int = 5_000_000) -> DataFrame:
-    """Rows of ``big`` whose ``on`` value occurs in ``keys``.
+# A join side whose size only a run can tell is broadcast up to this many bytes.
+BROADCAST_BYTES = 64 << 20
+# What a row and a value take beside the text in them, at most.
+VALUE_BYTES = 16
 
-    ``keys`` is broadcast only when its row count is proven below ``max_rows``;
-    otherwise both sides are shuffled on the key.
-    """
 
-    distinct_keys = keys.select(on).distinct()
-    if distinct_keys.count() <= max_rows:
-        distinct_keys = F.broadcast(distinct_keys)
-    return big.join(distinct_keys, on, "left_semi")
+def measured_bytes(df: DataFrame) -> int:
+    """The size of all rows in memory: text by its length, all else at a fixed size."""
+    size = F.lit(VALUE_BYTES * (len(df.columns) + 1)).cast("bigint")
+    for name, kind in df.dtypes:
+        if kind in ("string", "binary"):
+            size = size + F.coalesce(F.octet_length(name), F.lit(0))
+    return df.agg(F.sum(size)).first()[0] or 0
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``df`` marked for a broadcast where its measured size allows one.
+
+    For sides computed from streams or aggregations, whose size Spark can't estimate;
+    it decides by itself for stored tables.
+    """
+    return F.broadcast(df) if measured_bytes(df) <= BROADCAST_BYTES else df

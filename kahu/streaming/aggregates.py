@@ -1,19 +1,19 @@
 """Streaming de-duplication and streaming aggregates over the two message streams.
 
 Aggregates keep their state in the stream checkpoint, so a restart continues
-the counts without double counting; each trigger rewrites the (small) result
-table with the current totals, which is idempotent on replay. Late messages
+the counts without double counting; each trigger writes the current totals as a
+new version of the result table, which is idempotent on replay. Late messages
 count in the window of their own publish time, however late.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kahu.operators import ingest as I
-from kahu.streaming.io import BatchSink, run_available
+from kahu.streaming.io import BatchSink, VersionedTable, run_available
 from kahu.streaming.loaders import dedup_stream
 
 TEN_MINUTES = "10 minutes"
@@ -47,11 +47,9 @@ def dedup_notices(notices: DataFrame, out: str, checkpoint: str, every: str | No
     return run_available(fresh.writeStream.foreachBatch(lambda df, bid: sink.append(df, out, bid)), checkpoint, every)
 
 
-def _overwrite(out: str):
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(out)
-
-    return write
+def _replace(spark: SparkSession, out: str, schema: T.StructType):
+    table = VersionedTable(spark, out, schema)
+    return lambda df, batch_id: table.replace(df)
 
 
 def notices_per_window(notices: DataFrame, out: str, checkpoint: str, every: str | None = None):
@@ -63,7 +61,7 @@ def notices_per_window(notices: DataFrame, out: str, checkpoint: str, every: str
     result = counts.select(
         "topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "messages"
     )
-    return run_available(result.writeStream.outputMode("complete").foreachBatch(_overwrite(out)), checkpoint, every)
+    return run_available(result.writeStream.outputMode("complete").foreachBatch(_replace(notices.sparkSession, out, NOTICE_WINDOW_SCHEMA)), checkpoint, every)
 
 
 def records_per_window(messages: DataFrame, out: str, checkpoint: str, every: str | None = None):
@@ -81,7 +79,7 @@ def records_per_window(messages: DataFrame, out: str, checkpoint: str, every: st
     result = counts.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "messages", "records", "empty_messages"
     )
-    return run_available(result.writeStream.outputMode("complete").foreachBatch(_overwrite(out)), checkpoint, every)
+    return run_available(result.writeStream.outputMode("complete").foreachBatch(_replace(messages.sparkSession, out, RECORD_WINDOW_SCHEMA)), checkpoint, every)
 
 
 def fatal_locations_running(messages: DataFrame, out: str, checkpoint: str, every: str | None = None):
@@ -90,4 +88,4 @@ def fatal_locations_running(messages: DataFrame, out: str, checkpoint: str, ever
     records = I.message_records(I.split_messages(fresh))
     fatal = records.filter((F.col("fatalcount") > 0) & F.col("crashlocation1").isNotNull())
     counts = fatal.groupBy("crashlocation1").agg(F.count(F.lit(1)).alias("fatal_crashes"))
-    return run_available(counts.writeStream.outputMode("complete").foreachBatch(_overwrite(out)), checkpoint, every)
+    return run_available(counts.writeStream.outputMode("complete").foreachBatch(_replace(messages.sparkSession, out, FATAL_RUNNING_SCHEMA)), checkpoint, every)

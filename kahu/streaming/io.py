@@ -19,7 +19,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kahu.workspace import file_names, path_exists, rename, signature
+from kahu.workspace import file_names, path_exists, remove_folder, rename, signature
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -83,12 +83,42 @@ def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def read_result(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A result table rewritten by each trigger; empty when no trigger ran."""
+VERSION = "version="
 
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+
+class VersionedTable:
+    """A table that one stream replaces whole with each micro-batch.
+
+    Every replacement is a folder of its own, and the newest complete one is the table,
+    so readers always find a whole table. A replacement leaves the version before it to
+    those who still read it, and removes older ones that this run wrote.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema):
+        self.spark, self.path, self.schema = spark, path, schema
+        self.written: list[str] = []
+
+    def _numbers(self) -> list[int]:
+        """Versions from the newest on, incomplete ones included."""
+        if not path_exists(self.spark, self.path):
+            return []
+        names = file_names(self.spark, self.path)
+        return sorted((int(n.removeprefix(VERSION)) for n in names if n.startswith(VERSION)), reverse=True)
+
+    def read(self) -> DataFrame:
+        """The newest complete version; empty before the first."""
+        for number in self._numbers():
+            folder = f"{self.path}/{VERSION}{number}"
+            if path_exists(self.spark, f"{folder}/_SUCCESS"):
+                return self.spark.read.schema(self.schema).parquet(folder)
+        return self.spark.createDataFrame([], self.schema)
+
+    def replace(self, df: DataFrame) -> None:
+        folder = f"{self.path}/{VERSION}{max(self._numbers(), default=-1) + 1}"
+        df.write.parquet(folder)
+        self.written.append(folder)
+        while len(self.written) > 2:
+            remove_folder(self.spark, self.written.pop(0))
 
 
 def run_available(writer, checkpoint: str, every: str | None = None):

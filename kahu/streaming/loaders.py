@@ -24,6 +24,8 @@ directly, so a micro-batch reads only the files it names.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,7 +38,7 @@ from kahu.operators import star as S
 from kahu.schemas import CRASH_COLUMN_NAMES, RESTAURANT_COLUMNS
 from kahu.sources.lines import TableLines
 from kahu.sources.tables import require_table
-from kahu.streaming.io import BatchSink, read_batches, run_available
+from kahu.streaming.io import BatchSink, VersionedTable, read_batches, run_available
 from kahu.workspace import path_exists
 
 FLAG_SCHEMA = "gcs_path string"
@@ -149,9 +151,10 @@ def load_restaurant_files(notices: DataFrame, lines, table: str, checkpoint: str
             .otherwise(F.col("_r.gcs_path"))
             .cast("string")
             .alias("gcs_path"),
-        )
+        ).persist()
         kept = I.parse_restaurant_lines(_paths_join_lines(paths, lines).select("path", "line_no", "line"))
         sink.append(kept.select(*[n for n, _ in RESTAURANT_COLUMNS]), table, batch_id)
+        paths.unpersist()
 
     return run_available(checked.writeStream.foreachBatch(load), checkpoint, every)
 
@@ -187,62 +190,30 @@ def capture_messages(messages: DataFrame, table: str, checkpoint: str, every: st
     return run_available(raw.writeStream.foreachBatch(lambda df, bid: sink.append(df, table, bid)), checkpoint, every)
 
 
-VERSION_COLUMN = "version"
-
-
-def latest_version(spark: SparkSession, table: str, before: int | None = None) -> int | None:
-    """The newest version folder of a versioned table (optionally older than ``before``)."""
-    if not path_exists(spark, table):
-        return None
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(table)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{VERSION_COLUMN}="):
-            number = int(name.split("=", 1)[1])
-            if (before is None or number < before) and path_exists(spark, f"{table}/{name}/_SUCCESS"):
-                versions.append(number)
-    return max(versions) if versions else None
-
-
-def read_current(spark: SparkSession, table: str, schema) -> DataFrame:
-    version = latest_version(spark, table)
-    if version is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{table}/{VERSION_COLUMN}={version}")
+def current_restaurants(spark: SparkSession, table: str) -> DataFrame:
+    """The merged restaurant table: one row per restaurant of a listed file."""
+    merged = VersionedTable(spark, table, RS.MERGED_SCHEMA).read()
+    return merged.filter("listed").select(*RS.TIMED_COLUMNS)
 
 
 def merge_restaurant_snapshots(
-    spark: SparkSession, lines: DataFrame, listing: DataFrame, table: str, checkpoint: str, every: str | None = None
+    spark: SparkSession, lines: DataFrame, listing: Callable[[], DataFrame], table: str, checkpoint: str, every: str | None = None
 ):
     """Upsert each micro-batch of restaurant lines into the current restaurant table.
 
     Records of a listed file carry the file's update time; per restaurant the
     record with the greatest (file time, line number, path) wins, so a file that
-    arrives late never overwrites a newer row and a rerun changes nothing. Each
-    batch writes a new version of the (one row per restaurant) table from the
-    newest version before it, so a replayed batch recomputes the same version.
+    arrives late never overwrites a newer row and a rerun changes nothing.
+    ``listing()`` is called in each batch, so it sees files listed since the last one.
+    Records of a file not listed yet wait in the table, unseen by its readers, until a
+    batch finds the file listed.
     """
-    files = listing.select(L.object_uri().alias("path"), F.col("updated").alias("file_time"))
-    timed = I.parse_restaurant_lines(lines).join(files, "path")
+    current = VersionedTable(spark, table, RS.MERGED_SCHEMA)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        # Batches are numbered consecutively, so the previous version is normally
-        # the previous batch's; a listing is needed only after a gap.
-        previous = batch_id - 1
-        if not path_exists(spark, f"{table}/{VERSION_COLUMN}={previous}/_SUCCESS"):
-            previous = latest_version(spark, table, before=batch_id)
-        incoming = batch.select(*RS.TIMED_COLUMNS)
-        if previous is None:
-            merged = RS.latest_timed(incoming)
-        else:
-            current = spark.read.schema(RS.TIMED_SCHEMA).parquet(f"{table}/{VERSION_COLUMN}={previous}")
-            merged = RS.merge_snapshot(current, incoming)
-        merged.write.mode("overwrite").parquet(f"{table}/{VERSION_COLUMN}={batch_id}")
-
-    return run_available(timed.writeStream.foreachBatch(merge), checkpoint, every)
+        current.replace(RS.merge_listed(current.read(), batch, listing()))
+
+    return run_available(I.parse_restaurant_lines(lines).writeStream.foreachBatch(merge), checkpoint, every)
 
 
 def refresh_star_continuously(spark: SparkSession, crashes: DataFrame, star_root: str, checkpoint: str, every: str | None = None):

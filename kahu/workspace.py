@@ -88,6 +88,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise RuntimeError(f"can't move {source} to {target}")
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder; only for ones that the caller itself made in this run."""
+    fs, hpath = _files(spark, folder)
+    fs.delete(hpath, True)
+
+
 def input_fingerprint(spark: SparkSession, path: str) -> str:
     """Digest of a table's files with their sizes and modification times.
 

@@ -135,12 +135,36 @@ def test_streamed_merge_of_out_of_order_files_equals_batch(spark, medium_dir):
     # Newest file first, then older ones, then the newest again (a rerun).
     for p in list(reversed(paths)) + paths[-1:]:
         lines.filter(F.col("path") == p).write.mode("append").parquet(folder)
-        LD.merge_restaurant_snapshots(spark, stream_table(spark, folder), listing, f"{run}/current", f"{run}/ck")
-    merged = RS.as_snapshot(LD.read_current(spark, f"{run}/current", RS.TIMED_SCHEMA))
+        LD.merge_restaurant_snapshots(spark, stream_table(spark, folder), lambda: listing, f"{run}/current", f"{run}/ck")
+    merged = RS.as_snapshot(LD.current_restaurants(spark, f"{run}/current"))
     batch = RS.latest_per_restaurant(RS.with_file_time(_parse_restaurants(lines), listing))
     assert sorted(tuple(r) for r in merged.collect()) == sorted(tuple(r) for r in batch.collect())
 
 
+def test_merge_holds_lines_until_their_file_is_listed(spark, medium_dir):
+    from kahu.streaming import loaders as LD
+    from kahu.streaming.io import stream_table
+    from kahu.workspace import file_names, fresh_dir
+
+    lines = spark.read.parquet(f"{medium_dir}/restaurant_csv_lines.parquet")
+    listing = spark.read.parquet(f"{medium_dir}/landed_files.parquet")
+    paths = sorted(r.path for r in RS.with_file_time(_parse_restaurants(lines), listing).select("path").distinct().collect())
+    folder, run = fresh_dir(spark, "test-late-lines"), fresh_dir(spark, "test-late-listing")
+    listings = iter([listing.limit(0), listing, listing])
+
+    # Three batches, the last a rerun; no file is listed yet when the first arrives.
+    for p in [*paths[:2], paths[0]]:
+        lines.filter(F.col("path") == p).coalesce(1).write.mode("append").parquet(folder)
+
+    stream = stream_table(spark, folder, max_files_per_trigger=1)
+    LD.merge_restaurant_snapshots(spark, stream, lambda: next(listings), f"{run}/current", f"{run}/ck")
+    merged = RS.as_snapshot(LD.current_restaurants(spark, f"{run}/current"))
+    batch = RS.latest_per_restaurant(RS.with_file_time(_parse_restaurants(lines.filter(F.col("path").isin(paths[:2]))), listing))
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, batch.collect()))
+    # Of three versions, the oldest is gone.
+    assert file_names(spark, f"{run}/current") == ["version=1", "version=2"]
+
+
 def _parse_restaurants(lines):
     from kahu.operators import ingest as I
 

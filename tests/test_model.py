@@ -1,6 +1,7 @@
 """Severity model: class-weight laws, in-sample quality, probabilities, save and reload."""
 
 import math
+import random
 
 from pyspark.ml import PipelineModel
 
@@ -60,3 +61,14 @@ def test_evaluation_on_a_hand_made_case(spark):
     assert metrics.accuracy == 1.0
     assert metrics.precision == 1.0 and metrics.recall == 1.0 and metrics.f1_score == 1.0
     assert metrics.roc_auc > 0.99
+
+
+def test_roc_area_is_exact_where_scores_lie_close_together(spark):
+    # Made-up scores for the test: many within a thousandth of each other, some equal.
+    draw = random.Random(5)
+    rows = [(draw.choice(["Fatal", "Minor"]), 0.5 + draw.randrange(400) * 1e-6) for _ in range(600)]
+    hits = [p for label, p in rows if label == "Fatal"]
+    others = [p for label, p in rows if label != "Fatal"]
+    expected = sum((a > b) + 0.5 * (a == b) for a in hits for b in others) / (len(hits) * len(others))
+    got = M.roc_auc(spark.createDataFrame(rows, "crashseverity string, prob_fatal double"), "Fatal")
+    assert math.isclose(got, expected, abs_tol=1e-12)

@@ -12,6 +12,8 @@ def _scan_columns(scan_line: str) -> list[str]:
 
 
 def _plan(df) -> str:
+    # Long enough for all filters of a scan.
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", 2000)
     return df._jdf.queryExecution().executedPlan().toString()
 
 

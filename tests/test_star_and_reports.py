@@ -1,6 +1,7 @@
 """Star schema and reports against their reference SQL, plus id invariants."""
 
 import math
+from collections import Counter
 
 import pytest
 
@@ -14,7 +15,7 @@ from conftest import duck
 WITH_SQL = {
     **{name: (star_jobs, name) for name in [
         "dim_date", "dim_location", "dim_weather", "dim_vehicle", "dim_road", "fact_crash", "build_star_schema",
-        "fact_date_preview", "build_training_data", "incremental_star_refresh", "dimension_id_drift",
+        "build_training_data", "incremental_star_refresh", "dimension_id_drift",
     ]},
     **{name: (report_jobs, name) for name in [
         "severity_distribution", "top_fatal_locations", "serious_injuries_by_year", "injury_totals",
@@ -94,20 +95,34 @@ def test_fact_without_broadcast_uses_salted_joins_and_matches(spark, medium_dir,
     from kahu.operators import star as S
 
     monkeypatch.setattr(S, "BROADCAST_MAX_ROWS", 0)
+    monkeypatch.setattr(S, "ROWS_PER_SALT", 50)
     star_jobs.build_star_schema(spark, medium_dir)
     expected = _norm(duck(medium_dir).sql(star_jobs.FACT_CRASH_SQL).fetchall())
     got = _norm(star_jobs.fact_crash(spark, medium_dir).collect())
     assert got == expected
 
 
-def test_salted_join_equals_plain_join(spark):
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_fact_preview_shows_ten_different_facts(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    facts = Counter(_norm(duck(data_dir).sql(star_jobs.FACT_YEARS_SQL).fetchall()))
+    preview = Counter(_norm(star_jobs.fact_date_preview(spark, data_dir).collect()))
+    assert preview <= facts and preview.total() == min(10, facts.total())
+
+
+def test_salted_join_equals_plain_join(spark, monkeypatch):
+    from kahu.operators import star as S
     from kahu.operators.star import hot_keys, salted_join
 
+    monkeypatch.setattr(S, "ROWS_PER_SALT", 100)
+
     # Made-up rows for the test: one key holds most rows, some keys have no match.
     rows = spark.createDataFrame([("hot", i % 7) for i in range(5000)] + [(f"k{i}", i) for i in range(300)], "k string, v bigint")
     dim = spark.createDataFrame([("hot", 1)] + [(f"k{i}", i + 2) for i in range(0, 300, 2)], "k string, id bigint")
     hot = hot_keys(rows, ["k"], fraction=0.5)
     assert [r.k for r in hot.collect()] == ["hot"]
+    # About 5,000 rows, counted from a sample, at 100 rows a salt.
+    assert 40 <= hot.first()["_salts"] <= 60
     split = sorted(tuple(r) for r in salted_join(rows, dim, ["k"], hot).select("k", "v", "id").collect())
     plain = sorted(tuple(r) for r in rows.join(dim, ["k"]).select("k", "v", "id").collect())
     assert split == plain
@@ -124,7 +139,7 @@ def test_hot_keys_from_counted_rows(spark, medium_dir):
     counts = star.rows_per_id()["dim_location"]
     crashes = star_jobs.read_crashes(spark, medium_dir)
     assert counts.agg(F.sum(ROWS)).first()[0] == crashes.count()
-    hot = {tuple(r) for r in S.hot_keys_from_counts(star.dim("dim_location"), counts, ["crashlocation1", "crashlocation2"]).collect()}
+    hot = {tuple(r)[:2] for r in S.hot_keys_from_counts(star.dim("dim_location"), counts, ["crashlocation1", "crashlocation2"]).collect()}
     per_pair = crashes.groupBy("crashlocation1", "crashlocation2").count()
     threshold = S.HOT_SHARE * crashes.count()
     expected = {(r[0], r[1]) for r in per_pair.filter(F.col("count") >= threshold).collect()}

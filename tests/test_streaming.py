@@ -12,7 +12,7 @@ from kahu.schemas import CRASH_COLUMN_NAMES, CRASH_SCHEMA, RESTAURANT_SCHEMA
 from kahu.sources.tables import MissingTableError
 from kahu.streaming import aggregates as A
 from kahu.streaming import loaders as LD
-from kahu.streaming.io import provision_table, read_batches, stream_table
+from kahu.streaming.io import VersionedTable, provision_table, read_batches, stream_table
 from kahu.plans import stream_jobs
 from kahu.plans.stream_jobs import NOTICE_SCHEMA
 from kahu.workspace import fresh_dir, path_exists
@@ -58,7 +58,7 @@ def test_window_counts_across_restarts(spark, medium_dir):
     A.notices_per_window(stream_table(spark, folder), f"{run}/out", f"{run}/ck")
     second.write.mode("append").parquet(folder)
     A.notices_per_window(stream_table(spark, folder), f"{run}/out", f"{run}/ck")
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{run}/out").select("topic", "window_start", "messages").collect())
+    got = sorted(tuple(r) for r in VersionedTable(spark, f"{run}/out", A.NOTICE_WINDOW_SCHEMA).read().select("topic", "window_start", "messages").collect())
     batch = notices.dropDuplicates(["topic", "message_id"]).groupBy(
         "topic", F.window("publish_time", "10 minutes").start.alias("window_start")
     ).count()
@@ -131,7 +131,7 @@ def test_fatal_running_counts_equal_batch(spark, medium_dir):
     A.fatal_locations_running(stream_table(spark, folder), f"{run}/out", f"{run}/ck")
     second.write.mode("append").parquet(folder)
     A.fatal_locations_running(stream_table(spark, folder), f"{run}/out", f"{run}/ck")
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{run}/out").collect())
+    got = sorted(tuple(r) for r in VersionedTable(spark, f"{run}/out", A.FATAL_RUNNING_SCHEMA).read().collect())
     records = I.parse_crash_messages_lenient(messages)
     expected = records.filter((F.col("fatalcount") > 0) & F.col("crashlocation1").isNotNull()).groupBy("crashlocation1").count()
     assert got == sorted(tuple(r) for r in expected.collect())
@@ -244,7 +244,8 @@ def test_messages_months_late_arrive_once(spark):
         A.dedup_notices(stream_table(spark, folder), f"{run}/out", f"{run}/ck")
         A.notices_per_window(stream_table(spark, folder), f"{run}/windows", f"{run}/ck-windows")
     assert sorted(r.message_id for r in read_batches(spark, f"{run}/out", NOTICE_SCHEMA).collect()) == [1, 2]
-    assert [(r.window_start, r.messages) for r in spark.read.parquet(f"{run}/windows").orderBy("window_start").collect()] == [(old, 1), (new, 1)]
+    windows = VersionedTable(spark, f"{run}/windows", A.NOTICE_WINDOW_SCHEMA).read().orderBy("window_start")
+    assert [(r.window_start, r.messages) for r in windows.collect()] == [(old, 1), (new, 1)]
 
 
 def test_flags_outlive_the_checkpoint(spark, small_dir):
