@@ -38,7 +38,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kahu.llm.texts import free_name, one_by_one, pick, scan_texts, staged
+from kahu.llm.texts import one_by_one, pick, scan_texts, staged
 from kahu.operators.components import connected_components
 
 SHINGLE_WORDS = 5
