@@ -10,7 +10,7 @@ name starts with the prefix. A file is unpublished unless its flag is exactly
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kahu.functions.notices import notification_payload
@@ -138,21 +138,21 @@ def identical_files(lines: DataFrame) -> DataFrame:
     """Files whose whole content (every line at its line number) equals another file's.
 
     Each file is reduced to a fingerprint: its line count and two sums of
-    independent 64-bit hashes of (line number, line), summed exactly as
+    64-bit hashes of (line number, line) with different seeds, summed exactly as
     decimals. Fingerprints are computed with partial aggregation, so lines
-    never move; only one row per file is shuffled. One row per file in a group
-    of two or more: path, lines, copies (files with that content) and
-    first_path (the smallest path of the group).
+    never move; only one row per file is shuffled. Groups are counted with
+    partial aggregation too and joined back, so one content shared by very many
+    files, such as a header alone, is never gathered in one task. One row per
+    file in a group of two or more: path, lines, copies (files with that
+    content) and first_path (the smallest path of the group).
     """
 
     wide = "decimal(38,0)"
+    content = ["lines", "_h1", "_h2"]
     per_file = lines.groupBy("path").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum(F.xxhash64("line_no", "line").cast(wide)).alias("_h1"),
-        F.sum(F.hash("line", "line_no").cast(wide)).alias("_h2"),
+        F.sum(F.xxhash64(F.lit(1), "line_no", "line").cast(wide)).alias("_h1"),
+        F.sum(F.xxhash64(F.lit(2), "line_no", "line").cast(wide)).alias("_h2"),
     )
-    group = Window.partitionBy("lines", "_h1", "_h2")
-    grouped = per_file.select(
-        "path", "lines", F.count(F.lit(1)).over(group).alias("copies"), F.min("path").over(group).alias("first_path")
-    )
-    return grouped.filter(F.col("copies") > 1)
+    repeated = per_file.groupBy(*content).agg(F.count(F.lit(1)).alias("copies"), F.min("path").alias("first_path")).filter("copies > 1")
+    return per_file.join(repeated, content).select("path", "lines", "copies", "first_path")
