@@ -6,14 +6,18 @@
    is cut into small blocks, and each vector keeps its best neighbours in its blocks.
 3. NN-descent refines the lists: the vectors that list one another around a common
    centre are compared among themselves, since neighbours of neighbours are likely
-   neighbours.
+   neighbours. This is repeated until the lists settle.
 4. Pairs at the threshold or above, checked in double precision, are links, and links
    make groups.
-5. A list full of links is saturated: there may be more partners than it holds. The
-   lists of such a group are enlarged to the whole group, compared tile by tile,
-   of which only the number of links is kept.
-6. An audit counts the links of a sample of vectors against all vectors. While too few
-   of them were found, lists grow twofold and the search goes on.
+5. A list full of links is saturated: there may be more partners than it holds, also in
+   other groups. So saturated vectors get further lists, of neighbours outside their
+   group only. Links found there join groups, and the search is repeated until it finds
+   none.
+6. The lists of a group with saturated vectors are enlarged to the whole group, compared
+   tile by tile, of which only the number of links is kept.
+7. An audit counts the links of a sample of vectors against all vectors. While too few
+   of them were found, lists grow twofold and the search goes on. Every group weighs the
+   same there, so a large one cannot hide what small ones miss.
 
 A group of any size is spread over many blocks and tiles, and pairs inside it are not
 written out.
@@ -46,6 +50,8 @@ AUDITED = 1024
 RECALL = 0.99
 #: Candidates are found in single precision; this margin keeps pairs that rounding lowers.
 MARGIN = 1e-4
+#: Lists have settled when a round renews at most this share of their entries.
+SETTLED = 0.001
 
 EDGES = "a bigint, b bigint, similarity double"
 
@@ -90,14 +96,14 @@ def edges(a: list, b: list, similarity: list) -> pa.RecordBatch:
     )
 
 
-def best_in_block(ids: np.ndarray, units: list[bytes], floors: np.ndarray, most: int) -> pa.RecordBatch:
-    """Each vector's best neighbours in a block, as far as they beat its floor."""
+def best_in_block(ids: np.ndarray, groups: np.ndarray, units: list[bytes], floors: np.ndarray, most: int) -> pa.RecordBatch:
+    """Each vector's best neighbours of other groups in a block, as far as they beat its floor."""
     found: tuple[list, list, list] = ([], [], [])
     for rows, matrix in matrices(units):
-        own = ids[rows]
+        own, group = ids[rows], groups[rows]
         single = matrix.astype(np.float32)
         near = single @ single.T
-        near[own[:, None] == own[None, :]] = -2
+        near[group[:, None] == group[None, :]] = -2
         top = np.argpartition(-near, min(most, len(own)) - 1, axis=1)[:, :most]
         value = np.take_along_axis(near, top, 1)
         i, j = np.nonzero(value > floors[rows][:, None])
@@ -126,15 +132,17 @@ def blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
 
 def top_neighbours(found: DataFrame, most: int) -> DataFrame:
     """(a, list): each vector's best neighbours, best first."""
-    return found.groupBy("a").agg(F.slice(F.sort_array(F.collect_set(F.struct("similarity", "b")), asc=False), 1, most).alias("list"))
+    # Single precision gives a pair slightly different values in different blocks.
+    once = found.groupBy("a", "b").agg(F.max("similarity").alias("similarity"))
+    return once.groupBy("a").agg(F.slice(F.sort_array(F.collect_list(F.struct("similarity", "b")), asc=False), 1, most).alias("list"))
 
 
 def first_lists(vectors: DataFrame, most: int) -> DataFrame:
-    """Neighbours within blocks of a few random orders."""
+    """Neighbours of other groups within blocks of a few random orders."""
 
     def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, units = batch.column(0).to_numpy(), batch.column(1).to_pylist()
+            ids, groups, units = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2).to_pylist()
             for rows, matrix in matrices(units):
                 planes = np.random.default_rng(5).normal(size=(matrix.shape[1], ORDERS * PLANES))
                 sides = (matrix @ planes > 0).reshape(len(rows), ORDERS, PLANES)
@@ -145,38 +153,70 @@ def first_lists(vectors: DataFrame, most: int) -> DataFrame:
                             pa.array(np.full(len(rows), k)),
                             pa.array(places[:, k]),
                             pa.array(ids[rows]),
+                            pa.array(groups[rows]),
                             pa.array([units[i] for i in rows], pa.binary()),
                         ],
-                        names=["nth", "place", "vec_id", "unit"],
+                        names=["nth", "place", "vec_id", "group", "unit"],
                     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, BLOCK):
-            yield best_in_block(block.column(2).to_numpy(), block.column(3).to_pylist(), np.full(len(block), -1.5), most)
+            ids, groups = block.column(2).to_numpy(), block.column(3).to_numpy()
+            yield best_in_block(ids, groups, block.column(4).to_pylist(), np.full(len(block), -1.5), most)
 
     # The id's hash parts equal places, so a large group of near copies spreads too.
     keys = ["nth", "place", F.xxhash64("vec_id")]
-    placed = vectors.mapInArrow(order, "nth bigint, place bigint, vec_id bigint, unit binary")
+    placed = vectors.select("vec_id", "group", "unit").mapInArrow(order, "nth bigint, place bigint, vec_id bigint, group bigint, unit binary")
     return staged(top_neighbours(placed.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(compare, EDGES), most), "neighbours")
 
 
-def refine(vectors: DataFrame, lists: DataFrame, most: int) -> DataFrame:
-    """One round of NN-descent: compare the vectors around each centre, and keep the best."""
-    flat = lists.select("a", F.explode("list").alias("x")).select("a", F.col("x.b").alias("b"), F.col("x.similarity").alias("similarity"))
-    around = flat.select(F.col("b").alias("centre"), F.col("a").alias("vec_id")).unionByName(flat.select(F.col("a").alias("centre"), F.col("b").alias("vec_id")))
+def flat(lists: DataFrame) -> DataFrame:
+    return lists.select("a", F.explode("list").alias("x")).select("a", F.col("x.b").alias("b"), F.col("x.similarity").alias("similarity"))
+
+
+def is_full(most: int) -> F.Column:
+    """Whether a list holds nothing but links, so that there may be more."""
+    return (F.size("list") >= most) & (F.element_at("list", -1)["similarity"] >= SIMILAR - MARGIN)
+
+
+def refine(vectors: DataFrame, lists: DataFrame, ways: DataFrame, most: int) -> DataFrame:
+    """One round of NN-descent: compare the vectors around each centre, and keep the best.
+
+    ``ways`` are the pairs (a, b) that lead from a vector to those around it.
+    """
+    around = ways.select(F.col("b").alias("centre"), F.col("a").alias("vec_id")).unionByName(ways.select(F.col("a").alias("centre"), F.col("b").alias("vec_id")))
     floor = F.when(F.size("list") >= most, F.element_at("list", -1)["similarity"]).otherwise(F.lit(-1.5))
     own = vectors.join(lists.select(F.col("a").alias("vec_id"), floor.alias("floor")), "vec_id", "left").select(
-        "vec_id", "unit", F.coalesce("floor", F.lit(-1.5)).alias("floor")
+        "vec_id", "group", "unit", F.coalesce("floor", F.lit(-1.5)).alias("floor")
     )
+    # A centre stands among those around it.
+    around = around.unionByName(vectors.select(F.col("vec_id").alias("centre"), "vec_id"))
     keys = ["centre", F.xxhash64("vec_id")]
-    members = around.distinct().join(own, "vec_id").select("centre", "vec_id", "unit", "floor")
+    members = around.distinct().join(own, "vec_id").select("centre", "vec_id", "group", "unit", "floor")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, BLOCK):
-            yield best_in_block(block.column(1).to_numpy(), block.column(2).to_pylist(), block.column(3).to_numpy(), most)
+            ids, groups = block.column(1).to_numpy(), block.column(2).to_numpy()
+            yield best_in_block(ids, groups, block.column(3).to_pylist(), block.column(4).to_numpy(), most)
 
     better = members.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(compare, EDGES)
-    return staged(top_neighbours(flat.unionByName(better), most), "neighbours")
+    return staged(top_neighbours(flat(lists).unionByName(better), most), "neighbours")
+
+
+def settled_lists(vectors: DataFrame, lists: DataFrame, most: int, known: DataFrame | None = None) -> DataFrame:
+    """``lists`` refined until rounds hardly renew them; ``known`` are further pairs of neighbours to go by.
+
+    What a list full of links exchanges for closer links does not count.
+    """
+    while True:
+        ways = flat(lists).select("a", "b")
+        better = refine(vectors, lists, ways if known is None else ways.unionByName(known), most)
+        before = lists.select("a", F.col("list.b").alias("before"))
+        renewed = F.size(F.array_except("list.b", F.coalesce("before", F.array().cast("array<bigint>"))))
+        new, entries = better.join(before, "a", "left").agg(F.sum(F.when(~is_full(most), renewed)), F.sum(F.size("list"))).first()
+        lists = better
+        if (new or 0) <= SETTLED * (entries or 0):
+            return lists
 
 
 def exact_links(vectors: DataFrame, lists: DataFrame) -> DataFrame:
@@ -224,12 +264,30 @@ def links_in_groups(members: DataFrame) -> DataFrame:
     return pairs.groupBy("component", "i", "j").applyInArrow(compare, "vec_id bigint, links bigint").groupBy("vec_id").agg(F.sum("links").alias("links"))
 
 
+def joined_groups(vectors: DataFrame, lists: DataFrame, links: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """The groups (vec_id, component) that links make, and the saturated vectors (vec_id).
+
+    Saturated vectors look for links to other groups until there are none.
+    """
+    full = staged(lists.filter(is_full(most)).select(F.col("a").alias("vec_id")), "saturated-vectors")
+    known = flat(lists.join(full, lists["a"] == full["vec_id"], "left_semi")).select("a", "b")
+    while True:
+        groups = staged(connected_components(links).select(F.col("node").alias("vec_id"), "component"), "vector-groups")
+        apart = vectors.drop("group").join(groups.withColumnRenamed("component", "group"), "vec_id").join(full, "vec_id", "left_semi")
+        apart = staged(apart, "saturated-vectors")
+        if apart.select("group").distinct().limit(2).count() < 2:
+            return groups, full
+        outside = exact_links(vectors, settled_lists(apart, first_lists(apart, most), most, known))
+        if outside.isEmpty():
+            return groups, full
+        links = links.unionByName(outside)
+
+
 def count_links(vectors: DataFrame, lists: DataFrame, links: DataFrame, most: int) -> DataFrame:
     """(vec_id, component, links) of every vector with a link to a different one."""
-    groups = connected_components(links).select(F.col("node").alias("vec_id"), "component")
+    groups, full = joined_groups(vectors, lists, links, most)
     grouped = staged(groups.join(vectors, "vec_id"), "vector-groups")
-    full = lists.filter((F.size("list") >= most) & (F.element_at("list", -1)["similarity"] >= SIMILAR - MARGIN))
-    saturated = grouped.join(full.select(F.col("a").alias("vec_id")), "vec_id", "left_semi").select("component").distinct()
+    saturated = grouped.join(full, "vec_id", "left_semi").select("component").distinct()
     enlarged = links_in_groups(grouped.join(saturated, "component", "left_semi"))
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     partners = both.join(grouped.select(F.col("vec_id").alias("b"), "copies", "component"), "b").join(saturated, "component", "left_anti")
@@ -238,7 +296,10 @@ def count_links(vectors: DataFrame, lists: DataFrame, links: DataFrame, most: in
 
 
 def audit(vectors: DataFrame, counted: DataFrame, sample: int = AUDITED) -> float:
-    """The share of the links of a sample of vectors, compared with all vectors, that was found."""
+    """The share of the links of a sample of vectors, compared with all vectors, that was found.
+
+    It is the mean over the groups of the sample, each the mean over its vectors with links.
+    """
     chosen = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("vec_id", "unit").collect()
     ids, units = np.array([r[0] for r in chosen], np.int64), [bytes(r[1]) for r in chosen]
     shared = vectors.sparkSession.sparkContext.broadcast((ids, units))
@@ -259,8 +320,10 @@ def audit(vectors: DataFrame, counted: DataFrame, sample: int = AUDITED) -> floa
         yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(links)], names=["vec_id", "links"])
 
     exact = vectors.mapInArrow(run, "vec_id bigint, links bigint").groupBy("vec_id").agg(F.sum("links").alias("exact")).filter("exact > 0")
-    found = exact.join(counted, "vec_id", "left").agg(F.sum(F.least("exact", F.coalesce("links", F.lit(0)))), F.sum("exact")).first()
-    return found[0] / found[1] if found[1] else 1.0
+    share = F.least("exact", F.coalesce("links", F.lit(0))) / F.col("exact")
+    found = exact.join(counted, "vec_id", "left").groupBy(F.coalesce("component", "vec_id")).agg(F.avg(share).alias("share"))
+    mean = found.agg(F.avg("share")).first()[0]
+    return 1.0 if mean is None else mean
 
 
 def near_duplicate_vectors(embeddings: DataFrame, neighbours: int = NEIGHBOURS, recall: float = RECALL) -> DataFrame:
@@ -269,11 +332,12 @@ def near_duplicate_vectors(embeddings: DataFrame, neighbours: int = NEIGHBOURS,
     usable = units.filter(F.col("vec_id").isNotNull() & F.col("unit").isNotNull())
     same = usable.groupBy("unit").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"))
     # An id that comes with several vectors stands for one of them.
-    vectors = staged(same.groupBy("vec_id").agg(F.min("unit").alias("unit"), F.sum("copies").alias("copies")), "distinct-vectors")
+    distinct = same.groupBy("vec_id").agg(F.min("unit").alias("unit"), F.sum("copies").alias("copies"))
+    vectors = staged(distinct.withColumn("group", F.col("vec_id")), "distinct-vectors")
     most, lists = neighbours, first_lists(vectors, neighbours)
     total = vectors.count()
     while True:
-        lists = refine(vectors, lists, most)
+        lists = settled_lists(vectors, lists, most)
         counted = count_links(vectors, lists, exact_links(vectors, lists), most)
         if most >= total or audit(vectors, counted) >= recall:
             break

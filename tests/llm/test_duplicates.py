@@ -94,6 +94,35 @@ def test_vector_groups_match_brute_force(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).count() == 0
 
 
+def test_close_clusters_and_small_groups_are_found_beside_a_large_one(spark):
+    """Clusters larger than the lists that link with each other, and pairs beside a group of a third of all rows."""
+    rng = np.random.default_rng(14)
+
+    def around(centre, n, similarity):
+        noise = rng.normal(size=(n, 64))
+        noise -= np.outer(noise @ centre, centre)
+        noise /= np.linalg.norm(noise, axis=1, keepdims=True)
+        return np.sqrt(similarity) * centre + np.sqrt(1 - similarity) * noise
+
+    def direction():
+        x = rng.normal(size=64)
+        return x / np.linalg.norm(x)
+
+    first = direction()
+    second = around(first, 1, 0.97**2)[0]
+    parts = [around(first, 20, 0.99), around(second, 20, 0.99), around(direction(), 300, 0.98)]
+    parts += [around(direction(), 2, 0.97) for _ in range(150)] + [rng.normal(size=(260, 64))]
+    units = np.concatenate(parts)
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.95
+    np.fill_diagonal(linked, False)
+    assert linked[:20, 20:40].any()
+    expected = components(range(len(units)), np.argwhere(linked).tolist())
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(units)], "vec_id bigint, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(table).collect()}
+    assert found == {i: (linked[i].sum(), expected[i]) for i in range(len(units))}
+
+
 def brute_lines(texts, min_words):
     """Deletes every line that lies in a run of enough words with an earlier copy."""
     cut = [[(i, x.strip(" \t\r")) for i, x in enumerate((t or "").split("\n")) if x.strip(" \t\r")] for t in texts]
