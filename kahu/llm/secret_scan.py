@@ -5,8 +5,8 @@ or api_key), ``access`` (cloud access key ids) and ``hex`` (long runs of
 hexadecimal digits). A worklist then unwraps what a text carries encoded: URL
 escapes, Unicode escapes, base64, and gzip or zlib data inside base64. Each
 decoded layer is scanned with the same patterns and searched for further layers
-until nothing new comes out; layers seen before are not entered again, so
-encodings that decode to themselves end. Positions in a layer are mapped back to
+until nothing new comes out. A layer is not entered again where it comes from the
+same characters, so encodings that decode to themselves end. Positions in a layer are mapped back to
 the characters of the original text that produced them; what was compressed maps
 to its whole encoded run.
 
@@ -21,8 +21,10 @@ from __future__ import annotations
 
 import base64
 import binascii
+import hashlib
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -72,6 +74,13 @@ class Layer:
     def original(self, start: int, end: int) -> tuple[int, int]:
         return self.starts[start], self.ends[end - 1]
 
+    def key(self) -> bytes:
+        """Equal for layers with the same text from the same places."""
+        content = hashlib.blake2b(self.text.encode(), digest_size=16)
+        content.update(array("q", self.starts).tobytes())
+        content.update(array("q", self.ends).tobytes())
+        return content.digest()
+
 
 def readable(data: bytes) -> str | None:
     """Decoded bytes as text, or None where they are not text."""
@@ -174,14 +183,14 @@ def secrets(text: str | None) -> tuple[list, list]:
     """(secrets written plainly, all secrets), each as sorted (start, kind number, end)."""
     text = text or ""
     base = sorted(matches(text))
-    found, seen = set(base), {text}
+    found, seen = set(base), set()
     open_layers = [inner_layers(Layer(text, range(len(text)), range(1, len(text) + 1)))]
     while open_layers:
         layer = next(open_layers[-1], None)
         if layer is None:
             open_layers.pop()
-        elif layer.text not in seen:
-            seen.add(layer.text)
+        elif (key := layer.key()) not in seen:
+            seen.add(key)
             for start, kind, end in matches(layer.text):
                 a, b = layer.original(start, end)
                 found.add((a, kind, b))

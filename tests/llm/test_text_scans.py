@@ -63,6 +63,13 @@ def test_encoded_secrets_are_found_where_they_stand(wrap):
     assert start <= spans[0][0] < spans[0][2] <= end
 
 
+def test_repeated_encoded_secrets_are_all_found():
+    hidden = base64.b64encode(b"password=made-up-for-this-test").decode()
+    escaped = quote("token=made-up-for-this-test", safe="")
+    _, spans = secrets(f"{hidden} and {hidden} then {escaped} or {escaped}")
+    assert len(spans) == 4
+
+
 def test_decoding_ends_on_long_and_looping_texts():
     assert secrets("%25" * 3000 + "A" * 200_000 + "\\u0041" * 500) == ([], [])
 
