@@ -10,11 +10,12 @@ same characters, so encodings that decode to themselves end. Positions in a laye
 the characters of the original text that produced them; what was compressed maps
 to its whole encoded run.
 
-Compressed data is unpacked piece by piece, cut at white space, so memory follows
-the longest unbroken run and not the unpacked size.
+Compressed data is unpacked piece by piece, cut at line ends and at blanks that cannot
+stand between a name and its value, so memory follows the longest unbroken run and not
+the unpacked size.
 
 Edge cases: a null text is scanned as an empty one; a span found in several layers
-is reported once.
+is reported once. Decoded bytes that are not UTF-8 count as replacement characters.
 """
 
 from __future__ import annotations
@@ -47,6 +48,9 @@ URL_ESCAPE = re.compile(r"%([0-9A-Fa-f]{2})")
 UNICODE_ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 PIECE = 1 << 20
+# All up to the last place where no secret can be cut in two.
+WHOLE = re.compile(rb".*(?:\n|(?<![\x20:=])\x20(?=[^\x20:=]))", re.DOTALL)
+INVALID = re.compile("[\udc80-\udcff]")
 
 RESULT = "base array<struct<kind: string, start: bigint, end: bigint>>, spans array<struct<kind: string, start: bigint, end: bigint>>"
 
@@ -82,27 +86,18 @@ class Layer:
         return content.digest()
 
 
-def readable(data: bytes) -> str | None:
-    """Decoded bytes as text, or None where they are not text."""
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text and all(c.isprintable() or c in "\t\n\r" for c in text) else None
-
-
 def from_bytes(parent: Layer, data: bytes, begins: list[int], ends: list[int]) -> Iterator[Layer]:
     """A layer from bytes whose sources are positions in the parent."""
-    text = readable(data)
-    if text is None:
+    if not data:
         return
+    text = data.decode(errors="surrogateescape")
     starts, stops, at = [], [], 0
     for c in text:
-        size = len(c.encode())
+        size = 1 if c < "\x80" or "\udc80" <= c <= "\udcff" else len(c.encode())
         starts.append(parent.starts[begins[at]])
         stops.append(parent.ends[ends[at + size - 1] - 1])
         at += size
-    yield Layer(text, starts, stops)
+    yield Layer(INVALID.sub("\ufffd", text), starts, stops)
 
 
 def unescaped(token: str, start: int, escape: re.Pattern) -> tuple[list[int], list[int], list[int]]:
@@ -130,16 +125,15 @@ def unicode_layer(parent: Layer, start: int, token: str) -> Iterator[Layer]:
 
 
 def unpacked(data: bytes) -> Iterator[bytes]:
-    """The content of gzip or zlib data in pieces cut at white space; nothing if it is not such data."""
+    """The content of gzip or zlib data in pieces that cut no secret; nothing if it is not such data."""
     unpack, rest = zlib.decompressobj(wbits=47), b""
     try:
         while data and not unpack.eof:
             rest += unpack.decompress(data, PIECE)
             data = unpack.unconsumed_tail
-            cut = max(rest.rfind(b" "), rest.rfind(b"\n")) + 1
-            if cut:
-                yield rest[:cut]
-                rest = rest[cut:]
+            if whole := WHOLE.match(rest):
+                yield whole[0]
+                rest = rest[whole.end() :]
     except zlib.error:
         pass
     if rest:
@@ -156,8 +150,8 @@ def base64_layers(parent: Layer, start: int, token: str) -> Iterator[Layer]:
     if data[:2] in (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"):
         a, b = parent.original(start, start + len(token))
         for piece in unpacked(data):
-            if (text := readable(piece)) is not None:
-                yield Layer(text, [a] * len(text), [b] * len(text))
+            text = piece.decode(errors="replace")
+            yield Layer(text, [a] * len(text), [b] * len(text))
         return
     # Byte k comes from bits 8k to 8k + 7, which lie in characters of six bits each.
     yield from from_bytes(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kahu.llm.decontamination import contamination, drop_contaminated
 from kahu.llm.personal_data import find_personal_data
-from kahu.llm.secret_scan import find_secrets, secrets
+from kahu.llm.secret_scan import PIECE, find_secrets, secrets
 from kahu.llm.token_counts import BYTE_SCORE, MODEL_FILE, WordCounts, count_tokens, piece_scores
 
 ASSIGN = r"((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)"
@@ -70,6 +70,24 @@ def test_repeated_encoded_secrets_are_all_found():
     assert len(spans) == 4
 
 
+@pytest.mark.parametrize("odd", ["\xa0", "\u3000", "\u200b", "\f", "\0", "\udcff"])
+@pytest.mark.parametrize("pack", [lambda b: b, gzip.compress])
+def test_odd_characters_hide_no_secret(odd, pack):
+    """Made-up credentials beside characters that do not print, and a byte that is not UTF-8."""
+    content = f"é {odd} password = made-up-for-this-test {odd}".encode(errors="surrogateescape")
+    hidden = base64.b64encode(pack(content)).decode()
+    _, spans = secrets(f"x {hidden} y")
+    assert len(spans) == 1 and 2 <= spans[0][0] < spans[0][2] <= 2 + len(hidden)
+
+
+@pytest.mark.parametrize("shift", range(0, 32, 3))
+def test_pieces_keep_names_and_values_together(shift):
+    """A made-up credential around the end of the first piece of compressed data."""
+    content = b"ab " * ((PIECE - 32) // 3) + b"." * shift + b" password = made-up-for-this-test end"
+    _, spans = secrets(base64.b64encode(gzip.compress(content)).decode())
+    assert len(spans) == 1
+
+
 def test_decoding_ends_on_long_and_looping_texts():
     assert secrets("%25" * 3000 + "A" * 200_000 + "\\u0041" * 500) == ([], [])
 
