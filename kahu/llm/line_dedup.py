@@ -64,7 +64,9 @@ def suffix_ranks(lines: DataFrame, min_words: int) -> tuple[DataFrame, int]:
     A run of so many words has at most as many lines, so doubling ends there, or where
     no run repeats.
     """
-    positions = staged(ranked(lines, ["h1", "h2"], "r0").filter("r0 IS NOT NULL").drop("h1", "h2"), "line-ranks")
+    repeated = ranked(lines, ["h1", "h2"], "r0").filter("r0 IS NOT NULL").drop("h1", "h2")
+    # Rows that repeat a document give each of its places several times.
+    positions = staged(repeated.distinct(), "line-ranks")
     levels = 1
     while 2**levels <= min_words:
         reach = 2 ** (levels - 1)

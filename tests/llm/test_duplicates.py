@@ -149,6 +149,15 @@ def test_repeated_passages_match_brute_force(documents, by_id, min_words):
     assert [found[i]["text"] for i in range(len(texts))] == brute_lines(texts, min_words)
 
 
+def test_repeated_rows_do_not_disturb_passages(documents):
+    rng = random.Random(15)
+    pool = ["a b c", "d", "e f", "g h", "", "q r", "s t u v"]
+    texts = ["\n".join(rng.choice([*pool, f"own{rng.random()} word"]) for _ in range(rng.randrange(3, 14))) for _ in range(40)]
+    rows = list(enumerate(texts))
+    found = {(r.doc_id, r.text) for r in dedup_lines(documents(rows + rows[::2] + rows[::4]), 7).collect()}
+    assert found == set(enumerate(brute_lines(texts, 7)))
+
+
 def test_passages_of_odd_tables(documents, by_id):
     passage = " ".join(f"w{i}" for i in range(60))
     docs = documents([(2, passage), (1, f"{passage}\nown line"), (3, None), (4, ""), (5, f"x\n{passage}\ny")])
