@@ -1,7 +1,7 @@
 """Near-duplicate documents by word shingles: fast similarity sketching, banding, exact verification.
 
 Two documents are linked where their sets of distinct five-word shingles have a
-Jaccard similarity of at least 0.85. Documents that are linked, directly or through
+Jaccard similarity of at least a limit. Documents that are linked, directly or through
 others, form a group, named by its smallest id.
 
 1. Each text is hashed to its shingle set and sketched. The sketch deals every
@@ -10,8 +10,9 @@ others, form a group, named by its smallest id.
    ends. A bin agrees between two documents with a probability equal to their
    similarity.
 2. Documents with equal sets are one text from here on.
-3. Texts that agree in a whole band of bins are candidates. With 40 bands of 8
-   bins, a pair at the limit is missed with a chance of 3 in a million.
+3. Texts that agree in a whole band of bins are candidates. There are as many bands
+   of 8 bins as it takes to miss a pair at the limit with a chance of 3 in a million
+   at most: 40 for a limit of 0.85, 70 for 0.8.
 4. Each text is first compared with the text it shares most bands with, the
    smallest of a band standing for all. That joins most of a group with a number
    of comparisons that grows with its size, not its square.
@@ -30,8 +31,10 @@ the same result. A row without id has no group and is kept.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -42,14 +45,13 @@ from kahu.llm.texts import one_by_one, pick, scan_texts, staged
 from kahu.operators.components import connected_components
 
 SHINGLE_WORDS = 5
-SIMILAR_PERCENT = 85
-BANDS = 40
+#: The limit for groups that are only reported, and the one for removing documents.
+GROUPED_PERCENT = 85
+REMOVED_PERCENT = 80
 BAND_BINS = 8
-BINS = BANDS * BAND_BINS
 PLANES = 4
-#: A pair with more bins that differ in these bits is ruled out. A pair at the limit
-#: differs in 45 of them on average and in more than this with a chance of 3 in a million.
-MOST_DIFFERENT = 73
+#: How likely a pair at the limit may be missed by the bands, and by the bits.
+MISSED = 3e-6
 
 # Odd multipliers of 64-bit mixing and of the polynomial that hashes shingles.
 MIX_1, MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -59,6 +61,17 @@ BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64
 PART = 100_000
 
 
+def bands_for(percent: int) -> int:
+    """The fewest bands that miss a pair of this similarity rarely enough."""
+    return math.ceil(math.log(MISSED) / math.log1p(-((percent / 100) ** BAND_BINS)))
+
+
+def most_different(percent: int) -> int:
+    """In how many bins the bits of a pair of this similarity differ at most, but for rare cases."""
+    bins, differs = bands_for(percent) * BAND_BINS, (1 - percent / 100) * (1 - 0.5**PLANES)
+    return int(NormalDist(bins * differs, math.sqrt(bins * differs * (1 - differs))).inv_cdf(1 - MISSED))
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * MIX_1
     x = (x ^ (x >> np.uint64(27))) * MIX_2
@@ -103,7 +116,7 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(np.concatenate(parts))
 
 
-def sketch(hashes: np.ndarray, bins: int = BINS) -> np.ndarray:
+def sketch(hashes: np.ndarray, bins: int) -> np.ndarray:
     """The fast similarity sketch of a non-empty set: one value per bin."""
     full = np.uint64(0xFFFFFFFFFFFFFFFF)
     values = np.full(bins, full)
@@ -119,17 +132,18 @@ def sketch(hashes: np.ndarray, bins: int = BINS) -> np.ndarray:
     return values
 
 
-def make_sketch():
-    places = np.arange(BANDS, dtype=np.uint64) + np.uint64(1)
+def make_sketch(n_bands: int):
+    places = np.arange(n_bands, dtype=np.uint64) + np.uint64(1)
 
     def scan(text: str | None) -> dict:
         own = shingles(text)
         if not len(own):
             return {"n": 0, "same": None, "bands": None, "bits": None}
-        values = mixed(sketch(own))
+        values = mixed(sketch(own, n_bands * BAND_BINS))
         bands = places * np.uint64(BASE)
-        for column in values.reshape(BANDS, BAND_BINS).T:
+        for column in values.reshape(n_bands, BAND_BINS).T:
             bands = mixed(bands ^ column)
+        values = np.pad(values, (0, -len(values) % 64))
         bits = np.packbits((values >> np.arange(PLANES, dtype=np.uint64)[:, None]).astype(np.uint8) & 1).view(np.int64)
         order = mixed(own + np.uint64(1))
         same = [int(np.bitwise_xor.reduce(own)), int(order.sum(dtype=np.uint64)), len(own)]
@@ -153,7 +167,7 @@ def shingle_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return staged(found.groupBy("doc_id").agg(F.min("found.set").alias("set")), "shingle-sets")
 
 
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose shingle sets are similar enough."""
     left = pairs.join(sets.toDF("a", "set_a"), "a")
     both = left.join(sets.toDF("b", "set_b"), "b").select("a", "b", "set_a", "set_b")
@@ -164,13 +178,13 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             for x, y in zip(batch.column(2), batch.column(3), strict=True):
                 p, q = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
                 common = len(np.intersect1d(p, q, assume_unique=True))
-                keep.append(100 * common >= SIMILAR_PERCENT * (len(p) + len(q) - common))
+                keep.append(100 * common >= percent * (len(p) + len(q) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return staged(both.mapInArrow(run, "a bigint, b bigint"), "near-links")
 
 
-def text_groups(texts: DataFrame, sketches: DataFrame) -> DataFrame:
+def text_groups(texts: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """(node, component) of the texts linked with others; ``sketches`` has one row per distinct set."""
     bands = sketches.select("doc_id", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
@@ -178,7 +192,7 @@ def text_groups(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     sets = shingle_sets(texts, members.select("doc_id").distinct())
     often = members.filter("doc_id != first").groupBy("doc_id", "first").count()
     nearest = often.groupBy("doc_id").agg(F.max_by("first", F.struct("count", -F.col("first"))).alias("first"))
-    links = verified(nearest.toDF("a", "b"), sets)
+    links = verified(nearest.toDF("a", "b"), sets, percent)
     groups = connected_components(links).toDF("doc_id", "group")
 
     # Per band, the largest group so far stands aside; the rest meets everyone of another group.
@@ -189,7 +203,7 @@ def text_groups(texts: DataFrame, sketches: DataFrame) -> DataFrame:
         grouped.join(main.filter("groups > 1").drop("groups"), "band").join(sketches.select("doc_id", "bits", "bands"), "doc_id"), "open-bands"
     )
     rest = open_bands.filter("group != main").select("band", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "group", "bits", "bands", "main")])
-    words = BINS // 64
+    words = math.ceil(bands_for(percent) * BAND_BINS / 64)
     differing = F.lit(0)
     for i in range(words):
         planes = [F.col("bits")[i + k * words].bitwiseXOR(F.col("bits_a")[i + k * words]) for k in range(PLANES)]
@@ -198,22 +212,25 @@ def text_groups(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     asked = (F.col("group") != F.col("group_a")) & ((F.col("group") == F.col("main_a")) | (F.col("doc_id_a") < F.col("doc_id")))
     # A pair that shares several bands is taken from the one with the smallest hash.
     once = F.array_min(F.array_intersect("bands", "bands_a")) == F.col("band")
-    met = rest.join(open_bands.drop("main"), "band").filter(asked & (differing <= MOST_DIFFERENT) & once)
+    met = rest.join(open_bands.drop("main"), "band").filter(asked & (differing <= most_different(percent)) & once)
     pairs = staged(met.select(F.col("doc_id_a").alias("a"), F.col("doc_id").alias("b")), "near-pairs")
-    between = verified(pairs, sets)
+    between = verified(pairs, sets, percent)
     return connected_components(links.unionByName(between))
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """Per document: the size of its shingle set, its group, and whether it is the one to keep."""
+def near_duplicate_groups(docs: DataFrame, percent: int = GROUPED_PERCENT) -> DataFrame:
+    """Per document: the size of its shingle set, its group, and whether it is the one to keep.
+
+    Documents are linked from a similarity of so many percent on.
+    """
     texts = pick(docs, "doc_id", "text")
-    found = scan_texts(texts, "text", make_sketch, "n bigint, same binary, bands array<bigint>, bits array<bigint>", "found")
+    found = scan_texts(texts, "text", partial(make_sketch, bands_for(percent)), "n bigint, same binary, bands array<bigint>, bits array<bigint>", "found")
     sketched = staged(found.select("doc_id", "found.*"), "sketches")
     usable = sketched.filter(F.col("doc_id").isNotNull() & F.col("same").isNotNull())
     one_each = usable.groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
     copies = usable.select("same", "doc_id").join(one_each.filter("copies > 1").select("same", F.col("doc_id").alias("first")), "same")
     distinct = usable.join(one_each.select("same", "doc_id"), ["same", "doc_id"], "left_semi").groupBy("doc_id").agg(F.min_by("bands", "same").alias("bands"), F.min_by("bits", "same").alias("bits"))
-    groups = text_groups(texts, distinct)
+    groups = text_groups(texts, distinct, percent)
     # Copies follow the text that stands for them.
     followed = copies.join(groups, copies["first"] == groups["node"], "left").select("doc_id", F.coalesce("component", "first").alias("component"))
     named = groups.select(F.col("node").alias("doc_id"), "component").unionByName(followed).groupBy("doc_id").agg(F.min("component").alias("component"))
@@ -222,12 +239,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     return result.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, percent: int = REMOVED_PERCENT) -> DataFrame:
     """One document of each group of near duplicates, with all its columns.
 
     Of rows that repeat an id, one stays.
     """
-    groups = staged(near_duplicate_groups(docs), "near-groups")
+    groups = staged(near_duplicate_groups(docs, percent), "near-groups")
     plain = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
     own = f"c{docs.columns.index('doc_id')}"
     dropped = groups.filter(~F.col("kept")).select(F.col("doc_id").alias("dropped")).distinct()

@@ -49,13 +49,18 @@ def test_document_groups_match_brute_force(documents, by_id):
     rows += [" ".join(f"x{rng.randrange(10**6)}" for _ in range(rng.randrange(1, 90))) for _ in range(60)] + [None, "", " \n"]
     rng.shuffle(rows)
     sets = [shingle_set(t) for t in rows]
-    linked = [
-        (i, j)
-        for i in range(len(rows))
-        for j in range(i)
-        if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])
-    ]
-    expected = components(range(len(rows)), linked)
+
+    def groups(percent):
+        linked = [
+            (i, j)
+            for i in range(len(rows))
+            for j in range(i)
+            if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j])
+        ]
+        return components(range(len(rows)), linked)
+
+    expected, removed = groups(85), groups(80)
+    assert expected != removed
     docs = documents(list(enumerate(rows)))
     found = by_id(near_duplicate_groups(docs))
     assert {i: (r["n_shingles"], r["component_id"], r["kept"]) for i, r in found.items()} == {
@@ -63,7 +68,7 @@ def test_document_groups_match_brute_force(documents, by_id):
     }
     kept = keep_one_of_each(docs.union(docs))
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected.values()))
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(removed.values()))
 
 
 def test_document_groups_of_odd_tables(documents):
