@@ -7,7 +7,7 @@ worth by itself, raised where a fitting word stands shortly before it.
 
 Edge cases: a null text is scanned as an empty one. The patterns take the leftmost
 match and go on behind it; a match that fails its check is not tried again from a
-later start.
+later start. Only bank accounts are: several may stand in a row, divided by blanks.
 """
 
 from __future__ import annotations
@@ -29,6 +29,20 @@ IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+# How long the account numbers of each country are.
+IBAN_LENGTHS = {
+    country: int(length)
+    for length, *countries in map(
+        str.split,
+        (
+            "15 NO", "16 BE", "18 DK FI FO GL NL SD", "19 MK SI", "20 AT BA EE KZ LT LU XK", "21 CH HR LI LV",
+            "22 BG BH CR DE GB GE IE ME RS VA", "23 AE GI IL IQ TL", "24 AD CZ ES MD PK RO SA SE SK TN VG", "25 LY PT ST",
+            "26 IS TR", "27 FR GR IT MC MR SM", "28 AL AZ BY CY DO GT HU LB PL SV", "29 BR EG PS QA UA", "30 JO KW MU",
+            "31 MT SC", "32 LC",
+        ),
+    )
+    for country in countries
+}
 
 ALONE = {"email": 0.9, "ip": 0.5, "card": 0.7, "phone": 0.6, "iban": 0.9}
 CONTEXT = {
@@ -73,14 +87,21 @@ def digits_of(part: str) -> str:
 
 
 def accounts(text: str) -> Iterator[tuple[int, int]]:
-    """IBANs. Words after a spaced number may look like its end, so shorter ends are tried too."""
-    for m in IBAN.finditer(text):
-        end = m.end()
-        while end - m.start() >= 15:
-            if mod97(text[m.start() : end].replace(" ", "")):
-                yield m.start(), end
-                break
-            end = text.rfind(" ", m.start(), end)
+    """IBANs. Words after a spaced number may look like its end, so shorter ends are tried too.
+
+    The end that gives the length usual in the country comes first, then longer ones before shorter ones.
+    """
+    m = IBAN.search(text)
+    while m:
+        start, end, ends = m.start(), m.end(), []
+        while end - start >= 15:
+            ends.append((end, text[start:end].replace(" ", "")))
+            end = text.rfind(" ", start, end)
+        ends.sort(key=lambda e: len(e[1]) != IBAN_LENGTHS.get(e[1][:2]))
+        done = next((end for end, account in ends if mod97(account)), None)
+        if done:
+            yield start, done
+        m = IBAN.search(text, done or start + 1)
 
 
 def matches(text: str) -> Iterator[tuple[int, int, int]]:

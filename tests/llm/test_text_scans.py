@@ -130,6 +130,16 @@ def test_context_and_checksums_of_personal_data(documents, by_id):
     assert [found[i]["n_iban"] for i in range(4)] == [0, 0, 1, 0]
 
 
+def test_accounts_in_a_row_are_all_found(documents, by_id):
+    # Published example numbers, not those of real accounts.
+    accounts = ["GB82 WEST 1234 5698 7654 32", "DE89 3704 0044 0532 0130 00", "FR14 2004 1010 0505 0001 3M02 606", "NO93 8601 1117 947"]
+    texts = [" ".join(accounts), " ".join(reversed(accounts)), f"AB12 CDEF 1234 {accounts[0]}"]
+    found = by_id(find_personal_data(documents(list(enumerate(texts)))))
+    for i, text in enumerate(texts):
+        spans = [text[s["start"] : s["end"]] for s in found[i]["scored_spans"] if s["kind"] == "iban"]
+        assert spans == [a for a in sorted(accounts, key=text.find) if a in text]
+
+
 def plain_hits(text, items):
     """Words hit and items found, by trying every window at every place."""
     def cut(t):
