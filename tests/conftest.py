@@ -1,12 +1,9 @@
 import os
 
-import duckdb
 import pytest
 
 from kahu.session import local_session
 
-LANDED_TABLES = ["crash_records", "crash_csv_lines", "crash_messages", "file_notices", "landed_files", "restaurant_csv_lines"]
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -33,11 +30,3 @@ def medium_dir() -> str:
 def odd_dir() -> str:
     """A small copy of the tables with NULLs, repeated rows and repeated keys."""
     return os.path.join(data_root(), "odd")
-
-
-def duck(data_dir: str):
-    con = duckdb.connect()
-    con.sql("SET TimeZone='UTC'")
-    for t in LANDED_TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
-    return con

@@ -11,7 +11,7 @@ from kahu.operators import road_graph as G
 from kahu.plans import analysis_jobs
 
 from brute import restaurant_snapshot
-from conftest import duck
+from duck import duck
 
 
 def _union_find_components(pairs, nodes):

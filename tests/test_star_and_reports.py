@@ -10,7 +10,7 @@ from kahu.plans import analysis_jobs, landing_jobs, report_jobs, star_jobs
 from kahu.sources.tables import finish_replacing, replace_table
 from kahu.workspace import fresh_dir
 
-from conftest import duck
+from duck import duck
 
 WITH_SQL = {
     **{name: (star_jobs, name) for name in [
