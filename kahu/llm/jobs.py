@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kahu.llm.class_model import score_texts
 from kahu.llm.decontamination import contamination
@@ -13,7 +14,10 @@ from kahu.llm.near_dedup import near_duplicate_groups
 from kahu.llm.packing import pack
 from kahu.llm.personal_data import find_personal_data
 from kahu.llm.secret_scan import find_secrets
+from kahu.llm.token_alignment import align_tokens
 from kahu.llm.token_counts import count_tokens
+from kahu.llm.toxicity import score_toxicity
+from kahu.llm.whitening import whiten
 from kahu.sources.tables import read_table
 
 
@@ -65,3 +69,21 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents grouped by shared word shingles."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document."""
+    return align_tokens(read_table(spark, data_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic, learned from the labelled ones."""
+    return score_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings as uncorrelated components of variance one.
+
+    Deviations too large for 64 bits, from some ten million vectors on, are null.
+    """
+    return whiten(read_table(spark, data_dir, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("bigint"))
