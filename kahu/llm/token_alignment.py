@@ -148,14 +148,14 @@ def worker_aligner(folder: str) -> Aligner:
 
 
 def aligned_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each distinct text once: its SHA-256, how often it occurs, and its alignment."""
+    """Each distinct text once: its SHA-256, a number, how often it occurs, and its alignment."""
     texts = pick(docs, "text").filter("text IS NOT NULL AND text != ''").groupBy("text").agg(F.count(F.lit(1)).alias("copies"))
 
     def make_scan():
         return one_by_one(worker_aligner(tokenizer_dir or os.environ["TOKENIZER_DIR"]).align)
 
     found = scan_texts(texts, "text", make_scan, FOUND, "found")
-    return staged(found.select(text_key().alias("key"), "copies", "found.*"), "aligned-texts")
+    return staged(found.select(text_key().alias("key"), F.monotonically_increasing_id().alias("number"), "copies", "found.*"), "aligned-texts")
 
 
 def text_key() -> F.Column:
@@ -179,12 +179,12 @@ def align_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     environment variable TOKENIZER_DIR.
     """
     aligned = aligned_texts(docs, tokenizer_dir)
-    # The written table tells Spark whether the counts are small enough to be broadcast.
-    links = aligned.select("key", F.inline(F.arrays_zip("pairs", "links"))).join(pair_counts(aligned), "pairs")
-    sums = links.groupBy("key").agg(
+    # The counts grow with the corpus, so they are never broadcast.
+    links = aligned.select("number", F.inline(F.arrays_zip("pairs", "links"))).join(pair_counts(aligned).hint("merge"), "pairs")
+    sums = links.groupBy("number").agg(
         F.sum(F.when(F.col("best"), F.col("links")).otherwise(0)).alias("n_best"), F.sum(F.col("links") * F.col("count")).alias("count_sum")
     )
-    measures = aligned.drop("copies", "pairs", "links").join(sums, "key", "left")
+    measures = aligned.drop("copies", "pairs", "links").join(sums, "number", "left")
     numbers = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
     joined = pick(docs, "doc_id", "text").select("doc_id", text_key().alias("key")).join(measures, "key", "left")
     return joined.select(
