@@ -21,8 +21,7 @@ from pyspark.sql import types as T
 from kahu.functions.severity import derived_severity
 from kahu.operators.dimension import ROWS, dimension, number_tuples
 from kahu.schemas import CRASH_SCHEMA, DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA, MEASURES, STAR_KEYS
-from kahu.sources.tables import finish_replacing, replace_table
-from kahu.workspace import path_exists
+from kahu.sources.tables import current_version, replace_table
 
 # A dimension is broadcast into the fact join only below both bounds, checked
 # on the written table; larger ones go through a shuffle join, where adaptive
@@ -162,7 +161,7 @@ FULL_BUILD = "full"
 
 @dataclass
 class Star:
-    """Paths of a written star schema."""
+    """The managed tables of a written star schema."""
 
     spark: SparkSession
     root: str
@@ -170,35 +169,39 @@ class Star:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def version(self, name: str) -> str | None:
+        """The folder of a table's current version."""
+        return current_version(self.spark, self.path(name))
+
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        folder = self.version(name)
+        if folder is None:
+            raise RuntimeError(f"table was never written: {self.path(name)}")
+        return self.spark.read.parquet(folder)
 
     def fact(self) -> DataFrame:
         # Read with the known schema: a star of no facts has no batch folders.
         schema = T.StructType([*FACT_SCHEMA.fields, T.StructField("batch", T.StringType())])
-        return self.spark.read.schema(schema).parquet(self.path("fact_crash")).select(*FACT_COLUMNS)
+        return self.spark.read.schema(schema).parquet(self.version("fact_crash")).select(*FACT_COLUMNS)
 
     def dim(self, name: str) -> DataFrame:
         return self.table(name)
 
     def rows_per_id(self) -> dict[str, DataFrame]:
         """The counted crash rows per id of each dimension, where they were written."""
-        return {
-            name: self.table(f"{name}{ROWS}")
-            for name in DIMENSIONS
-            if path_exists(self.spark, self.path(f"{name}{ROWS}/_SUCCESS"))
-        }
+        return {name: self.table(f"{name}{ROWS}") for name in DIMENSIONS if self.version(f"{name}{ROWS}")}
 
     def complete(self) -> bool:
-        return path_exists(self.spark, self.path("fact_crash/_SUCCESS"))
+        return self.version("fact_crash") is not None
 
 
 def write_fact_batch(fact: DataFrame, star: "Star", batch_id: str, whole: bool) -> None:
-    """Write fact rows as one batch partition; ``whole`` replaces every batch."""
-    writer = fact.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch")
-    if not whole:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(star.path("fact_crash"))
+    """Write fact rows as one batch partition; ``whole`` makes them a new version without any other batch."""
+    rows, folder = fact.withColumn("batch", F.lit(batch_id)), star.version("fact_crash")
+    if whole or folder is None:
+        replace_table(rows, star.path("fact_crash"), "batch")
+    else:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(folder)
 
 
 def write_star(spark: SparkSession, crash: DataFrame, root: str) -> Star:
@@ -214,7 +217,7 @@ def write_star(spark: SparkSession, crash: DataFrame, root: str) -> Star:
         for build in builds:
             build.result()
     dims = {name: star.dim(name) for name in DIMENSIONS}
-    paths = {name: star.path(name) for name in DIMENSIONS}
+    paths = {name: star.version(name) for name in DIMENSIONS}
     write_fact_batch(build_fact(spark, crash, dims, paths, star.rows_per_id()), star, FULL_BUILD, whole=True)
     return star
 
@@ -248,10 +251,7 @@ def refresh_dimension(existing: DataFrame, batch: DataFrame, name: str) -> DataF
 
 def _existing_dimension(spark: SparkSession, star: Star, name: str) -> DataFrame:
     """A written dimension, or an empty one with the right columns when none exists yet."""
-    finish_replacing(spark, star.path(name))
-    if path_exists(spark, star.path(name)):
-        if not path_exists(spark, star.path(f"{name}/_SUCCESS")):
-            raise RuntimeError(f"{star.path(name)} is incomplete; numbering on would change ids")
+    if star.version(name):
         return star.dim(name)
     id_col, keys = DIMENSIONS[name]
     key_types = {f.name: f.dataType for f in CRASH_SCHEMA.fields}
@@ -271,6 +271,6 @@ def refresh_star(spark: SparkSession, star: Star, batch: DataFrame, batch_id: st
         refreshed = refresh_dimension(existing, batch, name).checkpoint(eager=True)
         replace_table(refreshed.coalesce(1) if refreshed.isEmpty() else refreshed, star.path(name))
     dims = {name: star.dim(name) for name in DIMENSIONS}
-    paths = {name: star.path(name) for name in DIMENSIONS}
+    paths = {name: star.version(name) for name in DIMENSIONS}
     write_fact_batch(build_fact(spark, batch, dims, paths), star, batch_id, whole=False)
     return star

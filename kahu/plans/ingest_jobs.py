@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kahu.operators import ingest as I
-from kahu.sources.tables import read_table, replace_table, spread
-from kahu.workspace import workspace
 from kahu.sources.lines import TableLines
+from kahu.sources.tables import read_table, replace_table, spread
+from kahu.workspace import signature, workspace
 
 
 def crash_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,9 +25,9 @@ def parse_crash_lines_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.parse_crash_lines_strict(crash_lines(spark, data_dir))
 
 
-def quarantine_path(spark: SparkSession) -> str:
-    """Rejected crash lines live next to the managed crash table."""
-    return workspace(spark, "tables", "crash_rejects")
+def managed_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the managed table that a job makes of a data folder has its versions."""
+    return workspace(spark, "tables", signature(data_dir.rstrip("/")), name)
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +35,8 @@ def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The rejects are written to the quarantine table, replacing its contents.
     """
-    path = quarantine_path(spark)
-    replace_table(I.crash_line_rejects(crash_lines(spark, data_dir)), path)
-    return spark.read.parquet(path)
+    rejects = I.crash_line_rejects(crash_lines(spark, data_dir))
+    return spark.read.parquet(replace_table(rejects, managed_path(spark, data_dir, "crash_rejects")))
 
 
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +73,6 @@ def notice_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def announced_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of every file a usable crash-file notice names, once per notice."""
-
-
     notices = I.topic_notices(read_table(spark, data_dir, "file_notices"), I.CRASH_TOPIC)
     paths = I.extract_paths_tolerant(notices).select("message_id", F.col("gcs_path").alias("path"))
     return TableLines(read_table(spark, data_dir, "crash_csv_lines")).for_paths(paths)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from kahu.operators import ingest as I
 from kahu.operators import landing as L
+from kahu.plans.ingest_jobs import managed_path
 from kahu.schemas import CRASH_COLUMN_NAMES
 from kahu.sources.tables import read_table, replace_table, spread
-from kahu.workspace import workspace
 
 
 def discover_landed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,10 +43,6 @@ def file_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.load_audit(read_table(spark, data_dir, "landed_files"), _crash_paths(spark, data_dir), judged)
 
 
-def crash_table_path(spark: SparkSession) -> str:
-    return workspace(spark, "tables", "crash_backfill")
-
-
 def backfill_crash_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every qualifying landed crash file into the crash table, without notices.
 
@@ -56,9 +52,8 @@ def backfill_crash_files(spark: SparkSession, data_dir: str) -> DataFrame:
     files = L.discover(read_table(spark, data_dir, "landed_files")).select(F.col("gcs_path").alias("path"))
     lines = read_table(spark, data_dir, "crash_csv_lines").join(files, "path", "left_semi")
     kept = I.parse_crash_lines_strict(spread(lines))
-    path = crash_table_path(spark)
-    replace_table(kept, path)
-    return spark.read.parquet(path).select("path", "line_no", *CRASH_COLUMN_NAMES)
+    table = replace_table(kept, managed_path(spark, data_dir, "crash_backfill"))
+    return spark.read.parquet(table).select("path", "line_no", *CRASH_COLUMN_NAMES)
 
 
 # ---- reference SQL (DuckDB, over a view per landed table) -------------------

@@ -23,7 +23,7 @@ MODEL_NAME = "crash_severity_model"
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     star = current_star(spark, data_dir)
-    if not path_exists(spark, star.path("training_data/_SUCCESS")):
+    if not star.version("training_data"):
         S.write_training_data(star)
     return star.table("training_data")
 
@@ -83,8 +83,7 @@ def score_all_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     path = star.path("crash_predictions")
     facts = star.fact()
     scored = spark.createDataFrame([], M.SCORED_SCHEMA) if facts.isEmpty() else M.score(stored_model(spark, data_dir), facts)
-    replace_table(scored.coalesce(1) if facts.isEmpty() else scored, path)
-    return spark.read.schema(M.SCORED_SCHEMA).parquet(path)
+    return spark.read.schema(M.SCORED_SCHEMA).parquet(replace_table(scored, path))
 
 
 # Share of the training table held out when judging the context-only model.

@@ -81,7 +81,7 @@ def fact_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     star = current_star(spark, data_dir)
     dims = {name: star.dim(name) for name in DIMENSIONS}
-    paths = {name: star.path(name) for name in DIMENSIONS}
+    paths = {name: star.version(name) for name in DIMENSIONS}
     fact = S.build_fact(spark, read_crashes(spark, data_dir), dims, paths, star.rows_per_id())
     S.write_fact_batch(fact, star, S.FULL_BUILD, whole=True)
     return star.fact()

@@ -15,10 +15,10 @@ from pyspark.sql import types as T
 from kahu.operators import reports as R
 from kahu.operators import star as S
 from kahu.schemas import CRASH_COLUMN_NAMES, CRASH_SCHEMA, RESTAURANT_SCHEMA
-from kahu.sources.tables import read_table, table_path
+from kahu.sources.tables import VersionedTable, read_table, table_path
 from kahu.streaming import aggregates as A
 from kahu.streaming import loaders as LD
-from kahu.streaming.io import VersionedTable, provision_table, read_batches, stream_table
+from kahu.streaming.io import provision_table, read_batches, stream_table
 from kahu.workspace import fresh_dir
 
 

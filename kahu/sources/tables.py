@@ -8,12 +8,10 @@ append-and-create, append-to-existing-only, and replace.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kahu.workspace import fresh_dir, path_exists, rename
+from kahu.workspace import file_names, fresh_dir, path_exists, remove_folder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -25,29 +23,58 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def finish_replacing(spark: SparkSession, path: str) -> None:
-    """Put a table in place whose replacement was written whole but not yet moved."""
-    ready = f"{path}.next"
-    if path_exists(spark, ready):
-        if path_exists(spark, path):
-            rename(spark, path, f"{path}.old-{uuid.uuid4().hex}")
-        rename(spark, ready, path)
+VERSION = "version="
+
+
+def version_numbers(spark: SparkSession, path: str) -> list[int]:
+    """Versions of a managed table from the newest on, incomplete ones included."""
+    if not path_exists(spark, path):
+        return []
+    return sorted((int(n.removeprefix(VERSION)) for n in file_names(spark, path) if n.startswith(VERSION)), reverse=True)
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of a managed table's newest complete version, if there is one."""
+    folders = (f"{path}/{VERSION}{n}" for n in version_numbers(spark, path))
+    return next((folder for folder in folders if path_exists(spark, f"{folder}/_SUCCESS")), None)
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Replace a table with a query result (the whole table is rewritten).
+def replace_table(df: DataFrame, path: str, *partition_by: str) -> str:
+    """Replace a managed table with a query result; returns the new version's folder.
 
-    The new table is written beside the old one and takes its place only when it is
-    complete, so a failed write leaves the old one as it was. If the job dies while the
-    two are exchanged, the next replacement or refresh completes that. The old
-    version stays beside the table as ``<table>.old-<id>``.
+    Every replacement is a version of its own. Readers take the newest complete one, so a
+    failed or killed write leaves the table as it was, and results read from an earlier
+    version can still be read afterwards. Earlier versions stay until the storage's own
+    retention removes them.
     """
     spark = df.sparkSession
-    finish_replacing(spark, path)
-    written = f"{path}.new-{uuid.uuid4().hex}"
-    df.write.parquet(written)
-    rename(spark, written, f"{path}.next")
-    finish_replacing(spark, path)
+    folder = f"{path}/{VERSION}{max(version_numbers(spark, path), default=-1) + 1}"
+    df.write.partitionBy(*partition_by).parquet(folder)
+    return folder
+
+
+class VersionedTable:
+    """A managed table that one run replaces many times, as a stream does with each micro-batch.
+
+    A replacement leaves the version before it to those who still read it, and removes
+    older ones that this run wrote.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema):
+        self.spark, self.path, self.schema = spark, path, schema
+        self.written: list[str] = []
+
+    def read(self) -> DataFrame:
+        """The newest complete version; empty before the first."""
+        folder = current_version(self.spark, self.path)
+        if folder is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(folder)
+
+    def replace(self, df: DataFrame) -> None:
+        self.written.append(replace_table(df, self.path))
+        while len(self.written) > 2:
+            remove_folder(self.spark, self.written.pop(0))
 
 
 def write_stage(df: DataFrame, name: str) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kahu.operators import ingest as I
-from kahu.streaming.io import BatchSink, VersionedTable, run_available
+from kahu.sources.tables import VersionedTable
+from kahu.streaming.io import BatchSink, run_available
 from kahu.streaming.loaders import dedup_stream
 
 TEN_MINUTES = "10 minutes"

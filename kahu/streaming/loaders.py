@@ -37,8 +37,8 @@ from kahu.operators import restaurants as RS
 from kahu.operators import star as S
 from kahu.schemas import CRASH_COLUMN_NAMES, RESTAURANT_COLUMNS
 from kahu.sources.lines import TableLines
-from kahu.sources.tables import require_table
-from kahu.streaming.io import BatchSink, VersionedTable, read_batches, run_available
+from kahu.sources.tables import VersionedTable, require_table
+from kahu.streaming.io import BatchSink, read_batches, run_available
 from kahu.workspace import path_exists
 
 FLAG_SCHEMA = "gcs_path string"

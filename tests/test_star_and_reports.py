@@ -4,10 +4,10 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from kahu.operators import reports
 from kahu.plans import analysis_jobs, landing_jobs, report_jobs, star_jobs
-from kahu.sources.tables import finish_replacing, replace_table
 from kahu.workspace import fresh_dir
 
 from duck import duck
@@ -129,8 +129,6 @@ def test_salted_join_equals_plain_join(spark, monkeypatch):
 
 
 def test_hot_keys_from_counted_rows(spark, medium_dir):
-    from pyspark.sql import functions as F
-
     from kahu.operators import star as S
     from kahu.operators.dimension import ROWS
 
@@ -146,16 +144,18 @@ def test_hot_keys_from_counted_rows(spark, medium_dir):
     assert hot == expected and len(hot) <= 1 / S.HOT_SHARE
 
 
-def test_a_failed_replacement_leaves_the_old_table(spark):
-    path = f"{fresh_dir(spark, 'test-replace')}/t"
-    replace_table(spark.range(5), path)
+def test_a_killed_rebuild_leaves_the_old_star(spark, small_dir):
+    from kahu.operators import star as S
+
+    crashes = star_jobs.read_crashes(spark, small_dir)
+    star = S.write_star(spark, crashes, fresh_dir(spark, "test-killed"))
+    before, facts = star.fact(), star.fact().count()
+    failing = before.selectExpr("*").withColumn("anyinjury", F.raise_error(F.lit("made up for the test")).cast("bigint"))
     with pytest.raises(Exception):
-        replace_table(spark.range(9).selectExpr("CASE WHEN id < 8 THEN id ELSE raise_error('made up for the test') END AS id"), path)
-    assert spark.read.parquet(path).count() == 5
-    # A job that died between the two moves: the next refresh completes them.
-    spark.range(7).write.parquet(f"{path}.next")
-    finish_replacing(spark, path)
-    assert spark.read.parquet(path).count() == 7
+        S.write_fact_batch(failing, star, S.FULL_BUILD, whole=True)
+    assert star.fact().count() == facts > 0
+    S.write_star(spark, crashes.limit(0), star.root)
+    assert star.fact().count() == 0 and before.count() == facts
 
 
 def test_roadworks_halves_round_up(spark):

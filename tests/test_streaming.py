@@ -12,7 +12,8 @@ from kahu.schemas import CRASH_COLUMN_NAMES, CRASH_SCHEMA, RESTAURANT_SCHEMA
 from kahu.sources.tables import MissingTableError
 from kahu.streaming import aggregates as A
 from kahu.streaming import loaders as LD
-from kahu.streaming.io import VersionedTable, provision_table, read_batches, stream_table
+from kahu.sources.tables import VersionedTable
+from kahu.streaming.io import provision_table, read_batches, stream_table
 from kahu.plans import stream_jobs
 from kahu.plans.stream_jobs import NOTICE_SCHEMA
 from kahu.workspace import fresh_dir, path_exists
