@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 _QBODY = '[^"]*+(?:""[^"]*+)*+'
 # One field, preceded by the comma that opens it.
 FIELD_PATTERN = f',("{_QBODY}"?[^,]*+|[^,]*+)'
+# A raw field whose quote isn't closed.
+UNCLOSED_PATTERN = f'^"{_QBODY}\\z'
 # One record: fields up to an unquoted line break.
 _FIELD_IN_RECORD = f'(?:"{_QBODY}"?)?[^,\\r\\n]*+'
 RECORD_PATTERN = f"{_FIELD_IN_RECORD}(?:,{_FIELD_IN_RECORD})*+"

@@ -46,19 +46,25 @@ def unpublished(listing: DataFrame) -> Column:
     return ~F.coalesce(F.col("published") == "true", F.lit(False))
 
 
+#: A file that was announced. Without a generation, every version of the object counts as announced.
+FLAG_SCHEMA = "gcs_path string, generation bigint"
+
+
 def with_flags(listing: DataFrame, flags: DataFrame) -> DataFrame:
-    """The listing with the published flag set on every file the announcer flagged since."""
-    flagged = flags.select(F.col("gcs_path").alias("_flagged")).distinct()
-    joined = listing.join(flagged, object_uri() == F.col("_flagged"), "left")
-    published = F.when(F.col("_flagged").isNotNull(), F.lit("true")).otherwise(F.col("published"))
-    return joined.withColumn("published", published).select(*listing.columns)
+    """The listing with the published flag set on every file that an announcer flagged since."""
+    per_file = flags.groupBy(F.col("gcs_path").alias("_flagged")).agg(
+        F.collect_set("generation").alias("_generations"), F.bool_or(F.col("generation").isNull()).alias("_every")
+    )
+    joined = listing.join(per_file, object_uri() == F.col("_flagged"), "left")
+    flagged = F.col("_every") | F.array_contains("_generations", F.col("generation"))
+    return joined.withColumn("published", F.when(flagged, F.lit("true")).otherwise(F.col("published"))).select(*listing.columns)
 
 
 def to_announce(listing: DataFrame, bucket: str = CRASH_BUCKET, prefix: str = CRASH_PREFIX, suffix: str = CRASH_SUFFIX) -> DataFrame:
     """Qualifying objects not yet flagged as published, with their payloads."""
     found = listing.filter((F.col("bucket") == bucket) & qualifies(prefix, suffix) & unpublished(listing))
     uri = object_uri()
-    return found.select(uri.alias("gcs_path"), "name", notification_payload(uri).alias("payload"))
+    return found.select(uri.alias("gcs_path"), "name", "generation", notification_payload(uri).alias("payload"))
 
 
 def notices_per_path(paths: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ Top-k reports break ties by the group key in ascending code-point order.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -172,6 +174,40 @@ def roadworks_percentage(star: Star) -> DataFrame:
     return counted.selectExpr("CAST((20000 * works + n) DIV nullif(2 * n, 0) AS double) / 100 AS percent_with_roadworks")
 
 
+# The periodic reports, each with its number of leading key columns.
+PERIODIC = {
+    severity_distribution: 1,
+    top_fatal_locations: 1,
+    serious_injuries_by_year: 1,
+    injury_totals: 0,
+    crashes_by_weather_light: 2,
+    night_crashes: 0,
+    crashes_by_speed_limit: 1,
+    crashes_by_road_surface: 1,
+    bus_crashes: 0,
+    vehicle_totals: 0,
+    top_crash_locations: 1,
+    top_serious_injury_locations: 1,
+    crashes_by_year: 1,
+    crashes_by_financial_year: 1,
+    fatal_crashes_by_weather: 1,
+    serious_injuries_by_road_character: 1,
+    avg_injuries_per_crash: 0,
+    roadworks_percentage: 0,
+}
+
+
+def all_periodic(star: Star) -> DataFrame:
+    """All periodic reports from one version of the star, a row per report row and measure."""
+    fixed, parts = star.pinned(), []
+    for report, keys in PERIODIC.items():
+        found = report(fixed)
+        groups = [F.col(c).cast("string") for c in found.columns[:keys]] + [F.lit(None).cast("string")] * (2 - keys)
+        measures = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in found.columns[keys:]])
+        parts.append(found.select(F.lit(report.__name__).alias("report"), groups[0].alias("group_1"), groups[1].alias("group_2"), F.inline(measures)))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ---- further reports on the same star ---------------------------------------
 
 

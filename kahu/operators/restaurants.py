@@ -10,7 +10,7 @@ partially-aggregated ``max`` over a struct that leads with the ordering keys.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -116,3 +116,35 @@ def rating_trend(timed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("restaurants"),
         F.avg(rate).alias("avg_rate"),
     )
+
+
+LISTED_VALUES = ["location_id", "cuisine_id", "rate", "approx_cost_for_two"]
+PERIOD_SCHEMA = T.StructType(
+    [f for f in RESTAURANT_SCHEMA.fields if f.name in ("restaurant_id", *LISTED_VALUES)]
+    + [T.StructField("valid_from", T.TimestampType()), T.StructField("valid_to", T.TimestampType())]
+)
+
+
+def file_states(records: DataFrame) -> DataFrame:
+    """Each restaurant once per file, as its last line there says."""
+    last = F.max(F.struct("line_no", *LISTED_VALUES)).alias("last")
+    return records.groupBy("restaurant_id", "path").agg(last).select("restaurant_id", "path", "last.*")
+
+
+def change_history(states: DataFrame, listing: DataFrame) -> DataFrame:
+    """The periods in which a restaurant's location, cuisine, rate and cost stayed the same.
+
+    ``states`` may hold parts of a file more than once; its last line counts. A period ends
+    where the next one starts, so files without the restaurant don't end it.
+    """
+    timed = states.join(file_times(listing), "path")
+    latest = F.max(F.struct("line_no", "path", *LISTED_VALUES)).alias("latest")
+    in_time = timed.groupBy("restaurant_id", "file_time").agg(latest)
+    values = F.struct(*[F.col(f"latest.{c}").alias(c) for c in LISTED_VALUES])
+    by_time = Window.partitionBy("restaurant_id").orderBy("file_time")
+    compared = in_time.select("restaurant_id", "file_time", values.alias("own"), F.lag(values).over(by_time).alias("before"))
+    # Not-a-number equals itself here.
+    starts = compared.filter(F.col("before").isNull() | ~F.col("own").eqNullSafe(F.col("before")))
+    return starts.select(
+        "restaurant_id", "own.*", F.col("file_time").alias("valid_from"), F.lead("file_time").over(by_time).alias("valid_to")
+    )

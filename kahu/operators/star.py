@@ -12,7 +12,7 @@ once, so its file listing is fixed, and every table is derived from it.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -165,13 +165,18 @@ class Star:
 
     spark: SparkSession
     root: str
+    versions: dict[str, str | None] = field(default_factory=dict)
+
+    def pinned(self) -> "Star":
+        """This star with the versions that its tables have now, whatever replaces them later."""
+        return Star(self.spark, self.root, {name: self.version(name) for name in [*DIMENSIONS, "fact_crash"]})
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def version(self, name: str) -> str | None:
         """The folder of a table's current version."""
-        return current_version(self.spark, self.path(name))
+        return self.versions[name] if name in self.versions else current_version(self.spark, self.path(name))
 
     def table(self, name: str) -> DataFrame:
         folder = self.version(name)

@@ -7,13 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from kahu.functions.numbers import WS
 from kahu.functions.severity import DERIVED_SEVERITY_SQL
 from kahu.operators import approx as AP
+from kahu.operators import conditions as CO
 from kahu.operators import ingest as I
+from kahu.operators import lateness as late
 from kahu.operators import quality as Q
 from kahu.operators import restaurants as RS
 from kahu.operators import road_graph as G
+from kahu.operators import spelling as SP
+from kahu.plans.ingest_jobs import managed_path
 from kahu.plans.star_jobs import current_star, read_crashes
-from kahu.schemas import CRASH_COLUMNS
-from kahu.sources.tables import read_table, spread, table_path
+from kahu.schemas import CRASH_COLUMNS, CRASH_SCHEMA, STAR_KEYS
+from kahu.sources.tables import VersionedTable, read_table, replace_table, spread, table_path
 from kahu.streaming import loaders as LD
 from kahu.streaming.io import stream_table
 from kahu.workspace import fresh_dir
@@ -93,6 +97,47 @@ def restaurant_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return RS.daily_counts(_restaurant_records(spark, data_dir))
 
 
+def restaurant_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per restaurant, the periods in which its listing stayed the same, merged in as lines stream in."""
+    run = fresh_dir(spark, "restaurant-history")
+    LD.merge_restaurant_history(
+        spark,
+        stream_table(spark, table_path(data_dir, "restaurant_csv_lines")),
+        lambda: read_table(spark, data_dir, "landed_files"),
+        f"{run}/history",
+        f"{run}/checkpoint",
+    )
+    return VersionedTable(spark, f"{run}/history/periods", RS.PERIOD_SCHEMA).read()
+
+
+def late_message_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages arrive how far behind newer ones, and how many any wait would miss."""
+    return late.late_message_lag(read_table(spark, data_dir, "crash_messages"), read_table(spark, data_dir, "crash_deliveries"))
+
+
+def crashes_missing_from_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crashes that no report sees, per set of missing star keys."""
+    return CO.missing_from_star(read_crashes(spark, data_dir))
+
+
+def fatal_condition_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Common combinations of weather, light and road conditions, and how fatal crashes are under them."""
+    return CO.fatal_combinations(read_crashes(spark, data_dir))
+
+
+def standardize_crash_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crash table rewritten with one spelling per text value; what was replaced goes to a table beside it."""
+    rewritten, replaced = SP.standardize(read_crashes(spark, data_dir))
+    replace_table(replaced, managed_path(spark, data_dir, "replaced_spellings"))
+    return spark.read.schema(CRASH_SCHEMA).parquet(replace_table(rewritten, managed_path(spark, data_dir, "crash_standardized")))
+
+
+def restaurant_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location and landed snapshot: snapshot day, restaurants and mean rating."""
+    timed = RS.with_file_time(_restaurant_records(spark, data_dir), read_table(spark, data_dir, "landed_files"))
+    return RS.rating_trend(timed).select("location_id", "path", "snapshot_day", "restaurants", "avg_rate")
+
+
 # ---- reference SQL (DuckDB, over a view per landed table) -------------------
 
 _NAMES = [n for n, _ in CRASH_COLUMNS]
@@ -137,9 +182,49 @@ FROM l GROUP BY ROLLUP (region, crashseverity)
 """
 
 
+_MISSING = ", ".join(f"CASE WHEN {k} IS NULL THEN '{k}' END" for k in STAR_KEYS)
 
+CRASHES_MISSING_FROM_STAR_SQL = f"""
+WITH k AS (SELECT concat_ws(',', {_MISSING}) AS missing_keys, fatalcount FROM crash_records)
+SELECT missing_keys, count(*) AS crashes, count(*) FILTER (WHERE fatalcount > 0) AS fatal_crashes,
+       count(*) / (SELECT count(*) FROM k) AS share_of_crashes
+FROM k WHERE missing_keys <> '' GROUP BY missing_keys
+"""
 
-def restaurant_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per location and landed snapshot: snapshot day, restaurants and mean rating."""
-    timed = RS.with_file_time(_restaurant_records(spark, data_dir), read_table(spark, data_dir, "landed_files"))
-    return RS.rating_trend(timed).select("location_id", "path", "snapshot_day", "restaurants", "avg_rate")
+_CONDITIONS = ", ".join(CO.CONDITIONS)
+
+FATAL_CONDITION_COMBINATIONS_SQL = f"""
+WITH f AS (SELECT {_CONDITIONS}, coalesce(fatalcount > 0, false) AS fatal FROM crash_records WHERE {" AND ".join(f"{k} IS NOT NULL" for k in STAR_KEYS)}),
+c AS (SELECT {_CONDITIONS}, count(*) AS crashes, count(*) FILTER (WHERE fatal) AS fatal_crashes, grouping({_CONDITIONS}) AS open
+      FROM f GROUP BY CUBE ({_CONDITIONS}))
+SELECT {_CONDITIONS}, crashes, fatal_crashes, fatal_crashes / crashes AS fatal_share,
+       fatal_crashes / crashes / nullif((SELECT avg(fatal::INT) FROM f), 0) AS lift
+FROM c WHERE open < 127 AND crashes * 100 >= (SELECT count(*) FROM f)
+"""
+
+LATE_MESSAGE_LAG_SQL = """
+WITH m AS (SELECT message_id, min(publish_time) AS published, min(received_time) AS received
+           FROM crash_messages JOIN crash_deliveries USING (message_id) GROUP BY message_id),
+l AS (SELECT epoch_us(max(published) OVER (ORDER BY received RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING))
+             - epoch_us(published) AS lag FROM m),
+d AS (SELECT (lag + 59999999) // 60000000 AS delay_minutes, count(*) AS late_messages FROM l WHERE lag > 0 GROUP BY 1)
+SELECT delay_minutes, late_messages, still_late, still_late / (SELECT count(*) FROM m) AS still_late_share
+FROM (SELECT *, coalesce(sum(late_messages) OVER (ORDER BY delay_minutes DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS still_late FROM d)
+"""
+
+
+def _one_spelling(name: str) -> str:
+    return (
+        f"{name}_new AS (SELECT lower(v) AS folded, arg_min(v, (-n, v)) AS best FROM "
+        f"(SELECT {name} AS v, count(*) AS n FROM s WHERE {name} IS NOT NULL GROUP BY {name}) GROUP BY 1)"
+    )
+
+
+_STRIPPED = ", ".join(f"nullif(regexp_replace({c}, '^{WS}+|{WS}+$', '', 'g'), '') AS {c}" for c in SP.TEXT_COLUMNS)
+
+STANDARDIZE_CRASH_TEXT_SQL = f"""
+WITH s AS (SELECT * REPLACE ({_STRIPPED}) FROM crash_records),
+{", ".join(_one_spelling(c) for c in SP.TEXT_COLUMNS)}
+SELECT {", ".join(f"{n}_new.best AS {n}" if n in SP.TEXT_COLUMNS else f"s.{n}" for n in _NAMES)}
+FROM s {" ".join(f"LEFT JOIN {c}_new ON lower(s.{c}) = {c}_new.folded" for c in SP.TEXT_COLUMNS)}
+"""

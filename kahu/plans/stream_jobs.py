@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from kahu.operators import reports as R
 from kahu.operators import star as S
+from kahu.plans.landing_jobs import flags_path
 from kahu.schemas import CRASH_COLUMN_NAMES, CRASH_SCHEMA, RESTAURANT_SCHEMA
 from kahu.sources.tables import VersionedTable, read_table, table_path
 from kahu.streaming import aggregates as A
@@ -122,7 +123,7 @@ def announce_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notifications for qualifying crash files not yet flagged as published."""
     run = fresh_dir(spark, "announce")
     LD.announce_new_files(
-        spark, _stream(spark, data_dir, "landed_files"), f"{run}/outbox", f"{run}/flags", f"{run}/checkpoint"
+        spark, _stream(spark, data_dir, "landed_files"), f"{run}/outbox", flags_path(spark) or f"{run}/flags", f"{run}/checkpoint"
     )
     return read_batches(spark, f"{run}/outbox", LD.OUTBOX_SCHEMA)
 

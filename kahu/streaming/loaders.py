@@ -39,9 +39,7 @@ from kahu.schemas import CRASH_COLUMN_NAMES, RESTAURANT_COLUMNS
 from kahu.sources.lines import TableLines
 from kahu.sources.tables import VersionedTable, require_table
 from kahu.streaming.io import BatchSink, read_batches, run_available
-from kahu.workspace import path_exists
 
-FLAG_SCHEMA = "gcs_path string"
 OUTBOX_SCHEMA = T.StructType(
     [T.StructField("gcs_path", T.StringType()), T.StructField("name", T.StringType()), T.StructField("payload", T.BinaryType())]
 )
@@ -172,13 +170,11 @@ def announce_new_files(spark: SparkSession, listing: DataFrame, outbox: str, fla
     sink = BatchSink(spark, checkpoint)
 
     def announce(batch: DataFrame, batch_id: int) -> None:
-        candidates = L.to_announce(batch).dropDuplicates(["gcs_path"])
-        if path_exists(spark, flags):
-            candidates = candidates.join(read_batches(spark, flags, FLAG_SCHEMA), "gcs_path", "left_anti")
+        candidates = L.to_announce(L.with_flags(batch, read_batches(spark, flags, L.FLAG_SCHEMA))).dropDuplicates(["gcs_path"])
         # Both tables get the same files: the flags change what a second reading would find.
         new = candidates.checkpoint(eager=True)
         sink.append(new.select("gcs_path", "name", "payload"), outbox, batch_id)
-        sink.append(new.select("gcs_path"), flags, batch_id)
+        sink.append(new.select("gcs_path", F.lit(None).cast("bigint").alias("generation")), flags, batch_id)
 
     return run_available(listing.writeStream.foreachBatch(announce), checkpoint, every)
 
@@ -216,6 +212,24 @@ def merge_restaurant_snapshots(
     return run_available(I.parse_restaurant_lines(lines).writeStream.foreachBatch(merge), checkpoint, every)
 
 
+def merge_restaurant_history(
+    spark: SparkSession, lines: DataFrame, listing: Callable[[], DataFrame], table: str, checkpoint: str, every: str | None = None
+):
+    """Keep the periods in which each restaurant's listing stayed the same, as files arrive.
+
+    ``<table>/states`` gets each file's restaurants and ``<table>/periods`` is replaced from
+    all of them: a day's file names nearly every restaurant, and an older file that arrives
+    late can split a stored period, or put off its start. States of files not listed yet wait.
+    """
+    sink, periods = BatchSink(spark, checkpoint), VersionedTable(spark, f"{table}/periods", RS.PERIOD_SCHEMA)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        sink.append(RS.file_states(batch), f"{table}/states", batch_id)
+        periods.replace(RS.change_history(spark.read.parquet(f"{table}/states"), listing()))
+
+    return run_available(I.parse_restaurant_lines(lines).writeStream.foreachBatch(merge), checkpoint, every)
+
+
 def refresh_star_continuously(spark: SparkSession, crashes: DataFrame, star_root: str, checkpoint: str, every: str | None = None):
     """Keep a star schema current as crash rows arrive on a stream.
 
