@@ -17,11 +17,11 @@ others, form a group, named by its smallest id.
    smallest of a band standing for all. That joins most of a group with a number
    of comparisons that grows with its size, not its square.
 5. Within a band, texts outside the largest group found so far are then compared
-   with those of other groups. Four bits per bin rule out most pairs before their sets
-   are fetched. So no link between groups is lost, and pairs inside a group are never
-   written out.
+   with those of other groups. So no link between groups is lost, and pairs inside a
+   group are never written out.
 
-Every comparison is exact, on the full sets.
+In steps 4 and 5, four bits per bin rule out most pairs. Only for the others are texts read
+again and their full sets compared.
 
 Edge cases: texts of fewer than five words are one shingle; null texts and texts
 without words have no shingles and are linked with nothing. Ids name documents: rows that
@@ -43,6 +43,7 @@ from pyspark.sql import functions as F
 
 from kahu.llm.texts import one_by_one, pick, scan_texts, staged
 from kahu.operators.components import connected_components
+from kahu.sources.tables import broadcast_if_small
 
 SHINGLE_WORDS = 5
 #: The limit for groups that are only reported, and the one for removing documents.
@@ -132,6 +133,12 @@ def sketch(hashes: np.ndarray, bins: int) -> np.ndarray:
     return values
 
 
+def set_name(own: np.ndarray) -> bytes:
+    """Equal for equal sets only, but for one chance in 2^128."""
+    order = mixed(own + np.uint64(1))
+    return b"".join(x.to_bytes(8, "little") for x in (int(np.bitwise_xor.reduce(own)), int(order.sum(dtype=np.uint64)), len(own)))
+
+
 def make_sketch(n_bands: int):
     places = np.arange(n_bands, dtype=np.uint64) + np.uint64(1)
 
@@ -145,11 +152,9 @@ def make_sketch(n_bands: int):
             bands = mixed(bands ^ column)
         values = np.pad(values, (0, -len(values) % 64))
         bits = np.packbits((values >> np.arange(PLANES, dtype=np.uint64)[:, None]).astype(np.uint8) & 1).view(np.int64)
-        order = mixed(own + np.uint64(1))
-        same = [int(np.bitwise_xor.reduce(own)), int(order.sum(dtype=np.uint64)), len(own)]
         return {
             "n": len(own),
-            "same": b"".join(x.to_bytes(8, "little") for x in same),
+            "same": set_name(own),
             "bands": bands.view(np.int64).tolist(),
             "bits": bits.tolist(),
         }
@@ -158,17 +163,24 @@ def make_sketch(n_bands: int):
 
 
 def make_sets():
-    return one_by_one(lambda text: {"set": shingles(text).tobytes()})
+    def scan(text: str | None) -> dict:
+        own = shingles(text)
+        return {"same": set_name(own) if len(own) else None, "set": own.tobytes()}
 
+    return one_by_one(scan)
 
-def shingle_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(doc_id, set) of the wanted documents; their texts are hashed again."""
-    found = scan_texts(texts.join(wanted, "doc_id", "left_semi"), "text", make_sets, "set binary", "found")
-    return staged(found.groupBy("doc_id").agg(F.min("found.set").alias("set")), "shingle-sets")
 
+def shingle_sets(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(doc_id, set) of the documents in the pairs; their texts are hashed again."""
+    wanted = staged(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "pair-members")
+    found = scan_texts(texts.join(broadcast_if_small(wanted), "doc_id", "left_semi"), "text", make_sets, "same binary, set binary", "found")
+    # Of rows that repeat an id, the text that was sketched counts.
+    return staged(found.groupBy("doc_id").agg(F.min_by("found.set", "found.same").alias("set")), "shingle-sets")
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+
+def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose shingle sets are similar enough."""
+    sets = shingle_sets(texts, pairs)
     left = pairs.join(sets.toDF("a", "set_a"), "a")
     both = left.join(sets.toDF("b", "set_b"), "b").select("a", "b", "set_a", "set_b")
 
@@ -184,37 +196,41 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return staged(both.mapInArrow(run, "a bigint, b bigint"), "near-links")
 
 
+def bits_agree(percent: int) -> F.Column:
+    """Whether the columns ``bits`` and ``bits_a`` leave room for this similarity."""
+    words = math.ceil(bands_for(percent) * BAND_BINS / 64)
+    differing = F.lit(0)
+    for i in range(words):
+        planes = [F.col("bits")[i + k * words].bitwiseXOR(F.col("bits_a")[i + k * words]) for k in range(PLANES)]
+        differing = differing + F.bit_count(reduce(lambda x, y: x.bitwiseOR(y), planes))
+    return differing <= most_different(percent)
+
+
 def text_groups(texts: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """(node, component) of the texts linked with others; ``sketches`` has one row per distinct set."""
-    bands = sketches.select("doc_id", F.explode("bands").alias("band"))
+    # Dealt out once, for the counts as well as for their members.
+    bands = sketches.select("doc_id", F.explode("bands").alias("band")).repartition("band")
     shared = bands.groupBy("band").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     members = staged(bands.join(shared.drop("n"), "band"), "band-members")
-    sets = shingle_sets(texts, members.select("doc_id").distinct())
+    bits = staged(sketches.select("doc_id", "bits").join(broadcast_if_small(members.select("doc_id").distinct()), "doc_id", "left_semi"), "member-bits")
     often = members.filter("doc_id != first").groupBy("doc_id", "first").count()
     nearest = often.groupBy("doc_id").agg(F.max_by("first", F.struct("count", -F.col("first"))).alias("first"))
-    links = verified(nearest.toDF("a", "b"), sets, percent)
+    compared = nearest.join(bits, "doc_id").join(bits.toDF("first", "bits_a"), "first").filter(bits_agree(percent))
+    links = verified(staged(compared.select(F.col("doc_id").alias("a"), F.col("first").alias("b")), "nearest-pairs"), texts, percent)
     groups = connected_components(links).toDF("doc_id", "group")
 
     # Per band, the largest group so far stands aside; the rest meets everyone of another group.
     grouped = members.join(groups, "doc_id", "left").select("band", "doc_id", F.coalesce("group", "doc_id").alias("group"))
     sizes = grouped.groupBy("band", "group").count()
     main = sizes.groupBy("band").agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count(F.lit(1)).alias("groups"))
-    open_bands = staged(
-        grouped.join(main.filter("groups > 1").drop("groups"), "band").join(sketches.select("doc_id", "bits", "bands"), "doc_id"), "open-bands"
-    )
-    rest = open_bands.filter("group != main").select("band", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "group", "bits", "bands", "main")])
-    words = math.ceil(bands_for(percent) * BAND_BINS / 64)
-    differing = F.lit(0)
-    for i in range(words):
-        planes = [F.col("bits")[i + k * words].bitwiseXOR(F.col("bits_a")[i + k * words]) for k in range(PLANES)]
-        differing = differing + F.bit_count(reduce(lambda x, y: x.bitwiseOR(y), planes))
+    open_bands = staged(grouped.join(main.filter("groups > 1").drop("groups"), "band").join(bits, "doc_id"), "open-bands")
+    rest = open_bands.filter("group != main").select("band", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "group", "bits", "main")])
     # Where both stand outside the main group, the smaller id asks.
     asked = (F.col("group") != F.col("group_a")) & ((F.col("group") == F.col("main_a")) | (F.col("doc_id_a") < F.col("doc_id")))
-    # A pair that shares several bands is taken from the one with the smallest hash.
-    once = F.array_min(F.array_intersect("bands", "bands_a")) == F.col("band")
-    met = rest.join(open_bands.drop("main"), "band").filter(asked & (differing <= most_different(percent)) & once)
-    pairs = staged(met.select(F.col("doc_id_a").alias("a"), F.col("doc_id").alias("b")), "near-pairs")
-    between = verified(pairs, sets, percent)
+    met = rest.join(open_bands.drop("main"), "band").filter(asked & bits_agree(percent))
+    # The same two can meet in several bands, each asking the other in one of them.
+    pairs = met.select(F.least("doc_id_a", "doc_id").alias("a"), F.greatest("doc_id_a", "doc_id").alias("b")).distinct()
+    between = verified(staged(pairs, "near-pairs"), texts, percent)
     return connected_components(links.unionByName(between))
 
 
@@ -227,10 +243,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = GROUPED_PERCENT) -> Da
     found = scan_texts(texts, "text", partial(make_sketch, bands_for(percent)), "n bigint, same binary, bands array<bigint>, bits array<bigint>", "found")
     sketched = staged(found.select("doc_id", "found.*"), "sketches")
     usable = sketched.filter(F.col("doc_id").isNotNull() & F.col("same").isNotNull())
-    one_each = usable.groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
-    copies = usable.select("same", "doc_id").join(one_each.filter("copies > 1").select("same", F.col("doc_id").alias("first")), "same")
-    distinct = usable.join(one_each.select("same", "doc_id"), ["same", "doc_id"], "left_semi").groupBy("doc_id").agg(F.min_by("bands", "same").alias("bands"), F.min_by("bits", "same").alias("bits"))
-    groups = text_groups(texts, distinct, percent)
+    # One text per id, and one id per set: both are chosen without moving the sketches.
+    own = usable.groupBy("doc_id").agg(F.min("same").alias("same"))
+    one_each = own.groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
+    copies = own.join(one_each.filter("copies > 1").select("same", F.col("doc_id").alias("first")), "same")
+    sets = usable.groupBy("same").agg(F.first("bands").alias("bands"), F.first("bits").alias("bits"))
+    groups = text_groups(texts, sets.join(one_each.select("same", "doc_id"), "same"), percent)
     # Copies follow the text that stands for them.
     followed = copies.join(groups, copies["first"] == groups["node"], "left").select("doc_id", F.coalesce("component", "first").alias("component"))
     named = groups.select(F.col("node").alias("doc_id"), "component").unionByName(followed).groupBy("doc_id").agg(F.min("component").alias("component"))
