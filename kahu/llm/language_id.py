@@ -3,15 +3,16 @@
 A text becomes lower-case letters and single blanks. Each run of two to four
 characters is hashed to an embedding; the average over the whole text goes through
 a linear softmax. The model is trained by stochastic gradient descent in numpy on
-a bounded sample: about ``PER_LANGUAGE`` documents of each of the
-``MAX_LANGUAGES`` most frequent languages. Everything else covers all documents.
+a bounded sample: about ``PER_LANGUAGE`` documents of each language, or fewer where there
+are so many languages that this would exceed ``MOST_SAMPLED``. Everything else covers all
+documents.
 
 A fifth of the sample is held back to calibrate: a temperature makes the scores
 probabilities, and the rejection threshold is set so low that it turns away at
 most one in a thousand of the held-back documents that were labelled correctly.
 
 Edge cases: a text that is null or has no letter is ``und`` with score 0 and is
-rejected; without any labelled document every text is.
+rejected. Without any labelled document every text is ``und``, and none is dropped for it.
 """
 
 from __future__ import annotations
@@ -23,13 +24,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kahu.llm.texts import crc_of_id, free_name, one_by_one, pick, scan_texts
+from kahu.llm.texts import crc_of_id, free_name, one_by_one, pick, scan_texts, staged
 
 UNKNOWN = "und"
 BUCKETS_LOG = 15
+#: Size of an embedding; with more than four times as many languages, a quarter of their number.
 DIMENSIONS = 16
 PER_LANGUAGE = 800
-MAX_LANGUAGES = 200
+#: No language gets fewer than ``LEAST_SAMPLED`` documents for this.
+MOST_SAMPLED, LEAST_SAMPLED = 160_000, 20
 EPOCHS = 5
 RATE = 0.5
 # Characters hashed at a time; longer texts are taken in parts.
@@ -113,9 +116,10 @@ def fit(samples: list[tuple[str, np.ndarray, np.ndarray]], seed: int = 7) -> Mod
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(samples))
     held, used = order[: len(order) // 5], order[len(order) // 5 :]
-    embed = rng.normal(0, 0.1, (1 << BUCKETS_LOG, DIMENSIONS)).astype(np.float32)
-    out = np.zeros((DIMENSIONS, len(languages)), np.float32)
-    out[np.arange(DIMENSIONS), np.arange(DIMENSIONS) % max(1, len(languages))] = 1
+    size = max(DIMENSIONS, len(languages) // 4)
+    embed = rng.normal(0, 0.1, (1 << BUCKETS_LOG, size)).astype(np.float32)
+    out = np.zeros((size, len(languages)), np.float32)
+    out[np.arange(size), np.arange(size) % max(1, len(languages))] = 1
     bias = np.zeros(len(languages), np.float32)
     steps, done = max(1, EPOCHS * len(used)), 0
     for _ in range(EPOCHS):
@@ -161,12 +165,11 @@ def train(docs: DataFrame, per_language: int = PER_LANGUAGE) -> Model:
     set from its count, so it is the same in every run.
     """
     labelled = pick(docs, "doc_id", "lang", "text").filter(~held_out("doc_id") & F.col("lang").isNotNull())
-    top = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
-    if not top:
+    counts = staged(labelled.groupBy("lang").count(), "language-counts")
+    languages = counts.count()
+    if not languages:
         return Model([], np.zeros((1, 0)), np.zeros(0))
-    share = F.lit(0.0)
-    for lang, count in top:
-        share = F.when(F.col("lang") == lang, per_language / count).otherwise(share)
+    each = min(per_language, max(LEAST_SAMPLED, MOST_SAMPLED // languages))
     place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)
 
     def make_scan():
@@ -177,9 +180,10 @@ def train(docs: DataFrame, per_language: int = PER_LANGUAGE) -> Model:
         return one_by_one(scan)
 
     # A repeated row has one hash, so copies could enter together: one of each is enough.
-    chosen = labelled.filter(F.col("text").isNotNull() & (place < share)).dropDuplicates(["doc_id", "lang", "text"])
+    found = labelled.join(counts, "lang").filter(F.col("text").isNotNull() & (place < each / F.col("count")))
+    chosen = found.dropDuplicates(["doc_id", "lang", "text"])
     rows = scan_texts(chosen.select("lang", "text"), "text", make_scan, "at binary, share binary", "found")
-    bounded = rows.select("lang", "found.at", "found.share").limit(2 * per_language * len(top)).collect()
+    bounded = rows.select("lang", "found.at", "found.share").limit(2 * each * languages).collect()
     samples = [(r[0], np.frombuffer(r[1], np.int32), np.frombuffer(r[2], np.float32)) for r in bounded if r[1]]
     samples.sort(key=lambda s: (s[0], s[1].tobytes()))
     return fit(samples) if samples else Model([], np.zeros((1, 0)), np.zeros(0))
@@ -208,6 +212,11 @@ def identify(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents whose language is recognised, with all their columns."""
-    name = free_name(docs, "language")
-    return with_language(docs, train(docs), name).filter(~F.col(name)["rejected"]).drop(name)
+    """The documents whose language is recognised, with all their columns.
+
+    Where no document has a label, there is nothing to recognise, and all stay.
+    """
+    name, model = free_name(docs, "language"), train(docs)
+    if not model.languages:
+        return docs
+    return with_language(docs, model, name).filter(~F.col(name)["rejected"]).drop(name)

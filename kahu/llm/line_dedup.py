@@ -156,5 +156,10 @@ def keep_first_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     ``n_chars`` follows the text. A document that consisted of such copies only is dropped.
     """
     result, count = without_repeated_lines(docs, min_words)
-    kept = result.filter((F.col(count) == 0) | (F.trim("text", F.lit(" \t\r\n")) != "")).drop(count)
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else kept
+    # By place, as other columns may have the same names in another case.
+    places = [f"c{i}" for i in range(len(docs.columns))]
+    text = places[docs.columns.index("text")]
+    kept = result.toDF(*places, count).filter((F.col(count) == 0) | (F.trim(text, F.lit(" \t\r\n")) != "")).drop(count)
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn(places[docs.columns.index("n_chars")], F.length(text).cast(docs.schema["n_chars"].dataType))
+    return kept.toDF(*docs.columns)

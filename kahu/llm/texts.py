@@ -84,8 +84,10 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     written, and a step that is read twice is computed once.
     """
     path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    # Columns are stored by place: Parquet takes no names that differ only in case.
+    plain = df.toDF(*[f"c{i}" for i in range(len(df.columns))])
+    plain.write.parquet(path)
+    return df.sparkSession.read.schema(plain.schema).parquet(path).toDF(*df.columns)
 
 
 def crc_of_id(doc_id: str) -> F.Column:
