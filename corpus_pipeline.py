@@ -2,6 +2,10 @@
 
 Each stage takes the documents that the one before it kept. All but the last return
 documents with the columns they came with.
+
+Documents that are null, empty or without letters go in the first stage, unless no document
+has a language label; then all pass it. Of rows that repeat an id one stays from the third
+stage on. An empty table gives an empty result. Extra columns are kept, whatever their names.
 """
 
 from __future__ import annotations
