@@ -206,16 +206,22 @@ def bits_agree(percent: int) -> F.Column:
     return differing <= most_different(percent)
 
 
+def mark(band: F.Column) -> F.Column:
+    """A band in 31 bits: enough to tell those of two texts apart."""
+    return band.bitwiseAND(0x7FFFFFFF).cast("int")
+
+
 def text_groups(texts: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """(node, component) of the texts linked with others; ``sketches`` has one row per distinct set."""
     # Dealt out once, for the counts as well as for their members.
     bands = sketches.select("doc_id", F.explode("bands").alias("band")).repartition("band")
     shared = bands.groupBy("band").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     members = staged(bands.join(shared.drop("n"), "band"), "band-members")
-    bits = staged(sketches.select("doc_id", "bits").join(broadcast_if_small(members.select("doc_id").distinct()), "doc_id", "left_semi"), "member-bits")
+    marks = F.transform("bands", mark).alias("marks")
+    bits = staged(sketches.select("doc_id", "bits", marks).join(broadcast_if_small(members.select("doc_id").distinct()), "doc_id", "left_semi"), "member-bits")
     often = members.filter("doc_id != first").groupBy("doc_id", "first").count()
     nearest = often.groupBy("doc_id").agg(F.max_by("first", F.struct("count", -F.col("first"))).alias("first"))
-    compared = nearest.join(bits, "doc_id").join(bits.toDF("first", "bits_a"), "first").filter(bits_agree(percent))
+    compared = nearest.join(bits.drop("marks"), "doc_id").join(bits.drop("marks").toDF("first", "bits_a"), "first").filter(bits_agree(percent))
     links = verified(staged(compared.select(F.col("doc_id").alias("a"), F.col("first").alias("b")), "nearest-pairs"), texts, percent)
     groups = connected_components(links).toDF("doc_id", "group")
 
@@ -224,13 +230,13 @@ def text_groups(texts: DataFrame, sketches: DataFrame, percent: int) -> DataFram
     sizes = grouped.groupBy("band", "group").count()
     main = sizes.groupBy("band").agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count(F.lit(1)).alias("groups"))
     open_bands = staged(grouped.join(main.filter("groups > 1").drop("groups"), "band").join(bits, "doc_id"), "open-bands")
-    rest = open_bands.filter("group != main").select("band", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "group", "bits", "main")])
+    rest = open_bands.filter("group != main").select("band", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "group", "bits", "marks", "main")])
     # Where both stand outside the main group, the smaller id asks.
     asked = (F.col("group") != F.col("group_a")) & ((F.col("group") == F.col("main_a")) | (F.col("doc_id_a") < F.col("doc_id")))
-    met = rest.join(open_bands.drop("main"), "band").filter(asked & bits_agree(percent))
-    # The same two can meet in several bands, each asking the other in one of them.
-    pairs = met.select(F.least("doc_id_a", "doc_id").alias("a"), F.greatest("doc_id_a", "doc_id").alias("b")).distinct()
-    between = verified(staged(pairs, "near-pairs"), texts, percent)
+    # A pair that shares several bands is taken from the one with the smallest mark.
+    once = F.array_min(F.array_intersect("marks", "marks_a")) == mark(F.col("band"))
+    met = rest.join(open_bands.drop("main"), "band").filter(asked & bits_agree(percent) & once)
+    between = verified(staged(met.select(F.col("doc_id_a").alias("a"), F.col("doc_id").alias("b")), "near-pairs"), texts, percent)
     return connected_components(links.unionByName(between))
 
 
