@@ -11,8 +11,10 @@ the characters of the original text that produced them; what was compressed maps
 to its whole encoded run.
 
 Compressed data is unpacked piece by piece, cut at line ends and at blanks that cannot
-stand between a name and its value, so memory follows the longest unbroken run and not
-the unpacked size.
+stand between a name and its value. Data without such places is cut every 16 MB, and the
+next piece repeats the end of the last one, so a secret across the cut is found. Memory
+thus doesn't follow the unpacked size. Of base64 inside compressed data that is itself
+compressed, the first 16 MB of the encoded run are unpacked.
 
 Edge cases: a null text is scanned as an empty one; a span found in several layers
 is reported once. Decoded bytes that are not UTF-8 count as replacement characters.
@@ -24,9 +26,11 @@ import base64
 import binascii
 import hashlib
 import re
+import string
 import zlib
 from array import array
 from collections.abc import Iterator
+from urllib.parse import unquote_to_bytes
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +51,12 @@ RUN = re.compile(r"[!-~]+")
 URL_ESCAPE = re.compile(r"%([0-9A-Fa-f]{2})")
 UNICODE_ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+# Unpacked at a time, held at most, and repeated behind a cut through unbroken data.
 PIECE = 1 << 20
+LONGEST = 16 * PIECE
+REPEATED = 4096
+BLANKS = re.compile(rb"\x20{2,}")
+BASE64_BYTES = string.ascii_letters.encode() + string.digits.encode() + b"+/_-"
 # All up to the last place where no secret can be cut in two.
 WHOLE = re.compile(rb".*(?:\n|(?<![\x20:=])\x20(?=[^\x20:=]))", re.DOTALL)
 INVALID = re.compile("[\udc80-\udcff]")
@@ -86,6 +95,19 @@ class Layer:
         return content.digest()
 
 
+class PackedLayer(Layer):
+    """A text out of compressed data: all of it comes from one range, so characters need no places of their own."""
+
+    def __init__(self, text: str, start: int, end: int):
+        super().__init__(text, [start], [end])
+
+    def original(self, start: int, end: int) -> tuple[int, int]:
+        return self.starts[0], self.ends[0]
+
+    def inner(self, text: str) -> Layer:
+        return PackedLayer(text, self.starts[0], self.ends[0])
+
+
 def from_bytes(parent: Layer, data: bytes, begins: list[int], ends: list[int]) -> Iterator[Layer]:
     """A layer from bytes whose sources are positions in the parent."""
     if not data:
@@ -112,28 +134,49 @@ def unescaped(token: str, start: int, escape: re.Pattern) -> tuple[list[int], li
     return codes, begins, ends
 
 
+def character(code: int) -> str:
+    """The character of a Unicode escape; halves of surrogate pairs become replacement characters."""
+    return "\ufffd" if 0xD800 <= code < 0xE000 else chr(code)
+
+
 def url_layer(parent: Layer, start: int, token: str) -> Iterator[Layer]:
+    if isinstance(parent, PackedLayer):
+        yield parent.inner(unquote_to_bytes(token).decode(errors="replace"))
+        return
     codes, begins, ends = unescaped(token, start, URL_ESCAPE)
     yield from from_bytes(parent, bytes(codes), begins, ends)
 
 
 def unicode_layer(parent: Layer, start: int, token: str) -> Iterator[Layer]:
-    """Escapes of surrogate halves become replacement characters."""
+    if isinstance(parent, PackedLayer):
+        yield parent.inner(UNICODE_ESCAPE.sub(lambda m: character(int(m[1], 16)), token))
+        return
     codes, begins, ends = unescaped(token, start, UNICODE_ESCAPE)
-    text = "".join("\ufffd" if 0xD800 <= c < 0xE000 else chr(c) for c in codes)
-    yield Layer(text, [parent.starts[a] for a in begins], [parent.ends[b - 1] for b in ends])
+    yield Layer("".join(map(character, codes)), [parent.starts[a] for a in begins], [parent.ends[b - 1] for b in ends])
 
 
 def unpacked(data: bytes) -> Iterator[bytes]:
-    """The content of gzip or zlib data in pieces that cut no secret; nothing if it is not such data."""
+    """The content of gzip or zlib data in pieces that cut no secret; nothing if it is not such data.
+
+    Blanks in a row become one, since any number may stand between a name and its value.
+    """
     unpack, rest = zlib.decompressobj(wbits=47), b""
     try:
-        while data and not unpack.eof:
-            rest += unpack.decompress(data, PIECE)
-            data = unpack.unconsumed_tail
-            if whole := WHOLE.match(rest):
-                yield whole[0]
+        while not unpack.eof:
+            part = unpack.decompress(data, PIECE)
+            if not part:
+                break
+            data, old = unpack.unconsumed_tail, max(0, len(rest) - 2)
+            rest += BLANKS.sub(b" ", part)
+            if whole := WHOLE.match(rest, old):
+                yield rest[: whole.end()]
                 rest = rest[whole.end() :]
+            elif len(rest) >= LONGEST:
+                yield rest
+                # Base64 is read four characters at a time, from where its run starts.
+                run = len(rest.rstrip(BASE64_BYTES))
+                cut = len(rest) - REPEATED
+                rest = rest[cut - max(0, cut - run) % 4 :]
     except zlib.error:
         pass
     if rest:
@@ -150,8 +193,10 @@ def base64_layers(parent: Layer, start: int, token: str) -> Iterator[Layer]:
     if data[:2] in (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"):
         a, b = parent.original(start, start + len(token))
         for piece in unpacked(data):
-            text = piece.decode(errors="replace")
-            yield Layer(text, [a] * len(text), [b] * len(text))
+            yield PackedLayer(piece.decode(errors="replace"), a, b)
+        return
+    if isinstance(parent, PackedLayer):
+        yield parent.inner(data.decode(errors="replace"))
         return
     # Byte k comes from bits 8k to 8k + 7, which lie in characters of six bits each.
     yield from from_bytes(

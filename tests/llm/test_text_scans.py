@@ -6,11 +6,13 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from urllib.parse import quote
 
 import pytest
 from pyspark.sql import functions as F
 
+from kahu.llm import secret_scan
 from kahu.llm.decontamination import contamination, drop_contaminated
 from kahu.llm.personal_data import find_personal_data
 from kahu.llm.secret_scan import PIECE, find_secrets, secrets
@@ -88,6 +90,33 @@ def test_pieces_keep_names_and_values_together(shift):
     assert len(spans) == 1
 
 
+@pytest.mark.parametrize("shift", range(0, 40, 7))
+@pytest.mark.parametrize("wrap", [lambda b: b, base64.b64encode, lambda b: quote(b, safe="").encode()])
+def test_cuts_through_unbroken_data_hide_no_secret(monkeypatch, shift, wrap):
+    """A made-up credential around the place where compressed data without blanks is cut."""
+    monkeypatch.setattr(secret_scan, "PIECE", 1 << 12)
+    monkeypatch.setattr(secret_scan, "LONGEST", 1 << 15)
+    lead = (1 << 15) * 3 // 4 if wrap is base64.b64encode else 1 << 15
+    content = wrap(b"~" * (lead - shift) + b"password=made-up-for-this-test" + b"~" * (1 << 16))
+    _, spans = secrets(base64.b64encode(gzip.compress(b"?" + content)).decode())
+    assert [kind for _, kind, _ in spans] == [0]
+
+
+def test_blanks_in_compressed_data_part_no_secret():
+    """A made-up credential whose name and value are millions of blanks apart."""
+    content = b"password =" + b" " * 3 * PIECE + b"made-up-for-this-test"
+    assert len(secrets(base64.b64encode(gzip.compress(content)).decode())[1]) == 1
+
+
+def test_memory_does_not_follow_the_unpacked_size():
+    text = base64.b64encode(gzip.compress(b"x" * (256 << 20), 1)).decode()
+    tracemalloc.start()
+    assert secrets(text) == ([], [])
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 200 << 20
+
+
 def test_decoding_ends_on_long_and_looping_texts():
     assert secrets("%25" * 3000 + "A" * 200_000 + "\\u0041" * 500) == ([], [])
 
