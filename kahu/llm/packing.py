@@ -12,8 +12,9 @@ the rest are packed as bins of items:
    least room.
 
 Both work on counts per length, at most one per token of a sequence. Pieces are
-dealt into shards of bounded size that are packed independently, which costs less
-than one sequence a shard. Token counts are written before packing, so texts are
+dealt into shards of bounded size that are packed independently. They are dealt in
+order of length, so each shard gets the same number of pieces of every length, give or
+take one, and packs as well as the whole would. Token counts are written before packing, so texts are
 tokenized once.
 
 The tokenizer drops white space, so a text's tokens are those of its chunks between
@@ -41,6 +42,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kahu.llm.texts import pick, scan_texts, staged
+from kahu.operators.dimension import number_tuples
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 SEQUENCE = 2048
@@ -249,6 +251,8 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, sequence: int = SEQU
     """
     pieces = staged(tokenized_pieces(docs, tokenizer_dir, sequence, with_ids=False), "token-pieces")
     shards = max(1, -(-pieces.count() // shard_pieces))
+    keys = ["length", "doc_id", "piece", "start", "ids_crc32"]
+    dealt = number_tuples(pieces, keys, "shard", start=0).withColumn("shard", (F.col("shard") % shards).cast("int"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = list(batches)
@@ -257,9 +261,10 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, sequence: int = SEQU
             number, offset = place(rows["length"].to_numpy(np.int64), sequence)
             yield rows.assign(sequence_id=number + (TaskContext.get().partitionId() << 32), offset=offset)
 
-    # Dealt out evenly whatever the keys are; Spark sorts first, so a lost task gets the same rows again.
+    # Equal keys are whole repeated rows, so a lost task gets the same pieces again, in an order that its sort restores.
     schema = PLACED.format(id_type=pieces.schema["doc_id"].dataType.simpleString())
-    return staged(pieces.repartition(shards).mapInPandas(run, schema), "packed-pieces")
+    by_shard = dealt.repartitionById(shards, "shard").sortWithinPartitions(*keys).select(*pieces.columns)
+    return staged(by_shard.mapInPandas(run, schema), "packed-pieces")
 
 
 def sequences(docs: DataFrame, packed: DataFrame, tokenizer_dir: str | None = None, sequence: int = SEQUENCE) -> DataFrame:

@@ -199,6 +199,14 @@ def test_packing_keeps_every_token(documents):
     assert pack(documents([])).count() == 0
 
 
+def test_shards_pack_as_well_as_the_whole(documents):
+    """Two lengths that fill a sequence together, in equal number: no shard may get more of one."""
+    texts = ["the " * n for n in (1499, 547) for _ in range(150)]
+    packed = pack(documents(list(enumerate(texts))), shard_pieces=40)
+    assert {r["length"] for r in packed.select("length").distinct().collect()} == {1500, 548}
+    assert packed.select("sequence_id").distinct().count() <= 150 + 8
+
+
 def fewest_bins(lengths, size):
     """The optimum, by trying every bin for every piece."""
     best = len(lengths)
