@@ -14,15 +14,17 @@ the skill the context carries.
 
 Training runs on the whole training table through MLlib's distributed
 optimizer; evaluation aggregates per-label counts (a confusion matrix of at
-most 16 cells) and integrates the ROC curves on the cluster, so nothing but those
-small summaries meets on the driver.
+most 16 cells) and takes the areas under all ROC curves from one distributed sort, so
+nothing but small summaries meets on the driver.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -138,22 +140,50 @@ def score(model: PipelineModel, facts: DataFrame, features: list[str] = FEATURES
     )
 
 
-def roc_auc(scored: DataFrame, label: str) -> float:
-    """The exact area under one label's ROC curve against all others; equal scores count half.
+AREA_PARTS = "label int, lowest double, hits bigint, others bigint, area double"
+
+
+def area_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per label of one sorted range of scores: its lowest score, its rows, and the pairs ranked right within it."""
+    parts: dict[int, list] = {}
+    for batch in batches:
+        for label, rows in batch.groupby("label"):
+            part = parts.setdefault(label, [label, rows["score"].iloc[0], 0, 0, 0.0])
+            below = part[3] + rows["others"].cumsum() - rows["others"]
+            part[4] += float((rows["hits"] * (below + rows["others"] / 2.0)).sum())
+            part[2] += int(rows["hits"].sum())
+            part[3] += int(rows["others"].sum())
+    if parts:
+        yield pd.DataFrame(list(parts.values()), columns=["label", "lowest", "hits", "others", "area"])
+
+
+def roc_areas(scored: DataFrame, labels: list[str]) -> list[float]:
+    """The area under each label's ROC curve against all others, without bins; equal scores count half.
 
-    Spark sorts the distinct scores over the cluster and integrates there.
+    The area is the share of (row of the label, other row) pairs in which the first scores
+    higher. One sort over the cluster serves all labels, and each range of scores
+    sends one row per label to the driver, which adds the pairs across ranges.
     """
-    judged = scored.select(F.col(PROBABILITY_COLUMNS[label]).alias("score"), (F.col(LABEL) == label).cast("double").alias("hit"))
-    judge = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="hit", metricName="areaUnderROC", numBins=0)
-    return judge.evaluate(judged)
+    if not labels:
+        return []
+    judged = F.array(*[F.struct(F.col(PROBABILITY_COLUMNS[x]).alias("score"), (F.col(LABEL) == x).alias("hit")) for x in labels])
+    rows = scored.select(F.posexplode(judged).alias("label", "judged")).select("label", "judged.*")
+    counts = rows.groupBy("label", "score").agg(F.count_if("hit").alias("hits"), F.count_if(~F.col("hit")).alias("others"))
+    ranges = counts.repartitionByRange("label", "score").sortWithinPartitions("label", "score")
+    right, hits, others = [0.0] * len(labels), [0] * len(labels), [0] * len(labels)
+    for part in sorted(ranges.mapInPandas(area_parts, AREA_PARTS).collect(), key=lambda r: (r.label, r.lowest)):
+        right[part.label] += part.area + part.hits * others[part.label]
+        hits[part.label] += part.hits
+        others[part.label] += part.others
+    return [r / (h * o) for r, h, o in zip(right, hits, others, strict=True)]
 
 
 def evaluate(model: PipelineModel, training: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     """One row: accuracy, macro precision, recall and F1, log loss and macro one-vs-rest ROC AUC.
 
     Every training row counts once, unweighted. One aggregation gives the confusion
-    cells (with log-loss sums) per label and prediction, at most 16; the ROC areas are
-    exact and integrated label by label over the written scores.
+    cells (with log-loss sums) per label and prediction, at most 16; one sort of the
+    written scores gives all ROC areas.
     """
     spark = training.sparkSession
     labelled = write_stage(score(model, training, features, keep=[LABEL]), "scored-labels")
@@ -167,7 +197,7 @@ def evaluate(model: PipelineModel, training: DataFrame, features: list[str] = FE
     }
     rows = sum(n for n, _ in cells.values())
 
-    precisions, recalls, f1s, aucs = [], [], [], []
+    precisions, recalls, f1s, ranked = [], [], [], []
     for label in sorted({t for t, _ in cells}):
         tp = cells.get((label, label), (0, 0.0))[0]
         predicted = sum(n for (_, q), (n, _) in cells.items() if q == label)
@@ -178,12 +208,12 @@ def evaluate(model: PipelineModel, training: DataFrame, features: list[str] = FE
         recalls.append(recall)
         f1s.append(2 * precision * recall / (precision + recall) if precision + recall else 0.0)
         if label in labels and 0 < actual < rows:
-            aucs.append(roc_auc(labelled, label))
+            ranked.append(label)
 
     def mean(values):
         return float(sum(values) / len(values)) if values else None
 
     accuracy = sum(n for (t, q), (n, _) in cells.items() if t == q) / rows if rows else None
     log_loss = sum(loss for _, loss in cells.values()) / rows if rows else None
-    row = (accuracy, mean(precisions), mean(recalls), mean(f1s), log_loss, mean(aucs))
+    row = (accuracy, mean(precisions), mean(recalls), mean(f1s), log_loss, mean(roc_areas(labelled, ranked)))
     return spark.createDataFrame([row], METRICS_SCHEMA)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kahu.operators import reports as R
 from kahu.operators import star as S
+from kahu.plans.landed_lines import landed_lines
 from kahu.plans.landing_jobs import flags_path
 from kahu.plans.stream_jobs import load_all_crash_feeds
 from kahu.schemas import CRASH_COLUMN_NAMES, CRASH_SCHEMA
@@ -23,7 +24,7 @@ def run_landing_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Announce each unflagged crash file, load its valid records, flag it; then the listing as other jobs see it."""
     run = fresh_dir(spark, "landing-cycle")
     provision_table(spark, CRASH_SCHEMA, f"{run}/crash_records")
-    listing, lines = read_table(spark, data_dir, "landed_files"), read_table(spark, data_dir, "crash_csv_lines")
+    listing, lines = read_table(spark, data_dir, "landed_files"), landed_lines(spark, data_dir, "crash_csv_lines")
     after = C.landing_cycle(
         spark, listing, lines, flags_path(spark) or f"{run}/flags", f"{run}/outbox", f"{run}/crash_records", f"{run}/state"
     )

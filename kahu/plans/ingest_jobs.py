@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kahu.operators import ingest as I
-from kahu.sources.lines import TableLines
+from kahu.plans.landed_lines import landed_lines
 from kahu.sources.tables import read_table, replace_table, spread
 from kahu.workspace import signature, workspace
 
@@ -75,7 +75,7 @@ def announced_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of every file a usable crash-file notice names, once per notice."""
     notices = I.topic_notices(read_table(spark, data_dir, "file_notices"), I.CRASH_TOPIC)
     paths = I.extract_paths_tolerant(notices).select("message_id", F.col("gcs_path").alias("path"))
-    return TableLines(read_table(spark, data_dir, "crash_csv_lines")).for_paths(paths)
+    return landed_lines(spark, data_dir, "crash_csv_lines").for_paths(paths)
 
 
 def extract_notice_paths_strict(spark: SparkSession, data_dir: str) -> DataFrame:

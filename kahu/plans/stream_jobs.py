@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from kahu.operators import reports as R
 from kahu.operators import star as S
+from kahu.plans.landed_lines import landed_lines
 from kahu.plans.landing_jobs import flags_path
 from kahu.schemas import CRASH_COLUMN_NAMES, CRASH_SCHEMA, RESTAURANT_SCHEMA
 from kahu.sources.tables import VersionedTable, read_table, table_path
@@ -68,7 +69,7 @@ def stream_fatal_locations_running(spark: SparkSession, data_dir: str) -> DataFr
 def _load_files(spark: SparkSession, data_dir: str, table: str, run: str) -> None:
     LD.load_crash_files(
         _stream(spark, data_dir, "file_notices"),
-        read_table(spark, data_dir, "crash_csv_lines"),
+        landed_lines(spark, data_dir, "crash_csv_lines"),
         table=table,
         rejects=f"{run}/crash_rejects",
         dropped=f"{run}/notice_rejects",
@@ -112,7 +113,7 @@ def load_restaurant_files(spark: SparkSession, data_dir: str) -> DataFrame:
     run = fresh_dir(spark, "restaurant-files")
     LD.load_restaurant_files(
         _stream(spark, data_dir, "file_notices"),
-        read_table(spark, data_dir, "restaurant_csv_lines"),
+        landed_lines(spark, data_dir, "restaurant_csv_lines"),
         table=f"{run}/restaurants",
         checkpoint=f"{run}/checkpoint",
     )

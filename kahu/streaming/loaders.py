@@ -17,9 +17,9 @@ with no limit of lateness: a message counts once, whenever it and its redeliveri
 arrive. The state holds one key per message; the RocksDB state store keeps it on
 disk, partitioned by key.
 
-Lines come from a line source (``kahu.sources.lines``): a table of landed
-lines joined to the batch's paths, or, in deployment, the named files read
-directly, so a micro-batch reads only the files it names.
+Lines come from a line source (``kahu.sources.lines``): landed lines stored by
+file, or the named files themselves, so a micro-batch reads only what it names.
+A plain table of lines also works and is read whole in each micro-batch.
 """
 
 from __future__ import annotations

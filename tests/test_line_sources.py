@@ -7,7 +7,7 @@ import os
 import pyarrow.parquet as pq
 
 from kahu.schemas import CRASH_COLUMN_NAMES, CRASH_SCHEMA
-from kahu.sources.lines import FolderLines, TableLines
+from kahu.sources.lines import FolderLines, ShelvedLines, TableLines, folder_lines
 from kahu.streaming import loaders as LD
 from kahu.streaming.io import read_batches, stream_table
 from kahu.workspace import fresh_dir
@@ -43,14 +43,16 @@ def test_folder_lines_match_table_lines(spark, small_dir):
     # Small splits, so each file is read as several parts and numbered across them.
     previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    for source in [TableLines(table), FolderLines(spark)]:
+    shelved = ShelvedLines(spark, fresh_dir(spark, "test-shelved-lines"), shelves=5)
+    shelved.store(table)
+    for source in [TableLines(table), shelved, FolderLines(spark)]:
         run = fresh_dir(spark, "test-folder-run")
         LD.load_crash_files(stream_table(spark, notice_dir), source, f"{run}/t", f"{run}/r", f"{run}/d", f"{run}/ck")
         loaded = read_batches(spark, f"{run}/t", CRASH_SCHEMA).select(*CRASH_COLUMN_NAMES)
         rejected = read_batches(spark, f"{run}/r", LD.REJECT_SCHEMA).select("message_id", "path", "line_no", "reason")
         results.append((sorted(map(repr, loaded.collect())), sorted(map(repr, rejected.collect()))))
     spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
-    assert results[0] == results[1]
+    assert results[0] == results[1] == results[2]
     assert len(results[0][0]) > 0
 
 
@@ -65,3 +67,20 @@ def test_file_names_are_taken_literally(spark):
     paths = spark.createDataFrame([(i, f"{folder}/{name}") for i, name in enumerate(names)], "message_id bigint, path string")
     found = sorted((r.message_id, r.line_no, r.line) for r in FolderLines(spark).for_paths(paths).collect())
     assert found == [x for i, name in enumerate(names) for x in ((i, 1, f"first of {name}"), (i, 2, "second"))]
+    addresses = spark.createDataFrame([(i, f"file:{local}/{name}") for i, name in enumerate(names)], "message_id bigint, path string")
+    joined = TableLines(folder_lines(spark, folder)).for_paths(addresses)
+    assert sorted((r.message_id, r.line_no, r.line) for r in joined.collect()) == found
+
+
+def test_a_batch_reads_only_the_shelves_of_its_files(spark):
+    rows = [(f"gs://b/{i}.csv", n, f"line {n} of {i}") for i in range(200) for n in (1, 2, 3)]
+    source = ShelvedLines(spark, fresh_dir(spark, "test-shelves"), shelves=50)
+    assert not source.stored()
+    source.store(spark.createDataFrame(rows, "path string, line_no bigint, line string"))
+    assert source.stored()
+    # One file named twice, one that never landed, and a notice without a path.
+    named = [(1, "gs://b/7.csv"), (2, "gs://b/7.csv"), (3, "gs://b/none.csv"), (4, None)]
+    found = source.for_paths(spark.createDataFrame(named, "message_id bigint, path string"))
+    assert sorted(map(tuple, found.collect())) == [(m, "gs://b/7.csv", n, f"line {n} of 7") for m in (1, 2) for n in (1, 2, 3)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [shelf" in plan

@@ -66,9 +66,11 @@ def test_evaluation_on_a_hand_made_case(spark):
 def test_roc_area_is_exact_where_scores_lie_close_together(spark):
     # Made-up scores for the test: many within a thousandth of each other, some equal.
     draw = random.Random(5)
-    rows = [(draw.choice(["Fatal", "Minor"]), 0.5 + draw.randrange(400) * 1e-6) for _ in range(600)]
-    hits = [p for label, p in rows if label == "Fatal"]
-    others = [p for label, p in rows if label != "Fatal"]
-    expected = sum((a > b) + 0.5 * (a == b) for a in hits for b in others) / (len(hits) * len(others))
-    got = M.roc_auc(spark.createDataFrame(rows, "crashseverity string, prob_fatal double"), "Fatal")
-    assert math.isclose(got, expected, abs_tol=1e-12)
+    labels = ["Fatal", "Minor", "Serious"]
+    rows = [(draw.choice(labels), *(0.5 + draw.randrange(400) * 1e-6 for _ in labels)) for _ in range(600)]
+    got = M.roc_areas(spark.createDataFrame(rows, "crashseverity string, prob_fatal double, prob_minor double, prob_serious double"), labels)
+    for i, label in enumerate(labels):
+        hits = [r[i + 1] for r in rows if r[0] == label]
+        others = [r[i + 1] for r in rows if r[0] != label]
+        expected = sum((a > b) + 0.5 * (a == b) for a in hits for b in others) / (len(hits) * len(others))
+        assert math.isclose(got[i], expected, abs_tol=1e-12)
