@@ -12,8 +12,8 @@ windows that end in these two words, and a direct comparison confirms an
 occurrence.
 
 Items reach the tasks in blocks of bounded size, each block in one pass over the
-documents, so a large benchmark needs more passes and not more memory. Nothing
-is shuffled.
+documents. A pass writes what it found before the next one starts, so a large
+benchmark needs more passes and not more memory. Nothing is shuffled.
 
 Edge cases: a null or empty text has no words and is never contaminated; items
 without words match nothing; rows that repeat an item's id count as one item.
@@ -27,7 +27,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kahu.llm.texts import free_name, one_by_one, pick, scan_texts
+from kahu.llm.texts import free_name, one_by_one, pick, scan_texts, staged
 
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 WINDOW = 10
@@ -105,8 +105,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, name: str, window: int
     overlap where several passes found them; ``items`` are the distinct ids of items
     with an occurrence, in string order.
     """
-    passes = []
+    passes, shared = [], None
     for block in item_blocks(benchmark, block_chars):
+        if shared:
+            docs = staged(docs, "passages-so-far")
+            shared.destroy()
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def make_scan(shared=shared):
