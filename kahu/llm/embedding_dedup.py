@@ -1,26 +1,19 @@
-"""Near-duplicate embeddings by cosine similarity, searched for with NN-descent.
+"""Near-duplicate embeddings by cosine similarity: an exact join over cells around centres.
 
 1. Vectors are scaled to length one; equal ones become a single one that counts for
    all its copies.
-2. First neighbour lists come from a few orders along random hyperplanes: each order
-   is cut into small blocks, and each vector keeps its best neighbours in its blocks.
-3. NN-descent refines the lists: the vectors that list one another around a common
-   centre are compared among themselves, since neighbours of neighbours are likely
-   neighbours. This is repeated until the lists settle.
-4. Pairs at the threshold or above, checked in double precision, are links, and links
-   make groups.
-5. A list full of links is saturated: there may be more partners than it holds, also in
-   other groups. So saturated vectors get further lists, of neighbours outside their
-   group only. Links found there join groups, and the search is repeated until it finds
-   none.
-6. The lists of a group with saturated vectors are enlarged to the whole group, compared
-   tile by tile, of which only the number of links is kept.
-7. An audit counts the links of a sample of vectors against all vectors. While too few
-   of them were found, lists grow twofold and the search goes on. Every group weighs the
-   same there, so a large one cannot hide what small ones miss.
-
-A group of any size is spread over many blocks and tiles, and pairs inside it are not
-written out.
+2. Some of the vectors are centres, about an eighth of the square root of their number.
+   A vector is at home in the cell of its nearest centre.
+3. Two linked vectors from different cells lie on both sides of the plane halfway between
+   the centres, and the nearer one is at most half their distance away from it. So each
+   vector visits the cells whose plane is that near, and no link is lost.
+4. Each cell compares its own vectors with its visitors, in single precision first. Pairs
+   close to the threshold are compared again in double precision.
+5. Links make groups. Of a block of comparisons only the number of links of each vector is
+   kept, and as many links as hold its groups together, so the pairs of a large group are not
+   written out.
+
+Large cells are dealt into tiles, which meet all visitors each, so memory is bounded.
 
 Edge cases: vectors that are null, zero or hold null or non-finite components link with
 nothing, and so do vectors of different lengths. Rows that repeat an id are copies of
@@ -29,7 +22,7 @@ one another. A row without id has no group and is kept.
 
 from __future__ import annotations
 
-from collections import defaultdict
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,19 +34,16 @@ from kahu.llm.texts import pick, staged
 from kahu.operators.components import connected_components
 
 SIMILAR = 0.95
-ORDERS = 6
-PLANES = 24
-BLOCK = 256
-NEIGHBOURS = 8
-TILE = 512
-AUDITED = 1024
-RECALL = 0.99
-#: Candidates are found in single precision; this margin keeps pairs that rounding lowers.
+#: Half the distance between two vectors of length one at the threshold.
+REACH = math.sqrt(2 - 2 * SIMILAR) / 2 + 1e-9
+#: Most vectors of a cell that are held at once, and visitors compared with them at once.
+TILE = 8192
+VISITORS = 1024
+#: Single precision decides about pairs that are further from the threshold than this.
 MARGIN = 1e-4
-#: Lists have settled when a round renews at most this share of their entries.
-SETTLED = 0.001
 
-EDGES = "a bigint, b bigint, similarity double"
+PLACED = "vec_id bigint, copies bigint, unit binary, home int, visits binary"
+DEALT = f"place bigint, visitor boolean, {PLACED}"
 
 
 def unit(vector: pa.Scalar) -> bytes | None:
@@ -79,269 +69,157 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
     return pick(vectors, "vec_id", "embedding").select(F.col("vec_id").cast("bigint").alias("vec_id"), "embedding").mapInArrow(run, "vec_id bigint, unit binary")
 
 
-def matrices(units: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(row numbers, matrix) of the vectors of each length."""
-    rows = defaultdict(list)
-    for i, u in enumerate(units):
-        rows[len(u)].append(i)
-    for own in rows.values():
-        yield np.array(own), np.frombuffer(b"".join(units[i] for i in own), np.float64).reshape(len(own), -1)
+def matrix(units: pa.Array) -> np.ndarray:
+    """Vectors of one length as rows."""
+    return np.frombuffer(b"".join(units.to_pylist())).reshape(len(units), -1)
 
 
-def edges(a: list, b: list, similarity: list) -> pa.RecordBatch:
-    columns = [np.concatenate(x) if x else np.zeros(0) for x in (a, b, similarity)]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(columns[0].astype(np.int64)), pa.array(columns[1].astype(np.int64)), pa.array(columns[2].astype(np.float64))],
-        names=["a", "b", "similarity"],
-    )
-
-
-def best_in_block(ids: np.ndarray, groups: np.ndarray, units: list[bytes], floors: np.ndarray, most: int) -> pa.RecordBatch:
-    """Each vector's best neighbours of other groups in a block, as far as they beat its floor."""
-    found: tuple[list, list, list] = ([], [], [])
-    for rows, matrix in matrices(units):
-        own, group = ids[rows], groups[rows]
-        single = matrix.astype(np.float32)
-        near = single @ single.T
-        near[group[:, None] == group[None, :]] = -2
-        top = np.argpartition(-near, min(most, len(own)) - 1, axis=1)[:, :most]
-        value = np.take_along_axis(near, top, 1)
-        i, j = np.nonzero(value > floors[rows][:, None])
-        for column, x in zip(found, (own[i], own[top[i, j]], value[i, j]), strict=True):
-            column.append(x)
-    return edges(*found)
-
-
-def blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Successive rows that share their first column, at most ``size`` at a time."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        key = batch.column(0).to_numpy()
-        cuts = [0, *(np.flatnonzero(key[1:] != key[:-1]) + 1).tolist(), len(key)]
-        for start, stop in zip(cuts, cuts[1:], strict=False):
-            while start < stop:
-                if held and (held[0].column(0)[0].as_py() != key[start] or sum(map(len, held)) >= size):
-                    yield pa.concat_batches(held)
-                    held = []
-                n = min(stop - start, size - sum(map(len, held)))
-                held.append(batch.slice(start, n))
-                start += n
-    if held:
-        yield pa.concat_batches(held)
-
-
-def top_neighbours(found: DataFrame, most: int) -> DataFrame:
-    """(a, list): each vector's best neighbours, best first."""
-    # Single precision gives a pair slightly different values in different blocks.
-    once = found.groupBy("a", "b").agg(F.max("similarity").alias("similarity"))
-    return once.groupBy("a").agg(F.slice(F.sort_array(F.collect_list(F.struct("similarity", "b")), asc=False), 1, most).alias("list"))
-
-
-def first_lists(vectors: DataFrame, most: int) -> DataFrame:
-    """Neighbours of other groups within blocks of a few random orders."""
-
-    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, groups, units = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2).to_pylist()
-            for rows, matrix in matrices(units):
-                planes = np.random.default_rng(5).normal(size=(matrix.shape[1], ORDERS * PLANES))
-                sides = (matrix @ planes > 0).reshape(len(rows), ORDERS, PLANES)
-                places = sides @ (1 << np.arange(PLANES - 1, -1, -1))
-                for k in range(ORDERS):
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(np.full(len(rows), k)),
-                            pa.array(places[:, k]),
-                            pa.array(ids[rows]),
-                            pa.array(groups[rows]),
-                            pa.array([units[i] for i in rows], pa.binary()),
-                        ],
-                        names=["nth", "place", "vec_id", "group", "unit"],
-                    )
+def centres(vectors: DataFrame) -> list[bytes]:
+    """The vectors that cells form around: some of any length, and one of each."""
+    wanted = math.ceil(math.sqrt(vectors.count()) / 8)
+    some = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(wanted).select("unit")
+    each = vectors.groupBy(F.octet_length("unit")).agg(F.min("unit").alias("unit")).select("unit")
+    return sorted({bytes(r[0]) for r in some.unionByName(each).collect()})
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, BLOCK):
-            ids, groups = block.column(2).to_numpy(), block.column(3).to_numpy()
-            yield best_in_block(ids, groups, block.column(4).to_pylist(), np.full(len(block), -1.5), most)
 
-    # The id's hash parts equal places, so a large group of near copies spreads too.
-    keys = ["nth", "place", F.xxhash64("vec_id")]
-    placed = vectors.select("vec_id", "group", "unit").mapInArrow(order, "nth bigint, place bigint, vec_id bigint, group bigint, unit binary")
-    return staged(top_neighbours(placed.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(compare, EDGES), most), "neighbours")
+def placed(vectors: DataFrame, around: list[bytes]) -> DataFrame:
+    """``vectors`` with the cell that each is at home in, and a bit for each cell that it visits, its own included."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = {size: np.array([i for i, c in enumerate(around) if len(c) == size]) for size in {len(c) for c in around}}
+        middles = {size: np.frombuffer(b"".join(around[i] for i in own)).reshape(len(own), -1) for size, own in cells.items()}
+        apart = {size: np.sqrt(np.maximum(2 - 2 * m @ m.T, 0)) for size, m in middles.items()}
+        for batch in batches:
+            sizes = np.array([len(u.as_buffer()) for u in batch.column("unit")])
+            for size in np.unique(sizes):
+                rows = batch.take(pa.array(np.flatnonzero(sizes == size)))
+                near = matrix(rows.column("unit")) @ middles[size].T
+                best = near.argmax(1)
+                visits = np.zeros((len(rows), len(around)), bool)
+                visits[:, cells[size]] = near.max(1)[:, None] - near <= REACH * apart[size][best] + 1e-9
+                bits = pa.array([row.tobytes() for row in np.packbits(visits, axis=1)], pa.binary())
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(cells[size][best].astype(np.int32)), bits], names=[*rows.schema.names, "home", "visits"])
 
-def flat(lists: DataFrame) -> DataFrame:
-    return lists.select("a", F.explode("list").alias("x")).select("a", F.col("x.b").alias("b"), F.col("x.similarity").alias("similarity"))
+    return staged(vectors.select("vec_id", "copies", "unit").mapInArrow(run, PLACED), "placed-vectors")
 
 
-def is_full(most: int) -> F.Column:
-    """Whether a list holds nothing but links, so that there may be more."""
-    return (F.size("list") >= most) & (F.element_at("list", -1)["similarity"] >= SIMILAR - MARGIN)
+def dealt(vectors: DataFrame, tiles: np.ndarray) -> DataFrame:
+    """Each vector once in a tile of its own cell, and as a visitor in all tiles of the cells that it visits."""
+    first = np.append(0, np.cumsum(tiles))
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, len(whole), VISITORS):
+                batch = whole.slice(start, VISITORS)
+                home = batch.column("home").to_numpy()
+                own = first[home] + batch.column("vec_id").to_numpy() % tiles[home]
+                row, cell = np.nonzero(unpacked(batch.column("visits"), len(tiles)))
+                row, cell = np.repeat(row, tiles[cell]), np.repeat(cell, tiles[cell])
+                # Repeated cells count up through their tiles.
+                change = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (cell[1:] != cell[:-1])))
+                nth = np.arange(len(row)) - np.repeat(change, np.diff(np.append(change, len(row))))
+                for place, visitor, rows in ((own, False, batch), (first[cell] + nth, True, batch.take(pa.array(row)))):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(place.astype(np.int64)), pa.array(np.full(len(rows), visitor)), *rows.columns],
+                        names=["place", "visitor", *rows.schema.names],
+                    )
 
-def refine(vectors: DataFrame, lists: DataFrame, ways: DataFrame, most: int) -> DataFrame:
-    """One round of NN-descent: compare the vectors around each centre, and keep the best.
+    # Several times as many partitions as tiles, so few tasks get more than one.
+    return vectors.mapInArrow(run, DEALT).repartition(max(1, 4 * int(first[-1])), "place").sortWithinPartitions("place", "visitor")
 
-    ``ways`` are the pairs (a, b) that lead from a vector to those around it.
-    """
-    around = ways.select(F.col("b").alias("centre"), F.col("a").alias("vec_id")).unionByName(ways.select(F.col("a").alias("centre"), F.col("b").alias("vec_id")))
-    floor = F.when(F.size("list") >= most, F.element_at("list", -1)["similarity"]).otherwise(F.lit(-1.5))
-    own = vectors.join(lists.select(F.col("a").alias("vec_id"), floor.alias("floor")), "vec_id", "left").select(
-        "vec_id", "group", "unit", F.coalesce("floor", F.lit(-1.5)).alias("floor")
-    )
-    # A centre stands among those around it.
-    around = around.unionByName(vectors.select(F.col("vec_id").alias("centre"), "vec_id"))
-    keys = ["centre", F.xxhash64("vec_id")]
-    members = around.distinct().join(own, "vec_id").select("centre", "vec_id", "group", "unit", "floor")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, BLOCK):
-            ids, groups = block.column(1).to_numpy(), block.column(2).to_numpy()
-            yield best_in_block(ids, groups, block.column(3).to_pylist(), block.column(4).to_numpy(), most)
+def unpacked(bits: pa.Array, cells: int) -> np.ndarray:
+    """The cells that each vector visits, as a table of booleans."""
+    packed = np.frombuffer(b"".join(bits.to_pylist()), np.uint8).reshape(len(bits), -1)
+    return np.unpackbits(packed, axis=1, count=cells).astype(bool)
 
-    better = members.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(compare, EDGES)
-    return staged(top_neighbours(flat(lists).unionByName(better), most), "neighbours")
 
+def linked_pairs(x: np.ndarray, y: np.ndarray, near: np.ndarray) -> np.ndarray:
+    """Which rows of ``x`` and ``y`` are linked; ``near`` are their products in single precision."""
+    linked = near >= SIMILAR
+    doubtful = np.abs(near - np.float32(SIMILAR)) <= MARGIN
+    rows = np.flatnonzero(doubtful.any(1))
+    if len(rows):
+        columns = np.flatnonzero(doubtful[rows].any(0))
+        linked[np.ix_(rows, columns)] = x[rows] @ y[columns].T >= SIMILAR
+    return linked
 
-def settled_lists(vectors: DataFrame, lists: DataFrame, most: int, known: DataFrame | None = None) -> DataFrame:
-    """``lists`` refined until rounds hardly renew them; ``known`` are further pairs of neighbours to go by.
 
-    What a list full of links exchanges for closer links does not count.
-    """
+def smallest_reached(linked: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the ids ``a`` of the rows and ``b`` of the columns, the smallest id that links lead to."""
+    none = np.iinfo(np.int64).max
     while True:
-        ways = flat(lists).select("a", "b")
-        better = refine(vectors, lists, ways if known is None else ways.unionByName(known), most)
-        before = lists.select("a", F.col("list.b").alias("before"))
-        renewed = F.size(F.array_except("list.b", F.coalesce("before", F.array().cast("array<bigint>"))))
-        new, entries = better.join(before, "a", "left").agg(F.sum(F.when(~is_full(most), renewed)), F.sum(F.size("list"))).first()
-        lists = better
-        if (new or 0) <= SETTLED * (entries or 0):
-            return lists
-
-
-def exact_links(vectors: DataFrame, lists: DataFrame) -> DataFrame:
-    """(a, b) with a < b of the listed pairs that reach the threshold in double precision."""
-    near = lists.select("a", F.explode("list").alias("x")).filter(F.col("x.similarity") >= SIMILAR - MARGIN)
-    pairs = near.select(F.least("a", "x.b").alias("a"), F.greatest("a", "x.b").alias("b")).distinct()
-    both = pairs.join(vectors.select(F.col("vec_id").alias("a"), F.col("unit").alias("x")), "a").join(
-        vectors.select(F.col("vec_id").alias("b"), F.col("unit").alias("y")), "b"
-    )
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            reach = [
-                np.frombuffer(x.as_buffer()) @ np.frombuffer(y.as_buffer()) >= SIMILAR
-                for x, y in zip(batch.column("x"), batch.column("y"), strict=True)
-            ]
-            yield batch.select(["a", "b"]).filter(pa.array(reach, pa.bool_()))
-
-    return staged(both.mapInArrow(run, "a bigint, b bigint"), "vector-links")
+        lower_b = np.minimum(b, np.where(linked, a[:, None], none).min(0))
+        lower_a = np.minimum(a, np.where(linked, lower_b[None, :], none).min(1))
+        if (lower_a == a).all() and (lower_b == b).all():
+            return a, b
+        a, b = lower_a, lower_b
 
 
-def links_in_groups(members: DataFrame) -> DataFrame:
-    """(vec_id, links) for all vectors of the given groups, each compared with its whole group.
+def compared(batches: Iterator[pa.RecordBatch], cells: int) -> Iterator[pa.RecordBatch]:
+    """Links between the vectors of each tile and its visitors: (vec_id, other, links).
 
-    A group is dealt into tiles; every pair of tiles is compared in one place.
+    ``links`` add up to a vector's number of links, and (vec_id, other) hold groups together.
     """
-    sizes = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / TILE).alias("tiles"))
-    dealt = members.join(sizes, "component").withColumn("tile", F.pmod(F.xxhash64("vec_id"), "tiles"))
-    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("tiles") - 1)))
-    pairs = met.select("component", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"), "tile", "vec_id", "copies", "unit")
-
-    def compare(table: pa.Table) -> pa.Table:
-        tile, i, j = (table.column(n).to_numpy() for n in ("tile", "i", "j"))
-        ids, copies = table.column("vec_id").to_numpy(), table.column("copies").to_numpy()
-        matrix = np.frombuffer(b"".join(table.column("unit").to_pylist())).reshape(len(ids), -1)
-        first, second = tile == i, tile == j
-        linked = matrix[first] @ matrix[second].T >= SIMILAR
-        linked &= ids[first][:, None] != ids[second][None, :]
-        found, links = [ids[first]], [linked @ copies[second]]
-        if i[0] != j[0]:
-            found.append(ids[second])
-            links.append(copies[first] @ linked)
-        return pa.table({"vec_id": pa.array(np.concatenate(found)), "links": pa.array(np.concatenate(links).astype(np.int64))})
-
-    return pairs.groupBy("component", "i", "j").applyInArrow(compare, "vec_id bigint, links bigint").groupBy("vec_id").agg(F.sum("links").alias("links"))
-
-
-def joined_groups(vectors: DataFrame, lists: DataFrame, links: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
-    """The groups (vec_id, component) that links make, and the saturated vectors (vec_id).
-
-    Saturated vectors look for links to other groups until there are none.
-    """
-    full = staged(lists.filter(is_full(most)).select(F.col("a").alias("vec_id")), "saturated-vectors")
-    known = flat(lists.join(full, lists["a"] == full["vec_id"], "left_semi")).select("a", "b")
-    while True:
-        groups = staged(connected_components(links).select(F.col("node").alias("vec_id"), "component"), "vector-groups")
-        apart = vectors.drop("group").join(groups.withColumnRenamed("component", "group"), "vec_id").join(full, "vec_id", "left_semi")
-        apart = staged(apart, "saturated-vectors")
-        if apart.select("group").distinct().limit(2).count() < 2:
-            return groups, full
-        outside = exact_links(vectors, settled_lists(apart, first_lists(apart, most), most, known))
-        if outside.isEmpty():
-            return groups, full
-        links = links.unionByName(outside)
-
-
-def count_links(vectors: DataFrame, lists: DataFrame, links: DataFrame, most: int) -> DataFrame:
+    place, own = None, []
+    for batch in batches:
+        places, visitor = batch.column("place").to_numpy(), batch.column("visitor").to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero((places[1:] != places[:-1]) | (visitor[1:] != visitor[:-1])) + 1
+        for start, stop in zip([0, *cuts], [*cuts, len(batch)], strict=True):
+            rows = batch.slice(start, stop - start)
+            if not visitor[start]:
+                own = [*own, rows] if place == places[start] else [rows]
+                place, tile = places[start], None
+                continue
+            if place != places[start]:
+                continue
+            if tile is None:
+                held = pa.Table.from_batches(own).combine_chunks().to_batches()[0]
+                y = matrix(held.column("unit"))
+                tile = y, y.astype(np.float32), held.column("vec_id").to_numpy(), held.column("copies").to_numpy(), unpacked(held.column("visits"), cells)
+            for i in range(0, len(rows), VISITORS):
+                yield from links_of(rows.slice(i, VISITORS), *tile)
+
+
+def links_of(rows: pa.RecordBatch, y: np.ndarray, single: np.ndarray, ids: np.ndarray, copies: np.ndarray, visits: np.ndarray) -> Iterator[pa.RecordBatch]:
+    x, visitors = matrix(rows.column("unit")), rows.column("vec_id").to_numpy()
+    near = x.astype(np.float32) @ single.T
+    if near.max() < SIMILAR - MARGIN:
+        return
+    some = np.flatnonzero(near.max(1) >= SIMILAR - MARGIN)
+    columns = np.flatnonzero(near[some].max(0) >= SIMILAR - MARGIN)
+    a, b = visitors[some], ids[columns]
+    linked = linked_pairs(x[some], y[columns], near[np.ix_(some, columns)]) & (a[:, None] != b[None, :])
+    if not linked.any():
+        return
+    # A vector that visits the other's cell has the link counted there.
+    only_here = linked & ~visits[columns][:, rows.column("home").to_numpy()[some]].T
+    links = np.append(linked.astype(float) @ copies[columns], rows.column("copies").to_numpy()[some] @ only_here.astype(float))
+    first = np.append(*smallest_reached(linked, a, b))
+    yield pa.RecordBatch.from_arrays([pa.array(np.append(a, b)), pa.array(first), pa.array(links.astype(np.int64))], names=["vec_id", "other", "links"])
+
+
+def count_links(vectors: DataFrame) -> DataFrame:
     """(vec_id, component, links) of every vector with a link to a different one."""
-    groups, full = joined_groups(vectors, lists, links, most)
-    grouped = staged(groups.join(vectors, "vec_id"), "vector-groups")
-    saturated = grouped.join(full, "vec_id", "left_semi").select("component").distinct()
-    enlarged = links_in_groups(grouped.join(saturated, "component", "left_semi"))
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    partners = both.join(grouped.select(F.col("vec_id").alias("b"), "copies", "component"), "b").join(saturated, "component", "left_anti")
-    listed = partners.groupBy(F.col("a").alias("vec_id")).agg(F.sum("copies").alias("links"))
-    return staged(grouped.select("vec_id", "component").join(enlarged.unionByName(listed), "vec_id"), "link-counts")
-
-
-def audit(vectors: DataFrame, counted: DataFrame, sample: int = AUDITED) -> float:
-    """The share of the links of a sample of vectors, compared with all vectors, that was found.
-
-    It is the mean over the groups of the sample, each the mean over its vectors with links.
-    """
-    chosen = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("vec_id", "unit").collect()
-    ids, units = np.array([r[0] for r in chosen], np.int64), [bytes(r[1]) for r in chosen]
-    shared = vectors.sparkSession.sparkContext.broadcast((ids, units))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, queries = shared.value
-        asked = {m.shape[1]: (rows, m) for rows, m in matrices(queries)}
-        links = np.zeros(len(own), np.int64)
-        for batch in batches:
-            for start in range(0, len(batch), 4 * BLOCK):
-                part = batch.slice(start, 4 * BLOCK)
-                against, copies = part.column("vec_id").to_numpy(), part.column("copies").to_numpy()
-                for rows, matrix in matrices(part.column("unit").to_pylist()):
-                    if matrix.shape[1] in asked:
-                        at, query = asked[matrix.shape[1]]
-                        linked = (query @ matrix.T >= SIMILAR) & (own[at][:, None] != against[rows][None, :])
-                        links[at] += linked @ copies[rows]
-        yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(links)], names=["vec_id", "links"])
-
-    exact = vectors.mapInArrow(run, "vec_id bigint, links bigint").groupBy("vec_id").agg(F.sum("links").alias("exact")).filter("exact > 0")
-    share = F.least("exact", F.coalesce("links", F.lit(0))) / F.col("exact")
-    found = exact.join(counted, "vec_id", "left").groupBy(F.coalesce("component", "vec_id")).agg(F.avg(share).alias("share"))
-    mean = found.agg(F.avg("share")).first()[0]
-    return 1.0 if mean is None else mean
-
-
-def near_duplicate_vectors(embeddings: DataFrame, neighbours: int = NEIGHBOURS, recall: float = RECALL) -> DataFrame:
+    around = centres(vectors)
+    own = placed(vectors, around)
+    tiles = np.ones(len(around), np.int64)
+    for cell, n in own.groupBy("home").count().collect():
+        tiles[cell] = math.ceil(n / TILE)
+    found = dealt(own, tiles).mapInArrow(lambda batches: compared(batches, len(around)), "vec_id bigint, other bigint, links bigint")
+    found = staged(found, "vector-links")
+    groups = connected_components(found.select("vec_id", "other")).toDF("vec_id", "component")
+    return groups.join(found.groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id")
+
+
+def near_duplicate_vectors(embeddings: DataFrame) -> DataFrame:
     """Per vector: how many others it links with, its group, and whether it is the one to keep."""
     units = staged(unit_vectors(embeddings), "unit-vectors")
     usable = units.filter(F.col("vec_id").isNotNull() & F.col("unit").isNotNull())
     same = usable.groupBy("unit").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"))
     # An id that comes with several vectors stands for one of them.
     distinct = same.groupBy("vec_id").agg(F.min("unit").alias("unit"), F.sum("copies").alias("copies"))
-    vectors = staged(distinct.withColumn("group", F.col("vec_id")), "distinct-vectors")
-    most, lists = neighbours, first_lists(vectors, neighbours)
-    total = vectors.count()
-    while True:
-        lists = settled_lists(vectors, lists, most)
-        counted = count_links(vectors, lists, exact_links(vectors, lists), most)
-        if most >= total or audit(vectors, counted) >= recall:
-            break
-        most *= 2
+    counted = count_links(staged(distinct, "distinct-vectors"))
     first = same.select("unit", F.col("vec_id").alias("first"), "copies")
     standing = first.join(counted, first["first"] == counted["vec_id"], "left").select(
         "unit", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"), F.coalesce("component", "first").alias("component")

@@ -6,6 +6,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
@@ -128,6 +129,18 @@ def test_close_clusters_and_small_groups_are_found_beside_a_large_one(spark):
     assert found == {i: (linked[i].sum(), expected[i]) for i in range(len(units))}
 
 
+def test_every_rare_pair_among_many_vectors_is_found(spark):
+    """Two hundred linked pairs among fifty thousand vectors that point anywhere."""
+    rng = np.random.default_rng(21)
+    vectors = rng.normal(size=(50_200, 64))
+    vectors[-200:] = vectors[:200] + 0.3 * rng.normal(size=(200, 64))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = np.flatnonzero((units[-200:] * units[:200]).sum(1) >= 0.95)
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)}))
+    found = {(r.vec_id, r.component_id, r.n_links) for r in near_duplicate_vectors(table).filter("n_links > 0").collect()}
+    assert found == {(i, i, 1) for i in linked} | {(50_000 + i, i, 1) for i in linked}
+
+
 def brute_lines(texts, min_words):
     """Deletes every line that lies in a run of enough words with an earlier copy."""
     cut = [[(i, x.strip(" \t\r")) for i, x in enumerate((t or "").split("\n")) if x.strip(" \t\r")] for t in texts]
