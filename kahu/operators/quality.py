@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from kahu.functions.numbers import WS
 from kahu.functions.severity import derived_severity
 from kahu.schemas import CRASH_COLUMNS
+from kahu.sources.tables import BROADCAST_BYTES, measured_bytes, write_stage
 
 
 def _row_hash():
@@ -40,13 +41,16 @@ def duplicate_rows(crash: DataFrame) -> DataFrame:
     Rows are first counted by a 64-bit hash, so the shuffle carries one small
     row per distinct hash and task; only rows whose hash occurs more than once
     are then grouped on all 42 columns, which settles any hash collision
-    exactly. The candidate hashes come out of a shuffle, so adaptive execution
-    knows their size and broadcasts them into the semi-join only when small.
+    exactly. The repeated hashes are written first: when small they are broadcast,
+    and no other row is shuffled. When there are too many, all rows are grouped at
+    once, which moves them no more often than a join would.
     """
     names = [n for n, _ in CRASH_COLUMNS]
     hashed = crash.select(*names, _row_hash().alias("_h"))
-    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_c")).filter(F.col("_c") > 1).select("_h")
-    candidates = hashed.join(repeated, "_h", "left_semi")
+    counted = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_c"))
+    repeated = write_stage(counted.filter(F.col("_c") > 1).select("_h"), "repeated-hashes")
+    few = measured_bytes(repeated) <= BROADCAST_BYTES
+    candidates = hashed.join(F.broadcast(repeated), "_h", "left_semi") if few else hashed
     grouped = candidates.groupBy(*names).agg(F.count(F.lit(1)).alias("copies"))
     return grouped.filter(F.col("copies") > 1)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kahu.operators import restaurants as RS
 from kahu.operators import road_graph as G
+from kahu.operators.quality import duplicate_rows
 from kahu.plans import analysis_jobs
 
 from brute import restaurant_snapshot
@@ -169,3 +170,16 @@ def _parse_restaurants(lines):
     from kahu.operators import ingest as I
 
     return I.parse_restaurant_lines(lines)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_that_occur_once_are_not_shuffled_to_find_repeated_ones(spark, small_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(duplicate_rows(spark.read.parquet(f"{small_dir}/crash_records.parquet")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
