@@ -20,6 +20,7 @@ nothing but small summaries meets on the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -44,6 +45,8 @@ PROBABILITY_COLUMNS = {
     "No Injury": "prob_no_injury",
 }
 MAX_ITER = 20
+# The solver holds a partition's rows in memory, where they take far more than in the compact files of facts.
+ROWS_PER_TASK = 1_000_000
 
 METRICS_SCHEMA = "accuracy double, precision double, recall double, f1_score double, log_loss double, roc_auc double"
 SCORED_SCHEMA = (
@@ -92,10 +95,17 @@ def pipeline(features: list[str] = FEATURES) -> Pipeline:
     )
 
 
+def dealt(training: DataFrame, rows: int) -> DataFrame:
+    """``training`` in partitions of about ``ROWS_PER_TASK`` rows, where its files would give larger ones."""
+    parts = math.ceil(rows / ROWS_PER_TASK)
+    return training.repartition(parts, F.rand(31)) if parts > training.rdd.getNumPartitions() else training
+
+
 def fit(training: DataFrame, features: list[str] = FEATURES) -> PipelineModel:
-    weights = class_weights(training).select(LABEL, "weight")
-    prepared = prepare(training.select(*features, LABEL), features)
-    return pipeline(features).fit(prepared.join(F.broadcast(weights), LABEL))
+    weights = class_weights(training).localCheckpoint()
+    rows = weights.agg(F.sum("n")).first()[0] or 0
+    prepared = prepare(dealt(training.select(*features, LABEL), rows), features)
+    return pipeline(features).fit(prepared.join(F.broadcast(weights.select(LABEL, "weight")), LABEL))
 
 
 def labels_of(model: PipelineModel) -> list[str]:

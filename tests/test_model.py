@@ -74,3 +74,12 @@ def test_roc_area_is_exact_where_scores_lie_close_together(spark):
         others = [r[i + 1] for r in rows if r[0] != label]
         expected = sum((a > b) + 0.5 * (a == b) for a in hits for b in others) / (len(hits) * len(others))
         assert math.isclose(got[i], expected, abs_tol=1e-12)
+
+
+def test_training_rows_are_dealt_into_partitions_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(M, "ROWS_PER_TASK", 500)
+    rows = spark.range(0, 5000, numPartitions=1)
+    spread = M.dealt(rows, 5000)
+    sizes = [len(part) for part in spread.rdd.glom().collect()]
+    assert len(sizes) == 10 and sum(sizes) == 5000 and max(sizes) < 1000
+    assert sorted(r.id for r in spread.collect()) == list(range(5000))
