@@ -23,7 +23,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
@@ -153,18 +154,25 @@ def score(model: PipelineModel, facts: DataFrame, features: list[str] = FEATURES
 AREA_PARTS = "label int, lowest double, hits bigint, others bigint, area double"
 
 
-def area_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def area_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per label of one sorted range of scores: its lowest score, its rows, and the pairs ranked right within it."""
-    parts: dict[int, list] = {}
+    parts: dict[int, dict] = {}
     for batch in batches:
-        for label, rows in batch.groupby("label"):
-            part = parts.setdefault(label, [label, rows["score"].iloc[0], 0, 0, 0.0])
-            below = part[3] + rows["others"].cumsum() - rows["others"]
-            part[4] += float((rows["hits"] * (below + rows["others"] / 2.0)).sum())
-            part[2] += int(rows["hits"].sum())
-            part[3] += int(rows["others"].sum())
+        labels, scores, all_hits, all_others = (batch.column(n).to_numpy() for n in ("label", "score", "hits", "others"))
+        cuts = np.flatnonzero(labels[1:] != labels[:-1]) + 1
+        for start, stop in zip([0, *cuts], [*cuts, len(labels)], strict=True):
+            if start == stop:
+                continue
+            hits, others = all_hits[start:stop], all_others[start:stop]
+            label = int(labels[start])
+            part = parts.setdefault(label, {"label": label, "lowest": float(scores[start]), "hits": 0, "others": 0, "area": 0.0})
+            below = part["others"] + np.cumsum(others) - others
+            part["area"] += float((hits * (below + others / 2.0)).sum())
+            part["hits"] += int(hits.sum())
+            part["others"] += int(others.sum())
     if parts:
-        yield pd.DataFrame(list(parts.values()), columns=["label", "lowest", "hits", "others", "area"])
+        types = pa.schema([("label", pa.int32()), ("lowest", pa.float64()), ("hits", pa.int64()), ("others", pa.int64()), ("area", pa.float64())])
+        yield pa.RecordBatch.from_pylist(list(parts.values()), schema=types)
 
 
 def roc_areas(scored: DataFrame, labels: list[str]) -> list[float]:
@@ -181,7 +189,7 @@ def roc_areas(scored: DataFrame, labels: list[str]) -> list[float]:
     counts = rows.groupBy("label", "score").agg(F.count_if("hit").alias("hits"), F.count_if(~F.col("hit")).alias("others"))
     ranges = counts.repartitionByRange("label", "score").sortWithinPartitions("label", "score")
     right, hits, others = [0.0] * len(labels), [0] * len(labels), [0] * len(labels)
-    for part in sorted(ranges.mapInPandas(area_parts, AREA_PARTS).collect(), key=lambda r: (r.label, r.lowest)):
+    for part in sorted(ranges.mapInArrow(area_parts, AREA_PARTS).collect(), key=lambda r: (r.label, r.lowest)):
         right[part.label] += part.area + part.hits * others[part.label]
         hits[part.label] += part.hits
         others[part.label] += part.others
