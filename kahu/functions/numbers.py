@@ -57,7 +57,7 @@ DOUBLE_PATTERN = (
     f"^{_NW}*[+-]?(?:(?:{_D}(?:\\.(?:{_D})?)?|\\.{_D})(?:[eE][+-]?{_D})?|(?i:nan|inf|infinity)){_NW}*\\z"
 )
 NAN_PATTERN = f"^{_NW}*[+-]?(?i:nan){_NW}*\\z"
-STRIP_PATTERN = f"^{WS}+|{WS}+\\z"
+WHITE_SPACE = "".join(map(chr, _SPACES))
 _NUMBER_STRIP = f"^{_NW}+|{_NW}+\\z"
 
 
@@ -104,4 +104,4 @@ def convert(text: Column, type_name: str) -> Column:
 
 def strip_white_space(text: Column) -> Column:
     """Surrounding Unicode white space removed (tabs and no-break spaces included)."""
-    return F.regexp_replace(text, STRIP_PATTERN, "")
+    return F.btrim(text, F.lit(WHITE_SPACE))

@@ -35,12 +35,14 @@ def spellings(crash: DataFrame) -> DataFrame:
 def standardize(crash: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The crash table with one spelling per value, and what was replaced.
 
-    White space needs no lookup. Values that have several spellings after that are few, so
-    only columns with such values are joined, and only with those.
+    Only columns that hold padded or blank values are stripped, which needs no lookup. Values
+    that have several spellings after that are few, so only columns with such values are
+    joined, and only with those.
     """
     known = spellings(crash)
+    padded = {r[0] for r in known.filter("value IS NULL OR old_value != value").select("column_name").distinct().collect()}
     variants = known.filter("value != new_value").select("column_name", "value", "new_value").distinct()
-    out = crash.select(*[stripped(c).alias(c) if c in TEXT_COLUMNS else F.col(c) for c in CRASH_COLUMN_NAMES])
+    out = crash.select(*[stripped(c).alias(c) if c in padded else F.col(c) for c in CRASH_COLUMN_NAMES])
     for name in sorted(r[0] for r in variants.select("column_name").distinct().collect()):
         own = variants.filter(F.col("column_name") == name).select(F.col("value").alias(name), F.col("new_value").alias("_new"))
         joined = out.join(broadcast_if_small(own), name, "left")

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from kahu.operators import restaurants as RS
 from kahu.operators import road_graph as G
 from kahu.operators.quality import duplicate_rows
+from kahu.operators.spelling import standardize
 from kahu.plans import analysis_jobs
+from kahu.schemas import CRASH_SCHEMA
 
 from brute import restaurant_snapshot
 from duck import duck
@@ -183,3 +185,12 @@ def test_rows_that_occur_once_are_not_shuffled_to_find_repeated_ones(spark, smal
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_columns_without_padded_values_are_not_stripped_again(spark):
+    row = [{"string": "Dry", "bigint": 1, "double": 1.0}[f.dataType.simpleString()] for f in CRASH_SCHEMA.fields]
+    clean, _ = standardize(spark.createDataFrame([row, row], CRASH_SCHEMA))
+    assert [list(r) for r in clean.collect()] == [row, row]
+    assert "regexp_replace" not in _plan(clean) and "trim(" not in _plan(clean)
+    padded, _ = standardize(spark.createDataFrame([["\u00a0 Dry\t" if v == "Dry" else v for v in row]], CRASH_SCHEMA))
+    assert list(padded.first()) == row
