@@ -3,7 +3,9 @@
 import math
 import random
 
+import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 
 from kahu.operators import severity_model as M
 from kahu.plans import model_jobs
@@ -83,3 +85,25 @@ def test_training_rows_are_dealt_into_partitions_of_bounded_size(spark, monkeypa
     sizes = [len(part) for part in spread.rdd.glom().collect()]
     assert len(sizes) == 10 and sum(sizes) == 5000 and max(sizes) < 1000
     assert sorted(r.id for r in spread.collect()) == list(range(5000))
+
+
+def test_scores_that_tell_labels_apart_are_not_ranked_one_by_one(spark):
+    # Made-up scores for the test: all different; only those around 0.5 belong to both kinds of rows.
+    rows = [(0, i / 5000, i > 2500 or i == 2490) for i in range(5000)]
+    counts = M.ranked_counts(spark.createDataFrame(rows, "label int, score double, hit boolean")).collect()
+    assert sum(r.hits for r in counts) == 2500 and sum(r.others for r in counts) == 2500
+    few = M.ranked_counts(spark.createDataFrame([(0, x + i * 1e-9, x > 0.5) for x in (0.1, 0.9) for i in range(1000)], "label int, score double, hit boolean"))
+    assert sorted((r.hits, r.others) for r in few.collect()) == [(0, 1000), (1000, 0)]
+
+
+@pytest.mark.parametrize("labels", [["Minor"], ["Fatal", "Minor"], ["Fatal", "Minor", "No Injury", "Serious"]])
+def test_probabilities_are_those_of_the_trained_model(spark, labels):
+    # Made-up facts for the test, with labels drawn at random and some values missing.
+    draw = random.Random(6)
+    rows = [(*(draw.choice([None, 1, 2, 3, 40]) for _ in M.FEATURES), draw.choice(labels)) for _ in range(300)]
+    facts = spark.createDataFrame(rows, ", ".join(f"{c} bigint" for c in M.FEATURES) + ", crashseverity string").coalesce(1)
+    model = M.fit(facts)
+    own = model.transform(M.prepare(facts)).select(vector_to_array("probability").alias("p")).collect()
+    for got, expected in zip(M.score(model, facts).collect(), own, strict=True):
+        assert [got[M.PROBABILITY_COLUMNS[x]] for x in labels] == pytest.approx(expected.p, abs=1e-12)
+        assert got.predicted_crashseverity == labels[expected.p.index(max(expected.p))]
