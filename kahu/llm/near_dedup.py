@@ -21,7 +21,9 @@ others, form a group, named by its smallest id.
    group are never written out.
 
 In steps 4 and 5, four bits per bin rule out most pairs. Only for the others are texts read
-again and their full sets compared.
+again and their full sets compared. A large group of texts that resemble each other a little
+less than the limit would leave too many such pairs. So in a crowded band, the full sets
+themselves are dealt into blocks, compared there, and only links that join groups come out.
 
 Edge cases: texts of fewer than five words are one shingle; null texts and texts
 without words have no shingles and are linked with nothing. Ids name documents: rows that
@@ -38,6 +40,7 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +56,10 @@ BAND_BINS = 8
 PLANES = 4
 #: How likely a pair at the limit may be missed by the bands, and by the bits.
 MISSED = 3e-6
+#: Pairs are written out in bands of so many texts at most, so their number grows with that of the texts.
+CROWDED = 32
+#: About how much of a crowded band's sets one side of a block holds.
+BLOCK_BYTES = 32 << 20
 
 # Odd multipliers of 64-bit mixing and of the polynomial that hashes shingles.
 MIX_1, MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -170,17 +177,20 @@ def make_sets():
     return one_by_one(scan)
 
 
-def shingle_sets(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """(doc_id, set) of the documents in the pairs; their texts are hashed again."""
-    wanted = staged(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "pair-members")
+def members_of(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+
+
+def shingle_sets(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """(doc_id, set) of the documents with these ids; their texts are hashed again."""
+    wanted = staged(ids.distinct(), "wanted-sets")
     found = scan_texts(texts.join(broadcast_if_small(wanted), "doc_id", "left_semi"), "text", make_sets, "same binary, set binary", "found")
     # Of rows that repeat an id, the text that was sketched counts.
     return staged(found.groupBy("doc_id").agg(F.min_by("found.set", "found.same").alias("set")), "shingle-sets")
 
 
-def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose shingle sets are similar enough."""
-    sets = shingle_sets(texts, pairs)
     left = pairs.join(sets.toDF("a", "set_a"), "a")
     both = left.join(sets.toDF("b", "set_b"), "b").select("a", "b", "set_a", "set_b")
 
@@ -196,6 +206,48 @@ def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return staged(both.mapInArrow(run, "a bigint, b bigint"), "near-links")
 
 
+def joining_links(block: pa.Table, percent: int) -> pa.Table:
+    """Links (a, b) of the askers in a block with its other texts, as many as hold the linked groups together."""
+    asks = block["asks"]
+    held, askers = block.filter(pc.invert(asks)), block.filter(asks)
+    found: list[tuple[int, int]] = []
+    if len(held) and len(askers):
+        sets = held["set"].to_pylist()
+        sizes = np.array([len(x) // 8 for x in sets])
+        starts = np.append(0, np.cumsum(sizes)[:-1])
+        known, places = np.unique(np.frombuffer(b"".join(sets), np.uint64), return_inverse=True)
+        ids, groups = held["doc_id"].to_numpy(), held["group"].to_numpy()
+        joined, asked = groups.copy(), np.zeros(len(known), np.int32)
+        for doc_id, group, own in zip(askers["doc_id"].to_pylist(), askers["group"].to_pylist(), askers["set"], strict=True):
+            own = np.frombuffer(own.as_buffer(), np.uint64)
+            at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+            at = at[known[at] == own]
+            asked[at] = 1
+            common = np.add.reduceat(asked[places], starts)
+            asked[at] = 0
+            linked = np.flatnonzero((100 * common >= percent * (sizes + len(own) - common)) & (groups != group))
+            if len(linked):
+                # One link for each group, and those are one group from here on.
+                reached, first = np.unique(joined[linked], return_index=True)
+                found += [(doc_id, int(other)) for other in ids[linked[first]]]
+                if len(reached) > 1:
+                    joined[np.isin(joined, reached)] = reached[0]
+    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+
+def crowd_links(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between groups in crowded bands; ``crowd`` has (band, doc_id, group, asks)."""
+    rows = staged(crowd.join(sets, "doc_id"), "crowded-sets")
+    parts = rows.groupBy("band").agg(F.ceil(F.sum(F.octet_length("set")) / BLOCK_BYTES).cast("int").alias("parts"))
+    dealt = rows.join(parts, "band").withColumn("own", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
+    # Each part of the texts meets each part of the askers in a block.
+    every, columns = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)), ["band", "doc_id", "group", "set"]
+    held = dealt.select(*columns, F.lit(False).alias("asks"), F.col("own").alias("part"), every.alias("other"))
+    askers = dealt.filter("asks").select(*columns, F.lit(True).alias("asks"), every.alias("part"), F.col("own").alias("other"))
+    blocks = held.unionByName(askers).groupBy("band", "part", "other")
+    return staged(blocks.applyInArrow(lambda block: joining_links(block, percent), "a bigint, b bigint"), "crowd-links")
+
+
 def bits_agree(percent: int) -> F.Column:
     """Whether the columns ``bits`` and ``bits_a`` leave room for this similarity."""
     words = math.ceil(bands_for(percent) * BAND_BINS / 64)
@@ -222,22 +274,28 @@ def text_groups(texts: DataFrame, sketches: DataFrame, percent: int) -> DataFram
     often = members.filter("doc_id != first").groupBy("doc_id", "first").count()
     nearest = often.groupBy("doc_id").agg(F.max_by("first", F.struct("count", -F.col("first"))).alias("first"))
     compared = nearest.join(bits.drop("marks"), "doc_id").join(bits.drop("marks").toDF("first", "bits_a"), "first").filter(bits_agree(percent))
-    links = verified(staged(compared.select(F.col("doc_id").alias("a"), F.col("first").alias("b")), "nearest-pairs"), texts, percent)
+    nearest = staged(compared.select(F.col("doc_id").alias("a"), F.col("first").alias("b")), "nearest-pairs")
+    links = verified(nearest, shingle_sets(texts, members_of(nearest)), percent)
     groups = connected_components(links).toDF("doc_id", "group")
 
     # Per band, the largest group so far stands aside; the rest meets everyone of another group.
     grouped = members.join(groups, "doc_id", "left").select("band", "doc_id", F.coalesce("group", "doc_id").alias("group"))
     sizes = grouped.groupBy("band", "group").count()
-    main = sizes.groupBy("band").agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count(F.lit(1)).alias("groups"))
+    main = sizes.groupBy("band").agg(
+        F.max_by("group", F.struct("count", "group")).alias("main"), F.count(F.lit(1)).alias("groups"), (F.sum("count") > CROWDED).alias("crowded")
+    )
     open_bands = staged(grouped.join(main.filter("groups > 1").drop("groups"), "band").join(bits, "doc_id"), "open-bands")
+    crowd = open_bands.filter("crowded").select("band", "doc_id", "group", (F.col("group") != F.col("main")).alias("asks"))
+    open_bands = open_bands.filter("NOT crowded").drop("crowded")
     rest = open_bands.filter("group != main").select("band", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "group", "bits", "marks", "main")])
     # Where both stand outside the main group, the smaller id asks.
     asked = (F.col("group") != F.col("group_a")) & ((F.col("group") == F.col("main_a")) | (F.col("doc_id_a") < F.col("doc_id")))
     # A pair that shares several bands is taken from the one with the smallest mark.
     once = F.array_min(F.array_intersect("marks", "marks_a")) == mark(F.col("band"))
     met = rest.join(open_bands.drop("main"), "band").filter(asked & bits_agree(percent) & once)
-    between = verified(staged(met.select(F.col("doc_id_a").alias("a"), F.col("doc_id").alias("b")), "near-pairs"), texts, percent)
-    return connected_components(links.unionByName(between))
+    pairs = staged(met.select(F.col("doc_id_a").alias("a"), F.col("doc_id").alias("b")), "near-pairs")
+    sets = shingle_sets(texts, members_of(pairs).unionByName(crowd.select("doc_id")))
+    return connected_components(links.unionByName(verified(pairs, sets, percent)).unionByName(crowd_links(crowd, sets, percent)))
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = GROUPED_PERCENT) -> DataFrame:

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
+from kahu.llm import near_dedup
 from kahu.llm.embedding_dedup import near_duplicate_vectors
 from kahu.llm.line_dedup import dedup_lines, keep_first_passages
 from kahu.llm.near_dedup import keep_one_of_each, near_duplicate_groups
@@ -72,6 +73,24 @@ def test_document_groups_match_brute_force(documents, by_id):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(removed.values()))
 
 
+def test_texts_just_below_the_limit_do_not_meet_pair_by_pair(documents, by_id, monkeypatch):
+    """Texts of a large group that are linked with few of the others, in one block and in several."""
+    rng = random.Random(22)
+    base = [f"w{i}" for i in range(300)]
+    rows = [edited(rng, base, 3) for _ in range(150)]
+    rows += [edited(rng, rows[rng.randrange(150)].split(), 1) for _ in range(20)]
+    sets = [shingle_set(t) for t in rows]
+    linked = [(i, j) for i in range(len(rows)) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])]
+    expected = components(range(len(rows)), linked)
+    pairs, verified = [], near_dedup.verified
+    monkeypatch.setattr(near_dedup, "verified", lambda found, *rest: pairs.append(found.count()) or verified(found, *rest))
+    for size in (near_dedup.BLOCK_BYTES, 20_000):
+        monkeypatch.setattr(near_dedup, "BLOCK_BYTES", size)
+        found = by_id(near_duplicate_groups(documents(list(enumerate(rows)))))
+        assert {i: r["component_id"] for i, r in found.items()} == expected
+    assert max(pairs) < 10 * len(rows)
+
+
 def test_document_groups_of_odd_tables(documents):
     assert near_duplicate_groups(documents([])).count() == 0
     rows = near_duplicate_groups(documents([(None, "a b"), (3, "a b"), (3, "a b"), (1, "A  b")])).collect()
