@@ -19,7 +19,7 @@ tokenized once.
 
 The tokenizer drops white space, so a text's tokens are those of its chunks between
 white space in turn, and each Python worker keeps the ids of a bounded number of
-chunks that it has seen.
+words that it has seen.
 
 Edge cases: null and empty texts become the single end token. Repeated rows are
 packed as often as they occur.
@@ -33,9 +33,12 @@ import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,57 +52,56 @@ SEQUENCE = 2048
 END = bytes(4)
 # Pieces packed together in one task.
 SHARD_PIECES = 50_000
-# Chunks whose ids a worker remembers before it starts anew.
-MAX_CHUNKS = 1_000_000
+# Words whose ids a worker remembers before it starts anew.
+MAX_WORDS = 1_000_000
+# New words that are tokenized as one text.
+JOINED_WORDS = 1_000
+# Latin, Greek and Cyrillic letters that the tokenizer's normalization leaves letters: not İ, which gets a mark behind it.
+LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ɏΑ-ΡΣ-ώЀ-ҁҊ-ԯ"
 
 PIECES = "array<struct<start: bigint, length: bigint, ids_crc32: bigint{ids}>>"
 PLACED = "doc_id {id_type}, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint"
 
 
 class ChunkTokenizer:
-    """Token ids of texts, with the ids of chunks between white space remembered.
+    """Token ids of texts, with the ids of words between white space remembered.
 
-    New chunks of letters are tokenized many at a time, which is much faster than one
-    by one: the tokenizer splits them at the blanks between, and each ends with the
-    only token of its own that closes a word. Punctuation behind letters is a word of
-    its own. Other chunks are tokenized singly.
+    The distinct words of some texts are looked up once, without the punctuation
+    behind them, which is a word of its own. New words of letters are tokenized many
+    at a time, which is much faster than one by one: the tokenizer splits them at the
+    blanks between, and each ends with the only token of its own that closes a word.
+    Other words are tokenized singly.
     """
 
-    def __init__(self, vocabulary: str, max_chunks: int = MAX_CHUNKS):
+    def __init__(self, vocabulary: str, max_words: int = MAX_WORDS):
         self.tokenizer = Tokenizer.from_file(vocabulary)
         pieces = self.tokenizer.get_vocab()
         self.closes = np.zeros(max(pieces.values()) + 1, bool)
         self.closes[[i for piece, i in pieces.items() if piece.endswith("</w>")]] = True
-        self.max_chunks = max_chunks
+        self.max_words = max_words
         self.known: dict[bytes, bytes] = {}
 
-    def add(self, chunks: set[bytes]) -> None:
-        new = chunks.difference(self.known)
-        if len(self.known) + len(new) > self.max_chunks:
-            self.known, new = {}, chunks
-        split, single = [], []
-        for chunk in new:
-            text = chunk.decode()
-            word = text.rstrip(string.punctuation)
-            if word.isalpha() and word.lower().isalpha():
-                split.append((chunk, word, text[len(word) :]))
-            else:
-                single.append((chunk, text))
-        words = list({part for _, word, mark in split for part in (word, mark) if part})
-        ids = self.words_ids(words)
-        for chunk, word, mark in split:
-            self.known[chunk] = ids[word] + ids.get(mark, b"")
-        for (chunk, _), coded in zip(single, self.encode([text for _, text in single]), strict=True):
-            self.known[chunk] = coded
-
-    def words_ids(self, words: list[str]) -> dict[str, bytes]:
-        if not words:
-            return {}
+    def look_up(self, words: pa.Array) -> list[bytes]:
+        """The ids of distinct words."""
+        keys = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+        found = [*map(self.known.get, keys)]
+        new = np.array([i for i, ids in enumerate(found) if ids is None], np.int64)
+        if len(self.known) + len(new) > self.max_words:
+            self.known = {}
+        letters = pc.match_substring_regex(words.take(pa.array(new)), f"^[{LETTERS}]+$").to_numpy(zero_copy_only=False)
+        joined, single = new[letters].tolist(), new[~letters].tolist()
+        parts = [joined[i : i + JOINED_WORDS] for i in range(0, len(joined), JOINED_WORDS)]
+        for places, encode in [*((part, self.joined_ids) for part in parts), (single, self.encode)]:
+            for i, ids in zip(places, encode([keys[i].decode() for i in places]), strict=True):
+                found[i] = self.known[keys[i]] = ids
+        return found
+
+    def joined_ids(self, words: list[str]) -> list[bytes]:
         joined = self.encode([" ".join(words)])[0]
         ends = (4 * (np.flatnonzero(self.closes[np.frombuffer(joined, "<u4")]) + 1)).tolist()
         if len(ends) != len(words):
-            return dict(zip(words, self.encode(words), strict=True))
-        return {word: joined[a:b] for word, a, b in zip(words, [0, *ends[:-1]], ends, strict=True)}
+            return self.encode(words)
+        return [joined[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         coded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -107,9 +109,35 @@ class ChunkTokenizer:
 
     def ids(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit numbers, with the end token."""
-        cut = [(text or "").encode().split() for text in texts]
-        self.add(set().union(*cut))
-        return [b"".join([*map(self.known.__getitem__, chunks), END]) for chunks in cut]
+        cut = pc.ascii_split_whitespace(pa.array([text or "" for text in texts], pa.large_string()))
+        chunks = cut.values.dictionary_encode()
+        words = split_marks(chunks.dictionary).dictionary_encode()
+        word_ids = pa.array(self.look_up(words.dictionary), pa.large_binary()).take(words.indices)
+        chunk_ids = cut_anew(word_ids, value_offsets(word_ids)[::2])
+        ids = chunk_ids.take(chunks.indices)
+        data = memoryview(ids.buffers()[2] or b"")
+        bounds = value_offsets(ids)[cut.offsets.to_numpy()].tolist()
+        return [b"".join((data[a:b], END)) for a, b in pairwise(bounds)]
+
+
+def value_offsets(values: pa.Array) -> np.ndarray:
+    """Where the values of a whole large string or binary array begin and end in its data."""
+    return np.frombuffer(values.buffers()[1], np.int64)[: len(values) + 1]
+
+
+def cut_anew(values: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """The data of a large string or binary array as other values, without a copy."""
+    return pa.Array.from_buffers(values.type, len(offsets) - 1, [None, pa.py_buffer(np.ascontiguousarray(offsets)), values.buffers()[2]])
+
+
+def split_marks(chunks: pa.Array) -> pa.Array:
+    """Two words for each chunk: its letters and the punctuation behind them, or the chunk and an empty one."""
+    words = pc.ascii_rtrim(chunks, characters=string.punctuation)
+    letters = pc.match_substring_regex(words, f"^[{LETTERS}]+$")
+    lengths = pc.binary_length(pc.if_else(letters, words, chunks)).to_numpy()
+    offsets = np.repeat(value_offsets(chunks), 2)[:-1]
+    offsets[1::2] += lengths
+    return cut_anew(chunks, offsets)
 
 
 @cache

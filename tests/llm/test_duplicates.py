@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import zlib
 from collections import defaultdict
 
@@ -14,7 +15,7 @@ from kahu.llm import near_dedup
 from kahu.llm.embedding_dedup import near_duplicate_vectors
 from kahu.llm.line_dedup import dedup_lines, keep_first_passages
 from kahu.llm.near_dedup import keep_one_of_each, near_duplicate_groups
-from kahu.llm.packing import VOCABULARY_FILE, Lengths, best_fit, pack, place, reduce_instance, sequences
+from kahu.llm.packing import LETTERS, VOCABULARY_FILE, ChunkTokenizer, Lengths, best_fit, pack, place, reduce_instance, sequences
 
 
 def components(nodes, linked):
@@ -231,6 +232,24 @@ def test_packing_keeps_every_token(documents):
     assert pack(documents([])).count() == 0
 
 
+def test_words_are_tokenized_once_whatever_marks_follow():
+    """Made-up words and letters, some of which the tokenizer takes apart."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    plain, tokenizer = Tokenizer.from_file(vocabulary), ChunkTokenizer(vocabulary)
+
+    def check(texts):
+        for text, ids in zip(texts, tokenizer.ids(texts), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == [*plain.encode(text or "", add_special_tokens=False).ids, 0], text
+
+    check(["wortel über, x\0! <|endoftext|>. it's", None, "", " \xa0 ", "don't\x1c a-b, İ, \u0959, \u095c!", "e\u0301, =\u0338"])
+    letters = [c for c in map(chr, range(0x600)) if re.match(f"[{LETTERS}]", c)]
+    check([f"{c}, a{c}{c}! ({c})" for c in letters])
+    seen, encode = [], tokenizer.encode
+    tokenizer.encode = lambda texts: seen.extend(texts) or encode(texts)
+    check(["wortel! wortel, über... (über) wortel"])
+    assert seen == ["...", "(über)"]
+
+
 def test_shards_pack_as_well_as_the_whole(documents):
     """Two lengths that fill a sequence together, in equal number: no shard may get more of one."""
     texts = ["the " * n for n in (1499, 547) for _ in range(150)]
